@@ -1,0 +1,33 @@
+"""Choices that depend on how big a frame is. None of them runs a job or changes a result."""
+
+from pyspark.sql import DataFrame
+
+_BYTES_PER_DECODING_TASK = 256 * 1024
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate, from file sizes or cached data; huge where it knows neither."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal whole files out over the cores if their scan alone would leave most of them idle.
+
+    Decoding costs far more per byte than scanning, which Spark's split size does not know. An
+    input with a split for every core is left as it is, so large inputs are not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(files)
+    tasks = min(cores, size // _BYTES_PER_DECODING_TASK)
+    if tasks < 2 or size >= cores * _settings(files).filesMaxPartitionBytes():
+        return files
+    return files.repartition(tasks, "path")
+
+
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
