@@ -9,7 +9,7 @@ from lessonledger.functions.dates import day_or_today, month_end, week_end
 from lessonledger.functions.money import MONEY, currency_column, money_sum
 from lessonledger.operators.joins import lookup_join
 from lessonledger.operators.periods import up_to
-from lessonledger.operators.pricing import add_up, bill_lessons, bill_students
+from lessonledger.operators.pricing import add_up, bill_students, price_list
 from lessonledger.operators.rates import REPORT_CURRENCIES, Rates
 from lessonledger.operators.revenue import total
 
@@ -37,8 +37,9 @@ def monthly_statements(
 
 def by_lesson_type(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Revenue per currency, year and lesson type, with subtotals per year and per currency."""
-    year = F.year("lesson_date").alias("lesson_year")
-    billed = bill_lessons(lessons, students, year, "lesson_type")
+    taught = lessons.select("student_id", F.year("lesson_date").alias("lesson_year"), "lesson_type")
+    # A school's account has any number of types, so counting first would not make it small.
+    billed = lookup_join(taught, price_list(students), ["student_id"])
     groups = ["currency", "lesson_year", "lesson_type"]
     level = (
         F.when(F.grouping("lesson_year") == 1, "currency")

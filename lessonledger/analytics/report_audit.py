@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import day_or_today
 from lessonledger.functions.money import MONEY, currency_code, money_sum
+from lessonledger.functions.text import text_array
 from lessonledger.operators.periods import DAILY, REPORTS, stack_reports
 from lessonledger.operators.rates import Rates
 from lessonledger.operators.revenue import EARLIER_TOTALS, pivot_currencies, total
@@ -56,7 +57,7 @@ def compare_formulas(amounts: DataFrame, rates: Rates, as_of: date | None = None
 def currency_cells(table: DataFrame) -> DataFrame:
     """Every cell of a wide currency table, null ones included, with its column's place from 1."""
     columns = measures_of(table)
-    codes = F.lit([currency_code(name) for name in columns]).cast("array<string>")
+    codes = text_array(map(currency_code, columns))
     cells = F.map_from_arrays(codes, F.array(*columns).cast(f"array<{MONEY}>"))
     return table.select(
         "report", "lesson_date", F.posexplode(cells).alias("place", "currency", "amount")

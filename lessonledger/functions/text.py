@@ -1,10 +1,17 @@
-"""Student ids and names as tutors type them."""
+"""Text: student ids and names as tutors type them, and constant lists."""
+
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant ``array<string>``, also for no values."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def parse_student_id(text: Column) -> Column:
     """The id as a number if it is 1 to 18 ASCII digits between optional spaces, else null."""
     return F.when(text.rlike(r"\A *+\d{1,18} *+\z"), F.trim(text)).try_cast("bigint")

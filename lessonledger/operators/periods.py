@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import day_or_today, month_end, week_end
-from lessonledger.functions.money import money_sum
+from lessonledger.functions.money import MONEY
 
 DAILY, WEEKLY, MONTHLY = REPORTS = ("daily", "weekly", "monthly")
 
@@ -46,15 +46,15 @@ def fill_gaps(
     following = F.lead(label).over(Window.partitionBy(*by).orderBy(label))
     last = own if through is None else F.greatest(own, end_of(F.lit(through)))
     ends = F.filter(F.sequence(own, F.col("_until")), lambda day: end_of(day) == day)
-    measures = [name for name in series.columns if name not in (*by, label)]
+    measures = [
+        f"if(_end = {label}, `{name}`, 0) AS `{name}`"
+        for name in series.columns
+        if name not in (*by, label)
+    ]
     return (
         series.withColumn("_until", F.coalesce(F.date_sub(following, 1), last))
         .withColumn("_end", F.explode(ends))
-        .select(
-            *by,
-            F.col("_end").alias(label),
-            *[F.when(F.col("_end") == own, F.col(m)).otherwise(0).alias(m) for m in measures],
-        )
+        .selectExpr(*by, f"_end AS {label}", *measures)
     )
 
 
@@ -72,7 +72,11 @@ def roll_up(
     Totals add the already rounded daily totals. Only months leave out the days after ``as_of``.
     """
     day, report = F.col("lesson_date"), F.col("report")
-    sums = [money_sum(name).alias(name) for name in daily.columns if name != "lesson_date"]
+    sums = [
+        F.expr(f"CAST(coalesce(sum(`{name}`), 0) AS {MONEY}) AS `{name}`")
+        for name in daily.columns
+        if name != "lesson_date"
+    ]
     periods = (
         daily.withColumn("report", F.explode(F.lit(list(reports))))
         .where((report != MONTHLY) | (day <= day_or_today(as_of)))

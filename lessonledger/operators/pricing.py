@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.money import MONEY, money_sum
 from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.sizing import fits_broadcast
 
 PRICED_COLUMNS = (
     "student_id",
@@ -52,11 +53,6 @@ def price_list(students: DataFrame) -> DataFrame:
     )
 
 
-def bill_lessons(lessons: DataFrame, students: DataFrame, *keep: Column | str) -> DataFrame:
-    """A row per lesson and currency, with the billed ``lessons`` and ``amount`` to add up."""
-    return lookup_join(lessons.select("student_id", *keep), price_list(students), ["student_id"])
-
-
 def bill_students(
     lessons: DataFrame, students: DataFrame, period: Column, *extras: Column
 ) -> DataFrame:
@@ -87,10 +83,22 @@ def add_up(billed: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def period_amounts(lessons: DataFrame, students: DataFrame, period: str) -> DataFrame:
+    """Billed ``lessons`` and ``amount`` per currency and value of the date column ``period``.
+
+    A price list within the broadcast limit goes to the lessons, and only sums are shuffled.
+    Beyond the limit, lessons are counted per student and period before they move.
+    """
+    prices = price_list(students)
+    if fits_broadcast(prices):
+        return add_up(lessons.join(F.broadcast(prices), "student_id"), period)
+    return add_up(bill_students(lessons, students, F.col(period)), period)
+
+
 def daily_amounts(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Lessons and fees per day and currency, unconverted.
 
     This is the only pass over the lessons that the reports make. Its result grows with the
     calendar and the number of currencies, not with the number of lessons.
     """
-    return add_up(bill_lessons(lessons, students, "lesson_date"), "lesson_date")
+    return period_amounts(lessons, students, "lesson_date")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 BASE_CURRENCY = "EUR"
@@ -60,8 +60,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def _is_json_object(body: Column) -> Column:
     """Parsers stop at the end of the first value; inside brackets, whatever follows shows up."""
-    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    return body.rlike(r'(?s)\A\s*\{\s*(?:".*)?\}\s*\z') & values.eqNullSafe(1)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT_JSON)
+    return body.rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.array_size(values).eqNullSafe(1)
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:
@@ -86,25 +86,31 @@ def rate_history(payloads: DataFrame) -> DataFrame:
 
 def newest_rates(payloads: DataFrame) -> dict[str, float]:
     """The rates of the newest payload. An older payload never stands in for an unusable one."""
-    newest = _newest_payload(payloads).first()
-    if newest is None:
-        raise UnusableRatesError("no rate payload has landed")
-    if newest.status != "ok":
-        detail = "" if newest.error is None else f": {newest.error}"
-        raise UnusableRatesError(f"rate payload {newest.payload_id} is {newest.status}{detail}")
-    return {code: rate for code, rate in newest.rates.items() if rate is not None}
+    rates = _require_usable(_newest_payload(payloads)).rates
+    return {code: rate for code, rate in rates.items() if rate is not None}
 
 
 def newest_snapshot(payloads: DataFrame) -> DataFrame:
     """The newest payload as one row with its ``rates``; raises as :func:`newest_rates` does."""
-    newest_rates(payloads)
-    return _newest_payload(payloads).drop("status", "error")
+    newest = _newest_payload(payloads)
+    _require_usable(newest)
+    return newest.drop("status", "error")
 
 
 def _newest_payload(payloads: DataFrame) -> DataFrame:
     return check_payloads(payloads.orderBy(F.desc("fetched_at"), F.desc("payload_id")).limit(1))
 
 
+def _require_usable(newest: DataFrame) -> Row:
+    payload = next(iter(newest.collect()), None)
+    if payload is None:
+        raise UnusableRatesError("no rate payload has landed")
+    if payload.status != "ok":
+        detail = "" if payload.error is None else f": {payload.error}"
+        raise UnusableRatesError(f"rate payload {payload.payload_id}: {payload.status}{detail}")
+    return payload
+
+
 def factor(rates: Rates, source: str, target: str) -> float | Column:
     """Units of ``target`` for one unit of ``source``, from a rate dictionary or a map column."""
     if source == target:

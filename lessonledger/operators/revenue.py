@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.functions.money import currency_column, or_zero, round_money
+from lessonledger.functions.text import text_array
 from lessonledger.operators.pricing import daily_amounts
 from lessonledger.operators.rates import REPORT_CURRENCIES, Rates, factor
 
@@ -37,10 +38,14 @@ def pivot_currencies(
 
     Amounts in other currencies still give their group a row.
     """
-    wanted = F.when(F.col("currency").isin(*currencies), F.struct("currency", "amount"))
-    cells = amounts.groupBy(*by).agg(F.map_from_entries(F.collect_list(wanted)).alias("cells"))
-    return cells.select(
-        *by, *[F.col("cells")[code].alias(currency_column(code)) for code in currencies]
+    codes = text_array(currencies)
+    wanted = F.when(F.array_contains(codes, F.col("currency")), F.struct("currency", "amount"))
+    columns = [f"cells[{n}] AS `{currency_column(code)}`" for n, code in enumerate(currencies)]
+    return (
+        amounts.groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(wanted)).alias("by_code"))
+        .select(*by, F.transform(codes, lambda code: F.col("by_code")[code]).alias("cells"))
+        .selectExpr(*by, *columns)
     )
 
 

@@ -50,31 +50,43 @@ def load_batches(
     """
     batches.rows.persist()
     try:
-        log = write_log(batches.verdicts, log_dir, is_problem=~is_accepted())
-        if log.problems:
-            complaint = f"rejected {log.problems} of {log.entries} batches; see {log.path}"
+        log = write_log(
+            batches.verdicts,
+            log_dir,
+            batches=F.count("*"),
+            rejected=F.count_if(~is_accepted()),
+            first_date=F.min(F.when(is_accepted(), F.col("first_date"))),
+            last_date=F.max(F.when(is_accepted(), F.col("last_date"))),
+        )
+        tally = log.tally
+        if tally.rejected:
+            complaint = f"rejected {tally.rejected} of {tally.batches} batches; see {log.path}"
             if strict:
                 raise RejectedBatchError(complaint)
             logger.warning(complaint)
 
-        accepted = replace(batches, verdicts=log.table).accepted_rows()
-        stored = near_incoming(store.read(), batches.rows, key)
-        appended = store.append(first_unstored(accepted, stored, ARRIVAL_ORDER, key))
+        appended = 0
+        if tally.first_date is not None:
+            stored = store.read()
+            if "lesson_date" in key:
+                stored = stored.where(F.col("lesson_date").between(tally.first_date, tally.last_date))
+            accepted = replace(batches, verdicts=log.table).accepted_rows()
+            rivals = near_incoming(stored, batches.rows, key)
+            appended = store.append(first_unstored(accepted, rivals, ARRIVAL_ORDER, key))
     finally:
         batches.rows.unpersist()
     logger.info("appended %d lessons", appended)
-    return LoadResult(log.entries, log.problems, appended, log.table)
+    return LoadResult(tally.batches, tally.rejected, appended, log.table)
 
 
 def load_and_count(batches: Batches, store: LessonStore, log_dir: str) -> DataFrame:
     """Run a load and show, from the store itself, each day's rows before and after it."""
-    before = materialize(store.read().groupBy("lesson_date").count(), "rows-per-day")
+    before = materialize(store.rows_per_day(), "rows-per-day")
     load_batches(batches, store, log_dir)
     rows_before = or_zero("count")
     return (
-        store.read()
-        .groupBy("lesson_date")
-        .agg(F.count("*").alias("rows_after"))
+        store.rows_per_day()
+        .withColumnRenamed("count", "rows_after")
         .join(before, "lesson_date", "left")
         .select(
             "lesson_date",
@@ -89,9 +101,9 @@ def scan_workbooks(files: DataFrame, log_dir: str) -> DataFrame:
     """The unchecked data rows of all workbooks. The log says which could not be opened."""
     decoded = materialize(workbook_rows(files), "workbook-rows")
     workbooks = decoded.where(F.col("row_no") == HEADER_ROW).select("path", "header", "error")
-    log = write_log(workbooks, log_dir, is_problem=F.col("error").isNotNull())
-    if log.problems:
-        logger.warning("could not open %d workbooks; see %s", log.problems, log.path)
+    log = write_log(workbooks, log_dir, broken=F.count("error"))
+    if log.tally.broken:
+        logger.warning("could not open %d workbooks; see %s", log.tally.broken, log.path)
     return without_header(decoded).select("path", "row_no", *LESSON_COLUMNS)
 
 

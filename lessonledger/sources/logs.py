@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from lessonledger.sources.tables import write_table
@@ -12,18 +12,19 @@ from lessonledger.sources.tables import write_table
 
 @dataclass(frozen=True)
 class Log:
-    """A written log, with the number of its entries and of the problems among them."""
+    """A written log, and the figures that were tallied while it was written."""
 
     path: str
     table: DataFrame
-    entries: int
-    problems: int
+    tally: Row
 
 
-def write_log(entries: DataFrame, log_dir: str, is_problem: Column) -> Log:
-    """Write entries to a new ``run=...`` partition; reading ``log_dir`` shows all runs."""
+def write_log(entries: DataFrame, log_dir: str, **figures: Column) -> Log:
+    """Write entries to a new ``run=...`` partition; reading ``log_dir`` shows all runs.
+
+    ``figures`` are aggregates over the entries. They cost no further pass.
+    """
     path = f"{log_dir}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     tally = Observation()
-    counts = F.count("*").alias("entries"), F.count_if(is_problem).alias("problems")
-    table = write_table(entries.observe(tally, *counts), path)
-    return Log(path, table, **tally.get)
+    observed = entries.observe(tally, *[figure.alias(name) for name, figure in figures.items()])
+    return Log(path, write_table(observed, path), Row(**tally.get))

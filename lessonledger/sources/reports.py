@@ -35,11 +35,8 @@ def write_reports(reports: DataFrame, report_dir: str, names: Sequence[str]) ->
     headers = reports.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))), F.lit(False), F.lit("lesson_date"), *map(F.lit, headings)
     )
-    lines = reports.select(
-        "report",
-        F.lit(True).alias("is_data"),
-        *[F.col(name).cast("string") for name in ("lesson_date", *measures)],
-    )
+    cells = [f"string(`{name}`) AS `{name}`" for name in ("lesson_date", *measures)]
+    lines = reports.selectExpr("report", "true AS is_data", *cells)
     (
         lines.union(headers)
         .repartition("report")

@@ -12,7 +12,8 @@ from lessonledger.schemas import LESSON_COLUMNS
 
 HEADER_ROW = 0
 
-_CSV_SCHEMA = ", ".join(f"{name} string" for name in LESSON_COLUMNS)
+# Records get an empty field in front, as the parser drops a byte order mark at the start of one.
+_CSV_SCHEMA = ", ".join(f"{name} string" for name in ("padding", *LESSON_COLUMNS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 _BYTE_ORDER_MARK = r"\x{FEFF}"
@@ -44,7 +45,7 @@ def exported_rows(files: DataFrame) -> DataFrame:
     return (
         spread(files)
         .select("path", "created_at", F.posexplode(F.array_remove(records, "")))
-        .withColumn("fields", F.from_csv("col", _CSV_SCHEMA, _CSV_OPTIONS))
+        .withColumn("fields", F.from_csv(F.concat(F.lit(","), "col"), _CSV_SCHEMA, _CSV_OPTIONS))
         .select("path", "created_at", F.col("pos").cast("bigint").alias("row_no"), *fields)
     )
 

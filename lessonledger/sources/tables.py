@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lessonledger.schemas import TABLE_SCHEMAS
 
@@ -56,5 +55,4 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, with no rows if nothing has been written there yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(0).select(*nulls)
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -28,6 +28,7 @@ from lessonledger.sources.sheets import HEADER_ROW
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_SHEET_ROWS = 1_048_576
+_ROWS_PER_BATCH = 4096
 
 # Day 0 of the two date systems. The 1900 system counts a 29 February 1900, its day 60, that the
 # calendar does not have. Its day 2,958,465 is 9999-12-31.
@@ -105,6 +106,7 @@ def _date_text(cell: Column, date1904: Column) -> Column:
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
     for batch in batches:
         for path, created_micros, content in zip(*batch.columns):
             try:
@@ -112,7 +114,11 @@ def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             except _DAMAGE as damage:
                 rows = [{"row_no": HEADER_ROW, "error": f"{type(damage).__name__}: {damage}"}]
             origin = {"path": path.as_py(), "created_micros": created_micros.as_py()}
-            yield pa.RecordBatch.from_pylist([origin | row for row in rows], _DECODED)
+            pending.extend(origin | row for row in rows)
+            if len(pending) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pending, _DECODED)
+                pending = []
+    yield pa.RecordBatch.from_pylist(pending, _DECODED)
 
 
 def _lesson_rows(content: bytes) -> list[dict]:
@@ -188,8 +194,8 @@ def _stored_text(cell: ElementTree.Element, kind: str, strings: list[str]) -> st
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text or its formatted pieces, without phonetic guides."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    pieces = (piece for part in item if not part.tag.endswith("}rPh") for piece in part.iter())
+    return "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
 
 
 def _column_number(address: str) -> int:

@@ -36,9 +36,9 @@ def track_latest_rates(
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         statuses = check_payloads(arrived).drop("rates")
-        log = write_log(statuses, log_dir, is_problem=F.col("status") != "ok")
-        if log.problems:
-            logger.warning("passed over %d unusable payloads; see %s", log.problems, log.path)
+        log = write_log(statuses, log_dir, unusable=F.count_if(F.col("status") != "ok"))
+        if log.tally.unusable:
+            logger.warning("passed over %d unusable payloads; see %s", log.tally.unusable, log.path)
         table.upsert(_newest(rate_history(arrived)), merge, f"{checkpoint_dir}/journal", batch_id)
 
     return start_stream(payloads, update, checkpoint_dir, every)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lessonledger.functions.dates import week_end
 from lessonledger.functions.money import MONEY
-from lessonledger.operators.pricing import add_up, bill_lessons
+from lessonledger.operators.pricing import add_up, period_amounts
 from lessonledger.streaming.sinks import LiveTable, start_stream
 
 
@@ -32,7 +32,7 @@ def track_weekly_amounts(
         return add_up(current.unionByName(changes), "week_end")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        amounts = add_up(bill_lessons(arrived, students, "week_end"), "week_end")
+        amounts = period_amounts(arrived, students, "week_end")
         table.upsert(amounts, add, f"{checkpoint_dir}/journal", batch_id)
 
     weeks = lessons.select("student_id", week_end(F.col("lesson_date")).alias("week_end"))
