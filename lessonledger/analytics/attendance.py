@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonledger.analytics.price_audit import listed_ids
 from lessonledger.functions.dates import day_or_today, month_end
 from lessonledger.operators.periods import REPORTS, fill_gaps, period_end, up_to
+from lessonledger.operators.pricing import listed_ids
 
 # 2**14 buckets give a standard error under one percent.
 _SKETCH_BITS = 14

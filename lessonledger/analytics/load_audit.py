@@ -42,6 +42,27 @@ def load_ledger(batches: Batches, stored: DataFrame) -> DataFrame:
     )
 
 
+def blocked_lessons(batches: Batches, stored: DataFrame) -> DataFrame:
+    """Sound lessons that go unbilled because every batch that holds them is rejected.
+
+    Each names the latest such batch and its ``first_bad_row``, which is the row to correct.
+    """
+    verdicts = batches.verdicts.select(*BATCH, "first_bad_row", is_accepted().alias("gets_in"))
+    sent = batches.rows_of(verdicts).dropna(subset=["student_id", "lesson_date"])
+    known = near_incoming(stored, batches.rows).select(*LESSON_KEY, F.lit(True).alias("gets_in"))
+    return (
+        sent.unionByName(known, allowMissingColumns=True)
+        .groupBy(*LESSON_KEY)
+        .agg(
+            F.bool_or("gets_in").alias("gets_in"),
+            F.min("arrived_at").alias("waiting_since"),
+            F.max(F.struct(*BATCH, "first_bad_row")).alias("latest"),
+        )
+        .where(~F.col("gets_in"))
+        .select(*LESSON_KEY, "waiting_since", "latest.*")
+    )
+
+
 def restate_months(
     batches: Batches,
     stored: DataFrame,

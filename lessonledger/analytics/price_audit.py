@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import month_end
-from lessonledger.functions.money import or_zero
+from lessonledger.functions.money import MONEY, or_zero, round_money
 from lessonledger.functions.text import plain_name
 from lessonledger.operators.joins import lookup_join
-from lessonledger.operators.rates import REPORT_CURRENCIES
+from lessonledger.operators.pricing import add_up, listed_ids, price_list
+from lessonledger.operators.rates import REPORT_CURRENCIES, rate_of
 from lessonledger.sources.scratch import materialize
 
+# Signs and retired codes that people write in place of a currency's code.
+_CODE_ALIASES = {"$": "USD", "€": "EUR", "₩": "KRW", "₽": "RUB", "£": "GBP", "RUR": "RUB"}
+
 
 def orphan_lessons(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Ids that have lessons but no listing, with the name that most of their lessons carry."""
@@ -32,11 +36,6 @@ def orphan_lessons(lessons: DataFrame, students: DataFrame) -> DataFrame:
     return per_student.join(listed_ids(students), "student_id", "left_anti")
 
 
-def listed_ids(students: DataFrame) -> DataFrame:
-    """Each id on the price list, once."""
-    return students.select("student_id").dropna().distinct()
-
-
 def duplicate_students(students: DataFrame, lessons: DataFrame) -> DataFrame:
     """Ids listed more than once, and how many extra times their lessons are billed."""
     repeated = (
@@ -56,6 +55,41 @@ def duplicate_students(students: DataFrame, lessons: DataFrame) -> DataFrame:
     )
 
 
+def double_billed(lessons: DataFrame, students: DataFrame) -> DataFrame:
+    """Lessons with several stored rows, and the ``overcharge`` for the surplus, per currency.
+
+    Types count as equal if they differ only in case and white space, which a load tells apart.
+    """
+    kind = F.coalesce("lesson_type", F.lit(""))
+    plain_type = F.lower(F.translate(kind, " \t\r\n", "")).alias("plain_type")
+    repeats = (
+        lessons.groupBy("student_id", "lesson_date", plain_type)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    billed = lookup_join(materialize(repeats, "repeats"), price_list(students), ["student_id"])
+    overcharge = (F.col("amount") * (F.col("copies") - 1)).cast(MONEY)
+    return billed.select(*repeats.columns, "currency", overcharge.alias("overcharge"))
+
+
+def code_repairs(amounts: DataFrame, rates: dict[str, float]) -> DataFrame:
+    """Each billed code without a rate, the quoted code it likely means, and its worth in EUR."""
+    tidy = F.upper(F.trim("currency"))
+    likely = F.coalesce(*[F.when(tidy == sign, code) for sign, code in _CODE_ALIASES.items()], tidy)
+    rate = rate_of(rates, likely)
+    return (
+        add_up(amounts)
+        .where(rate_of(rates, F.col("currency")).isNull())
+        .select(
+            "currency",
+            F.when(rate.isNotNull(), likely).alias("likely_currency"),
+            "lessons",
+            "amount",
+            round_money(F.col("amount") / rate).alias("amount_eur"),
+        )
+    )
+
+
 def revenue_leakage(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Per month, the lessons that are ``counted`` in the totals and those lost, by reason."""
     outcome = (

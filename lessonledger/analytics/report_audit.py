@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import day_or_today
 from lessonledger.functions.money import MONEY, currency_code, money_sum
 from lessonledger.functions.text import text_array
-from lessonledger.operators.periods import DAILY, REPORTS, stack_reports
+from lessonledger.operators.periods import DAILY, REPORTS, roll_up
 from lessonledger.operators.rates import Rates
 from lessonledger.operators.revenue import EARLIER_TOTALS, pivot_currencies, total
 from lessonledger.sources.reports import measures_of
@@ -51,7 +51,7 @@ def compare_formulas(amounts: DataFrame, rates: Rates, as_of: date | None = None
         (total(rates, "EUR") - eur).cast(MONEY).alias("gap_eur"),
         (total(rates, "KRW") - krw).cast(MONEY).alias("gap_krw"),
     )
-    return stack_reports(daily, as_of=as_of)
+    return roll_up(daily, as_of=as_of)
 
 
 def currency_cells(table: DataFrame) -> DataFrame:

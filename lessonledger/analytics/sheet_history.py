@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lessonledger.operators.dedupe import near_incoming
 from lessonledger.operators.validation import ARRIVAL_ORDER, Batches
 from lessonledger.schemas import LESSON_KEY
+from lessonledger.sources.scratch import materialize
 
 
 def sheet_changes(fetches: Batches) -> DataFrame:
@@ -66,32 +67,27 @@ def ignored_corrections(fetches: Batches, stored: DataFrame) -> DataFrame:
     """
     entry = F.struct(*ARRIVAL_ORDER, "student_name")
     sent = fetches.accepted_rows().select(*LESSON_KEY, entry.alias("entry"))
-    kept = near_incoming(stored, fetches.rows)
-    names = (
-        sent.unionByName(kept, allowMissingColumns=True)
+    is_stored = F.bool_or(F.col("entry").isNull())
+    first_sent = F.min("entry")["student_name"]
+    latest, least, greatest = F.col("latest_name"), F.col("kept_name"), F.col("greatest_name")
+    suspects = materialize(
+        sent.unionByName(near_incoming(stored, fetches.rows), allowMissingColumns=True)
         .groupBy(*LESSON_KEY)
         .agg(
-            F.min("entry").alias("first"),
-            F.max("entry").alias("latest"),
-            F.bool_or(F.col("entry").isNull()).alias("is_stored"),
-            F.min("student_name").alias("stored_name"),
+            F.when(is_stored, F.min("student_name")).otherwise(first_sent).alias("kept_name"),
+            F.max("entry")["student_name"].alias("latest_name"),
+            F.max("entry")["batch_id"].alias("sheet_id"),
+            F.max("entry")["arrived_at"].alias("fetched_at"),
+            F.max("student_name").alias("greatest_name"),
         )
+        .where((latest != "") & ~latest.eqNullSafe(least) & ~latest.eqNullSafe(greatest)),
+        "suspects",
     )
-    kept_name = F.when(F.col("is_stored"), F.col("stored_name")).otherwise(
-        F.col("first.student_name")
-    )
-    suspects = names.select(
-        *LESSON_KEY,
-        kept_name.alias("kept_name"),
-        F.col("latest.student_name").alias("latest_name"),
-        F.col("latest.batch_id").alias("sheet_id"),
-        F.col("latest.arrived_at").alias("fetched_at"),
-    ).where((F.col("latest_name") != "") & ~F.col("latest_name").eqNullSafe(F.col("kept_name")))
-    # A lesson stored several times may have the latest name in a row other than the least.
-    other_names = kept.withColumnRenamed("student_name", "latest_name").distinct()
-    return suspects.join(other_names, [*LESSON_KEY, "latest_name"], "left_anti").select(
-        *suspects.columns
-    )
+    # Only a name between the least and the greatest stored one can still be that of a third row.
+    doubtful = materialize(suspects.where(latest.between(least, greatest)), "doubtful")
+    other_names = near_incoming(stored, doubtful).withColumnRenamed("student_name", "latest_name")
+    ignored = suspects.join(other_names.distinct(), [*LESSON_KEY, "latest_name"], "left_anti")
+    return ignored.select(*LESSON_KEY, "kept_name", "latest_name", "sheet_id", "fetched_at")
 
 
 def _rows_in_sequence(fetches: Batches) -> DataFrame:

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import month_end, utc_date
 from lessonledger.functions.money import money_sum, or_zero
 from lessonledger.operators.periods import up_to
-from lessonledger.operators.rates import REPORT_CURRENCIES, quoted, usable_payloads
+from lessonledger.operators.rates import REPORT_CURRENCIES, quoted, rate_of, usable_payloads
 from lessonledger.operators.revenue import pivot_currencies, total
 from lessonledger.sources.scratch import materialize
 
 
 def in_all_currencies(amounts: DataFrame, rates: dict[str, float]) -> DataFrame:
     """Each day's whole revenue as one unrounded amount in EUR and KRW, over every quoted code."""
-    quotes = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
-    rate = F.try_element_at(quotes, F.col("currency"))
-    convertible = or_zero(rate) > 0
+    convertible = F.col("rate").isNotNull()
     return (
-        amounts.groupBy("lesson_date")
+        amounts.withColumn("rate", rate_of(rates, F.col("currency")))
+        .groupBy("lesson_date")
         .agg(
             or_zero(F.sum(F.when(convertible, F.col("lessons")))).alias("converted_lessons"),
             or_zero(F.sum(F.when(~convertible, F.col("lessons")))).alias("unconverted_lessons"),
-            or_zero(F.sum(F.when(convertible, F.col("amount") / rate))).alias("revenue_eur"),
+            or_zero(F.sum(F.col("amount") / F.col("rate"))).alias("revenue_eur"),
         )
         .withColumn("revenue_krw", F.col("revenue_eur") * rates["KRW"])
     )
@@ -64,6 +63,7 @@ def revaluation_ranges(
 ) -> DataFrame:
     """The least and greatest totals that each month has had under the snapshots since it ended."""
     days = materialize(pivot_currencies(up_to(amounts, as_of)), "daily-table")
+    days = days.withColumn("month_end", month_end(F.col("lesson_date")))
     first_day, last_day = days.agg(F.min("lesson_date"), F.max("lesson_date")).first()
     month_starts = F.sequence(
         F.trunc(F.lit(first_day), "month"), F.lit(last_day).cast("date"), F.expr("interval 1 month")
@@ -76,7 +76,7 @@ def revaluation_ranges(
         "payload_id", needed.alias("rates"), F.explode(ended).alias("month_end")
     )
     return (
-        valuations.join(days.withColumn("month_end", F.last_day("lesson_date")), "month_end", "left")
+        valuations.join(days, "month_end", "left")
         .groupBy("month_end", "payload_id")
         .agg(
             money_sum(total(F.col("rates"), "EUR")).alias("total_eur"),

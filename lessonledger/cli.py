@@ -14,10 +14,11 @@ from lessonledger.operators.rates import UnusableRatesError
 from lessonledger.operators.revenue import CURRENT_TOTALS, EARLIER_TOTALS
 from lessonledger.plans.loading import RejectedBatchError, load_batches
 from lessonledger.plans.nightly import Books, run_sheet_night, run_workbook_night
+from lessonledger.plans.reporting import publish_rate_history, publish_statements
 from lessonledger.queries.catalog import all_queries
 from lessonledger.session import build_session
 from lessonledger.sources.database import Database, DatabaseStore
-from lessonledger.sources.folders import newest_workbooks, read_folders
+from lessonledger.sources.folders import newest_workbooks, read_folders, saved_payloads
 from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table, read_tables, stream_table, write_table
 from lessonledger.streaming import first_seen, latest_rates, upload_monitor, weekly_amounts
@@ -57,7 +58,8 @@ def _load(args: argparse.Namespace) -> None:
         batches = validation.export_batches(_files(spark, args, "sheet_exports"))
     else:
         batches = validation.workbook_batches(newest_workbooks(_files(spark, args, "drop_files")))
-    load_batches(batches, _store(spark, args), _log_dir(args), strict=args.strict)
+    load = load_batches(batches, _store(spark, args), _log_dir(args), strict=args.strict)
+    logger.info("appended %d lessons", load.appended.count())
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -65,6 +67,17 @@ def _report(args: argparse.Namespace) -> None:
     _books(build_session(), args).publish(args.as_of, _TOTALS[args.totals])
 
 
+def _statements(args: argparse.Namespace) -> None:
+    """Replace the table of the students' monthly statements."""
+    books = _books(build_session(), args)
+    publish_statements(books.store.read(), books.students, f"{args.out}/tables", args.as_of)
+
+
+def _rates(args: argparse.Namespace) -> None:
+    """Replace the table of the exchange rates' history."""
+    publish_rate_history(_payloads(build_session(), args), f"{args.out}/tables")
+
+
 def _nightly(args: argparse.Namespace) -> None:
     """Load fetched sheets or the newest workbooks, then replace the reports."""
     spark = build_session()
@@ -89,8 +102,8 @@ def _watch(args: argparse.Namespace) -> None:
         "exports": ("sheet_exports", validation.export_batches),
     }[args.route]
     files, store = _files(spark, args, table, streaming=True), _store(spark, args)
-    stream = watch_files(files, to_batches, store, _log_dir(args), _checkpoint_dir(args), args.every)
-    stream.awaitTermination()
+    log_dir, checkpoint_dir = _log_dir(args), _checkpoint_dir(args)
+    watch_files(files, to_batches, store, log_dir, checkpoint_dir, args.every).awaitTermination()
 
 
 def _track(args: argparse.Namespace) -> None:
@@ -102,15 +115,16 @@ def _track(args: argparse.Namespace) -> None:
         return stream_table(spark, args.data, name, args.files_per_batch)
 
     if args.route == "rates":
-        table, log_dir = latest_rates.latest_rates_table(spark, path), _log_dir(args)
-        stream = latest_rates.track_latest_rates(arriving("fx_payloads"), table, log_dir, **progress)
+        table, payloads = latest_rates.latest_rates_table(spark, path), arriving("fx_payloads")
+        stream = latest_rates.track_latest_rates(payloads, table, _log_dir(args), **progress)
     elif args.route == "first-seen":
         table = first_seen.first_seen_table(spark, path)
         stream = first_seen.track_first_seen(arriving("sheet_rows"), table, **progress)
     elif args.route == "weekly-amounts":
         table = weekly_amounts.weekly_amounts_table(spark, path)
-        inputs = arriving("lesson"), read_table(spark, args.data, "students")
-        stream = weekly_amounts.track_weekly_amounts(*inputs, table, **progress)
+        lessons = _parquet_store(spark, args).stream(args.files_per_batch)
+        students = read_table(spark, args.data, "students")
+        stream = weekly_amounts.track_weekly_amounts(lessons, students, table, **progress)
     else:
         table = upload_monitor.upload_counts_table(spark, path)
         inputs = arriving("uploads"), arriving("upload_rows")
@@ -144,9 +158,19 @@ def _files(
     return (stream_table if streaming else read_table)(spark, args.data, table)
 
 
+def _payloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.rate_files:
+        return saved_payloads(read_folders(spark, args.rate_files, "*.json"))
+    return read_table(spark, args.data, "fx_payloads")
+
+
+def _parquet_store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore:
+    return ParquetStore(spark, f"{args.out}/store", args.history)
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore | DatabaseStore:
     if not args.jdbc_url:
-        return ParquetStore(spark, f"{args.out}/store", args.history)
+        return _parquet_store(spark, args)
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
     return DatabaseStore(Database(spark, args.jdbc_url, login | dict(args.jdbc_option)))
 
@@ -157,8 +181,7 @@ def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
         students = store.database.read_table("students")
     else:
         students = read_table(spark, args.data, "students")
-    payloads = read_table(spark, args.data, "fx_payloads")
-    return Books(store, students, payloads, f"{args.out}/reports", _log_dir(args))
+    return Books(store, students, _payloads(spark, args), f"{args.out}/reports", _log_dir(args))
 
 
 def _log_dir(args: argparse.Namespace) -> str:
@@ -170,7 +193,7 @@ def _checkpoint_dir(args: argparse.Namespace) -> str:
 
 
 _OPTIONS = {
-    "--data": {"required": True, "help": "folder of the input tables, each <name>.parquet"},
+    "--data": {"default": ".", "help": "folder of the input tables, each <name>.parquet"},
     "--out": {"required": True, "help": "folder for the store, reports, logs and checkpoints"},
     "--history": {"help": "Parquet table of lessons that the store starts as; never written"},
     "--jdbc-url": {"help": "use the lesson and students tables of this database"},
@@ -182,6 +205,7 @@ _OPTIONS = {
         "help": "a further option of Spark's JDBC source; may be repeated",
     },
     "--folders": {"help": "read handed-in files from <folders>/<tutor>/<file>, not from a table"},
+    "--rate-files": {"help": "read the rate service's answers from this folder's .json files"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; by default today"},
     "--totals": {"choices": _TOTALS, "default": "current", "help": "the formulas of the totals"},
     "--strict": {"action": "store_true", "help": "store nothing if any batch is invalid"},
@@ -205,13 +229,17 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     store = ("--data", "--out", "--history", "--jdbc-url", "--jdbc-option")
+    books = (*store, "--rate-files", "--as-of")
+    intakes = ("sheets", "exports", "uploads", "workbooks")
     summaries = ("rates", "first-seen", "weekly-amounts", "upload-errors")
-    add(_load, *store, "--folders", "--strict", routes=("sheets", "exports", "uploads", "workbooks"))
-    add(_report, *store, "--as-of", "--totals")
-    add(_nightly, *store, "--folders", "--as-of", routes=("sheets", "workbooks"))
-    add(_refresh, *store, "--folders", "--as-of")
+    add(_load, *store, "--folders", "--strict", routes=intakes)
+    add(_report, *books, "--totals")
+    add(_statements, *books)
+    add(_rates, "--data", "--out", "--rate-files")
+    add(_nightly, *books, "--folders", routes=("sheets", "workbooks"))
+    add(_refresh, *books, "--folders")
     add(_watch, *store, "--folders", "--every", routes=("workbooks", "exports"))
-    add(_track, "--data", "--out", "--every", "--files-per-batch", routes=summaries)
+    add(_track, "--data", "--out", "--history", "--every", "--files-per-batch", routes=summaries)
     query = add(_query, "--data", "--as-of", "--to")
     query.add_argument("name", choices=all_queries(), metavar="name")
     add(_queries)

@@ -40,7 +40,8 @@ def estimate_fees(students: DataFrame, lessons: DataFrame) -> DataFrame:
         return profiles.select(*shown, F.lit(None).cast("double").alias("estimated_fee"))
 
     def of_currency(figure: str) -> Column:
-        return F.coalesce(*[F.when(F.col("currency") == r.currency, r[figure]) for r in price_ranges])
+        currency = F.col("currency")
+        return F.coalesce(*[F.when(currency == row.currency, row[figure]) for row in price_ranges])
 
     typical = of_currency("typical_log")
     examples = _with_features(profiles)

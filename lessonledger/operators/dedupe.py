@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.operators.joins import lookup_join
-from lessonledger.operators.sizing import fits_broadcast
+from lessonledger.operators.sizing import broadcast_limit, estimated_bytes
 from lessonledger.schemas import LESSON_KEY
 
+# A row of the Bloom filter: its number, its 64 bits and Spark's row header.
+_BYTES_PER_WORD = 24
+
+# Keys of this many times the filter's size set nearly all of its bits.
+_SATURATION = 20
+
 
 def keep_first(
     rows: DataFrame, order: Sequence[str], key: Sequence[str] = LESSON_KEY
@@ -35,13 +41,21 @@ def near_incoming(
 ) -> DataFrame:
     """A part of the store that holds at least every row sharing a key with ``incoming``.
 
-    When the hashes of the incoming keys are within the broadcast limit, the store is thinned out
-    as it is scanned, so a small load does not shuffle a large store. Otherwise it is all of it.
+    The store is thinned out while it is scanned, so that a load does not shuffle years of lessons
+    it has nothing to do with. The sieve is a blocked Bloom filter of the incoming keys, with as
+    many words as the broadcast limit allows however many keys there are. It is left out where so
+    many come in that it would let everything through.
     """
-    hashes = incoming.select(F.xxhash64(*key).alias("incoming_hash"))
-    if not fits_broadcast(hashes):
+    limit = broadcast_limit(incoming)
+    words = limit // _BYTES_PER_WORD
+    if words < 1 or estimated_bytes(incoming.select(*key)) > _SATURATION * limit:
         return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("incoming_hash"), "left_semi")
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {words})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >>> {at}) & 63))" for at in (46, 52, 58)))
+    sieve = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def first_unstored(
@@ -57,9 +71,10 @@ def first_unstored(
     return keep_first(rivals, ["is_new", *order], key).where("is_new").drop("is_new")
 
 
-def unstored(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = LESSON_KEY) -> DataFrame:
-    """Every incoming row whose key is not stored, repeats included."""
-    # Inside a struct, null equals null.
-    packed = F.struct(*key).alias("_key")
-    known = stored.select(*key).select(packed).distinct()
-    return lookup_join(incoming.select("*", packed), known, ["_key"], "left_anti").drop("_key")
+def unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every incoming lesson whose key is not stored, repeats included."""
+    # A join never matches nulls, so a null type becomes text that no other type does.
+    kind = F.coalesce(F.concat(F.lit("="), "lesson_type"), F.lit("")).alias("_kind")
+    known = stored.select("student_id", "lesson_date", kind).distinct()
+    absent = lookup_join(incoming.select("*", kind), known, known.columns, "left_anti")
+    return absent.select(*incoming.columns)

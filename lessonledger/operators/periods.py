@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import day_or_today, month_end, week_end
 from lessonledger.functions.money import MONEY
+from lessonledger.functions.text import text_array
 
 DAILY, WEEKLY, MONTHLY = REPORTS = ("daily", "weekly", "monthly")
 
@@ -40,12 +41,13 @@ def fill_gaps(
     """Add an all-zero row for each period that a series skips.
 
     ``series`` has a row per ``by`` and period, whose last day is in ``label``; ``end_of`` maps a
-    day to that of its period. A series stops at its last row, or runs on to ``through``.
+    day to that of its period, or to null where gaps are to stay. A series stops at its last row,
+    or runs on to ``through``.
     """
     own = F.col(label)
     following = F.lead(label).over(Window.partitionBy(*by).orderBy(label))
     last = own if through is None else F.greatest(own, end_of(F.lit(through)))
-    ends = F.filter(F.sequence(own, F.col("_until")), lambda day: end_of(day) == day)
+    ends = F.filter(F.sequence(own, F.col("_until")), lambda day: day.isin(own, end_of(day)))
     measures = [
         f"if(_end = {label}, `{name}`, 0) AS `{name}`"
         for name in series.columns
@@ -65,37 +67,31 @@ def fill_days(amounts: DataFrame, through: date) -> DataFrame:
 
 
 def roll_up(
-    daily: DataFrame, reports: Sequence[str] = (WEEKLY, MONTHLY), as_of: date | None = None
+    daily: DataFrame, reports: Sequence[str] = REPORTS, as_of: date | None = None
 ) -> DataFrame:
-    """Sum every amount of a daily table per week or month, with zero rows for empty periods.
+    """The chosen reports of a daily table, made in one pass and told apart by ``report``.
 
-    Totals add the already rounded daily totals. Only months leave out the days after ``as_of``.
+    Days stay as they are. Weeks and months add up every amount, totals as already rounded and
+    nulls as 0, and have zero rows for empty periods. Only months leave out days after ``as_of``.
     """
+    if not reports or not set(reports) <= set(REPORTS):
+        raise ValueError(f"choose reports from {REPORTS}, not {tuple(reports)}")
+    if set(reports) == {DAILY}:
+        return daily.select(F.lit(DAILY).alias("report"), "*")
+
     day, report = F.col("lesson_date"), F.col("report")
+    nothing = f"if(report = '{DAILY}', NULL, 0)"
     sums = [
-        F.expr(f"CAST(coalesce(sum(`{name}`), 0) AS {MONEY}) AS `{name}`")
+        F.expr(f"CAST(coalesce(sum(`{name}`), {nothing}) AS {MONEY}) AS `{name}`")
         for name in daily.columns
         if name != "lesson_date"
     ]
     periods = (
-        daily.withColumn("report", F.explode(F.lit(list(reports))))
+        daily.withColumn("report", F.explode(text_array(dict.fromkeys(reports))))
         .where((report != MONTHLY) | (day <= day_or_today(as_of)))
         .groupBy("report", period_end(day).alias("lesson_date"))
         .agg(*sums)
     )
-    return fill_gaps(periods, ["report"], "lesson_date", period_end)
-
-
-def stack_reports(
-    daily: DataFrame, reports: Sequence[str] = REPORTS, as_of: date | None = None
-) -> DataFrame:
-    """The chosen reports of a daily table in one frame, told apart by ``report``."""
-    unknown = set(reports) - set(REPORTS)
-    if unknown or not reports:
-        raise ValueError(f"choose reports from {REPORTS}, not {tuple(reports)}")
-    days = daily.select(F.lit(DAILY).alias("report"), "*")
-    longer = [name for name in reports if name != DAILY]
-    if not longer:
-        return days
-    rollups = roll_up(daily, longer, as_of)
-    return days.unionByName(rollups) if DAILY in reports else rollups
+    return fill_gaps(
+        periods, ["report"], "lesson_date", lambda gap: F.when(report != DAILY, period_end(gap))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lessonledger.functions.money import MONEY, money_sum
 from lessonledger.operators.joins import lookup_join
 from lessonledger.operators.sizing import fits_broadcast
+from lessonledger.schemas import LESSON_COLUMNS
 
 PRICED_COLUMNS = (
     "student_id",
@@ -34,10 +35,30 @@ def join_students(lessons: DataFrame, students: DataFrame) -> DataFrame:
     ).select(*PRICED_COLUMNS)
 
 
-def preview(priced: DataFrame, rows: int = 5) -> DataFrame:
-    """The earliest priced lessons. All columns break ties, so every run shows the same rows."""
-    others = [name for name in priced.columns if name != "lesson_date"]
-    return priced.orderBy("lesson_date", *others).limit(rows)
+def preview(lessons: DataFrame, students: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of :func:`join_students` by date and then by all other columns.
+
+    They can only come from the first lessons of the listed students who began first, so no more
+    than ``rows`` lessons are ever joined.
+    """
+    starts = lessons.groupBy("student_id").agg(F.min("lesson_date").alias("first_date"))
+    first_students = (
+        starts.join(listed_ids(students), "student_id", "left_semi")
+        .orderBy("first_date", "student_id")
+        .limit(rows)
+    )
+    first_lessons = (
+        lessons.join(F.broadcast(first_students), "student_id", "left_semi")
+        .orderBy("lesson_date", *LESSON_COLUMNS)
+        .limit(rows)
+    )
+    priced = join_students(first_lessons, students)
+    return priced.orderBy("lesson_date", *PRICED_COLUMNS).limit(rows)
+
+
+def listed_ids(students: DataFrame) -> DataFrame:
+    """Each id on the price list, once."""
+    return students.select("student_id").dropna().distinct()
 
 
 def price_list(students: DataFrame) -> DataFrame:

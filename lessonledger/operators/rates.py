@@ -1,5 +1,6 @@
 """Exchange rates from the landed answers of a rate service. A rate is in units per 1 EUR."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,6 +23,15 @@ REPORT_CONVERSIONS = (
 _BODY_SCHEMA = "success boolean, error string, rates map<string, variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STATUS = f"""CASE
+    WHEN http_status >= 400 THEN 'http_error'
+    WHEN is_object IS NOT TRUE THEN 'bad_json'
+    WHEN success IS NOT TRUE THEN 'refused'
+    WHEN exists(array{REPORT_CURRENCIES}, code -> rates[code] IS NULL) THEN 'missing_rate'
+    WHEN rates['USD'] = 0 OR rates['RUB'] = 0 THEN 'zero_rate'
+    ELSE 'ok' END"""
+_ERROR = "CASE WHEN status = 'refused' THEN coalesce(error, 'unknown') END"
+
 Rates = Mapping[str, float] | Column
 
 
@@ -35,26 +45,17 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     The status is the first that applies of ``http_error``, ``bad_json``, ``refused``,
     ``missing_rate``, ``zero_rate`` and ``ok``. In ``rates``, what is not a JSON number is null.
     """
-    answer, rates = F.col("answer"), F.col("rates")
+    answer = F.from_json("body", _BODY_SCHEMA, _STRICT_JSON)
     # Zipping the map with itself also leaves one entry per code where a body repeats one.
     numbers = F.map_zip_with(
-        answer["rates"], answer["rates"], lambda _, rate, __: F.to_json(rate).try_cast("double")
-    )
-    needed = F.array(*[rates[code] for code in REPORT_CURRENCIES])
-    status = (
-        F.when(F.col("http_status") >= 400, "http_error")
-        .when(~_is_json_object(F.col("body")), "bad_json")
-        .when(~answer["success"].eqNullSafe(True), "refused")
-        .when(F.exists(needed, lambda rate: rate.isNull()), "missing_rate")
-        .when((rates["USD"] == 0) | (rates["RUB"] == 0), "zero_rate")
-        .otherwise("ok")
+        "rates", "rates", lambda _code, rate, _same: F.to_json(rate).try_cast("double")
     )
-    error = F.when(F.col("status") == "refused", F.coalesce(answer["error"], F.lit("unknown")))
     return (
-        payloads.withColumn("answer", F.from_json("body", _BODY_SCHEMA, _STRICT_JSON))
-        .withColumn("rates", numbers)
-        .withColumn("status", status)
-        .select("payload_id", "fetched_at", "status", error.alias("error"), "rates")
+        # Through a generator each body is parsed once; a later filter would copy a plain column.
+        payloads.select("*", F.inline(F.array(answer)))
+        .withColumns({"is_object": _is_json_object(F.col("body")), "rates": numbers})
+        .withColumn("status", F.expr(_STATUS))
+        .selectExpr("payload_id", "fetched_at", "status", f"{_ERROR} AS error", "rates")
     )
 
 
@@ -111,6 +112,12 @@ def _require_usable(newest: DataFrame) -> Row:
     return payload
 
 
+def rate_of(rates: Mapping[str, float], currency: Column) -> Column:
+    """The rate under exactly a row's code; null where none above 0 is quoted."""
+    quotes = json.dumps({code: rate for code, rate in rates.items() if rate > 0})
+    return F.try_element_at(F.from_json(F.lit(quotes), "map<string, double>"), currency)
+
+
 def factor(rates: Rates, source: str, target: str) -> float | Column:
     """Units of ``target`` for one unit of ``source``, from a rate dictionary or a map column."""
     if source == target:

@@ -10,9 +10,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
+    return _settings(frame).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    """Whether a frame's size is within the limit that Spark sets for its own broadcasts."""
+    return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
 def spread(files: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from lessonledger.operators.dedupe import collapse_copies, first_unstored, keep_
 from lessonledger.operators.validation import ARRIVAL_ORDER, Batches, is_accepted
 from lessonledger.schemas import LESSON_COLUMNS, LESSON_KEY
 from lessonledger.sources.logs import write_log
-from lessonledger.sources.scratch import materialize
-from lessonledger.sources.sheets import HEADER_ROW, without_header
+from lessonledger.sources.scratch import cached, materialize
+from lessonledger.sources.sheets import without_header
 from lessonledger.sources.store import LessonStore
 from lessonledger.sources.tables import write_table
 from lessonledger.sources.workbooks import workbook_rows
@@ -27,11 +27,11 @@ class RejectedBatchError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did, with the verdict on each batch as it was written to the log."""
+    """What a load did: the lessons that it stored, and the verdicts that it logged."""
 
     batches: int
     rejected_batches: int
-    appended_lessons: int
+    appended: DataFrame
     verdicts: DataFrame
 
 
@@ -48,35 +48,29 @@ def load_batches(
     nothing; with ``strict`` it stops the whole load. What is new is decided against the store
     itself, so loading again, or after an interrupted load, never doubles a lesson.
     """
-    batches.rows.persist()
-    try:
-        log = write_log(
-            batches.verdicts,
-            log_dir,
-            batches=F.count("*"),
-            rejected=F.count_if(~is_accepted()),
-            first_date=F.min(F.when(is_accepted(), F.col("first_date"))),
-            last_date=F.max(F.when(is_accepted(), F.col("last_date"))),
-        )
-        tally = log.tally
-        if tally.rejected:
-            complaint = f"rejected {tally.rejected} of {tally.batches} batches; see {log.path}"
+    with cached(batches.rows):
+        verdicts = write_log(batches.verdicts, log_dir)
+        total, rejected, first_date, last_date = verdicts.agg(
+            F.count("*"),
+            F.count_if(~is_accepted()),
+            F.min(F.when(is_accepted(), F.col("first_date"))),
+            F.max(F.when(is_accepted(), F.col("last_date"))),
+        ).first()
+        if rejected:
+            complaint = f"rejected {rejected} of {total} batches; see {log_dir}"
             if strict:
                 raise RejectedBatchError(complaint)
             logger.warning(complaint)
+        if first_date is None:
+            return LoadResult(total, rejected, store.read().limit(0), verdicts)
 
-        appended = 0
-        if tally.first_date is not None:
-            stored = store.read()
-            if "lesson_date" in key:
-                stored = stored.where(F.col("lesson_date").between(tally.first_date, tally.last_date))
-            accepted = replace(batches, verdicts=log.table).accepted_rows()
-            rivals = near_incoming(stored, batches.rows, key)
-            appended = store.append(first_unstored(accepted, rivals, ARRIVAL_ORDER, key))
-    finally:
-        batches.rows.unpersist()
-    logger.info("appended %d lessons", appended)
-    return LoadResult(tally.batches, tally.rejected, appended, log.table)
+        stored = near_incoming(store.read(), batches.rows, key)
+        if "lesson_date" in key:
+            stored = stored.where(F.col("lesson_date").between(str(first_date), str(last_date)))
+        accepted = replace(batches, verdicts=verdicts).accepted_rows()
+        appended = store.append(first_unstored(accepted, stored, ARRIVAL_ORDER, key))
+    logger.info("loaded %d batches", total - rejected)
+    return LoadResult(total, rejected, appended, verdicts)
 
 
 def load_and_count(batches: Batches, store: LessonStore, log_dir: str) -> DataFrame:
@@ -100,10 +94,9 @@ def load_and_count(batches: Batches, store: LessonStore, log_dir: str) -> DataFr
 def scan_workbooks(files: DataFrame, log_dir: str) -> DataFrame:
     """The unchecked data rows of all workbooks. The log says which could not be opened."""
     decoded = materialize(workbook_rows(files), "workbook-rows")
-    workbooks = decoded.where(F.col("row_no") == HEADER_ROW).select("path", "header", "error")
-    log = write_log(workbooks, log_dir, broken=F.count("error"))
-    if log.tally.broken:
-        logger.warning("could not open %d workbooks; see %s", log.tally.broken, log.path)
+    errors = decoded.select("path", "created_at", "error").dropna(subset="error")
+    if broken := write_log(errors, log_dir).count():
+        logger.warning("could not open %d workbooks; see %s", broken, log_dir)
     return without_header(decoded).select("path", "row_no", *LESSON_COLUMNS)
 
 

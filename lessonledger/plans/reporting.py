@@ -1,4 +1,4 @@
-"""Publishing revenue reports. Each job returns what it wrote, read back from the files."""
+"""Publishing reports and tables. Each job returns what it wrote, read back from the files."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonledger.operators.periods import DAILY, REPORTS, WEEKLY, roll_up, stack_reports
+from lessonledger.analytics.billing import monthly_statements
+from lessonledger.operators.periods import DAILY, REPORTS, WEEKLY, roll_up
 from lessonledger.operators.pricing import daily_amounts
-from lessonledger.operators.rates import REPORT_CURRENCIES, newest_rates
+from lessonledger.operators.rates import REPORT_CURRENCIES, newest_rates, rate_history
 from lessonledger.operators.revenue import (
     CURRENT_TOTALS,
     Formulas,
@@ -41,7 +42,7 @@ def publish_reports(
     amounts = materialize(daily_amounts(lessons, students), "daily-amounts")
     currencies = sorted(set(REPORT_CURRENCIES).union(find_currencies(amounts), *formulas.values()))
     daily = with_totals(pivot_currencies(amounts, currencies), rates, formulas)
-    return _publish(stack_reports(daily, reports, as_of), report_dir, reports)
+    return _publish(roll_up(daily, reports, as_of), report_dir, reports)
 
 
 def publish_weekly_from_daily(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -57,6 +58,23 @@ def publish_currency_table(lessons: DataFrame, students: DataFrame, report_dir:
     return _publish(table.withColumn("report", F.lit(CURRENCY_TABLE)), report_dir, [CURRENCY_TABLE])
 
 
+def publish_statements(
+    lessons: DataFrame, students: DataFrame, table_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Replace the table ``statements`` by every student's monthly statements up to ``as_of``."""
+    return _replace_table(monthly_statements(lessons, students, as_of), table_dir, "statements")
+
+
+def publish_rate_history(payloads: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the table ``rate-history`` by the rates of all usable payloads."""
+    return _replace_table(rate_history(payloads), table_dir, "rate-history")
+
+
+def _replace_table(rows: DataFrame, table_dir: str, name: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(f"{table_dir}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table_dir}/{name}")
+
+
 def _publish(reports: DataFrame, report_dir: str, names: Sequence[str]) -> DataFrame:
     write_reports(reports, report_dir, names)
     return read_reports(reports.sparkSession, report_dir, names, measures_of(reports))

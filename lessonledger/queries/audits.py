@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonledger.analytics import price_audit, sheet_history
+from lessonledger.analytics import load_audit, price_audit, sheet_history
 from lessonledger.analytics.identity import identity_groups
 from lessonledger.queries import sql
-from lessonledger.queries.common import read_fetches
+from lessonledger.queries.common import read_amounts, read_fetches, read_rates
 from lessonledger.queries.intake import SHEET_FETCH_VERDICTS_SQL
 from lessonledger.sources.tables import read_table, read_tables
 
@@ -74,6 +74,60 @@ IGNORED_CORRECTIONS_SQL = f"""
     WHERE latest_name <> '' GROUP BY ALL HAVING count(*) FILTER (student_name = latest_name) = 0"""
 
 
+def blocked_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound lessons that a bad row elsewhere on their sheet keeps out of the store."""
+    stored = read_table(spark, data_dir, "lesson")
+    blocked = load_audit.blocked_lessons(read_fetches(spark, data_dir), stored)
+    return blocked.withColumnsRenamed({"arrived_at": "fetched_at", "batch_id": "sheet_id"})
+
+
+BLOCKED_LESSONS_SQL = f"""
+    SELECT {sql.KEY}, min(fetched_at) OVER (PARTITION BY {sql.KEY}) AS waiting_since,
+           fetched_at, sheet_id, first_bad_row
+    FROM ({sql.FETCHED_ROWS})
+    ANTI JOIN ({sql.store_after(sql.ACCEPTED_FETCHED_ROWS)}) USING ({sql.KEY})
+    JOIN ({SHEET_FETCH_VERDICTS_SQL}) ON batch_id = sheet_id AND arrived_at = fetched_at
+    WHERE student_id IS NOT NULL AND lesson_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {sql.KEY} ORDER BY fetched_at DESC, sheet_id DESC) = 1"""
+
+
+def double_billed_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lessons stored more than once, also under types that differ only in case or spacing."""
+    return price_audit.double_billed(*read_tables(spark, data_dir, "lesson", "students"))
+
+
+DOUBLE_BILLED_LESSONS_SQL = rf"""
+    SELECT student_id, lesson_date, plain_type, copies, currency,
+           {sql.money("sum(fee) * (copies - 1)")} AS overcharge
+    FROM (
+        SELECT student_id, lesson_date,
+               lower(regexp_replace(coalesce(lesson_type, ''), '[ \t\r\n]', '', 'g'))
+                   AS plain_type,
+               count(*) AS copies
+        FROM lesson GROUP BY ALL HAVING copies > 1)
+    JOIN students USING (student_id) WHERE currency IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+
+
+def currency_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency codes that no rate is quoted for, what they likely mean, and what that is worth."""
+    amounts, rates = read_amounts(spark, data_dir), read_rates(spark, data_dir)
+    return price_audit.code_repairs(amounts, rates)
+
+
+CURRENCY_CODE_REPAIRS_SQL = f"""
+    WITH quotes AS ({sql.quotes(sql.NEWEST_PAYLOAD)}),
+    odd AS (
+        SELECT currency, count(*) AS lessons, {sql.money("sum(fee)")} AS amount,
+               upper(trim(currency, ' ')) AS tidy
+        FROM ({sql.pairs()}) ANTI JOIN quotes USING (currency) GROUP BY currency)
+    SELECT odd.currency, quotes.currency AS likely_currency, lessons, amount,
+           {sql.rounded("amount / rate")} AS amount_eur
+    FROM odd LEFT JOIN quotes ON quotes.currency = CASE tidy
+        WHEN '$' THEN 'USD' WHEN '€' THEN 'EUR' WHEN '₩' THEN 'KRW' WHEN '₽' THEN 'RUB'
+        WHEN '£' THEN 'GBP' WHEN 'RUR' THEN 'RUB' ELSE tidy END"""
+
+
 def orphan_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ids that have lessons but are not on the price list, and so earn nothing."""
     return price_audit.orphan_lessons(*read_tables(spark, data_dir, "lesson", "students"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lessonledger.analytics import attendance, billing, trends
 from lessonledger.operators.revenue import daily_revenue
+from lessonledger.plans.reporting import publish_statements
 from lessonledger.queries import sql
 from lessonledger.queries.common import AS_OF, read_amounts, read_rates
 from lessonledger.sources.scratch import scratch_path
-from lessonledger.sources.tables import read_table, read_tables, write_table
+from lessonledger.sources.tables import read_table, read_tables
 
 
 def _last_closed_month(as_of: date) -> date:
@@ -21,12 +22,11 @@ _CLOSED = f"DATE '{_last_closed_month(AS_OF)}'"
 
 
 def student_monthly_statements(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
-    """Write each student's monthly lessons, days and amount due, replacing the table at ``path``."""
+    """Publish a monthly statement for each student: lessons, their days and the amount due."""
     lessons, students = read_tables(spark, data_dir, "lesson", "students")
-    statements = billing.monthly_statements(lessons, students, as_of)
-    return write_table(statements, path or scratch_path(spark, "statements"), replace=True)
+    return publish_statements(lessons, students, scratch_path(spark, "tables"), as_of)
 
 
 STUDENT_MONTHLY_STATEMENTS_SQL = f"""
@@ -177,7 +177,8 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 COHORT_RETENTION_SQL = f"""
     WITH taught AS (
-        SELECT student_id, last_day(min(lesson_date) OVER (PARTITION BY student_id)) AS cohort_month,
+        SELECT student_id,
+               last_day(min(lesson_date) OVER (PARTITION BY student_id)) AS cohort_month,
                date_diff('month', cohort_month, lesson_date) AS months_since
         FROM lesson WHERE lesson_date <= {_CLOSED}),
     months AS (

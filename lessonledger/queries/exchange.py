@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonledger.analytics import valuation
+from lessonledger.analytics import rate_feed, valuation
 from lessonledger.operators import rates
+from lessonledger.plans.reporting import publish_rate_history
 from lessonledger.queries import sql
 from lessonledger.queries.common import AS_OF, read_amounts, read_rates
 from lessonledger.sources.scratch import scratch_path
-from lessonledger.sources.tables import read_table, write_table
+from lessonledger.sources.tables import read_table
 
 
 def check_fx_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +24,10 @@ CHECK_FX_PAYLOAD_SQL = f"""
     FROM ({sql.CHECKED_PAYLOADS})"""
 
 
-def extract_rates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the history of all usable rates and their inverses, replacing the table at ``path``."""
-    history = rates.rate_history(read_table(spark, data_dir, "fx_payloads"))
-    return write_table(history, path or scratch_path(spark, "rate-history"), replace=True)
+def extract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history of all usable rates, with the inverse of each."""
+    payloads = read_table(spark, data_dir, "fx_payloads")
+    return publish_rate_history(payloads, scratch_path(spark, "tables"))
 
 
 EXTRACT_RATES_SQL = f"""
@@ -34,6 +35,26 @@ EXTRACT_RATES_SQL = f"""
     FROM ({sql.quotes(sql.CHECKED_PAYLOADS)})"""
 
 
+def rate_feed_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Where a currency's rate jumps, has a gap, or has gone stale."""
+    history = rates.rate_history(read_table(spark, data_dir, "fx_payloads"))
+    return rate_feed.rate_alerts(history, as_of)
+
+
+RATE_FEED_ALERTS_SQL = f"""
+    WITH days AS (
+        SELECT currency, {sql.utc_day("fetched_at")} AS quoted_on,
+               last(rate ORDER BY fetched_at, payload_id) AS rate
+        FROM ({sql.quotes(sql.CHECKED_PAYLOADS)}) WHERE quoted_on <= {sql.TODAY} GROUP BY ALL)
+    SELECT this.*, coalesce(later.quoted_on, {sql.TODAY}) - this.quoted_on AS days,
+           later.rate / this.rate - 1 AS change,
+           CASE WHEN abs(change) > 0.02 THEN 'jump' WHEN change IS NULL THEN 'stale' ELSE 'gap' END
+               AS alert
+    FROM days AS this ASOF LEFT JOIN days AS later
+      ON later.currency = this.currency AND this.quoted_on < later.quoted_on
+    WHERE days > 3 OR abs(change) > 0.02"""
+
+
 def conversion_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five factors that the reports convert with, from the newest payload."""
     payloads = read_table(spark, data_dir, "fx_payloads")
@@ -101,7 +122,8 @@ RATE_REVALUATION_SQL = f"""
     valued_days AS (
         SELECT month_end, payload_id, {sql.CURRENT_TOTALS}
         FROM months LEFT JOIN days USING (month_end)
-        JOIN ({sql.CHECKED_PAYLOADS}) ON status = 'ok' AND {sql.utc_day("fetched_at")} >= month_end),
+        JOIN ({sql.CHECKED_PAYLOADS})
+          ON status = 'ok' AND {sql.utc_day("fetched_at")} >= month_end),
     valued_months AS (
         SELECT month_end, {sql.money("sum(total_eur)")} AS eur, {sql.money("sum(total_krw)")} AS krw
         FROM valued_days GROUP BY month_end, payload_id)

@@ -30,6 +30,13 @@ def excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_workbooks(read_table(spark, data_dir, "drop_files"), scratch_path(spark, "log"))
 
 
+def workbook_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each workbook in the drop folders would be loaded, and the reason if not."""
+    verdicts = validation.workbook_batches(read_table(spark, data_dir, "drop_files")).verdicts
+    path = F.col("batch_id").alias("path")
+    return verdicts.select(path, *validation.ROW_COUNTS, "first_bad_row", "verdict", "reason")
+
+
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks waiting in the drop folders, with their times and sizes."""
     return list_workbooks(read_table(spark, data_dir, "drop_files"))

@@ -1,4 +1,4 @@
-"""The learned models. Forecast and churn are set back in time, so that outcomes stand beside them."""
+"""The learned models. Forecast and churn are set back in time, to stand beside outcomes."""
 
 from datetime import date, timedelta
 

@@ -54,7 +54,7 @@ FILTER_ON_DATE_SQL = f"""
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five priced lessons, in a repeatable order."""
-    return pricing.preview(join_students(spark, data_dir))
+    return pricing.preview(*read_tables(spark, data_dir, "lesson", "students"))
 
 
 PREVIEW_ROWS_SQL = f"""

@@ -7,7 +7,8 @@ KEY = "student_id, lesson_date, lesson_type"
 WEEK_END = "lesson_date + CAST(7 - isodow(lesson_date) AS INTEGER)"
 NAMED_CURRENCY = "currency IN ('EUR', 'KRW', 'RUB', 'USD')"
 WORKBOOK_PATH = "(path LIKE '%/%.xlsx' AND path NOT LIKE '%/%/%' AND path NOT LIKE '%/~$%')"
-PLAIN_NAME = r"trim(regexp_replace(lower(nfc_normalize(student_name)), '[ \t\r\n]+', ' ', 'g'), ' ')"
+PLAIN_NAME = r"""
+    trim(regexp_replace(lower(nfc_normalize(student_name)), '[ \t\r\n]+', ' ', 'g'), ' ')"""
 MISSING_COLUMNS = """
     list_filter(['student_id', 'lesson_date', 'lesson_type', 'student_name'],
                 lambda name: NOT coalesce(list_contains(header, name), false))"""

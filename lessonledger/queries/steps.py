@@ -169,8 +169,8 @@ INVERSE_RATE_SQL = f"""
     SELECT payload_id, fetched_at, 1 / u AS usd_to_eur, 1 / r AS rub_to_eur
     FROM ({sql.CHECKED_PAYLOADS}) WHERE status = 'ok'"""
 
-_TO_EUR = "CASE currency WHEN 'EUR' THEN 1 WHEN 'KRW' THEN 1 / k WHEN 'RUB' THEN 1 / r ELSE 1 / u END"
-_TO_KRW = f"if(currency = 'KRW', 1, ({_TO_EUR}) * k)"
+_TO_EUR = "(1 / CASE currency WHEN 'EUR' THEN 1 WHEN 'KRW' THEN k WHEN 'RUB' THEN r ELSE u END)"
+_TO_KRW = f"if(currency = 'KRW', 1, {_TO_EUR} * k)"
 
 
 def attach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,5 +306,6 @@ def _in_report_currencies(frame: DataFrame) -> DataFrame:
 
 
 def _factor_of_row(newest: dict[str, float], target: str) -> Column:
-    factors = [rates.factor(newest, code, target) for code in rates.REPORT_CURRENCIES]
-    return F.map_from_arrays(F.lit(list(rates.REPORT_CURRENCIES)), F.lit(factors))[F.col("currency")]
+    codes = list(rates.REPORT_CURRENCIES)
+    factors = [rates.factor(newest, code, target) for code in codes]
+    return F.map_from_arrays(F.lit(codes), F.lit(factors))[F.col("currency")]

@@ -9,7 +9,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash a shuffled price list instead of sorting the lessons, if its partitions measure this small.
+    # Hash a shuffled price list instead of sorting the lessons, if its partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python call site of every expression takes longer than planning a whole job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

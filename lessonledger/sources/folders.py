@@ -1,10 +1,12 @@
 """The tutors' folders as a table of whole files: ``(path, created_at, content)``."""
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonledger.functions.paths import file_name_of, folder_of, is_workbook
-from lessonledger.sources.tables import qualified_path
+from lessonledger.sources.tables import file_stream, qualified_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -14,9 +16,10 @@ def read_folders(
 ) -> DataFrame:
     """The files under ``root`` whose name matches ``pattern``, with paths relative to it.
 
-    ``created_at`` is the modification time, the only time that every file system keeps.
+    ``created_at`` is the modification time, the only time that every file system keeps. Spark
+    does not list files of zero bytes, nor names that start with a dot or an underscore.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -31,6 +34,16 @@ def read_folders(
     )
 
 
+def saved_payloads(files: DataFrame) -> DataFrame:
+    """Files that each hold one answer of the rate service, in the shape of ``fx_payloads``."""
+    return files.select(
+        F.xxhash64("path").alias("payload_id"),
+        F.col("created_at").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def list_workbooks(files: DataFrame) -> DataFrame:
     """The workbooks waiting in the folders, broken or not, with their times and sizes."""
     path = F.col("path")

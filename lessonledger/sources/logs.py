@@ -1,30 +1,18 @@
 """Logs of what a job accepted and rejected, kept as tables so that they can be of any size."""
 
 import uuid
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lessonledger.sources.tables import write_table
 
 
-@dataclass(frozen=True)
-class Log:
-    """A written log, and the figures that were tallied while it was written."""
+def run_id() -> str:
+    """A name for one run of a job that is unique and sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
-    path: str
-    table: DataFrame
-    tally: Row
 
-
-def write_log(entries: DataFrame, log_dir: str, **figures: Column) -> Log:
-    """Write entries to a new ``run=...`` partition; reading ``log_dir`` shows all runs.
-
-    ``figures`` are aggregates over the entries. They cost no further pass.
-    """
-    path = f"{log_dir}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    tally = Observation()
-    observed = entries.observe(tally, *[figure.alias(name) for name, figure in figures.items()])
-    return Log(path, write_table(observed, path), Row(**tally.get))
+def write_log(entries: DataFrame, log_dir: str) -> DataFrame:
+    """Write entries to a new ``run=...`` partition and return it; ``log_dir`` shows all runs."""
+    return write_table(entries, f"{log_dir}/run={run_id()}")

@@ -5,6 +5,8 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, purpose))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame cached for the length of a ``with`` block. Lost blocks are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @functools.cache
 def _temporary_root() -> str:
     root = tempfile.mkdtemp(prefix="lessonledger-")

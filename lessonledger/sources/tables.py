@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lessonledger.schemas import TABLE_SCHEMAS
 
@@ -25,16 +26,27 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One of the input tables as a stream that takes up each of its files once."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's plain path must be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], files_per_batch)
 
 
-def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write a Parquet table and return it. An existing one is an error unless ``replace``."""
-    frame.write.mode("overwrite" if replace else "error").parquet(path)
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file or folder as a stream. It need not exist yet."""
+    # A stream's plain path must be an existing folder, whereas a pattern may match anything.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those dated over a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it. An existing path is an error."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

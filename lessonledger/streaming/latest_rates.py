@@ -35,10 +35,9 @@ def track_latest_rates(
         return _newest(current.unionByName(changes))
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        statuses = check_payloads(arrived).drop("rates")
-        log = write_log(statuses, log_dir, unusable=F.count_if(F.col("status") != "ok"))
-        if log.tally.unusable:
-            logger.warning("passed over %d unusable payloads; see %s", log.tally.unusable, log.path)
+        unusable = check_payloads(arrived).where(F.col("status") != "ok").drop("rates")
+        if passed_over := write_log(unusable, log_dir).count():
+            logger.warning("passed over %d unusable payloads; see %s", passed_over, log_dir)
         table.upsert(_newest(rate_history(arrived)), merge, f"{checkpoint_dir}/journal", batch_id)
 
     return start_stream(payloads, update, checkpoint_dir, every)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonledger.operators.dedupe import keep_first
+from lessonledger.sources.scratch import cached
 from lessonledger.sources.tables import path_exists, read_or_empty
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -90,8 +91,7 @@ class LiveTable:
         copies them again, so it neither counts twice nor reads a half-replaced table.
         """
         entry = f"{journal}/batch_id={batch_id}"
-        changes.persist()
-        try:
+        with cached(changes):
             periods = self.periods_of(changes)
             if not periods:
                 return periods
@@ -99,8 +99,6 @@ class LiveTable:
                 merged = merge(self.read(periods), changes).withColumn("batch_id", F.lit(batch_id))
                 writer = merged.write.partitionBy("batch_id").mode("overwrite")
                 writer.option("partitionOverwriteMode", "static").parquet(journal)
-        finally:
-            changes.unpersist()
         self.replace_periods(self.spark.read.schema(self.schema).parquet(entry))
         return periods
 

@@ -37,6 +37,7 @@ LESSON = [
     *[(2, day("2023-09-04") + timedelta(weeks=n), "regular", "Борис") for n in range(9)],
     *[(1, day("2024-10-02"), "regular", "Ana")] * 3,
     (1, day("2024-10-02"), "regular", "Zoe"),
+    *[(12, day("2024-05-06"), kind, name) for kind in ("a", "b") for name in ("A", "M", "Z")],
     (1, day("2024-10-02"), "regular ", "ANA\r\n maria "),
     (1, day("2024-10-02"), None, None),
     (1, day("2024-02-29"), "", ""),
@@ -83,8 +84,12 @@ SHEET_ROWS = [
         ("3", "2023.1.5", "late", "Third"),
         ("1", "2024.10.02", "regular", "Zoe"),
         ("12", "2025.1.1", "regular", "Lev"),
+        ("12", "2024.5.6", "a", "M"),
+        ("12", "2024.5.6", "b", "N"),
+    ),
+    *fetch(
+        2, "2024-11-01T23:30", ("3", "2023.1.5", "late", "Tie"), ("4", "2024.10.8", "trial", "")
     ),
-    *fetch(2, "2024-11-01T23:30", ("3", "2023.1.5", "late", "Tie"), ("4", "2024.10.8", "trial", "")),
     *fetch(2, "2024-11-04T00:10"),
     *fetch(3, "2024-11-01T00:00", ("new", "2024.1.1", "", ""), (), ("1\n", "2024.1.1\n")),
     *fetch(4, "2024-11-01T00:00", ("١", " 2024.1.1", "", ""), ("1" * 19, "2024.1.1.", "", "")),
@@ -132,6 +137,7 @@ UPLOAD_ROWS = [
 ]
 
 _SOUND = workbook([HEADER, [2, 45567.75, "regular", "Sound"], ["1", "10/2/2024", None, "Stored"]])
+_FROM_1904 = workbook([HEADER, [2, 44105, "regular", "Mac"]], shared=False, date1904=True)
 
 DROP_FILES = [
     ("a/old.xlsx", at("2024-10-01"), workbook([HEADER, [3, "2024-05-05", "regular", "Old"]])),
@@ -141,7 +147,7 @@ DROP_FILES = [
     ("a/sub/deep.xlsx", at("2024-11-02"), _SOUND),
     ("b/z.xlsx", at("2024-11-01"), workbook([HEADER, [3, "2024-06-06", "regular", "Passed over"]])),
     ("b/é.xlsx", at("2024-11-01"), _SOUND[:200]),
-    ("c/1904.xlsx", at("2024-10-01"), workbook([HEADER, [2, 44105, "regular", "Mac"]], False, True)),
+    ("c/1904.xlsx", at("2024-10-01"), _FROM_1904),
     ("d/readme.txt", at("2024-11-01"), b""),
     ("e/gap.xlsx", at("2024-11-01"), workbook([HEADER, None, [2, 45000, "regular", "After"]])),
     ("f/short.xlsx", at("2024-11-01"), workbook([HEADER[:3], [2, 45001, "regular"]])),

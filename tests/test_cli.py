@@ -1,11 +1,13 @@
+from decimal import Decimal
+
 import pytest
 
 from lessonledger.cli import main
-from lessonledger.queries import loads, reports, streams
+from lessonledger.queries import business, exchange, loads, reports, streams
 from lessonledger.queries.common import REPORT_COLUMNS
 from lessonledger.sources.reports import read_reports
 from tests.support.duck import assert_matches_sql
-from tests.support.frames import day, rows
+from tests.support.frames import day, rate_body, rows
 from tests.support.xlsx import HEADER, workbook
 
 
@@ -35,7 +37,7 @@ def test_commands_publish_the_reports(spark, run, awkward_dir, tmp_path, words,
 @pytest.mark.parametrize("words", [["load", "exports"], ["watch", "exports"], ["refresh"]])
 def test_commands_load_exports(spark, run, awkward_dir, tmp_path, words):
     assert run(*words) == 0
-    store = spark.read.parquet(f"{tmp_path}/store")
+    store = spark.read.parquet(f"{tmp_path}/store").drop("load")
     assert_matches_sql(store, awkward_dir, loads.LOAD_CSV_EXPORTS_SQL)
 
 
@@ -43,8 +45,13 @@ def test_workbooks_are_loaded_from_real_folders(spark, run, tmp_path):
     folder = tmp_path / "drop" / "tutor"
     folder.mkdir(parents=True)
     (folder / "june.xlsx").write_bytes(workbook([HEADER, [2, "6/1/2024", "trial", "Boris"]]))
-    assert run("nightly", "workbooks", "--folders", str(folder.parent), history=False) == 0
-    store = spark.read.parquet(f"{tmp_path}/store")
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "today.json").write_text(rate_body(RUB=50))
+    inputs = ["--folders", str(folder.parent), "--rate-files", f"{tmp_path}/rates"]
+    assert run("nightly", "workbooks", *inputs, history=False) == 0
+    daily = read_reports(spark, f"{tmp_path}/reports", ["daily"])
+    assert rows(daily.select("total_eur")) == [(Decimal("40.01"),)]
+    store = spark.read.parquet(f"{tmp_path}/store").drop("load")
     assert rows(store) == [(2, day("2024-06-01"), "trial", "Boris")]
 
 
@@ -54,6 +61,24 @@ def test_a_strict_load_of_bad_input_fails_with_a_reason(run, tmp_path, caplog):
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize(
+    ("words", "table", "statement"),
+    [
+        (["rates"], "rate-history", exchange.EXTRACT_RATES_SQL),
+        (
+            ["statements", "--as-of", "2024-12-02"],
+            "statements",
+            business.STUDENT_MONTHLY_STATEMENTS_SQL,
+        ),
+    ],
+    ids=["rates", "statements"],
+)
+def test_a_second_run_replaces_a_table(spark, run, awkward_dir, tmp_path, words, table, statement):
+    for _ in range(2):
+        assert run(*words, history=table == "statements") == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/tables/{table}"), awkward_dir, statement)
+
+
 TRACKED = {
     "rates": streams.STREAM_LATEST_RATES_SQL,
     "first-seen": streams.STREAM_SHEET_FIRST_SEEN_SQL,
@@ -64,7 +89,7 @@ TRACKED = {
 
 @pytest.mark.parametrize("name", TRACKED)
 def test_tracked_tables_are_plain_parquet(spark, run, awkward_dir, tmp_path, name):
-    assert run("track", name, history=False) == 0
+    assert run("track", name) == 0
     table = spark.read.parquet(f"{tmp_path}/tables/{name}").drop("period")
     assert_matches_sql(table, awkward_dir, TRACKED[name])
 

@@ -99,7 +99,8 @@ def test_churn_scores_are_blind_to_later_lessons_and_to_partitioning(spark, any_
     assert bag(blind.drop("stopped")) == bag(result.drop("stopped"))
     statement = """
         SELECT student_id,
-               count(*) FILTER (lesson_date BETWEEN '2024-09-09' AND '2024-10-06') AS recent_lessons,
+               count(*) FILTER (lesson_date BETWEEN '2024-09-09' AND '2024-10-06')
+                   AS recent_lessons,
                count(*) FILTER (lesson_date BETWEEN '2024-11-04' AND '2024-12-01') = 0 AS stopped
         FROM lesson GROUP BY student_id HAVING recent_lessons > 0"""
     assert_matches_sql(result.where("score BETWEEN 0 AND 1").drop("score"), any_dir, statement)

@@ -38,7 +38,9 @@ def test_mixed_dates_are_read_one_by_one(spark):
 
 
 @examples(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)), min_size=40))
+@given(
+    st.lists(st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)), min_size=40)
+)
 def test_dates_agree_with_the_calendar(spark, triples):
     def real_day(written, layout):
         try:
@@ -68,7 +70,10 @@ def test_a_sunday_belongs_to_the_week_it_ends(spark):
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
-    cases = {at("2024-10-01T23:59:59"): day("2024-10-01"), at("1969-12-31T12:00"): day("1969-12-31")}
+    cases = {
+        at("2024-10-01T23:59:59"): day("2024-10-01"),
+        at("1969-12-31T12:00"): day("1969-12-31"),
+    }
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         check(spark, dates.utc_date, cases, "timestamp")
 

@@ -76,8 +76,8 @@ def test_a_load_appends_once_and_reports_every_batch(spark, uploads, store, log_
     first = load_batches(uploads, store, log_dir)
     again = load_batches(uploads, store, log_dir)
 
-    assert (first.batches, first.rejected_batches, first.appended_lessons) == (8, 4, 4)
-    assert again.appended_lessons == 0
+    assert (first.batches, first.rejected_batches, first.appended.count()) == (8, 4, 4)
+    assert again.appended.count() == 0
     assert bag(store.read()) == LOADED
     assert dict(rows(first.verdicts.select("batch_id", "reason").dropna())) == {
         4: "missing columns: student_id, lesson_date, student_name",
@@ -91,10 +91,17 @@ def test_a_load_appends_once_and_reports_every_batch(spark, uploads, store, log_
 
 def test_a_rerun_finishes_an_interrupted_load(spark, uploads, store, log_dir):
     store.append(frame(spark, "lesson", NEW_LESSONS[:2]))
-    assert load_batches(uploads, store, log_dir).appended_lessons == 2
+    assert load_batches(uploads, store, log_dir).appended.count() == 2
     assert bag(store.read()) == LOADED
 
 
+def test_files_that_a_killed_job_left_uncommitted_never_count(spark, uploads, log_dir, tmp_path):
+    land(tmp_path / "store/load=killed/_temporary/0", "lesson", NEW_LESSONS)
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    assert store.read().isEmpty()
+    assert load_batches(uploads, store, log_dir).appended.count() == store.read().count() == 5
+
+
 def test_a_strict_load_stores_nothing_if_any_batch_is_bad(uploads, store, log_dir):
     with pytest.raises(RejectedBatchError, match="4 of 8"):
         load_batches(uploads, store, log_dir, strict=True)
@@ -110,9 +117,11 @@ def test_daily_counts_show_what_was_inserted(uploads, store, log_dir):
     ]
 
 
-@pytest.mark.parametrize(("key", "added"), [(["student_id", "lesson_date"], 3), (["student_id"], 1)])
+@pytest.mark.parametrize(
+    ("key", "added"), [(["student_id", "lesson_date"], 3), (["student_id"], 1)]
+)
 def test_the_key_is_a_parameter(uploads, store, log_dir, key, added):
-    assert load_batches(uploads, store, log_dir, key=key).appended_lessons == added
+    assert load_batches(uploads, store, log_dir, key=key).appended.count() == added
 
 
 def test_compaction_never_writes_over_an_existing_store(spark, tmp_path):
@@ -170,7 +179,7 @@ def test_a_database_error_stores_none_of_the_load(empty_database, uploads, log_d
     assert store.read().isEmpty() and table_names(empty_database) == {"lesson"}
 
     empty_database.execute("ALTER TABLE lesson DROP CONSTRAINT listed")
-    assert load_batches(uploads, store, log_dir).appended_lessons == 5
+    assert load_batches(uploads, store, log_dir).appended.count() == 5
 
 
 def test_a_task_that_commits_twice_doubles_no_lesson(spark, database, uploads, log_dir):

@@ -22,6 +22,7 @@ OTHER_SESSION = {
 ONLY_RATES = {
     "check_fx_payload",
     "extract_rates",
+    "rate_feed_alerts",
     "conversion_factors",
     "cross_rates",
     "stream_latest_rates",

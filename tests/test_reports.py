@@ -206,7 +206,8 @@ def test_the_sheet_night_uses_the_earlier_totals_and_can_be_repeated(spark, tmp_
 def test_a_night_without_workbooks_still_reports(spark, tmp_path):
     ours = books(spark, tmp_path)
     ours.store.append(frame(spark, "lesson", LESSONS))
-    run_workbook_night(frame(spark, "drop_files", [("a/x.txt", at("2024-01-01"), b"")]), ours, AS_OF)
+    files = frame(spark, "drop_files", [("a/x.txt", at("2024-01-01"), b"")])
+    run_workbook_night(files, ours, AS_OF)
     assert lines(tmp_path / "reports", "monthly") == [HEADER, *MONTHLY]
 
 

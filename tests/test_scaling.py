@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lessonledger.operators.components import connected_components
+from lessonledger.operators.dedupe import near_incoming
 from lessonledger.operators.joins import lookup_join
 from lessonledger.queries import business, intake, reports
 from lessonledger.sources.scratch import materialize, scratch_path
@@ -48,6 +49,14 @@ def test_no_task_gets_a_hot_key_whole(spark, copies):
         assert largest_share(lookup_join(facts, lookup, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize(("limit", "most"), [("10m", 505), ("2k", 1500), ("-1", 20_000)])
+def test_the_sieve_thins_the_store_but_keeps_every_match(spark, limit, most):
+    stored, incoming = spark.range(20_000), spark.range(0, 20_000, 40)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        kept = bag(near_incoming(stored, incoming, ["id"]))
+    assert bag(incoming) <= kept and kept.total() <= most
+
+
 def test_daily_amounts_read_two_columns_and_shuffle_only_sums(spark, sample_dir, capsys):
     plan = plan_of(reports.sum_by_day_currency(spark, sample_dir), capsys)
     assert "ReadSchema: struct<student_id:bigint,lesson_date:date>" in plan

@@ -1,5 +1,6 @@
-"""However the input is split, ordered, replayed or interrupted, a stream ends at the batch result."""
+"""However input is split, ordered, replayed or interrupted, a stream ends at the batch result."""
 
+import os
 import random
 from collections import Counter
 
@@ -18,7 +19,7 @@ from lessonledger.streaming.loads import refresh_from_exports, watch_files
 from lessonledger.streaming.sinks import LiveTable
 from tests.support import awkward
 from tests.support.duck import assert_matches_sql
-from tests.support.frames import bag, day, land, rows
+from tests.support.frames import bag, day, frame, land, rows
 from tests.support.xlsx import HEADER, workbook
 
 
@@ -103,6 +104,20 @@ def test_an_update_rewrites_only_the_periods_it_touches(spark, tmp_path):
     assert {file.parent.name for file in changed} == {"period=2023-01-01"}
 
 
+def test_weekly_amounts_follow_the_loads_into_a_store(spark, awkward_dir, tmp_path):
+    land(tmp_path, "lesson", awkward.LESSON[:10])
+    store = ParquetStore(spark, f"{tmp_path}/store", f"{tmp_path}/lesson.parquet")
+    students = read_table(spark, awkward_dir, "students")
+    table = weekly_amounts.weekly_amounts_table(spark, f"{tmp_path}/table")
+    for lessons in (None, awkward.LESSON[10:20], awkward.LESSON[20:]):
+        if lessons:
+            store.append(frame(spark, "lesson", lessons))
+        weekly_amounts.track_weekly_amounts(
+            store.stream(), students, table, f"{tmp_path}/progress"
+        ).awaitTermination()
+    assert_matches_sql(table.read(), awkward_dir, streams.STREAM_WEEKLY_AMOUNTS_SQL)
+
+
 def test_unusable_payloads_are_logged(spark, tmp_path):
     land(tmp_path, "fx_payloads", awkward.FX_PAYLOADS)
     run_latest_rates(spark, str(tmp_path))
@@ -140,7 +155,7 @@ def test_refreshing_file_by_file_equals_loading_all_at_once(spark, awkward_dir,
     ]
 
 
-def test_a_running_watch_loads_each_workbook_as_it_arrives(spark, tmp_path):
+def test_a_running_watch_loads_each_arriving_workbook_however_old(spark, tmp_path):
     root, store = tmp_path / "drop", ParquetStore(spark, f"{tmp_path}/store")
     hand_in(root, "a/1.xlsx", workbook([HEADER, [1, 45567, "regular", "First"]]))
     files = read_folders(spark, str(root), "*.xlsx", streaming=True)
@@ -151,6 +166,7 @@ def test_a_running_watch_loads_each_workbook_as_it_arrives(spark, tmp_path):
         stream.processAllAvailable()
         later = workbook([HEADER, [1, 45567, "regular", "Second"], [1, 40000, None, "Late"]])
         hand_in(root, "b/2.part", later)
+        os.utime(root / "b/2.part", (86_400, 86_400))
         (root / "b/2.part").rename(root / "b/2.xlsx")
         stream.processAllAvailable()
     finally:
