@@ -1,5 +1,6 @@
 """What a load does to the store and to reported revenue, worked out without touching either."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from lessonledger.sources.scratch import materialize
 
 def load_ledger(batches: Batches, stored: DataFrame) -> DataFrame:
     """Per batch, how many of its rows are rejected, already stored, repeated or inserted."""
+    batches = replace(batches, verdicts=materialize(batches.verdicts, "verdicts"))
     sent = batches.accepted_rows().select(*LESSON_KEY, *BATCH)
     new_rows = materialize(unstored(sent, near_incoming(stored, batches.rows)), "unstored-rows")
     outcomes = new_rows.withColumn("wins", F.lit(False)).unionByName(

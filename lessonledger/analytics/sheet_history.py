@@ -84,10 +84,12 @@ def ignored_corrections(fetches: Batches, stored: DataFrame) -> DataFrame:
         "suspects",
     )
     # Only a name between the least and the greatest stored one can still be that of a third row.
-    doubtful = materialize(suspects.where(latest.between(least, greatest)), "doubtful")
-    other_names = near_incoming(stored, doubtful).withColumnRenamed("student_name", "latest_name")
-    ignored = suspects.join(other_names.distinct(), [*LESSON_KEY, "latest_name"], "left_anti")
-    return ignored.select(*LESSON_KEY, "kept_name", "latest_name", "sheet_id", "fetched_at")
+    doubtful = suspects.where(latest.between(least, greatest))
+    if not doubtful.isEmpty():
+        third_rows = near_incoming(stored, materialize(doubtful, "doubtful")).distinct()
+        kept = third_rows.withColumnRenamed("student_name", "latest_name")
+        suspects = suspects.join(kept, [*LESSON_KEY, "latest_name"], "left_anti")
+    return suspects.select(*LESSON_KEY, "kept_name", "latest_name", "sheet_id", "fetched_at")
 
 
 def _rows_in_sequence(fetches: Batches) -> DataFrame:

@@ -22,14 +22,15 @@ def lookup_join(
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, on, how)``, without any task getting a hot key whole.
 
-    A lookup within the session's broadcast limit is broadcast, so the facts do not move. Beyond
+    A side within the session's broadcast limit is broadcast, so the other does not move. Beyond
     it both sides are shuffled: the facts of each hot key are salted over as many partitions as
     they need, and only that key's lookup rows are repeated. Pass only the columns you need.
     """
     on = list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    salts = {} if fits_broadcast(facts) else _salts_of_hot_keys(facts, on)
+    spark_broadcasts_facts = how == "inner" and fits_broadcast(facts)
+    salts = {} if spark_broadcasts_facts else _salts_of_hot_keys(facts, on)
     if not salts:
         return facts.join(lookup, on, how)
 

@@ -28,11 +28,7 @@ def join_students(lessons: DataFrame, students: DataFrame) -> DataFrame:
 
     ``student_name_x`` is the name on the lesson and ``student_name_y`` the listed one.
     """
-    return lookup_join(
-        lessons.withColumnRenamed("student_name", "student_name_x"),
-        students.withColumnRenamed("student_name", "student_name_y"),
-        ["student_id"],
-    ).select(*PRICED_COLUMNS)
+    return lookup_join(*_named_apart(lessons, students), ["student_id"]).select(*PRICED_COLUMNS)
 
 
 def preview(lessons: DataFrame, students: DataFrame, rows: int = 5) -> DataFrame:
@@ -52,10 +48,18 @@ def preview(lessons: DataFrame, students: DataFrame, rows: int = 5) -> DataFrame
         .orderBy("lesson_date", *LESSON_COLUMNS)
         .limit(rows)
     )
-    priced = join_students(first_lessons, students)
+    taught, listed = _named_apart(first_lessons, students)
+    priced = listed.join(F.broadcast(taught), "student_id").select(*PRICED_COLUMNS)
     return priced.orderBy("lesson_date", *PRICED_COLUMNS).limit(rows)
 
 
+def _named_apart(lessons: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        lessons.withColumnRenamed("student_name", "student_name_x"),
+        students.withColumnRenamed("student_name", "student_name_y"),
+    )
+
+
 def listed_ids(students: DataFrame) -> DataFrame:
     """Each id on the price list, once."""
     return students.select("student_id").dropna().distinct()

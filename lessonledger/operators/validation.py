@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import coerce_date, dotted_date
 from lessonledger.functions.text import is_blank, parse_student_id
 from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.sizing import fits_broadcast
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sources.scratch import materialize
 from lessonledger.sources.sheets import HEADER_ROW, exported_rows, fetched_rows
 from lessonledger.sources.workbooks import workbook_rows
 
@@ -48,6 +50,9 @@ class Batches:
 
     def rows_of(self, batches: DataFrame) -> DataFrame:
         """The data rows of some of the batches, with the further columns of ``batches``."""
+        if not fits_broadcast(batches):
+            # Spark takes an aggregate to be as large as its input until it has been written.
+            batches = materialize(batches, "batches")
         return lookup_join(self.rows.where("is_data").drop("is_data"), batches, self.key)
 
     def accepted_rows(self) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.money import or_zero
 from lessonledger.operators.dedupe import collapse_copies, first_unstored, keep_first, near_incoming
-from lessonledger.operators.validation import ARRIVAL_ORDER, Batches, is_accepted
+from lessonledger.operators.validation import ARRIVAL_ORDER, Batches, is_accepted, workbook_batches
 from lessonledger.schemas import LESSON_COLUMNS, LESSON_KEY
+from lessonledger.sources.folders import newest_workbooks
 from lessonledger.sources.logs import write_log
 from lessonledger.sources.scratch import cached, materialize
 from lessonledger.sources.sheets import without_header
@@ -73,6 +74,14 @@ def load_batches(
     return LoadResult(total, rejected, appended, verdicts)
 
 
+def load_newest_workbooks(files: DataFrame, store: LessonStore, log_dir: str) -> LoadResult:
+    """Load the newest workbook of each drop folder; a folder without any is no error.
+
+    An older workbook never stands in for a broken one, since it would bring back stale lessons.
+    """
+    return load_batches(workbook_batches(newest_workbooks(files)), store, log_dir)
+
+
 def load_and_count(batches: Batches, store: LessonStore, log_dir: str) -> DataFrame:
     """Run a load and show, from the store itself, each day's rows before and after it."""
     before = materialize(store.rows_per_day(), "rows-per-day")

@@ -9,10 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lessonledger.operators.revenue import CURRENT_TOTALS, EARLIER_TOTALS, Formulas
-from lessonledger.operators.validation import sheet_batches, workbook_batches
-from lessonledger.plans.loading import load_batches
+from lessonledger.operators.validation import sheet_batches
+from lessonledger.plans.loading import load_batches, load_newest_workbooks
 from lessonledger.plans.reporting import publish_reports
-from lessonledger.sources.folders import newest_workbooks
 from lessonledger.sources.store import LessonStore
 
 
@@ -42,9 +41,6 @@ def run_sheet_night(sheet_rows: DataFrame, books: Books, as_of: date | None = No
 
 
 def run_workbook_night(files: DataFrame, books: Books, as_of: date | None = None) -> DataFrame:
-    """Load each folder's newest workbook and publish the reports.
-
-    An older workbook never stands in for a broken one, since it would bring back stale lessons.
-    """
-    load_batches(workbook_batches(newest_workbooks(files)), books.store, books.log_dir)
+    """Load each folder's newest workbook and publish the reports with the current totals."""
+    load_newest_workbooks(files, books.store, books.log_dir)
     return books.publish(as_of)

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lessonledger.analytics import load_audit
 from lessonledger.operators import validation
 from lessonledger.operators.dedupe import near_incoming, unstored
-from lessonledger.plans.loading import compact_store, load_batches, rebuild_store
+from lessonledger.plans.loading import (
+    compact_store,
+    load_batches,
+    load_newest_workbooks,
+    rebuild_store,
+)
 from lessonledger.queries import sql
 from lessonledger.queries.common import AS_OF, read_fetches, read_rates, read_uploads, scratch_store
-from lessonledger.sources.folders import newest_workbooks
 from lessonledger.sources.scratch import scratch_path
 from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table, read_tables
@@ -49,8 +53,8 @@ LOAD_CSV_EXPORTS_SQL = sql.appended(sql.ACCEPTED_EXPORTED_ROWS)
 
 def load_latest_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each drop folder's newest workbook, if valid, and return the lessons that they add."""
-    newest = newest_workbooks(read_table(spark, data_dir, "drop_files"))
-    return _store_after(spark, data_dir, validation.workbook_batches(newest)).appended()
+    files, store = read_table(spark, data_dir, "drop_files"), scratch_store(spark, data_dir)
+    return load_newest_workbooks(files, store, scratch_path(spark, "log")).appended
 
 
 def anti_join_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from lessonledger.functions.paths import file_name_of, folder_of, is_workbook
 from lessonledger.sources.tables import file_stream, qualified_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ASCII = "ANSI_X3.4-1968"
 
 
 def read_folders(
@@ -19,6 +20,9 @@ def read_folders(
     ``created_at`` is the modification time, the only time that every file system keeps. Spark
     does not list files of zero bytes, nor names that start with a dot or an underscore.
     """
+    prefix = qualified_path(spark, root).rstrip("/") + "/"
+    if prefix.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") == _ASCII:
+        raise RuntimeError("set a UTF-8 locale, or Java skips local files with non-ASCII names")
     reader = file_stream(spark) if streaming else spark.read
     files = (
         reader.format("binaryFile")
@@ -26,7 +30,6 @@ def read_folders(
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(root)
     )
-    prefix = qualified_path(spark, root).rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.col("modificationTime").alias("created_at"),

@@ -14,7 +14,12 @@ from lessonledger.functions.money import MONEY, currency_code, currency_column
 
 TOTAL_COLUMNS = ("total_eur", "total_krw")
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def measures_of(reports: DataFrame) -> list[str]:

@@ -188,6 +188,8 @@ def _stored_text(cell: ElementTree.Element, kind: str, strings: list[str]) -> st
         if child.tag.endswith("}is"):
             return _joined_text(child)
         if child.tag.endswith("}v") and child.text:
+            if kind == "b":
+                return "TRUE" if child.text == "1" else "FALSE"
             return strings[int(child.text)] if kind == "s" else child.text
     return None
 

@@ -73,10 +73,13 @@ class LiveTable:
         return [row.period for row in rows.select(self._period()).distinct().collect()]
 
     def replace_periods(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong in."""
+        """Make ``rows`` the whole content of the partitions that they belong in.
+
+        Quiet periods share a task and a busy one is cut over several, so files are few and even.
+        """
         (
             rows.select("*", self._period())
-            .hint("rebalance", "period")
+            .repartitionByRange("period", F.xxhash64(*rows.columns))
             .write.partitionBy("period")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -25,7 +25,7 @@ STUDENTS = [
     (7, "Gus", Decimal("10.00"), None),
     (8, "Hana", Decimal("40.00"), "CHF"),
     (9, "Ida", Decimal("1.00"), ""),
-    (10, "Jo", Decimal("2.00"), 'a,"b".`c`\nd\\'),
+    (10, "Jo", Decimal("2.00"), 'a,"b".`c`\r \nd\\'),
     (11, "ana", Decimal("3.00"), "total_eur"),
     (12, "Lev", Decimal("15.00"), "GBP"),
     (13, "Mo", None, "RUB"),

@@ -1,6 +1,7 @@
 """Sessions, small input tables, and results as plain Python values."""
 
 import json
+import os
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ def at(text):
 
 
 def local_session(scratch: Path):
+    os.environ["LC_ALL"] = "C.UTF-8"
     spark = build_session(
         "local[*]",
         {

@@ -146,7 +146,7 @@ def test_every_code_heads_its_own_column_in_code_point_order(spark, tmp_path):
     weekly = report_file(tmp_path, "weekly").read_bytes()
     with report_file(tmp_path, "daily").open(newline="") as file:
         header = next(csv.reader(file))
-    odd = ['a,"b".`c`\nd\\', "total_eur", "usd"]
+    odd = ['a,"b".`c`\r \nd\\', "total_eur", "usd"]
     codes = ["", "EUR", "EUR ", "GBP", "KRW", "RUB", "USD", *odd]
     assert header == ["lesson_date", *codes, "total_eur", "total_krw"]
 

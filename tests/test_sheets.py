@@ -2,6 +2,7 @@ import csv
 import io
 import os
 
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -57,6 +58,15 @@ def test_very_long_fields_are_read_whole(spark):
     assert records(spark, f'h\n1,2,3,"{note}"\n') == [("1", "2", "3", note.replace('""', '"'))]
 
 
+def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
+    before = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="UTF-8 locale"):
+            read_folders(spark, str(tmp_path))
+    finally:
+        spark._jvm.System.setProperty("sun.jnu.encoding", before)
+
+
 def test_real_folders_look_like_the_file_tables(spark, tmp_path):
     root = tmp_path / "drop 100% é"
     times = {"a/1.xlsx": 1, "a/수업 2+%20.xlsx": 2, "a/3.XLSX": 3, "a/~$4.xlsx": 4, "b/old/5.xlsx": 5}

@@ -66,7 +66,7 @@ def land_a_third(home, names, turn):
         land(home, name, random.Random(name).sample(records, len(records))[turn::3])
 
 
-@pytest.mark.parametrize("crash", [None, "before publishing", "after publishing"])
+@pytest.mark.parametrize("crash", [None, "before", "during", "after"])
 @pytest.mark.parametrize(("run", "inputs", "statement"), JOBS, ids=[j[0].__name__ for j in JOBS])
 def test_three_runs_end_at_the_batch_result(
     spark, tmp_path, monkeypatch, run, inputs, statement, crash
@@ -75,8 +75,8 @@ def test_three_runs_end_at_the_batch_result(
     land(home, "students", awkward.STUDENTS)
 
     def publish_and_crash(table, content):
-        if crash == "after publishing":
-            publish(table, content)
+        if crash != "before":
+            publish(table, content if crash == "after" else content.limit(1))
         raise OSError("power cut")
 
     for turn in range(3):
