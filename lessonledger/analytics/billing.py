@@ -10,12 +10,10 @@ from lessonledger.functions.money import MONEY, currency_column, money_sum
 from lessonledger.operators.joins import lookup_join
 from lessonledger.operators.periods import up_to
 from lessonledger.operators.pricing import add_up, bill_students, price_list
+from lessonledger.operators.quantiles import weighted_quantiles
 from lessonledger.operators.rates import REPORT_CURRENCIES, Rates
 from lessonledger.operators.revenue import total
 
-# The sketch misplaces a quantile by at most one in this many lessons.
-_QUANTILE_ACCURACY = 1000
-
 
 def monthly_statements(
     lessons: DataFrame, students: DataFrame, as_of: date | None = None
@@ -106,15 +104,15 @@ def booked_ahead(lessons: DataFrame, students: DataFrame, as_of: date | None = N
 
 
 def fee_quantiles(lessons: DataFrame, students: DataFrame) -> DataFrame:
-    """Estimates of the 10th, 50th and 90th percentile of billed fees per month and currency."""
-    percents = (10, 50, 90)
-    taught = lessons.select("student_id", month_end(F.col("lesson_date")).alias("month_end"))
-    fees = students.select("student_id", "currency", "fee").dropna()
-    quantiles = F.percentile_approx("fee", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
-        lookup_join(taught, fees, ["student_id"])
-        .groupBy("month_end", "currency")
-        .agg(F.count("*").alias("lessons"), quantiles.alias("fees"))
-        .withColumns({f"fee_p{p}": F.col("fees")[place] for place, p in enumerate(percents)})
-        .drop("fees")
+    """Estimates of the 10th, 50th and 90th percentile of billed fees per month and currency.
+
+    Both sides are counted before the join, so repeated listings add weight instead of rows.
+    """
+    month = month_end(F.col("lesson_date")).alias("month_end")
+    taught = lessons.groupBy("student_id", month).agg(F.count("*").alias("taken"))
+    fees = students.groupBy("student_id", "currency", "fee").agg(F.count("*").alias("listings"))
+    billed = taught.join(fees.dropna(), "student_id").withColumn(
+        "lessons", F.col("taken") * F.col("listings")
     )
+    quantiles = {"fee_p10": 0.1, "fee_p50": 0.5, "fee_p90": 0.9}
+    return weighted_quantiles(billed, ["month_end", "currency"], "fee", "lessons", quantiles)

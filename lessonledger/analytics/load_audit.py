@@ -22,15 +22,12 @@ def load_ledger(batches: Batches, stored: DataFrame) -> DataFrame:
     batches = replace(batches, verdicts=materialize(batches.verdicts, "verdicts"))
     sent = batches.accepted_rows().select(*LESSON_KEY, *BATCH)
     new_rows = materialize(unstored(sent, near_incoming(stored, batches.rows)), "unstored-rows")
-    outcomes = new_rows.withColumn("wins", F.lit(False)).unionByName(
-        keep_first(new_rows, BATCH).withColumn("wins", F.lit(True))
-    )
-    counts = outcomes.groupBy(*BATCH).agg(
-        F.count_if(~F.col("wins")).alias("new_rows"), F.count_if("wins").alias("inserted")
-    )
+    new_counts = new_rows.groupBy(*BATCH).agg(F.count("*").alias("new_rows"))
+    first_counts = keep_first(new_rows, BATCH).groupBy(*BATCH).agg(F.count("*").alias("inserted"))
     accepted_rows = F.when(is_accepted(), F.col("data_rows")).otherwise(0)
     return (
-        batches.verdicts.join(counts, list(BATCH), "left")
+        batches.verdicts.join(new_counts, list(BATCH), "left")
+        .join(first_counts, list(BATCH), "left")
         .fillna(0, ["new_rows", "inserted"])
         .select(
             *BATCH,

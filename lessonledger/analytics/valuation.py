@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import month_end, utc_date
-from lessonledger.functions.money import money_sum, or_zero
+from lessonledger.functions.money import currency_column, money_sum, or_zero
 from lessonledger.operators.periods import up_to
 from lessonledger.operators.rates import REPORT_CURRENCIES, quoted, rate_of, usable_payloads
 from lessonledger.operators.revenue import pivot_currencies, total
@@ -61,12 +61,16 @@ def at_historical_rates(amounts: DataFrame, payloads: DataFrame) -> DataFrame:
 def revaluation_ranges(
     amounts: DataFrame, payloads: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """The least and greatest totals that each month has had under the snapshots since it ended."""
-    days = materialize(pivot_currencies(up_to(amounts, as_of)), "daily-table")
-    days = days.withColumn("month_end", month_end(F.col("lesson_date")))
-    first_day, last_day = days.agg(F.min("lesson_date"), F.max("lesson_date")).first()
+    """The least and greatest totals that each month has had under the snapshots since it ended.
+
+    Every day is converted and rounded under each of its month's snapshots, as a report would have.
+    """
+    sums = [F.col(currency_column(code)).cast("double") for code in REPORT_CURRENCIES]
+    month = month_end(F.col("lesson_date")).alias("month_end")
+    days = materialize(pivot_currencies(up_to(amounts, as_of)).select(month, *sums), "daily-sums")
+    first, last = days.agg(F.min("month_end"), F.max("month_end")).first()
     month_starts = F.sequence(
-        F.trunc(F.lit(first_day), "month"), F.lit(last_day).cast("date"), F.expr("interval 1 month")
+        F.trunc(F.lit(first), "month"), F.lit(last).cast("date"), F.expr("interval 1 month")
     )
     ended = F.filter(
         F.transform(month_starts, month_end), lambda end: end <= utc_date(F.col("fetched_at"))

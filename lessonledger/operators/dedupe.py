@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.operators.joins import lookup_join
-from lessonledger.operators.sizing import broadcast_limit, estimated_bytes
 from lessonledger.schemas import LESSON_KEY
+from lessonledger.sizing import broadcast_limit, estimated_bytes
 
 # A row of the Bloom filter: its number, its 64 bits and Spark's row header.
 _BYTES_PER_WORD = 24

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.operators.sizing import estimated_bytes, fits_broadcast
+from lessonledger.sizing import estimated_bytes, fits_broadcast
 
 _PROBE_BYTES_PER_PARTITION = 64 * 1024
 _SMALLEST_PROBE = 1e-4

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.money import MONEY, money_sum
 from lessonledger.operators.joins import lookup_join
-from lessonledger.operators.sizing import fits_broadcast
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sizing import fits_broadcast
 
 PRICED_COLUMNS = (
     "student_id",

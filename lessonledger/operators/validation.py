@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import coerce_date, dotted_date
 from lessonledger.functions.text import is_blank, parse_student_id
 from lessonledger.operators.joins import lookup_join
-from lessonledger.operators.sizing import fits_broadcast
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sizing import fits_broadcast
 from lessonledger.sources.scratch import materialize
 from lessonledger.sources.sheets import HEADER_ROW, exported_rows, fetched_rows
 from lessonledger.sources.workbooks import workbook_rows

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash a shuffled price list instead of sorting the lessons, if its partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load and the reports generate more classes than the default 100, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python call site of every expression takes longer than planning a whole job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

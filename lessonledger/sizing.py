@@ -20,18 +20,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal whole files out over the cores if their scan alone would leave most of them idle.
+def spread(work: DataFrame, *by: str) -> DataFrame:
+    """Deal files, or pieces of them, out over the cores if a scan would leave most of them idle.
 
     Decoding costs far more per byte than scanning, which Spark's split size does not know. An
     input with a split for every core is left as it is, so large inputs are not shuffled.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(files)
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(work)
     tasks = min(cores, size // _BYTES_PER_DECODING_TASK)
-    if tasks < 2 or size >= cores * _settings(files).filesMaxPartitionBytes():
-        return files
-    return files.repartition(tasks, "path")
+    if tasks < 2 or size >= cores * _settings(work).filesMaxPartitionBytes():
+        return work
+    return work.repartition(tasks, *by)
 
 
 def _settings(frame: DataFrame):

@@ -7,8 +7,8 @@ are ignored, and an absent field is empty text. Row 0 is the header, whatever it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.operators.sizing import spread
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sizing import spread
 
 HEADER_ROW = 0
 
@@ -20,8 +20,12 @@ _BYTE_ORDER_MARK = r"\x{FEFF}"
 
 # A record ends at a line end outside quotes; a quote only opens at the start of a field.
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
+# Most lines hold no quote, and are taken in one step.
+_PLAIN_LINE = r'[^"\r\n]*+'
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+_RECORDS_PER_CHUNK = 2000
 
 
 def fetched_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -40,16 +44,31 @@ def exported_rows(files: DataFrame) -> DataFrame:
     cut into records first and then parsed by ``from_csv``, because Spark's multi-line file reader
     gives no positions, rewrites CRLF inside quotes and merges records when line ends are mixed.
     """
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
     fields = [F.coalesce(F.col("fields")[name], F.lit("")).alias(name) for name in LESSON_COLUMNS]
     return (
-        spread(files)
-        .select("path", "created_at", F.posexplode(F.array_remove(records, "")))
-        .withColumn("fields", F.from_csv(F.concat(F.lit(","), "col"), _CSV_SCHEMA, _CSV_OPTIONS))
-        .select("path", "created_at", F.col("pos").cast("bigint").alias("row_no"), *fields)
+        _numbered_records(files)
+        .withColumn("fields", F.from_csv(F.concat(F.lit(","), "record"), _CSV_SCHEMA, _CSV_OPTIONS))
+        .select("path", "created_at", "row_no", *fields)
     )
 
 
 def without_header(rows: DataFrame) -> DataFrame:
     """The data rows of sheets, exports or workbooks."""
     return rows.where(F.col("row_no") != HEADER_ROW)
+
+
+def _numbered_records(files: DataFrame) -> DataFrame:
+    """Records travel in chunks, so that several tasks can share the parsing of one long file."""
+    matches = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
+    starts = F.sequence(F.lit(0), F.size("records"), F.lit(_RECORDS_PER_CHUNK))
+    chunk = F.slice("records", F.col("start") + 1, _RECORDS_PER_CHUNK)
+    chunks = (
+        files.select("path", "created_at", F.array_remove(matches, "").alias("records"))
+        .withColumn("start", F.explode(starts))
+        .select("path", "created_at", F.col("start").cast("bigint"), chunk.alias("chunk"))
+    )
+    return (
+        spread(chunks, "path", "start")
+        .select("path", "created_at", "start", F.posexplode("chunk").alias("offset", "record"))
+        .withColumn("row_no", F.col("start") + F.col("offset"))
+    )

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lessonledger.functions.dates import iso_date
 from lessonledger.functions.paths import is_workbook
-from lessonledger.operators.sizing import spread
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sizing import spread
 from lessonledger.sources.sheets import HEADER_ROW
 
 # Ship this module's helpers with the task, so that executors need not have the package installed.
@@ -74,7 +74,7 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     workbooks = files.where(is_workbook(F.col("path"))).select(
         "path", F.unix_micros("created_at").alias("created_micros"), "content"
     )
-    decoded = spread(workbooks).mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED))
+    decoded = spread(workbooks, "path").mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED))
     return decoded.select(
         "path",
         F.timestamp_micros("created_micros").alias("created_at"),

@@ -33,6 +33,7 @@ def local_session(scratch: Path):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },

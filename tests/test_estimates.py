@@ -12,6 +12,7 @@ from lessonledger.models.churn import churn_scores
 from lessonledger.models.fees import estimate_fees
 from lessonledger.models.forecast import forecast_revenue
 from lessonledger.models.segments import student_segments
+from lessonledger.operators.quantiles import weighted_quantiles
 from lessonledger.queries import business, predictions, sql
 from lessonledger.queries.common import AS_OF, read_amounts
 from lessonledger.sources.tables import read_table, read_tables
@@ -50,6 +51,17 @@ def test_fee_quantiles_are_real_fees_of_nearly_the_right_rank(spark, any_dir):
             assert below < through and below <= (q + 0.01) * n + 1 and through >= (q - 0.01) * n - 1
 
 
+def test_weighted_quantiles_keep_their_bound_when_values_are_merged(spark):
+    weights = [10_000 if value == 1234 else 1 + value % 7 for value in range(5000)]
+    values = frame(spark, "g int, v int, w int", [(0, *pair) for pair in enumerate(weights)])
+    quantiles = {f"q{n}": n / 20 for n in range(21)}
+    ((_, total, *found),) = rows(weighted_quantiles(values, ["g"], "v", "w", quantiles, 25))
+    assert total == sum(weights)
+    for q, value in zip(quantiles.values(), found):
+        assert sum(weights[:value]) < (q + 1 / 25) * total
+        assert sum(weights[: value + 1]) >= q * total
+
+
 @pytest.mark.parametrize("through", [day("2024-03-03"), day("2024-10-02"), day("2024-11-03")])
 def test_the_forecast_beats_the_recent_mean(spark, sample_dir, through):
     amounts = read_amounts(spark, sample_dir)

@@ -4,6 +4,7 @@ import os
 import uuid
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from hypothesis import given
@@ -163,6 +164,13 @@ def test_database_tables_come_back_exactly_however_they_are_divided(database, co
     assert extract_tables(divided).count() == len(awkward.STUDENTS) + len(awkward.LESSON)
 
 
+def test_a_mistyped_year_does_not_unbalance_the_read(spark, empty_database):
+    days = [day("1024-10-02"), *(day("2024-01-01") + timedelta(n // 3) for n in range(299))]
+    empty_database.insert(frame(spark, "lesson", [(1, d, None, None) for d in days]), "lesson")
+    sizes = bag(empty_database.read_table("lesson").selectExpr("spark_partition_id()"))
+    assert sizes.total() == 300 and max(sizes.values()) <= 103
+
+
 def test_a_missing_table_is_an_error(empty_database):
     with pytest.raises(Py4JJavaError, match="does not exist"):
         empty_database.read_table("lesson")

@@ -58,6 +58,13 @@ def test_very_long_fields_are_read_whole(spark):
     assert records(spark, f'h\n1,2,3,"{note}"\n') == [("1", "2", "3", note.replace('""', '"'))]
 
 
+@pytest.mark.parametrize("count", [3999, 4000, 4001])
+def test_a_long_file_keeps_every_record_and_its_position(spark, count):
+    content = "".join(f"{n},x\n" for n in range(count))
+    found = exported_rows(frame(spark, "sheet_exports", [("a/b.csv", at("2024-01-01"), content)]))
+    assert sorted(rows(found.select("row_no", "student_id"))) == [(n, str(n)) for n in range(count)]
+
+
 def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
     before = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
     try:
