@@ -99,12 +99,24 @@ class LiveTable:
             if not periods:
                 return periods
             if not all(path_exists(self.spark, path) for path in (entry, f"{journal}/_SUCCESS")):
-                merged = merge(self.read(periods), changes).withColumn("batch_id", F.lit(batch_id))
-                writer = merged.write.partitionBy("batch_id").mode("overwrite")
-                writer.option("partitionOverwriteMode", "static").parquet(journal)
+                if batch_id == 0 and path_exists(self.spark, self.path):
+                    raise ValueError(f"a new checkpoint would count {self.path} a second time")
+                _write_journal(merge(self.read(periods), changes), journal, batch_id)
         self.replace_periods(self.spark.read.schema(self.schema).parquet(entry))
         return periods
 
     def _period(self) -> Column:
         period = F.trunc(self.dated_by, self.grain) if self.dated_by else F.lit("all")
         return period.cast("string").alias("period")
+
+
+def _write_journal(merged: DataFrame, journal: str, batch_id: int) -> None:
+    """Replace the last batch's entry. The success marker is needed, whatever the cluster says."""
+    (
+        merged.withColumn("batch_id", F.lit(batch_id))
+        .write.partitionBy("batch_id")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .parquet(journal)
+    )

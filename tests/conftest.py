@@ -1,10 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from lessonledger.sources.database import Database
 from tests.support import awkward
-from tests.support.frames import local_session, write_tables
+from tests.support.frames import frame, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,17 @@ def large_sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
+
+
+@pytest.fixture
+def empty_database(spark):
+    """A database embedded in the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
+
+
+@pytest.fixture
+def database(spark, empty_database):
+    for name in ("students", "lesson"):
+        empty_database.insert(frame(spark, name, awkward.TABLES[name]), name)
+    return empty_database

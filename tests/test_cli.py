@@ -20,6 +20,11 @@ def run(spark, awkward_dir, tmp_path):
     return command
 
 
+def written(spark, out):
+    files = read_reports(spark, f"{out}/reports", ["daily", "weekly", "monthly"])
+    return files.select("report", *REPORT_COLUMNS)
+
+
 @pytest.mark.parametrize(
     ("words", "statement"),
     [
@@ -30,8 +35,7 @@ def run(spark, awkward_dir, tmp_path):
 )
 def test_commands_publish_the_reports(spark, run, awkward_dir, tmp_path, words, statement):
     assert run(*words, "--as-of", "2024-12-02") == 0
-    written = read_reports(spark, f"{tmp_path}/reports", ["daily", "weekly", "monthly"])
-    assert_matches_sql(written.select("report", *REPORT_COLUMNS), awkward_dir, statement)
+    assert_matches_sql(written(spark, tmp_path), awkward_dir, statement)
 
 
 @pytest.mark.parametrize("words", [["load", "exports"], ["watch", "exports"], ["refresh"]])
@@ -55,6 +59,13 @@ def test_workbooks_are_loaded_from_real_folders(spark, run, tmp_path):
     assert rows(store) == [(2, day("2024-06-01"), "trial", "Boris")]
 
 
+def test_a_night_can_run_against_a_database(spark, run, database, awkward_dir, tmp_path):
+    options = ["--jdbc-url", database.url, "--jdbc-option", "fetchsize", "7"]
+    assert run("nightly", "sheets", "--as-of", "2024-12-02", *options, history=False) == 0
+    assert_matches_sql(database.read_table("lesson"), awkward_dir, loads.LOAD_SHEET_LESSONS_SQL)
+    assert_matches_sql(written(spark, tmp_path), awkward_dir, reports.NIGHTLY_SHEET_REPORTS_SQL)
+
+
 def test_a_strict_load_of_bad_input_fails_with_a_reason(run, tmp_path, caplog):
     assert run("load", "uploads", "--strict") == 1
     assert "rejected 4 of 8 batches" in caplog.text

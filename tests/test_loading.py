@@ -1,7 +1,5 @@
-"""Loads into Parquet and database stores. The database is embedded in the test's own process."""
+"""Loads into Parquet and database stores."""
 
-import os
-import uuid
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -47,19 +45,6 @@ def log_dir(tmp_path):
     return str(tmp_path / "log")
 
 
-@pytest.fixture
-def empty_database(spark):
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
-
-
-@pytest.fixture
-def database(spark, empty_database):
-    for name in ("students", "lesson"):
-        empty_database.insert(frame(spark, name, awkward.TABLES[name]), name)
-    return empty_database
-
-
 @pytest.fixture(params=["parquet", "database"])
 def store(request, spark, tmp_path):
     if request.param == "database":

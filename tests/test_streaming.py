@@ -104,6 +104,15 @@ def test_an_update_rewrites_only_the_periods_it_touches(spark, tmp_path):
     assert {file.parent.name for file in changed} == {"period=2023-01-01"}
 
 
+def test_a_table_is_not_fed_again_from_a_new_checkpoint(spark, awkward_dir, tmp_path):
+    table = first_seen.first_seen_table(spark, f"{tmp_path}/table")
+    sheet_rows = stream_table(spark, awkward_dir, "sheet_rows")
+    first_seen.track_first_seen(sheet_rows, table, f"{tmp_path}/progress").awaitTermination()
+    with pytest.raises(StreamingQueryException, match="a second time"):
+        first_seen.track_first_seen(sheet_rows, table, f"{tmp_path}/afresh").awaitTermination()
+    assert_matches_sql(table.read(), awkward_dir, streams.STREAM_SHEET_FIRST_SEEN_SQL)
+
+
 def test_weekly_amounts_follow_the_loads_into_a_store(spark, awkward_dir, tmp_path):
     land(tmp_path, "lesson", awkward.LESSON[:10])
     store = ParquetStore(spark, f"{tmp_path}/store", f"{tmp_path}/lesson.parquet")
