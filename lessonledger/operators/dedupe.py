@@ -9,13 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.joins import key_hash, lookup_join
 from lessonledger.schemas import LESSON_KEY
 from lessonledger.sizing import broadcast_limit, estimated_bytes
 
 # A row of the Bloom filter: its number, its 64 bits and Spark's row header.
 _BYTES_PER_WORD = 24
 
+# A key sets three bits of its word, picked by the six bits of its hash from each of these places.
+_BIT_PICKERS = (46, 52, 58)
+
 # Keys of this many times the filter's size set nearly all of its bits.
 _SATURATION = 20
 
@@ -50,12 +53,12 @@ def near_incoming(
     words = limit // _BYTES_PER_WORD
     if words < 1 or estimated_bytes(incoming.select(*key)) > _SATURATION * limit:
         return stored
-    hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({hashed}, {words})")
-    bits = F.expr(" | ".join(f"(1L << int(({hashed} >>> {at}) & 63))" for at in (46, 52, 58)))
-    sieve = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    hashed = key_hash(stored, key).alias("_hash")
+    word = F.expr(f"pmod(_hash, {words})")
+    bits = F.expr(" | ".join(f"(1L << int((_hash >>> {at}) & 63))" for at in _BIT_PICKERS))
+    sieve = incoming.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(sieve), passes, "left_semi")
+    return stored.select("*", hashed).join(F.broadcast(sieve), passes, "left_semi").drop("_hash")
 
 
 def first_unstored(

@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.sizing import estimated_bytes, fits_broadcast
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 _PROBE_BYTES_PER_PARTITION = 64 * 1024
 _SMALLEST_PROBE = 1e-4
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, on, how)``, without any task getting a hot key whole.
 
@@ -39,7 +38,7 @@ def lookup_join(
     )
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*on))
+        hashed = side.withColumn("_key_hash", key_hash(facts, on))
         return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
 
     # A rerun task must salt as it did before, so nothing random or order-dependent goes in. The
@@ -51,6 +50,11 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def key_hash(model: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``model`` has, so equal keys of any frame hash alike."""
+    return F.xxhash64(*[F.col(name).try_cast(model.schema[name].dataType) for name in key])
+
+
 def _salts_of_hot_keys(facts: DataFrame, on: list[str]) -> dict[int, int]:
     """Into how many pieces to cut each key, by its hash, that would overfill a partition.
 
@@ -60,7 +64,7 @@ def _salts_of_hot_keys(facts: DataFrame, on: list[str]) -> dict[int, int]:
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = 4 * partitions
-    keys = facts.select(F.xxhash64(*on).alias("key_hash"))
+    keys = facts.select(key_hash(facts, on).alias("key_hash"))
     fraction = partitions * _PROBE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
     largest = (
         keys.sample(min(1.0, max(fraction, _SMALLEST_PROBE)), seed=0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import coerce_date, dotted_date
 from lessonledger.functions.text import is_blank, parse_student_id
-from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.joins import JoinType, lookup_join
 from lessonledger.schemas import LESSON_COLUMNS
 from lessonledger.sizing import fits_broadcast
 from lessonledger.sources.scratch import materialize
@@ -42,7 +42,7 @@ class Batches:
 
     rows: DataFrame
     verdicts: DataFrame
-    key: Sequence[str] = BATCH
+    key: tuple[str, ...] = BATCH
 
     def accepted(self) -> DataFrame:
         """``arrived_at`` and ``batch_id`` of the accepted batches."""
@@ -50,14 +50,20 @@ class Batches:
 
     def rows_of(self, batches: DataFrame) -> DataFrame:
         """The data rows of some of the batches, with the further columns of ``batches``."""
-        if not fits_broadcast(batches):
-            # Spark takes an aggregate to be as large as its input until it has been written.
-            batches = materialize(batches, "batches")
-        return lookup_join(self.rows.where("is_data").drop("is_data"), batches, self.key)
+        return self._join(batches, "inner")
 
     def accepted_rows(self) -> DataFrame:
         """The lessons of the accepted batches, with the columns of ``ARRIVAL_ORDER``."""
-        return self.rows_of(self.accepted())
+        if self.key != BATCH:
+            return self.rows_of(self.accepted())
+        # The rows need nothing from their verdicts, and the rejected batches are far fewer.
+        return self._join(self.verdicts.where(~is_accepted()).select(*BATCH), "left_anti")
+
+    def _join(self, batches: DataFrame, how: JoinType) -> DataFrame:
+        if not fits_broadcast(batches):
+            # Spark takes an aggregate to be as large as its input until it has been written.
+            batches = materialize(batches, "batches")
+        return lookup_join(self.rows.where("is_data").drop("is_data"), batches, self.key, how)
 
 
 def sheet_batches(sheet_rows: DataFrame) -> Batches:

@@ -29,9 +29,9 @@ def skewed_facts(spark, copies):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(spark, how):
+def test_salting_changes_no_row_even_across_key_types(spark, how):
     facts = skewed_facts(spark, copies=False)
-    lookup = frame(spark, "key bigint, fee int", [(0, 1), (0, 1), (0, 2), (5, 3), (None, 4)])
+    lookup = frame(spark, "key int, fee int", [(0, 1), (0, 1), (0, 2), (5, 3), (None, 4)])
     with settings(spark, NO_BROADCAST):
         assert bag(lookup_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
@@ -51,7 +51,7 @@ def test_no_task_gets_a_hot_key_whole(spark, copies):
 
 @pytest.mark.parametrize(("limit", "most"), [("10m", 505), ("2k", 1500), ("-1", 20_000)])
 def test_the_sieve_thins_the_store_but_keeps_every_match(spark, limit, most):
-    stored, incoming = spark.range(20_000), spark.range(0, 20_000, 40)
+    stored, incoming = spark.range(20_000).selectExpr("int(id)"), spark.range(0, 20_000, 40)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         kept = bag(near_incoming(stored, incoming, ["id"]))
     assert bag(incoming) <= kept and kept.total() <= most
