@@ -11,7 +11,7 @@ from lessonledger.functions.text import text_array
 from lessonledger.operators.periods import DAILY, REPORTS, roll_up
 from lessonledger.operators.rates import Rates
 from lessonledger.operators.revenue import EARLIER_TOTALS, pivot_currencies, total
-from lessonledger.sources.reports import measures_of
+from lessonledger.sources.reports import currency_columns_of, measures_of
 
 
 def reconcile(reports: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def compare_formulas(amounts: DataFrame, rates: Rates, as_of: date | None = None
 
 
 def currency_cells(table: DataFrame) -> DataFrame:
-    """Every cell of a wide currency table, null ones included, with its column's place from 1."""
-    columns = measures_of(table)
+    """Every currency cell of a report, null ones included, with its column's place from 1."""
+    columns = currency_columns_of(table)
     codes = text_array(map(currency_code, columns))
     cells = F.map_from_arrays(codes, F.array(*columns).cast(f"array<{MONEY}>"))
     return table.select(

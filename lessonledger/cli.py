@@ -19,7 +19,7 @@ from lessonledger.queries.catalog import all_queries
 from lessonledger.session import build_session
 from lessonledger.sources.database import Database, DatabaseStore
 from lessonledger.sources.folders import newest_workbooks, read_folders, saved_payloads
-from lessonledger.sources.store import ParquetStore
+from lessonledger.sources.store import LessonStore, ParquetStore
 from lessonledger.sources.tables import read_table, read_tables, stream_table, write_table
 from lessonledger.streaming import first_seen, latest_rates, upload_monitor, weekly_amounts
 from lessonledger.streaming.loads import refresh_from_exports, watch_files
@@ -69,8 +69,9 @@ def _report(args: argparse.Namespace) -> None:
 
 def _statements(args: argparse.Namespace) -> None:
     """Replace the table of the students' monthly statements."""
-    books = _books(build_session(), args)
-    publish_statements(books.store.read(), books.students, f"{args.out}/tables", args.as_of)
+    spark = build_session()
+    lessons, students = _store(spark, args).read(), _students(spark, args)
+    publish_statements(lessons, students, f"{args.out}/tables", args.as_of)
 
 
 def _rates(args: argparse.Namespace) -> None:
@@ -168,20 +169,24 @@ def _parquet_store(spark: SparkSession, args: argparse.Namespace) -> ParquetStor
     return ParquetStore(spark, f"{args.out}/store", args.history)
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore | DatabaseStore:
-    if not args.jdbc_url:
-        return _parquet_store(spark, args)
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return DatabaseStore(Database(spark, args.jdbc_url, login | dict(args.jdbc_option)))
+    return Database(spark, args.jdbc_url, login | dict(args.jdbc_option))
 
 
-def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
-    store = _store(spark, args)
+def _store(spark: SparkSession, args: argparse.Namespace) -> LessonStore:
+    return DatabaseStore(_database(spark, args)) if args.jdbc_url else _parquet_store(spark, args)
+
+
+def _students(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.jdbc_url:
-        students = store.database.read_table("students")
-    else:
-        students = read_table(spark, args.data, "students")
-    return Books(store, students, _payloads(spark, args), f"{args.out}/reports", _log_dir(args))
+        return _database(spark, args).read_table("students")
+    return read_table(spark, args.data, "students")
+
+
+def _books(spark: SparkSession, args: argparse.Namespace) -> Books:
+    inputs = _store(spark, args), _students(spark, args), _payloads(spark, args)
+    return Books(*inputs, report_dir=f"{args.out}/reports", log_dir=_log_dir(args))
 
 
 def _log_dir(args: argparse.Namespace) -> str:

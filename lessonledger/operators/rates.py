@@ -1,7 +1,7 @@
 """Exchange rates from the landed answers of a rate service. A rate is in units per 1 EUR."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -85,9 +85,14 @@ def rate_history(payloads: DataFrame) -> DataFrame:
     )
 
 
-def newest_rates(payloads: DataFrame) -> dict[str, float]:
-    """The rates of the newest payload. An older payload never stands in for an unusable one."""
+def newest_rates(payloads: DataFrame, also: Iterable[str] = ()) -> dict[str, float]:
+    """The rates of the newest payload, which must ``also`` quote any further codes given.
+
+    An older payload never stands in for an unusable one.
+    """
     rates = _require_usable(_newest_payload(payloads)).rates
+    if unquoted := sorted(c for c in also if c not in REPORT_CURRENCIES and not rates.get(c)):
+        raise UnusableRatesError(f"the newest rate payload does not quote {', '.join(unquoted)}")
     return {code: rate for code, rate in rates.items() if rate is not None}
 
 

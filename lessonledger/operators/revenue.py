@@ -59,7 +59,7 @@ def total(rates: Rates, target: str, formulas: Formulas = CURRENT_TOTALS) -> Col
 
 
 def with_totals(wide: DataFrame, rates: Rates, formulas: Formulas = CURRENT_TOTALS) -> DataFrame:
-    """Add ``total_eur`` and ``total_krw``. The currency columns keep their nulls."""
+    """Add a total per formula, such as ``total_eur``. The currency columns keep their nulls."""
     return wide.withColumns(
         {f"total_{target.lower()}": total(rates, target, formulas) for target in formulas}
     )

@@ -38,9 +38,10 @@ def publish_reports(
     lessons are read once, and all reports rest on that one result. Every currency found gets a
     column. The monthly report counts days up to ``as_of``, by default today.
     """
-    rates = newest_rates(payloads)
+    in_totals = set().union(*formulas.values())
+    rates = newest_rates(payloads, also=in_totals.union(formulas))
     amounts = materialize(daily_amounts(lessons, students), "daily-amounts")
-    currencies = sorted(set(REPORT_CURRENCIES).union(find_currencies(amounts), *formulas.values()))
+    currencies = sorted(in_totals.union(REPORT_CURRENCIES, find_currencies(amounts)))
     daily = with_totals(pivot_currencies(amounts, currencies), rates, formulas)
     return _publish(roll_up(daily, reports, as_of), report_dir, reports)
 

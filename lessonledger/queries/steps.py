@@ -19,7 +19,7 @@ from lessonledger.queries.common import AS_OF, read_amounts, read_rates, read_up
 from lessonledger.queries.intake import VALIDATION_SUMMARY_SQL
 from lessonledger.queries.reports import JOIN_STUDENTS_SQL
 from lessonledger.schemas import LESSON_COLUMNS
-from lessonledger.sources.reports import TOTAL_COLUMNS, read_reports
+from lessonledger.sources.reports import read_reports
 from lessonledger.sources.scratch import scratch_path
 from lessonledger.sources.sheets import fetched_rows, without_header
 from lessonledger.sources.tables import read_table, read_tables
@@ -266,8 +266,7 @@ def csv_sink(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFra
     """Write the three report files and list their non-zero cells in every currency column."""
     inputs = read_tables(spark, data_dir, "lesson", "students", "fx_payloads")
     written = publish_reports(*inputs, scratch_path(spark, "reports"), as_of)
-    cells = currency_cells(written.drop(*TOTAL_COLUMNS))
-    return cells.where(F.col("amount") != 0).drop("column_no")
+    return currency_cells(written).where(F.col("amount") != 0).drop("column_no")
 
 
 CSV_SINK_SQL = f"""
@@ -284,7 +283,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, "lesson", "students", "fx_payloads")
     report_dir = scratch_path(spark, "reports")
     publish_reports(*inputs, report_dir, reports=[DAILY])
-    cells = currency_cells(read_reports(spark, report_dir, [DAILY]).drop(*TOTAL_COLUMNS))
+    cells = currency_cells(read_reports(spark, report_dir, [DAILY]))
     return cells.dropna(subset="amount").select("lesson_date", "currency", "amount")
 
 

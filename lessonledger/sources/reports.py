@@ -4,6 +4,7 @@ A file has a header and ascends by date. Its columns are ``lesson_date``, one pe
 the currency's exact code, and the totals.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import strict_date
 from lessonledger.functions.money import MONEY, currency_code, currency_column
 
-TOTAL_COLUMNS = ("total_eur", "total_krw")
-
+_TOTAL = re.compile("total_[a-z]{3}")
 _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -27,6 +27,11 @@ def measures_of(reports: DataFrame) -> list[str]:
     return [name for name in reports.columns if name not in ("report", "lesson_date")]
 
 
+def currency_columns_of(reports: DataFrame) -> list[str]:
+    """The amount columns of a report frame that are not totals."""
+    return [name for name in measures_of(reports) if not _TOTAL.fullmatch(name)]
+
+
 def write_reports(reports: DataFrame, report_dir: str, names: Sequence[str]) -> None:
     """Replace the named reports by the rows of ``reports``, which a ``report`` column assigns.
 
@@ -36,7 +41,7 @@ def write_reports(reports: DataFrame, report_dir: str, names: Sequence[str]) ->
     The header is written as the first row: Spark's own would refuse ``usd`` next to ``USD``.
     """
     measures = measures_of(reports)
-    headings = [name if name in TOTAL_COLUMNS else currency_code(name) for name in measures]
+    headings = [name if _TOTAL.fullmatch(name) else currency_code(name) for name in measures]
     headers = reports.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))), F.lit(False), F.lit("lesson_date"), *map(F.lit, headings)
     )
@@ -79,6 +84,7 @@ def read_reports(
 
 def _written_measures(spark: SparkSession, path: str) -> list[str]:
     _, *headings = spark.read.options(multiLine=True, **_DIALECT).csv(path).first()
-    totals = TOTAL_COLUMNS if tuple(headings[-len(TOTAL_COLUMNS) :]) == TOTAL_COLUMNS else ()
-    codes = headings[: len(headings) - len(totals)]
-    return [*(currency_column(code or "") for code in codes), *totals]
+    codes, totals = [heading or "" for heading in headings], []
+    while codes and _TOTAL.fullmatch(codes[-1]) and codes[-1] not in totals:
+        totals.insert(0, codes.pop())
+    return [*map(currency_column, codes), *totals]

@@ -171,11 +171,14 @@ def test_the_monthly_cutoff_is_today_by_default(spark, tmp_path):
     assert rows(monthly.select("eur")) == [(20,)]
 
 
-def test_totals_can_take_in_further_currencies(spark, tmp_path):
-    formulas = {"EUR": ("KRW", "GBP", "JPY"), "KRW": ("GBP",)}
-    written = publish(spark, tmp_path, body=rate_body(GBP=0.5, JPY=160), formulas=formulas)
-    october = written.where("report = 'monthly' AND month(lesson_date) = 10")
-    assert rows(october.select("total_eur", "total_krw")) == [(70, 45000)]
+def test_totals_can_take_in_and_be_stated_in_further_currencies(spark, tmp_path):
+    formulas = {"EUR": ("KRW", "GBP", "JPY"), "KRW": ("GBP",), "USD": ("EUR",)}
+    with pytest.raises(UnusableRatesError, match="does not quote GBP, JPY"):
+        publish(spark, tmp_path, formulas=formulas)
+
+    publish(spark, tmp_path, body=rate_body(GBP=0.5, JPY=160), formulas=formulas)
+    october = read_reports(spark, str(tmp_path), ["monthly"]).where("month(lesson_date) = 10")
+    assert rows(october.select("total_eur", "total_krw", "total_usd")) == [(70, 45000, 50)]
 
 
 def test_runaway_currency_codes_are_refused_not_cut_off(spark, tmp_path):
