@@ -9,27 +9,31 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lessonledger.operators.joins import lookup_join
 from lessonledger.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_in_memory: int = 500_000) -> DataFrame:
     """``(member, root)`` for each id that is connected to a smaller one, the least being ``root``.
 
-    ``edges`` has two bigint columns; their direction and repeats do not matter.
+    ``edges`` has two bigint columns; their direction and repeats do not matter. A task combines
+    up to ``links_in_memory`` links at a time, which affects the speed but never the result.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("member"), F.least(*ends).alias("root"))
     links = links.where(F.col("member") != F.col("root"))
-    steps = itertools.cycle((_large_star, _small_star))
+    step = _small_star
     while True:
-        links = materialize(_shorten_in_batches(links.distinct()), "links")
-        if _are_stars(links):
+        links = materialize(_combine_in_tasks(links.distinct(), links_in_memory), "links")
+        has_chains, has_forks = _unfinished(links)
+        if not (has_chains or has_forks):
             return links
-        links = next(steps)(links)
+        # The steps take turns, except that one with nothing to do is passed over.
+        step = _large_star if has_chains and (step is _small_star or not has_forks) else _small_star
+        links = step(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -50,31 +54,35 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(member.alias("member"), F.col("least").alias("root"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every member has a single link and is nobody's root."""
+def _unfinished(links: DataFrame) -> Row:
+    """Whether any member is itself a root, and whether any member has several links."""
     ends = links.unpivot([], ["member", "root"], "role", "id")
     uses = ends.groupBy("id").agg(
-        F.count("*").alias("links"), F.bool_or(F.col("role") == "member").alias("is_member")
+        F.count_if(F.col("role") == "member").alias("as_member"),
+        F.count_if(F.col("role") == "root").alias("as_root"),
     )
-    return uses.where(F.col("is_member") & (F.col("links") > 1)).isEmpty()
+    chain, fork = F.least("as_member", "as_root") > 0, F.col("as_member") > 1
+    return uses.agg(F.bool_or(chain), F.bool_or(fork)).first()
 
 
-def _shorten_in_batches(links: DataFrame) -> DataFrame:
-    """A combiner: collapse the chains that happen to lie within one Arrow batch, saving steps."""
+def _combine_in_tasks(links: DataFrame, links_in_memory: int) -> DataFrame:
+    """Collapse the chains that happen to lie within one stretch of a task's links, saving steps."""
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(node: int, parents: dict[int, int]) -> int:
-            while (parent := parents.get(node)) is not None:
-                parents[node] = node = parents.get(parent, parent)
-            return node
+    def root_of(node: int, parents: dict[int, int]) -> int:
+        while (parent := parents.get(node)) is not None:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
 
-        for batch in batches:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for stretch in itertools.batched(pairs, links_in_memory):
             parents: dict[int, int] = {}
-            for link in zip(*batch.to_pydict().values()):
-                low, high = sorted(root_of(end, parents) for end in link)
+            for pair in stretch:
+                low, high = sorted(root_of(end, parents) for end in pair)
                 if low != high:
                     parents[high] = low
             roots = [root_of(member, parents) for member in parents]
-            yield pa.record_batch([list(parents), roots], schema=batch.schema)
+            yield pa.record_batch({"member": list(parents), "root": roots})
 
-    return links.mapInArrow(shorten, links.schema)
+    return links.mapInArrow(combine, "member bigint, root bigint")

@@ -95,7 +95,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "probe")
 
 
-def test_components_follow_long_chains_across_tasks(spark):
+@pytest.mark.parametrize("links_in_memory", [3, 1000])
+def test_components_follow_long_chains(spark, links_in_memory):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 2000), 60)
     edges = [
@@ -112,6 +113,5 @@ def test_components_follow_long_chains_across_tasks(spark):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        found = rows(connected_components(frame(spark, "a bigint, b bigint", edges)))
+    found = rows(connected_components(frame(spark, "a bigint, b bigint", edges), links_in_memory))
     assert sorted(found) == sorted((n, min(ids)) for n, ids in groups.items() if n != min(ids))
