@@ -5,29 +5,24 @@ in MapReduce and Beyond" (2014). The number of steps grows with the logarithm of
 chain, and no step adds links.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.joins import spread_join
 from lessonledger.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, links_in_memory: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(member, root)`` for each id that is connected to a smaller one, the least being ``root``.
 
-    ``edges`` has two bigint columns; their direction and repeats do not matter. A task combines
-    up to ``links_in_memory`` links at a time, which affects the speed but never the result.
+    ``edges`` has two bigint columns; their direction and repeats do not matter.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("member"), F.least(*ends).alias("root"))
     links = links.where(F.col("member") != F.col("root"))
     step = _small_star
     while True:
-        links = materialize(_combine_in_tasks(links.distinct(), links_in_memory), "links")
+        links = materialize(links.distinct(), "links")
         has_chains, has_forks = _unfinished(links)
         if not (has_chains or has_forks):
             return links
@@ -43,13 +38,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("member", "root")
-    moved = lookup_join(links, onward, ["root"], "left")
+    moved = spread_join(links, onward, ["root"], "member", "left")
     return moved.select("member", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each id and all of its smaller neighbours to the least of them."""
-    joined = lookup_join(links, _least_neighbours(links), ["member"])
+    joined = spread_join(links, _least_neighbours(links), ["member"], "root")
     member = F.when(F.col("root") == F.col("least"), F.col("member")).otherwise(F.col("root"))
     return joined.select(member.alias("member"), F.col("least").alias("root"))
 
@@ -63,26 +58,3 @@ def _unfinished(links: DataFrame) -> Row:
     )
     chain, fork = F.least("as_member", "as_root") > 0, F.col("as_member") > 1
     return uses.agg(F.bool_or(chain), F.bool_or(fork)).first()
-
-
-def _combine_in_tasks(links: DataFrame, links_in_memory: int) -> DataFrame:
-    """Collapse the chains that happen to lie within one stretch of a task's links, saving steps."""
-
-    def root_of(node: int, parents: dict[int, int]) -> int:
-        while (parent := parents.get(node)) is not None:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        for stretch in itertools.batched(pairs, links_in_memory):
-            parents: dict[int, int] = {}
-            for pair in stretch:
-                low, high = sorted(root_of(end, parents) for end in pair)
-                if low != high:
-                    parents[high] = low
-            roots = [root_of(member, parents) for member in parents]
-            yield pa.record_batch({"member": list(parents), "root": roots})
-
-    return links.mapInArrow(combine, "member bigint, root bigint")

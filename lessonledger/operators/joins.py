@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.sizing import estimated_bytes, fits_broadcast
+from lessonledger.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -50,6 +50,25 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def spread_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], salt_by: str, how: JoinType = "inner"
+) -> DataFrame:
+    """The rows of ``rows.join(per_key, on, how)``, where ``per_key`` is too long to repeat whole.
+
+    The column ``salt_by`` deals each key's rows over all partitions, and a row of ``per_key`` is
+    repeated only for the salts that its key really has: once for a rare key, often for a hot one.
+    """
+    on = list(on)
+    salted = rows.withColumn("_salt", _salt(salt_by, shuffle_partitions(rows.sparkSession)))
+    repeated = salted.select(*on, "_salt").distinct().join(per_key, on)
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _salt(column: str, salts: int) -> Column:
+    """Depends on nothing but the row, so a task that is run again deals as it did before."""
+    return F.pmod(F.hash(column), F.lit(salts))
+
+
 def key_hash(model: DataFrame, key: Sequence[str]) -> Column:
     """A hash of the key in the types that ``model`` has, so equal keys of any frame hash alike."""
     return F.xxhash64(*[F.col(name).try_cast(model.schema[name].dataType) for name in key])

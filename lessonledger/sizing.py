@@ -1,10 +1,15 @@
 """Choices that depend on how big a frame is. None of them runs a job or changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_DECODING_TASK = 256 * 1024
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate, from file sizes or cached data; huge where it knows neither."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -95,8 +95,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "probe")
 
 
-@pytest.mark.parametrize("links_in_memory", [3, 1000])
-def test_components_follow_long_chains(spark, links_in_memory):
+def test_components_follow_long_chains(spark):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 2000), 60)
     edges = [
@@ -113,5 +112,5 @@ def test_components_follow_long_chains(spark, links_in_memory):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
 
-    found = rows(connected_components(frame(spark, "a bigint, b bigint", edges), links_in_memory))
+    found = rows(connected_components(frame(spark, "a bigint, b bigint", edges)))
     assert sorted(found) == sorted((n, min(ids)) for n, ids in groups.items() if n != min(ids))
