@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lessonledger.llm.arrays import flat_values, mix, run_offsets, sums_between
-from lessonledger.llm.words import Words
+from lessonledger.llm.words import Words, window_hashes
 
 ABSTAIN, GOOD, BAD = range(3)
 
@@ -55,6 +55,8 @@ LABELLERS = (
     Labeller("pauses", good=(0.03, 0.4), bad=(0, 0.01), min_words=40),
     Labeller("echoes", good=(0, 0.08), bad=(0.3, 1), min_words=5),
     Labeller("commonest_word", good=(0, 0.2), bad=(0.3, 1), min_words=15),
+    Labeller("variety", good=(0.8, 1), bad=(0, 0.7), min_words=15),
+    Labeller("distinct_pairs", good=(0.6, 1), bad=(0, 0.25), min_words=15),
 )
 
 
@@ -113,22 +115,28 @@ class TextBatch:
             "pauses": self._last == _PAUSE,
             "echoes": self._echoes > 0,
         }
-        return {
-            **{
-                name: sums_between(self._kinds == kind, words.byte_offsets) / n_bytes
-                for name, kind in of_bytes.items()
-            },
-            **{name: sums_between(flags, words.offsets) / n_words for name, flags in of_words.items()},
-            "commonest_word": self._commonest_counts() / n_words,
+        measures = {name: sums_between(hits, words.offsets) / n_words for name, hits in of_words.items()}
+        for name, kind in of_bytes.items():
+            measures[name] = sums_between(self._kinds == kind, words.byte_offsets) / n_bytes
+        pairs = words.window_starts(2)
+        distinct, commonest = self._tally(self._text, self._hashes)
+        distinct_pairs, _ = self._tally(self._text[pairs], window_hashes(self._hashes, 2)[pairs])
+        return measures | {
+            "commonest_word": commonest / n_words,
+            # Unlike the share of distinct words, this ratio barely falls as a text gets longer.
+            "variety": np.log1p(distinct) / np.log1p(n_words),
+            "distinct_pairs": distinct_pairs / n_words,
         }
 
     def _is_stop_word(self) -> np.ndarray:
         known = pa.array(Words(pa.array(_STOP_WORDS)).hashes())
         return pc.is_in(pa.array(self._hashes), known).to_numpy(zero_copy_only=False)
 
-    def _commonest_counts(self) -> np.ndarray:
-        pairs = np.sort(self._text << 40 | self._hashes >> 24)
-        runs = run_offsets(pairs)
-        counts = np.zeros(len(self.words.counts), np.int64)
-        np.maximum.at(counts, (pairs[runs[:-1]] >> 40).view(np.int64), np.diff(runs))
-        return counts
+    def _tally(self, texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the number of its distinct hashes and the count of the commonest."""
+        keys = np.sort(texts << 40 | hashes >> 24)
+        runs = run_offsets(keys)
+        owners = (keys[runs[:-1]] >> 40).view(np.int64)
+        commonest = np.zeros(len(self.words.counts), np.int64)
+        np.maximum.at(commonest, owners, np.diff(runs))
+        return np.bincount(owners, minlength=len(commonest)), commonest

@@ -1,7 +1,7 @@
 """A quality classifier that is trained without a single hand-made label.
 
 Heuristic labellers vote on every document. Expectation-maximisation (Dawid and Skene, 1979) then
-estimates, from the whole corpus, how each labeller votes on good and on bad text, which turns a
+estimates, from the whole corpus, how accurate each labeller is on good and on bad text, which turns a
 document's votes into a probability. A hashed linear scorer learns from those probabilities, and so
 also judges the texts on which the labellers abstain or disagree.
 """
@@ -19,9 +19,9 @@ from lessonledger.llm.batches import bound_transfers, bounded, map_batches
 from lessonledger.llm.blocks import id_and_text
 from lessonledger.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, TextBatch
 
-# What is assumed before any document is seen: the chance of abstaining, voting good and voting bad,
-# on bad text and on good text, with the weight of this many documents.
-_ASSUMED_VOTES = np.array([[0.25, 0.25, 0.5], [0.28, 0.7, 0.02]])
+# What is assumed before any document is seen, with the weight of this many documents: how often
+# a vote is right on bad text and on good text.
+_ASSUMED_ACCURACIES = np.array([0.5, 0.98])
 _ASSUMED_DOCUMENTS = 10
 _EM_ROUNDS = 200
 _STEPS, _STEP_DOCUMENTS, _STEP_SIZE, _DECAY = 600, 256, 0.5, 1e-5
@@ -29,20 +29,20 @@ _STEPS, _STEP_DOCUMENTS, _STEP_SIZE, _DECAY = 600, 256, 0.5, 1e-5
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and ``chances[labeller, is good, vote]``."""
+    """The share of good documents, and each labeller's ``accuracies`` on bad and on good ones.
+
+    The two differ, as a labeller knows only one kind of junk. To abstain says nothing.
+    """
 
     good_share: float
-    chances: np.ndarray
+    accuracies: np.ndarray
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of votes."""
-        bad, good = np.log(self.chances)[np.arange(votes.shape[1]), :, votes].sum(axis=1).T
-        return _sigmoid(good - bad + np.log(self.good_share / (1 - self.good_share)))
-
-    def accuracies(self) -> np.ndarray:
-        """How often each labeller is right when it votes."""
-        joint = self.chances * np.array([1 - self.good_share, self.good_share])[:, None]
-        return (joint[:, 0, BAD] + joint[:, 1, GOOD]) / (1 - joint[:, :, ABSTAIN].sum(axis=1))
+        on_bad, on_good = self.accuracies.T
+        praise = (votes == GOOD) @ np.log(on_good / (1 - on_bad))
+        blame = (votes == BAD) @ np.log(on_bad / (1 - on_good))
+        return _sigmoid(praise - blame + np.log(self.good_share / (1 - self.good_share)))
 
 
 @dataclass(frozen=True)
@@ -114,13 +114,13 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 
     Pattern ``votes[i]`` was seen ``counts[i]`` times. At first two bad votes make a document bad.
     """
-    cast = np.eye(3)[votes]
     good = (np.count_nonzero(votes == BAD, axis=1) < 2).astype(float)
     for _ in range(_EM_ROUNDS):
         mass = np.column_stack([1 - good, good]) * counts[:, None]
-        seen = np.einsum("pc,plv->lcv", mass, cast) + _ASSUMED_DOCUMENTS * _ASSUMED_VOTES
-        good_share = (mass[:, 1].sum() + 2) / (counts.sum() + 3)
-        model = LabelModel(good_share, seen / seen.sum(axis=2, keepdims=True))
+        right = np.column_stack([mass[:, 0] @ (votes == BAD), mass[:, 1] @ (votes == GOOD)])
+        cast = (votes != ABSTAIN).T @ mass
+        accuracies = (right + _ASSUMED_DOCUMENTS * _ASSUMED_ACCURACIES) / (cast + _ASSUMED_DOCUMENTS)
+        model = LabelModel((mass[:, 1].sum() + 2) / (counts.sum() + 3), accuracies)
         before, good = good, model.posteriors(votes)
         if np.allclose(before, good, rtol=0, atol=1e-7):
             break

@@ -60,7 +60,7 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
     votes = np.where((rng.random((len(good), 5)) < accuracies) == good[:, None], GOOD, BAD)
     votes[rng.random(votes.shape) < 0.3] = ABSTAIN
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
+    assert model.accuracies == pytest.approx(np.column_stack([accuracies] * 2), abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     majority = (votes == GOOD).sum(axis=1) >= (votes == BAD).sum(axis=1)
     assert np.mean((model.posteriors(votes) > 0.5) == good) > np.mean(majority == good) + 0.02
