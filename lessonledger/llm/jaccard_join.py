@@ -197,11 +197,12 @@ def _traverse_tree(leaves: pa.Table, least: Fraction) -> pa.Table:
     weights = leaves["weight"].fill_null(0).to_numpy()
     links = _least_linked(leaves, least)
     with_leader = links == links[~member][0]
+    links[with_leader] = ids[~member][0]
     trees, tree_weights = np.zeros((2, len(ids)), np.int64)
     for half in (member & with_leader, member & ~with_leader):
         if half.any():
             trees[half], tree_weights[half] = ids[half].min(), weights[half].sum()
-    family = pa.array(leaves["leader"].to_numpy(), mask=~with_leader)
+    family = pa.array(links, mask=~with_leader)
     columns = [ids, links, trees, tree_weights, family]
     return pa.table(columns, ["doc_id", "link", "tree", "tree_weight", "family"]).filter(member)
 
