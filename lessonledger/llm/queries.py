@@ -27,10 +27,24 @@ END_OF_DOCUMENT = 1
 _DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 _RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 
-_WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def _windows_sql(width: int, text: str = "text") -> str:
+    """The tables ``split``, with each document's words, and ``windows``, with a row per word."""
+    following = ", ".join(f"lead(word, {n}) OVER own" for n in range(1, width))
+    return rf"""split AS (
+    SELECT *, regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT *, concat_ws(' ', word, {following}) AS phrase, place + {width - 1} <= n AS is_whole
+    FROM (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
+        FROM split)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+)"""
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's documents."""
     return spark.read.schema(_DOCUMENTS).parquet(table_path(data_dir, "documents"))
@@ -76,22 +90,17 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOST_QUALITY_SQL = rf"""
-WITH split AS (
-    SELECT doc_id, source AS host, coalesce(text, '') AS text, {_WORDS_SQL.format("text")} AS words,
-        list_filter(string_split(coalesce(text, ''), chr(10)),
-            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents
-), repeats AS (
-    SELECT doc_id, place FROM split, unnest(range(1, len(words) - 3)) AS starts(place)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 4]) > 1
+WITH {_windows_sql(5)}, repeats AS (
+    SELECT doc_id, unnest(range(place, place + 5)) AS place
+    FROM (FROM windows WHERE is_whole QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
 ), measured AS (
-    SELECT doc_id, host, len(words) AS n_words,
-        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
-        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        (SELECT count(DISTINCT place + step) FROM repeats, range(5) AS steps(step)
-            WHERE repeats.doc_id = split.doc_id) AS n_repeat_words
-    FROM split
+    SELECT doc_id, source AS host, len(words) AS n_words, coalesce(text, '') AS whole,
+        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        regexp_extract_all(whole, '[^\n]*[^\x20\x09-\x0D][^\n]*') AS lines, len(lines) AS n_lines,
+        n_lines - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words
+    FROM split LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeats GROUP BY 1)
+        USING (doc_id)
 ), judged AS (
     SELECT *, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
         base_failed OR 10 * n_symbols > word_chars OR 2 * n_dup_lines > n_lines AS failed
@@ -120,11 +129,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATES_SQL = f"""
-WITH RECURSIVE split AS (
-    SELECT doc_id, {_WORDS_SQL.format(_LOWER_CASE_SQL)} AS words FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
-    FROM split, unnest(range(1, greatest(len(words) - 3, 2))) AS starts(place) WHERE len(words) > 0
+WITH RECURSIVE {_windows_sql(5, _LOWER_CASE_SQL)}, shingles AS (
+    SELECT DISTINCT doc_id, phrase AS shingle FROM windows WHERE is_whole OR place = 1
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
@@ -187,19 +193,14 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_WINDOWS_SQL = f"""
-WITH split AS (
-    SELECT doc_id, {_WORDS_SQL.format("text")} AS words FROM documents
-), repeats AS (
-    SELECT doc_id, place FROM split, unnest(range(1, len(words) - 11)) AS starts(place)
-    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY words[place:place + 12])
+WITH {_windows_sql(13)}, repeats AS (
+    SELECT doc_id, unnest(range(place, place + 13)) AS place
+    FROM (FROM windows WHERE is_whole QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase))
 ), kept AS (
-    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
-    ANTI JOIN (SELECT doc_id, place + step AS place FROM repeats, range(13) AS steps(step))
-        USING (doc_id, place)
-    GROUP BY doc_id
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM windows ANTI JOIN repeats USING (doc_id, place) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
-    sha256(coalesce(text, '')) AS kept_sha256
+    sha256(coalesce(rest, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
