@@ -1,22 +1,25 @@
 """A short-term forecast of daily revenue per currency.
 
 A day's forecast is the expected revenue of its week times its weekday's usual share of a week.
-The weekly level follows a damped linear trend. Both parts are learned with medians, so a holiday
-or a missed load in the history does not carry into the forecast.
+The weekly level follows a damped linear trend. All three are learned from every past week, as
+medians in which a week's weight fades with its age. So a holiday or a missed load does not carry
+into the forecast, while a lasting change soon does.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonledger.functions.money import or_zero
+from lessonledger.operators.periods import fill_days
 from lessonledger.operators.rates import REPORT_CURRENCIES
 
-# The trend compares the latest stretch of this many weeks with the one before it.
-_STRETCH_WEEKS = 4
+# The trend compares each week with the one this many weeks before it.
+_TREND_WEEKS = 4
 _TREND_DAMPING = 0.5
+_FULL_WEIGHT = 10**12
 
 
 def forecast_revenue(
@@ -24,39 +27,59 @@ def forecast_revenue(
     trained_through: date,
     days: int = 28,
     currencies: Sequence[str] = REPORT_CURRENCIES,
+    level_half_life: float = 2,
+    pattern_half_life: float = 8,
 ) -> DataFrame:
-    """The ``forecast`` for each of the days after ``trained_through``, beside the ``actual``."""
-    first = trained_through - timedelta(weeks=2 * _STRETCH_WEEKS, days=-1)
-    last = trained_through + timedelta(days=days)
-    calendar = (
-        amounts.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(currencies))).alias("currency"))
-        .withColumn("lesson_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    )
-    observed = amounts.where(F.col("lesson_date").between(first, last))
+    """The ``forecast`` for each of the days after ``trained_through``, beside the ``actual``.
 
+    The half-lives are the ages in weeks at which a week counts half: for the level, and for the
+    trend and the weekday shares, which change more slowly.
+    """
     # Week 0 ends on the last training day.
     week = F.ceil(F.date_diff("lesson_date", F.lit(trained_through)) / 7)
-    known = F.when(week <= 0, F.col("actual").cast("double"))
+    known = F.when(week <= 0, F.col("amount").cast("double"))
     whole = Window.partitionBy("currency")
     same_weekday = Window.partitionBy("currency", F.weekday("lesson_date"))
 
-    recent = F.median(F.when(week > -_STRETCH_WEEKS, F.col("week_total"))).over(whole)
-    earlier = F.median(F.when(week <= -_STRETCH_WEEKS, F.col("week_total"))).over(whole)
-    weeks_past_recent = week + (_STRETCH_WEEKS - 1) / 2
-    level = recent + _TREND_DAMPING * (recent - earlier) / _STRETCH_WEEKS * weeks_past_recent
-    share = F.try_divide("usual_day", 7 * F.avg(F.when(week == 0, F.col("usual_day"))).over(whole))
-    forecast = F.greatest(level, F.lit(0)) * or_zero(share)
+    def usual(value: Column, half_life: float) -> Column:
+        weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.abs(week) / half_life))
+        return F.percentile(value, 0.5, weight)
+
+    total, slope = F.col("week_total"), F.col("slope")
+    growth = (total - F.lag(total, _TREND_WEEKS).over(same_weekday.orderBy(week))) / _TREND_WEEKS
+    usual_growth = usual(F.col("growth"), pattern_half_life).over(whole)
+    usual_share = usual(F.try_divide(known, total), pattern_half_life).over(same_weekday)
+    share = F.try_divide("share", F.sum(F.when(week == 0, F.col("share"))).over(whole))
+    level = usual(total - slope * week, level_half_life).over(whole) + slope * week
     return (
-        calendar.join(observed, ["currency", "lesson_date"], "left")
-        .withColumn("actual", or_zero("amount"))
-        .repartition("currency")
-        .withColumns(
-            {
-                "week_total": F.sum(known).over(Window.partitionBy("currency", week)),
-                "usual_day": F.greatest(F.median(known).over(same_weekday), F.lit(0)),
-            }
+        _every_day(amounts, currencies, trained_through, days)
+        .withColumn("week_total", F.sum(known).over(Window.partitionBy("currency", week)))
+        .withColumn("growth", growth)
+        .withColumn("slope", _TREND_DAMPING * or_zero(usual_growth))
+        .withColumn("share", F.greatest(usual_share, F.lit(0)))
+        .select(
+            "currency",
+            "lesson_date",
+            F.round(F.greatest(level, F.lit(0)) * or_zero(share), 2).alias("forecast"),
+            F.col("amount").alias("actual"),
         )
-        .select("currency", "lesson_date", F.round(forecast, 2).alias("forecast"), "actual")
         .where(F.col("lesson_date") > trained_through)
     )
+
+
+def _every_day(
+    amounts: DataFrame, currencies: Sequence[str], trained_through: date, days: int
+) -> DataFrame:
+    """Each currency's amounts from its first day on. One without any still has the days ahead."""
+    ahead = amounts.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(currencies))).alias("currency"),
+        F.lit(trained_through + timedelta(days=1)).alias("lesson_date"),
+    )
+    series = (
+        amounts.where(F.col("currency").isin(*currencies))
+        .unionByName(ahead, allowMissingColumns=True)
+        .repartition("currency")
+        .groupBy("currency", "lesson_date")
+        .agg(or_zero(F.max("amount")).alias("amount"))
+    )
+    return fill_days(series, trained_through + timedelta(days=days))

@@ -95,6 +95,19 @@ def test_a_steady_week_is_forecast_exactly_despite_a_holiday(spark):
     assert rows(result) == [("EUR", day("2024-11-04"), 70.0, 0)]
 
 
+def test_the_forecast_learns_from_weeks_of_any_age(spark):
+    def forecast_days(older_weeks):
+        mondays = [day("2024-10-28") - timedelta(weeks=n) for n in range(8 + older_weeks)]
+        history = [(d + timedelta(n >= 7), "EUR", Decimal(70)) for n, d in enumerate(mondays)]
+        amounts = frame(spark, "lesson_date date, currency string, amount decimal(28,2)", history)
+        result = forecast_revenue(amounts, day("2024-11-03"), days=7).where("forecast > 0")
+        return rows(result.select("lesson_date"))
+
+    # Lessons moved from Tuesday to Monday seven weeks ago, which a year of Tuesdays outweighs.
+    assert forecast_days(0) == [(day("2024-11-04"),)]
+    assert forecast_days(52) == [(day("2024-11-05"),)]
+
+
 @pytest.mark.parametrize(("tables", "least"), [("sample_dir", 0.68), ("large_sample_dir", 0.73)])
 def test_churn_scores_rank_those_who_later_stop_higher(request, spark, tables, least):
     result = predictions.student_churn_scores(spark, request.getfixturevalue(tables)).toPandas()
