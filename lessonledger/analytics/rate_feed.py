@@ -13,15 +13,14 @@ def rate_alerts(
 ) -> DataFrame:
     """Where a currency goes unquoted for over ``stale_days``, or moves by more than ``jump``.
 
-    Each day's last quote through ``as_of`` is compared with the next such quote. The ``alert`` is
-    ``jump``, ``gap``, or ``stale`` for a last quote that has had no successor in time.
+    Each day's last quote through ``as_of`` is compared with the next such quote. There is a row
+    for every ``alert``: ``jump``, ``gap``, or ``stale`` for a last quote with no successor in time.
     """
     timeline = Window.partitionBy("currency").orderBy("quoted_on")
     today, overdue = day_or_today(as_of), F.col("days") > stale_days
-    alert = (
-        F.when(F.abs("change") > jump, "jump")
-        .when(overdue & F.col("change").isNull(), "stale")
-        .when(overdue, "gap")
+    alerts = F.array(
+        F.when(F.abs("change") > jump, "jump"),
+        F.when(overdue, F.when(F.col("change").isNull(), "stale").otherwise("gap")),
     )
     return (
         history.withColumn("quoted_on", utc_date(F.col("fetched_at")))
@@ -34,6 +33,5 @@ def rate_alerts(
                 "change": F.lead("rate").over(timeline) / F.col("rate") - 1,
             }
         )
-        .withColumn("alert", alert)
-        .dropna(subset="alert")
+        .withColumn("alert", F.explode(F.array_compact(alerts)))
     )

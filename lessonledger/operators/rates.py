@@ -20,7 +20,8 @@ REPORT_CONVERSIONS = (
     ("RUB", "KRW"),
 )
 
-_BODY_SCHEMA = "success boolean, error string, rates map<string, variant>"
+_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_TEXT = rf'("{_JSON_TEXT}"\s*+:)|("){_JSON_TEXT}(")'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STATUS = f"""CASE
@@ -45,14 +46,17 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     The status is the first that applies of ``http_error``, ``bad_json``, ``refused``,
     ``missing_rate``, ``zero_rate`` and ``ok``. In ``rates``, what is not a JSON number is null.
     """
-    answer = F.from_json("body", _BODY_SCHEMA, _STRICT_JSON)
+    answer = F.from_json("body", "success boolean, error string", _STRICT_JSON)
+    # Entries are read as text, so that no odd one spoils the others. Emptying the JSON strings
+    # first leaves only the numbers to look like numbers.
+    unquoted = F.regexp_replace("body", _KEY_OR_TEXT, "$1$2$3")
+    entries = F.from_json(unquoted, "rates map<string, string>", _STRICT_JSON)
     # Zipping the map with itself also leaves one entry per code where a body repeats one.
-    numbers = F.map_zip_with(
-        "rates", "rates", lambda _code, rate, _same: F.to_json(rate).try_cast("double")
-    )
+    numbers = F.map_zip_with("rates", "rates", lambda _code, rate, _same: rate.try_cast("double"))
     return (
-        # Through a generator each body is parsed once; a later filter would copy a plain column.
+        # Through a generator a body is parsed once; a later filter would copy a plain column.
         payloads.select("*", F.inline(F.array(answer)))
+        .select("*", F.inline(F.array(entries)))
         .withColumns({"is_object": _is_json_object(F.col("body")), "rates": numbers})
         .withColumn("status", F.expr(_STATUS))
         .selectExpr("payload_id", "fetched_at", "status", f"{_ERROR} AS error", "rates")

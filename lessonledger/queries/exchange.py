@@ -48,8 +48,8 @@ RATE_FEED_ALERTS_SQL = f"""
         FROM ({sql.quotes(sql.CHECKED_PAYLOADS)}) WHERE quoted_on <= {sql.TODAY} GROUP BY ALL)
     SELECT this.*, coalesce(later.quoted_on, {sql.TODAY}) - this.quoted_on AS days,
            later.rate / this.rate - 1 AS change,
-           CASE WHEN abs(change) > 0.02 THEN 'jump' WHEN change IS NULL THEN 'stale' ELSE 'gap' END
-               AS alert
+           unnest(if(abs(change) > 0.02, ['jump'], [])
+               || if(days > 3, [if(change IS NULL, 'stale', 'gap')], [])) AS alert
     FROM days AS this ASOF LEFT JOIN days AS later
       ON later.currency = this.currency AND this.quoted_on < later.quoted_on
     WHERE days > 3 OR abs(change) > 0.02"""

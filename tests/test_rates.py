@@ -35,6 +35,8 @@ def test_each_payload_gets_the_first_status_that_applies(spark):
         rate_body().replace("KRW", "krw"): ("missing_rate", None),
         rate_body(RUB=0.0): ("zero_rate", None),
         rate_body(KRW=0, JPY={"odd": 1}): ("ok", None),
+        rate_body()[:-2] + ', "X": {"a": 1, "a": 2}}}': ("ok", None),
+        rate_body(X='", "USD": "', Y="ends in \\"): ("ok", None),
         f" \n{rate_body()}\n": ("ok", None),
     }
     checked = rates.check_payloads(payloads(spark, *cases)).orderBy("payload_id")
