@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -13,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load and the reports generate more classes than the default 100, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The upload monitor keeps a row per upload for ever, which must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Noting the Python call site of every expression takes longer than planning a whole job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,9 +28,13 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    No result depends on these settings, so the library also runs on a session of your own.
+    A default applies only where neither ``settings`` nor spark-submit gives a value. No result
+    depends on the defaults, so the library also runs on a session of your own.
     """
-    builder = SparkSession.builder.appName("lessonledger")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**({"spark.master": master} if master else {}), **(settings or {})}
+    if SparkSession.getActiveSession() is None:
+        # What spark-submit set shows in a SparkConf only once Python is connected to its JVM.
+        SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+        submitted = SparkConf()
+        chosen = {k: v for k, v in DEFAULT_SETTINGS.items() if not submitted.contains(k)} | chosen
+    return SparkSession.builder.appName("lessonledger").config(map=chosen).getOrCreate()
