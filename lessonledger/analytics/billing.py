@@ -37,7 +37,7 @@ def by_lesson_type(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Revenue per currency, year and lesson type, with subtotals per year and per currency."""
     taught = lessons.select("student_id", F.year("lesson_date").alias("lesson_year"), "lesson_type")
     # A school's account has any number of types, so counting first would not make it small.
-    billed = lookup_join(taught, price_list(students), ["student_id"])
+    billed = lookup_join(taught, price_list(students), ["student_id"], "lesson_type")
     groups = ["currency", "lesson_year", "lesson_type"]
     level = (
         F.when(F.grouping("lesson_year") == 1, "currency")

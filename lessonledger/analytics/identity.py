@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.text import plain_name
 from lessonledger.operators.components import connected_components
-from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.joins import spread_join
 from lessonledger.sources.scratch import materialize
 
 
@@ -28,11 +28,11 @@ def identity_groups(students: DataFrame, lessons: DataFrame) -> DataFrame:
         .where(F.col("least_id") < F.col("greatest_id"))
         .drop("greatest_id")
     )
-    links = lookup_join(bearers, shared, ["name"]).select("student_id", "least_id")
+    links = spread_join(bearers, shared, ["name"], "student_id").select("student_id", "least_id")
     members = connected_components(links).toDF("student_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = lookup_join(members, sizes, ["group_id"]).unionByName(
+    grouped = spread_join(members, sizes, ["group_id"], "student_id").unionByName(
         sizes.withColumn("student_id", F.col("group_id"))
     )
     return (

@@ -1,13 +1,19 @@
 """What a load does to the store and to reported revenue, worked out without touching either."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.functions.money import MONEY
-from lessonledger.operators.dedupe import first_unstored, keep_first, near_incoming, unstored
+from lessonledger.operators.dedupe import (
+    first_unstored,
+    keep_first,
+    keys_of,
+    unstored,
+    without_keys,
+)
+from lessonledger.operators.joins import spread_join
 from lessonledger.operators.periods import MONTHLY, roll_up, up_to
 from lessonledger.operators.pricing import add_up, daily_amounts
 from lessonledger.operators.rates import Rates
@@ -19,9 +25,9 @@ from lessonledger.sources.scratch import materialize
 
 def load_ledger(batches: Batches, stored: DataFrame) -> DataFrame:
     """Per batch, how many of its rows are rejected, already stored, repeated or inserted."""
-    batches = replace(batches, verdicts=materialize(batches.verdicts, "verdicts"))
-    sent = batches.accepted_rows().select(*LESSON_KEY, *BATCH)
-    new_rows = materialize(unstored(sent, near_incoming(stored, batches.rows)), "unstored-rows")
+    batches = batches.judged_as(materialize(batches.verdicts, "verdicts"))
+    sent = batches.accepted_rows().select(*LESSON_KEY, *ARRIVAL_ORDER)
+    new_rows = materialize(unstored(sent, stored), "unstored-rows")
     new_counts = new_rows.groupBy(*BATCH).agg(F.count("*").alias("new_rows"))
     first_counts = keep_first(new_rows, BATCH).groupBy(*BATCH).agg(F.count("*").alias("inserted"))
     accepted_rows = F.when(is_accepted(), F.col("data_rows")).otherwise(0)
@@ -48,10 +54,8 @@ def blocked_lessons(batches: Batches, stored: DataFrame) -> DataFrame:
     """
     verdicts = batches.verdicts.select(*BATCH, "first_bad_row", is_accepted().alias("gets_in"))
     sent = batches.rows_of(verdicts).dropna(subset=["student_id", "lesson_date"])
-    known = near_incoming(stored, batches.rows).select(*LESSON_KEY, F.lit(True).alias("gets_in"))
-    return (
-        sent.unionByName(known, allowMissingColumns=True)
-        .groupBy(*LESSON_KEY)
+    waiting = (
+        sent.groupBy(*LESSON_KEY)
         .agg(
             F.bool_or("gets_in").alias("gets_in"),
             F.min("arrived_at").alias("waiting_since"),
@@ -60,6 +64,38 @@ def blocked_lessons(batches: Batches, stored: DataFrame) -> DataFrame:
         .where(~F.col("gets_in"))
         .select(*LESSON_KEY, "waiting_since", "latest.*")
     )
+    return without_keys(waiting, [keys_of(stored).distinct()])
+
+
+def file_standing(uploads: DataFrame, judged: Batches, appended: DataFrame) -> DataFrame:
+    """Where each uploaded path stands after all its saved versions were ``judged`` and loaded.
+
+    Beside the count of ``versions`` and of ``rejected`` ones stands the verdict on the last.
+    ``new_lessons`` are the appended lessons that a sound version holds, and ``resaved_lessons``
+    those of them that loading only the first version would have missed.
+    """
+    paths = uploads.select(F.col("upload_id").alias("batch_id"), "path")
+    versions = judged.verdicts.join(paths, "batch_id")
+    files = versions.groupBy("path").agg(
+        F.count("*").alias("versions"),
+        F.count_if(~is_accepted()).alias("rejected"),
+        F.max(F.struct(*BATCH))["batch_id"].alias("upload_id"),
+        F.max(F.struct(*BATCH, "verdict"))["verdict"].alias("verdict"),
+        F.min(F.struct(*BATCH))["batch_id"].alias("first_id"),
+    )
+    sound = versions.where(is_accepted()).select("path", "batch_id")
+    firsts = files.select("path", "first_id")
+    sent = judged.rows_of(spread_join(sound, firsts, ["path"], "batch_id"))
+    # Unlike the columns themselves, structs of them match where both have a null.
+    lesson = F.struct(*LESSON_KEY).alias("lesson")
+    only_later = F.bool_and(F.col("batch_id") != F.col("first_id")).alias("later")
+    held = sent.groupBy("path", lesson).agg(only_later)
+    counts = (
+        spread_join(held, appended.select(lesson), ["lesson"], "path", "left_semi")
+        .groupBy("path")
+        .agg(F.count("*").alias("new_lessons"), F.count_if("later").alias("resaved_lessons"))
+    )
+    return files.drop("first_id").join(counts, "path", "left").fillna(0, counts.columns[1:])
 
 
 def restate_months(
@@ -74,7 +110,7 @@ def restate_months(
     Daily sums are additive, so the store is priced once and only the new lessons are added to it.
     """
     sent = up_to(batches.accepted_rows().drop("student_name"), as_of)
-    new = first_unstored(sent, near_incoming(stored, batches.rows), ARRIVAL_ORDER)
+    new = first_unstored(sent, [keys_of(up_to(stored, as_of)).distinct()], ARRIVAL_ORDER)
     added = materialize(new.select("student_id", "lesson_date"), "added-lessons")
 
     versions = F.explode(F.lit(["before", "after"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lessonledger.functions.dates import month_end
 from lessonledger.functions.money import MONEY, or_zero, round_money
 from lessonledger.functions.text import plain_name
-from lessonledger.operators.joins import lookup_join
+from lessonledger.operators.joins import lookup_join, spread_join
 from lessonledger.operators.pricing import add_up, listed_ids, price_list
 from lessonledger.operators.rates import REPORT_CURRENCIES, rate_of
 from lessonledger.sources.scratch import materialize
@@ -59,6 +59,7 @@ def double_billed(lessons: DataFrame, students: DataFrame) -> DataFrame:
     """Lessons with several stored rows, and the ``overcharge`` for the surplus, per currency.
 
     Types count as equal if they differ only in case and white space, which a load tells apart.
+    A lesson that earns nothing, for want of a listing or a currency, has neither of the two.
     """
     kind = F.coalesce("lesson_type", F.lit(""))
     plain_type = F.lower(F.translate(kind, " \t\r\n", "")).alias("plain_type")
@@ -67,7 +68,7 @@ def double_billed(lessons: DataFrame, students: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    billed = lookup_join(materialize(repeats, "repeats"), price_list(students), ["student_id"])
+    billed = lookup_join(repeats, price_list(students), ["student_id"], "lesson_date", "left")
     overcharge = (F.col("amount") * (F.col("copies") - 1)).cast(MONEY)
     return billed.select(*repeats.columns, "currency", overcharge.alias("overcharge"))
 
@@ -133,9 +134,8 @@ def name_mismatches(lessons: DataFrame, students: DataFrame) -> DataFrame:
     )
     names = materialize(names, "names").dropna(subset="plain")
     listed_forms = names.where("is_listed").select("student_id", "plain").distinct()
-    unlisted = lookup_join(
-        names.where(~F.col("is_listed")), listed_ids(listed_forms), ["student_id"], "left_semi"
-    )
+    others, named_ids = names.where(~F.col("is_listed")), listed_ids(listed_forms)
+    unlisted = spread_join(others, named_ids, ["student_id"], "student_name", "left_semi")
     return (
         unlisted.join(
             listed_forms.withColumn("kind", F.lit("spelling")), ["student_id", "plain"], "left"

@@ -1,16 +1,15 @@
 """Edits that tutors make to their sheets, which an append-only store never follows.
 
-Only accepted fetches count. Each job settles a lesson in a single aggregation on its key, so a
-sheet with most of the rows is spread over all tasks.
+Only accepted fetches count. Each job groups the rows by lesson, so a sheet with most of them is
+spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonledger.operators.dedupe import near_incoming
+from lessonledger.operators.joins import spread_join
 from lessonledger.operators.validation import ARRIVAL_ORDER, Batches
 from lessonledger.schemas import LESSON_KEY
-from lessonledger.sources.scratch import materialize
 
 
 def sheet_changes(fetches: Batches) -> DataFrame:
@@ -45,9 +44,8 @@ def withdrawn_lessons(fetches: Batches, stored: DataFrame) -> DataFrame:
     sightings = _rows_in_sequence(fetches).select(
         *LESSON_KEY, "arrived_at", F.col("next_at").isNull().alias("is_current")
     )
-    stored_keys = near_incoming(stored.select(*LESSON_KEY), fetches.rows)
     return (
-        sightings.unionByName(stored_keys, allowMissingColumns=True)
+        sightings.unionByName(stored.select(*LESSON_KEY), allowMissingColumns=True)
         .groupBy(*LESSON_KEY)
         .agg(
             F.min("arrived_at").alias("first_seen"),
@@ -66,30 +64,55 @@ def ignored_corrections(fetches: Batches, stored: DataFrame) -> DataFrame:
     The store keeps the names of its rows or, for a lesson it has yet to load, the first one sent.
     """
     entry = F.struct(*ARRIVAL_ORDER, "student_name")
-    sent = fetches.accepted_rows().select(*LESSON_KEY, entry.alias("entry"))
-    is_stored = F.bool_or(F.col("entry").isNull())
-    first_sent = F.min("entry")["student_name"]
-    latest, least, greatest = F.col("latest_name"), F.col("kept_name"), F.col("greatest_name")
-    suspects = materialize(
-        sent.unionByName(near_incoming(stored, fetches.rows), allowMissingColumns=True)
+    sent = (
+        fetches.accepted_rows()
         .groupBy(*LESSON_KEY)
         .agg(
-            F.when(is_stored, F.min("student_name")).otherwise(first_sent).alias("kept_name"),
-            F.max("entry")["student_name"].alias("latest_name"),
-            F.max("entry")["batch_id"].alias("sheet_id"),
-            F.max("entry")["arrived_at"].alias("fetched_at"),
-            F.max("student_name").alias("greatest_name"),
+            F.min(entry)["student_name"].alias("first_name"),
+            F.max(entry)["student_name"].alias("latest_name"),
+            F.max(entry)["batch_id"].alias("sheet_id"),
+            F.max(entry)["arrived_at"].alias("fetched_at"),
         )
-        .where((latest != "") & ~latest.eqNullSafe(least) & ~latest.eqNullSafe(greatest)),
-        "suspects",
+        .where(F.col("latest_name") != "")
     )
-    # Only a name between the least and the greatest stored one can still be that of a third row.
-    doubtful = suspects.where(latest.between(least, greatest))
-    if not doubtful.isEmpty():
-        third_rows = near_incoming(stored, materialize(doubtful, "doubtful")).distinct()
-        kept = third_rows.withColumnRenamed("student_name", "latest_name")
-        suspects = suspects.join(kept, [*LESSON_KEY, "latest_name"], "left_anti")
-    return suspects.select(*LESSON_KEY, "kept_name", "latest_name", "sheet_id", "fetched_at")
+    names = stored.distinct().withColumn("is_stored", F.lit(True))
+    kept = F.when(F.col("is_stored"), F.col("student_name")).otherwise(F.col("first_name"))
+    latest = ("latest_name", "sheet_id", "fetched_at")
+    return (
+        sent.join(names, list(LESSON_KEY), "left")
+        .groupBy(*LESSON_KEY, *latest)
+        .agg(
+            F.min(kept).alias("kept_name"),
+            F.bool_or(kept.eqNullSafe(F.col("latest_name"))).alias("is_kept"),
+        )
+        .where(~F.col("is_kept"))
+        .select(*LESSON_KEY, "kept_name", *latest)
+    )
+
+
+def sync_actions(fetches: Batches, stored: DataFrame) -> DataFrame:
+    """What following the current sheets does to each stored row, and the rows that it adds.
+
+    The ``action`` is ``inserted``, ``deleted`` for a withdrawn lesson, ``renamed`` or ``kept``.
+    A lesson's name is that of its last row on a current sheet; an empty one corrects nothing.
+    """
+    key = list(LESSON_KEY)
+    current = F.when(F.col("next_at").isNull(), F.struct(*ARRIVAL_ORDER, "student_name"))
+    sheets = _rows_in_sequence(fetches).groupBy(*key).agg(
+        F.max(current)["student_name"].alias("sheet_name"), F.lit(True).alias("was_sent")
+    )
+    name, old = F.col("sheet_name"), F.col("student_name")
+    renamed = (name != "") & ~name.eqNullSafe(old)
+    action = F.when(F.col("was_sent") & name.isNull(), "deleted").when(renamed, "renamed")
+    revised = spread_join(stored, sheets, key, "student_name", "left").select(
+        *key,
+        F.when(renamed, name).otherwise(old).alias("student_name"),
+        old.alias("old_name"),
+        action.otherwise("kept").alias("action"),
+    )
+    lacking = sheets.dropna().join(stored.select(*key).distinct(), key, "left_anti")
+    inserted = lacking.select(*key, name.alias("student_name"), F.lit("inserted").alias("action"))
+    return revised.unionByName(inserted, allowMissingColumns=True)
 
 
 def _rows_in_sequence(fetches: Batches) -> DataFrame:

@@ -4,25 +4,36 @@ import argparse
 import inspect
 import logging
 import os
+import time
 from collections.abc import Sequence
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from lessonledger.functions.dates import BUSINESS_TIME_ZONE, today
 from lessonledger.operators import validation
 from lessonledger.operators.rates import UnusableRatesError
 from lessonledger.operators.revenue import CURRENT_TOTALS, EARLIER_TOTALS
+from lessonledger.plans.backfill import backfill_nights
 from lessonledger.plans.loading import RejectedBatchError, load_batches
 from lessonledger.plans.nightly import Books, run_sheet_night, run_workbook_night
 from lessonledger.plans.reporting import publish_rate_history, publish_statements
+from lessonledger.plans.syncing import sync_store
 from lessonledger.queries.catalog import all_queries
 from lessonledger.session import build_session
+from lessonledger.sources.case_blind import CaseBlindStore
 from lessonledger.sources.database import Database, DatabaseStore
 from lessonledger.sources.folders import newest_workbooks, read_folders, saved_payloads
 from lessonledger.sources.store import LessonStore, ParquetStore
 from lessonledger.sources.tables import read_table, read_tables, stream_table, write_table
 from lessonledger.streaming import first_seen, latest_rates, upload_monitor, weekly_amounts
-from lessonledger.streaming.loads import refresh_from_exports, watch_files
+from lessonledger.streaming.loads import (
+    FILES_PER_BATCH,
+    refresh_from_exports,
+    stream_versions,
+    watch_files,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +47,8 @@ _LOGIN_VARIABLES = {"user": "LESSONLEDGER_DB_USER", "password": "LESSONLEDGER_DB
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad input ends it with status 1 and a one-line reason."""
     args = _parser().parse_args(argv)
+    if "as_of" in args:
+        args.as_of = args.as_of or today(args.time_zone)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lessonledger").setLevel(logging.INFO)
     try:
@@ -82,29 +95,63 @@ def _rates(args: argparse.Namespace) -> None:
 def _nightly(args: argparse.Namespace) -> None:
     """Load fetched sheets or the newest workbooks, then replace the reports."""
     spark = build_session()
+    books = _books(spark, args)
     if args.route == "sheets":
-        run_sheet_night(read_table(spark, args.data, "sheet_rows"), _books(spark, args), args.as_of)
+        run_sheet_night(read_table(spark, args.data, "sheet_rows"), books, args.as_of, args.strict)
     else:
-        run_workbook_night(_files(spark, args, "drop_files"), _books(spark, args), args.as_of)
+        run_workbook_night(_files(spark, args, "drop_files"), books, args.as_of, args.strict)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Catch up missed nightly sheet runs. Fails if the last of the nights does."""
+    spark, progress_dir = build_session(), f"{args.out}/logs/backfill"
+    inputs = read_table(spark, args.data, "sheet_rows"), _books(spark, args), progress_dir
+    nights = backfill_nights(*inputs, args.since, args.as_of, args.time_zone, args.allow_rejected)
+    (status,) = nights.where(nights.run_date == args.as_of).select("status").first()
+    if status != "ok":
+        failure = RejectedBatchError if status == "bad_input" else UnusableRatesError
+        raise failure(f"the night of {args.as_of} ended with {status}; see {progress_dir}/nights")
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Load the CSV exports that arrived since the last run, then replace the reports."""
     spark = build_session()
-    exports = _files(spark, args, "sheet_exports", streaming=True)
-    refresh_from_exports(exports, _books(spark, args), _checkpoint_dir(args), args.as_of)
+    exports, books = _arrivals(spark, args, "sheet_exports"), _books(spark, args)
+    refresh_from_exports(exports, books, _checkpoint_dir(args), args.as_of, args.strict)
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Load every workbook or CSV export as it arrives."""
+    """Load every workbook, CSV export or upload as it arrives or is saved again."""
     spark = build_session()
+
+    def with_rows(uploads: DataFrame) -> validation.Batches:
+        return validation.upload_batches(uploads, read_table(spark, args.data, "upload_rows"))
+
     table, to_batches = {
         "workbooks": ("drop_files", validation.workbook_batches),
         "exports": ("sheet_exports", validation.export_batches),
+        "uploads": ("uploads", with_rows),
     }[args.route]
-    files, store = _files(spark, args, table, streaming=True), _store(spark, args)
-    log_dir, checkpoint_dir = _log_dir(args), _checkpoint_dir(args)
-    watch_files(files, to_batches, store, log_dir, checkpoint_dir, args.every).awaitTermination()
+    target = _store(spark, args), _log_dir(args), _checkpoint_dir(args)
+    while True:
+        watch_files(_arrivals(spark, args, table), to_batches, *target).awaitTermination()
+        if not args.every:
+            return
+        time.sleep(pd.Timedelta(args.every).total_seconds())
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the pieces that the loads have left in the store."""
+    for folder in _parquet_store(build_session(), args).compact():
+        logger.info("no longer read: %s", folder)
+
+
+def _sync(args: argparse.Namespace) -> None:
+    """Write a new table of lessons that follows the tutors' current sheets."""
+    spark = build_session()
+    fetches = validation.sheet_batches(read_table(spark, args.data, "sheet_rows"))
+    synced = sync_store(fetches, _store(spark, args).read(), f"{args.out}/synced")
+    logger.info("to adopt the result, start new books with --history %s/lessons", synced.folder)
 
 
 def _track(args: argparse.Namespace) -> None:
@@ -123,7 +170,7 @@ def _track(args: argparse.Namespace) -> None:
         stream = first_seen.track_first_seen(arriving("sheet_rows"), table, **progress)
     elif args.route == "weekly-amounts":
         table = weekly_amounts.weekly_amounts_table(spark, path)
-        lessons = _parquet_store(spark, args).stream(args.files_per_batch)
+        lessons = _parquet_store(spark, args).stream(_checkpoint_dir(args), args.files_per_batch)
         students = read_table(spark, args.data, "students")
         stream = weekly_amounts.track_weekly_amounts(lessons, students, table, **progress)
     else:
@@ -137,7 +184,7 @@ def _query(args: argparse.Namespace) -> None:
     """Show a ready-made query, or write it as a new Parquet table."""
     query = all_queries()[args.name]
     dated = "as_of" in inspect.signature(query).parameters
-    day = {"as_of": args.as_of or date.today()} if dated else {}
+    day = {"as_of": args.as_of} if dated else {}
     result = query(build_session(), args.data, **day)
     if args.to:
         write_table(result, args.to)
@@ -151,12 +198,17 @@ def _queries(_args: argparse.Namespace) -> None:
         print(f"{name:28} {query.__doc__}")
 
 
-def _files(
-    spark: SparkSession, args: argparse.Namespace, table: str, streaming: bool = False
-) -> DataFrame:
+def _files(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
     if args.folders:
-        return read_folders(spark, args.folders, _FILE_PATTERNS[table], streaming)
-    return (stream_table if streaming else read_table)(spark, args.data, table)
+        return read_folders(spark, args.folders, _FILE_PATTERNS[table])
+    return read_table(spark, args.data, table)
+
+
+def _arrivals(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    if args.folders and table in _FILE_PATTERNS:
+        listing = _files(spark, args, table)
+        return stream_versions(listing, _checkpoint_dir(args), args.files_per_batch)
+    return stream_table(spark, args.data, table, args.files_per_batch)
 
 
 def _payloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -175,7 +227,8 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> LessonStore:
-    return DatabaseStore(_database(spark, args)) if args.jdbc_url else _parquet_store(spark, args)
+    store = DatabaseStore(_database(spark, args)) if args.jdbc_url else _parquet_store(spark, args)
+    return CaseBlindStore(store, f"{args.out}/logs/offers") if args.ignore_case else store
 
 
 def _students(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -212,10 +265,25 @@ _OPTIONS = {
     "--folders": {"help": "read handed-in files from <folders>/<tutor>/<file>, not from a table"},
     "--rate-files": {"help": "read the rate service's answers from this folder's .json files"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; by default today"},
+    "--time-zone": {"default": BUSINESS_TIME_ZONE, "help": "the clock that says what today is"},
+    "--since": {"type": date.fromisoformat, "required": True, "help": "the first missed night"},
+    "--allow-rejected": {
+        "type": float,
+        "default": 0.2,
+        "help": "the share of a night's fetches that may be rejected; 0 is strict",
+    },
+    "--ignore-case": {
+        "action": "store_true",
+        "help": "skip and log lessons whose type differs from a stored one only in case",
+    },
     "--totals": {"choices": _TOTALS, "default": "current", "help": "the formulas of the totals"},
-    "--strict": {"action": "store_true", "help": "store nothing if any batch is invalid"},
+    "--strict": {"action": "store_true", "help": "fail without publishing if a batch is invalid"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int, "help": "work through a backlog this many files at a time"},
+    "--files-per-batch": {
+        "type": int,
+        "default": FILES_PER_BATCH,
+        "help": "work through a backlog this many files at a time",
+    },
     "--to": {"help": "write the result here instead of showing its first rows"},
 }
 
@@ -233,19 +301,24 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    store = ("--data", "--out", "--history", "--jdbc-url", "--jdbc-option")
-    books = (*store, "--rate-files", "--as-of")
+    store = ("--data", "--out", "--history", "--jdbc-url", "--jdbc-option", "--ignore-case")
+    day = ("--as-of", "--time-zone")
+    books = (*store, "--rate-files", *day)
+    pace = ("--every", "--files-per-batch")
     intakes = ("sheets", "exports", "uploads", "workbooks")
     summaries = ("rates", "first-seen", "weekly-amounts", "upload-errors")
     add(_load, *store, "--folders", "--strict", routes=intakes)
     add(_report, *books, "--totals")
     add(_statements, *books)
     add(_rates, "--data", "--out", "--rate-files")
-    add(_nightly, *books, "--folders", routes=("sheets", "workbooks"))
-    add(_refresh, *books, "--folders")
-    add(_watch, *store, "--folders", "--every", routes=("workbooks", "exports"))
-    add(_track, "--data", "--out", "--history", "--every", "--files-per-batch", routes=summaries)
-    query = add(_query, "--data", "--as-of", "--to")
+    add(_nightly, *books, "--folders", "--strict", routes=("sheets", "workbooks"))
+    add(_backfill, *books, "--since", "--allow-rejected").set_defaults(route="sheets")
+    add(_refresh, *books, "--folders", "--strict", "--files-per-batch")
+    add(_watch, *store, "--folders", *pace, routes=("workbooks", "exports", "uploads"))
+    add(_track, "--data", "--out", "--history", *pace, routes=summaries)
+    add(_compact, "--out", "--history")
+    add(_sync, *store)
+    query = add(_query, "--data", *day, "--to")
     query.add_argument("name", choices=all_queries(), metavar="name")
     add(_queries)
     return parser

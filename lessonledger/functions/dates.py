@@ -4,11 +4,15 @@ Every value is judged on its own against fixed forms, so a result never depends
 rows, the session's time zone or its ANSI setting.
 """
 
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The clock on which the business counts its days.
+BUSINESS_TIME_ZONE = "Europe/Madrid"
+
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -57,6 +61,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def local_date(instant: Column, time_zone: str) -> Column:
+    """The calendar day of a timestamp in a time zone."""
+    return utc_date(F.from_utc_timestamp(instant, time_zone))
+
+
 def week_end(day: Column) -> Column:
     """The Sunday that ends the day's Monday-to-Sunday week."""
     return F.next_day(F.date_sub(day, 1), "Sun")
@@ -67,6 +76,11 @@ def month_end(day: Column) -> Column:
     return F.last_day(day)
 
 
+def today(time_zone: str = BUSINESS_TIME_ZONE) -> date:
+    """The present day in a time zone, whatever the clocks of the machine and the session say."""
+    return datetime.now(ZoneInfo(time_zone)).date()
+
+
 def day_or_today(day: date | None) -> Column:
-    """The given day, or today in the session's time zone."""
-    return F.current_date() if day is None else F.lit(day)
+    """The given day, or today on the business's clock."""
+    return F.lit(day or today())

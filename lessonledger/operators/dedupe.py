@@ -4,23 +4,13 @@ Keys compare exactly, and null equals only null. Copies of a key are combined be
 shuffled, so a lesson that is resent any number of times does not overload a task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonledger.operators.joins import key_hash, lookup_join
+from lessonledger.operators.joins import spread_join
 from lessonledger.schemas import LESSON_KEY
-from lessonledger.sizing import broadcast_limit, estimated_bytes
-
-# A row of the Bloom filter: its number, its 64 bits and Spark's row header.
-_BYTES_PER_WORD = 24
-
-# A key sets three bits of its word, picked by the six bits of its hash from each of these places.
-_BIT_PICKERS = (46, 52, 58)
-
-# Keys of this many times the filter's size set nearly all of its bits.
-_SATURATION = 20
 
 
 def keep_first(
@@ -39,45 +29,75 @@ def collapse_copies(lessons: DataFrame) -> DataFrame:
     )
 
 
-def near_incoming(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str] = LESSON_KEY
+def keys_of(lessons: DataFrame, key: Sequence[str] = LESSON_KEY) -> DataFrame:
+    """The lessons' keys in the form in which they are joined, repeats included."""
+    return lessons.select(*(value.alias(name) for name, value in _join_key(key).items()))
+
+
+def without_keys(
+    rows: DataFrame, known: Iterable[DataFrame], key: Sequence[str] = LESSON_KEY
 ) -> DataFrame:
-    """A part of the store that holds at least every row sharing a key with ``incoming``.
+    """The rows whose key is in none of the ``known`` tables, each made by :func:`keys_of`.
 
-    The store is thinned out while it is scanned, so that a load does not shuffle years of lessons
-    it has nothing to do with. The sieve is a blocked Bloom filter of the incoming keys, with as
-    many words as the broadcast limit allows however many keys there are. It is left out where so
-    many come in that it would let everything through.
+    Pass few rows per key. The tables are joined one by one, so a bucketed one does not move.
     """
-    limit = broadcast_limit(incoming)
-    words = limit // _BYTES_PER_WORD
-    if words < 1 or estimated_bytes(incoming.select(*key)) > _SATURATION * limit:
-        return stored
-    hashed = key_hash(stored, key).alias("_hash")
-    word = F.expr(f"pmod(_hash, {words})")
-    bits = F.expr(" | ".join(f"(1L << int((_hash >>> {at}) & 63))" for at in _BIT_PICKERS))
-    sieve = incoming.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.select("*", hashed).join(F.broadcast(sieve), passes, "left_semi").drop("_hash")
+    left = rows.withColumns(_join_key(key))
+    for keys in known:
+        left = left.join(keys, keys.columns, "left_anti")
+    return left.select(*rows.columns)
 
 
 def first_unstored(
-    incoming: DataFrame, stored: DataFrame, order: Sequence[str], key: Sequence[str] = LESSON_KEY
+    incoming: DataFrame,
+    known: Iterable[DataFrame],
+    order: Sequence[str],
+    key: Sequence[str] = LESSON_KEY,
 ) -> DataFrame:
-    """The rows that a load appends: stored rows win, and after them the first by ``order``.
+    """The rows that a load appends: ``known`` keys win, and after them the first by ``order``."""
+    return without_keys(keep_first(incoming, order, key), known, key)
+
+
+def unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every incoming row whose key is not stored. Repeats stay, and are spread by ``row_no``."""
+    known, rows = keys_of(stored).distinct(), incoming.withColumns(_join_key(LESSON_KEY))
+    return spread_join(rows, known, known.columns, "row_no", "left_anti").select(*incoming.columns)
 
-    Stored keys compete in the same aggregation, ahead of every incoming row, so dropping repeats
-    and dropping known lessons take one shuffle together.
+
+def case_conflicts(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """What an index that ignores the case of types does with offered lessons of distinct keys.
+
+    The ``outcome`` is ``conflict`` if a stored lesson or one earlier by ``order`` matches, else
+    ``inserted``. ``kept_type`` is the least type among the matching rows that the index ends with.
     """
-    known = stored.select(*key).withColumn("is_new", F.lit(False))
-    rivals = incoming.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    return keep_first(rivals, ["is_new", *order], key).where("is_new").drop("is_new")
+    folded = _never_null(F.lower("lesson_type")).alias("_folded")
+    entry = ["student_id", "lesson_date", "_folded"]
+    rivals = offered.select("*", folded)
+    held = (
+        stored.select(*LESSON_KEY, folded)
+        .join(rivals, entry, "left_semi")
+        .groupBy(*entry)
+        .agg(F.min(F.struct("lesson_type")).alias("_held"))
+    )
+    in_turn = Window.partitionBy(*entry).orderBy(*order)
+    is_first = F.col("_held").isNull() & (F.row_number().over(in_turn) == 1)
+    kept = F.coalesce("_held", F.first(F.struct("lesson_type")).over(in_turn))
+    return rivals.join(held, entry, "left").select(
+        *offered.columns,
+        F.when(is_first, "inserted").otherwise("conflict").alias("outcome"),
+        kept["lesson_type"].alias("kept_type"),
+    )
 
 
-def unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every incoming lesson whose key is not stored, repeats included."""
-    # A join never matches nulls, so a null type becomes text that no other type does.
-    kind = F.coalesce(F.concat(F.lit("="), "lesson_type"), F.lit("")).alias("_kind")
-    known = stored.select("student_id", "lesson_date", kind).distinct()
-    absent = lookup_join(incoming.select("*", kind), known, known.columns, "left_anti")
-    return absent.select(*incoming.columns)
+def _join_key(key: Sequence[str]) -> dict[str, Column]:
+    """Ids and dates are never null. Text may be, and a join never matches nulls."""
+    return dict(
+        (name, F.col(name))
+        if name in ("student_id", "lesson_date")
+        else (f"{name}_key", _never_null(F.col(name)))
+        for name in key
+    )
+
+
+def _never_null(text: Column) -> Column:
+    """Null becomes text that no other text does."""
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))

@@ -1,53 +1,34 @@
-"""An equi-join that stays balanced when a few keys hold much of the larger side."""
+"""Equi-joins that stay balanced when a few keys hold much of the larger side.
+
+Both add a salt, the hash of one narrow column, to the join key. They run no job of their own and
+force no strategy: filters and column pruning pass through, and Spark broadcasts a side that is
+within its limit. Otherwise both sides are shuffled afresh, which is the shape in which adaptive
+execution splits whatever the salt leaves too large, such as a mass of identical rows.
+"""
 
-import math
 from collections.abc import Sequence
 from typing import Literal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from lessonledger.sizing import shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-_PROBE_BYTES_PER_PARTITION = 64 * 1024
-_SMALLEST_PROBE = 1e-4
+_LOOKUP_COPIES = 8
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str, how: JoinType = "inner"
 ) -> DataFrame:
-    """The rows of ``facts.join(lookup, on, how)``, without any task getting a hot key whole.
+    """The rows of ``facts.join(lookup, on, how)``, where ``lookup`` is far the shorter.
 
-    A side within the session's broadcast limit is broadcast, so the other does not move. Beyond
-    it both sides are shuffled: the facts of each hot key are salted over as many partitions as
-    they need, and only that key's lookup rows are repeated. Pass only the columns you need.
+    It is repeated a few times, and the column ``salt_by`` deals each key's facts over the copies.
     """
-    on = list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, how)
-    spark_broadcasts_facts = how == "inner" and fits_broadcast(facts)
-    salts = {} if spark_broadcasts_facts else _salts_of_hot_keys(facts, on)
-    if not salts:
-        return facts.join(lookup, on, how)
-
-    hot_keys = facts.sparkSession.createDataFrame(
-        pa.table({"_key_hash": list(salts), "_salts": list(salts.values())})
-    )
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", key_hash(facts, on))
-        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
-
-    # A rerun task must salt as it did before, so nothing random or order-dependent goes in. The
-    # partition number parts identical rows, which their content alone would keep together.
-    own_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_facts = with_salt_count(facts).select(*facts.columns, own_salt.alias("_salt"))
-    salted_lookup = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted_facts.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", _salt(salt_by, _LOOKUP_COPIES))
+    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_LOOKUP_COPIES)))))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def spread_join(
@@ -66,32 +47,4 @@ def spread_join(
 
 def _salt(column: str, salts: int) -> Column:
     """Depends on nothing but the row, so a task that is run again deals as it did before."""
-    return F.pmod(F.hash(column), F.lit(salts))
-
-
-def key_hash(model: DataFrame, key: Sequence[str]) -> Column:
-    """A hash of the key in the types that ``model`` has, so equal keys of any frame hash alike."""
-    return F.xxhash64(*[F.col(name).try_cast(model.schema[name].dataType) for name in key])
-
-
-def _salts_of_hot_keys(facts: DataFrame, on: list[str]) -> dict[int, int]:
-    """Into how many pieces to cut each key, by its hash, that would overfill a partition.
-
-    Shares are estimated on a probe of the key columns; a wrong guess costs balance, never rows.
-    A piece is a quarter of an even partition. No more keys than there are pieces can be bigger
-    than one, which bounds what is collected and broadcast whatever the size of the data.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = 4 * partitions
-    keys = facts.select(key_hash(facts, on).alias("key_hash"))
-    fraction = partitions * _PROBE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
-    largest = (
-        keys.sample(min(1.0, max(fraction, _SMALLEST_PROBE)), seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(pieces + 1)
-    )
-    sizes = dict(largest)
-    total = sizes.pop(None, 0)
-    return {key: math.ceil(n * pieces / total) for key, n in sizes.items() if n * pieces > total}
+    return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lessonledger.functions.money import MONEY, money_sum
 from lessonledger.operators.joins import lookup_join
 from lessonledger.schemas import LESSON_COLUMNS
-from lessonledger.sizing import fits_broadcast
 
 PRICED_COLUMNS = (
     "student_id",
@@ -28,7 +27,8 @@ def join_students(lessons: DataFrame, students: DataFrame) -> DataFrame:
 
     ``student_name_x`` is the name on the lesson and ``student_name_y`` the listed one.
     """
-    return lookup_join(*_named_apart(lessons, students), ["student_id"]).select(*PRICED_COLUMNS)
+    taught, listed = _named_apart(lessons, students)
+    return lookup_join(taught, listed, ["student_id"], "lesson_date").select(*PRICED_COLUMNS)
 
 
 def preview(lessons: DataFrame, students: DataFrame, rows: int = 5) -> DataFrame:
@@ -108,16 +108,14 @@ def add_up(billed: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def period_amounts(lessons: DataFrame, students: DataFrame, period: str) -> DataFrame:
-    """Billed ``lessons`` and ``amount`` per currency and value of the date column ``period``.
+def period_amounts(lessons: DataFrame, students: DataFrame, period: str, *by: str) -> DataFrame:
+    """Billed ``lessons`` and ``amount`` per currency, date in ``period`` and any columns ``by``.
 
-    A price list within the broadcast limit goes to the lessons, and only sums are shuffled.
-    Beyond the limit, lessons are counted per student and period before they move.
+    A student seldom has two lessons in a short period, so counting before the join would save
+    little. The lessons move at most once, for the join, and after it only sums do.
     """
-    prices = price_list(students)
-    if fits_broadcast(prices):
-        return add_up(lessons.join(F.broadcast(prices), "student_id"), period)
-    return add_up(bill_students(lessons, students, F.col(period)), period)
+    billed = lookup_join(lessons, price_list(students), ["student_id"], period)
+    return add_up(billed, period, *by)
 
 
 def daily_amounts(lessons: DataFrame, students: DataFrame) -> DataFrame:

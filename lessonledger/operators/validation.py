@@ -5,7 +5,7 @@ Each is brought into one shape, :class:`Batches`, so that everything downstream
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from lessonledger.functions.dates import coerce_date, dotted_date
 from lessonledger.functions.text import is_blank, parse_student_id
 from lessonledger.operators.joins import JoinType, lookup_join
 from lessonledger.schemas import LESSON_COLUMNS
-from lessonledger.sizing import fits_broadcast
-from lessonledger.sources.scratch import materialize
 from lessonledger.sources.sheets import HEADER_ROW, exported_rows, fetched_rows
 from lessonledger.sources.workbooks import workbook_rows
 
@@ -44,6 +42,10 @@ class Batches:
     verdicts: DataFrame
     key: tuple[str, ...] = BATCH
 
+    def judged_as(self, verdicts: DataFrame) -> "Batches":
+        """The same batches with a written copy of their verdicts, which saves checking again."""
+        return replace(self, verdicts=verdicts)
+
     def accepted(self) -> DataFrame:
         """``arrived_at`` and ``batch_id`` of the accepted batches."""
         return self.verdicts.where(is_accepted()).select(*BATCH)
@@ -59,23 +61,30 @@ class Batches:
         # The rows need nothing from their verdicts, and the rejected batches are far fewer.
         return self._join(self.verdicts.where(~is_accepted()).select(*BATCH), "left_anti")
 
+    def salvaged_rows(self) -> DataFrame:
+        """The readable lessons of all batches with a complete header, accepted or not."""
+        usable = self.verdicts.where(F.col("verdict").isin("ok", "bad_date", "bad_id"))
+        return self.rows_of(usable.select(*BATCH)).dropna(subset=["student_id", "lesson_date"])
+
     def _join(self, batches: DataFrame, how: JoinType) -> DataFrame:
-        if not fits_broadcast(batches):
-            # Spark takes an aggregate to be as large as its input until it has been written.
-            batches = materialize(batches, "batches")
-        return lookup_join(self.rows.where("is_data").drop("is_data"), batches, self.key, how)
+        data_rows = self.rows.where("is_data").drop("is_data")
+        return lookup_join(data_rows, batches, self.key, "row_no", how)
 
 
 def sheet_batches(sheet_rows: DataFrame) -> Batches:
     """A batch per fetch of an online sheet. Dates must be dotted."""
     origin = {"fetched_at": "arrived_at", "sheet_id": "batch_id"}
-    return _positional_batches(fetched_rows(sheet_rows).withColumnsRenamed(origin))
+    rows = read_positional_rows(fetched_rows(sheet_rows).withColumnsRenamed(origin))
+    return Batches(rows, _with_verdict(rows.groupBy(*BATCH).agg(*_row_tallies()), _row_checks()))
 
 
 def export_batches(files: DataFrame) -> Batches:
-    """A batch per CSV file that holds any record. Dates must be dotted."""
+    """A batch per CSV file, also for an empty one. Dates must be dotted."""
     origin = {"created_at": "arrived_at", "path": "batch_id"}
-    return _positional_batches(exported_rows(files).withColumnsRenamed(origin))
+    rows = read_positional_rows(exported_rows(files).withColumnsRenamed(origin))
+    batches = files.withColumnsRenamed(origin).select(*BATCH).distinct()
+    tallies = batches.join(rows.groupBy(*BATCH).agg(*_row_tallies()), list(BATCH), "left")
+    return Batches(rows, _with_verdict(tallies.fillna(0, ROW_COUNTS), _row_checks()))
 
 
 def upload_batches(uploads: DataFrame, upload_rows: DataFrame) -> Batches:
@@ -160,11 +169,6 @@ class _Check:
     reason: Column
 
 
-def _positional_batches(text_rows: DataFrame) -> Batches:
-    rows = read_positional_rows(text_rows)
-    return Batches(rows, _with_verdict(rows.groupBy(*BATCH).agg(*_row_tallies()), _row_checks()))
-
-
 def _read_lessons(text_rows: DataFrame, read_date: Callable[[Column], Column]) -> DataFrame:
     return text_rows.withColumns(
         {

@@ -2,17 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonledger.functions.money import or_zero
-from lessonledger.operators.dedupe import collapse_copies, first_unstored, keep_first, near_incoming
-from lessonledger.operators.validation import ARRIVAL_ORDER, Batches, is_accepted, workbook_batches
+from lessonledger.operators.dedupe import collapse_copies, first_unstored, keep_first
+from lessonledger.operators.validation import (
+    ARRIVAL_ORDER,
+    BATCH,
+    Batches,
+    is_accepted,
+    workbook_batches,
+)
 from lessonledger.schemas import LESSON_COLUMNS, LESSON_KEY
 from lessonledger.sources.folders import newest_workbooks
-from lessonledger.sources.logs import write_log
+from lessonledger.sources.logs import log_new, write_log
 from lessonledger.sources.scratch import cached, materialize
 from lessonledger.sources.sheets import without_header
 from lessonledger.sources.store import LessonStore
@@ -42,15 +48,21 @@ def load_batches(
     log_dir: str,
     key: Sequence[str] = LESSON_KEY,
     strict: bool = False,
+    log_once: bool = False,
 ) -> LoadResult:
     """Validate batches, then append the lessons of the accepted ones that the store lacks.
 
-    Verdicts go to a new table under ``log_dir`` before anything is stored. A rejected batch adds
-    nothing; with ``strict`` it stops the whole load. What is new is decided against the store
-    itself, so loading again, or after an interrupted load, never doubles a lesson.
+    Verdicts go to a new table under ``log_dir`` before anything is stored; with ``log_once``, only
+    those on batches that it does not name yet. A rejected batch adds nothing; with ``strict`` it
+    stops the whole load. What is new is decided against the store itself, so loading again, or
+    after an interrupted load, never doubles a lesson.
     """
     with cached(batches.rows):
-        verdicts = write_log(batches.verdicts, log_dir)
+        if log_once:
+            verdicts = materialize(batches.verdicts.distinct(), "verdicts")
+            log_new(verdicts, log_dir, BATCH)
+        else:
+            verdicts = write_log(batches.verdicts, log_dir)
         total, rejected, first_date, last_date = verdicts.agg(
             F.count("*"),
             F.count_if(~is_accepted()),
@@ -65,21 +77,24 @@ def load_batches(
         if first_date is None:
             return LoadResult(total, rejected, store.read().limit(0), verdicts)
 
-        stored = near_incoming(store.read(), batches.rows, key)
+        known = store.known_keys(key)
         if "lesson_date" in key:
-            stored = stored.where(F.col("lesson_date").between(str(first_date), str(last_date)))
-        accepted = replace(batches, verdicts=verdicts).accepted_rows()
-        appended = store.append(first_unstored(accepted, stored, ARRIVAL_ORDER, key))
+            in_range = F.col("lesson_date").between(str(first_date), str(last_date))
+            known = [keys.where(in_range) for keys in known]
+        accepted = batches.judged_as(verdicts).accepted_rows()
+        appended = store.append(first_unstored(accepted, known, ARRIVAL_ORDER, key))
     logger.info("loaded %d batches", total - rejected)
     return LoadResult(total, rejected, appended, verdicts)
 
 
-def load_newest_workbooks(files: DataFrame, store: LessonStore, log_dir: str) -> LoadResult:
+def load_newest_workbooks(
+    files: DataFrame, store: LessonStore, log_dir: str, strict: bool = False
+) -> LoadResult:
     """Load the newest workbook of each drop folder; a folder without any is no error.
 
     An older workbook never stands in for a broken one, since it would bring back stale lessons.
     """
-    return load_batches(workbook_batches(newest_workbooks(files)), store, log_dir)
+    return load_batches(workbook_batches(newest_workbooks(files)), store, log_dir, strict=strict)
 
 
 def load_and_count(batches: Batches, store: LessonStore, log_dir: str) -> DataFrame:
@@ -122,6 +137,6 @@ def rebuild_store(sheets: Batches, uploads: Batches, path: str) -> DataFrame:
     return write_table(keep_first(rows, ["arrived_at", "source", "source_id", "row_no"]), path)
 
 
-def compact_store(lessons: DataFrame, path: str) -> DataFrame:
+def dedupe_store(lessons: DataFrame, path: str) -> DataFrame:
     """Write a new store with one row per lesson, leaving the original as it is."""
     return write_table(collapse_copies(lessons), path)

@@ -1,6 +1,7 @@
 """The nightly runs: load what was handed in, then publish the reports from the whole store.
 
 Any failure stops a run before its reports are replaced, and running it again finishes the work.
+A ``strict`` run counts a rejected batch as a failure, and stores nothing.
 """
 
 from dataclasses import dataclass
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from lessonledger.operators.revenue import CURRENT_TOTALS, EARLIER_TOTALS, Formulas
 from lessonledger.operators.validation import sheet_batches
+from lessonledger.plans.daily_sums import stored_amounts
 from lessonledger.plans.loading import load_batches, load_newest_workbooks
-from lessonledger.plans.reporting import publish_reports
+from lessonledger.plans.reporting import publish_amounts, rates_for
 from lessonledger.sources.store import LessonStore
 
 
@@ -29,18 +31,22 @@ class Books:
 
     def publish(self, as_of: date | None = None, formulas: Formulas = CURRENT_TOTALS) -> DataFrame:
         """Replace the three reports by those of the store as it is now."""
-        return publish_reports(
-            self.store.read(), self.students, self.payloads, self.report_dir, as_of, formulas
-        )
+        rates = rates_for(self.payloads, formulas)
+        amounts = stored_amounts(self.store, self.students)
+        return publish_amounts(amounts, rates, self.report_dir, as_of, formulas)
 
 
-def run_sheet_night(sheet_rows: DataFrame, books: Books, as_of: date | None = None) -> DataFrame:
+def run_sheet_night(
+    sheet_rows: DataFrame, books: Books, as_of: date | None = None, strict: bool = False
+) -> DataFrame:
     """Load fetched sheets and publish the reports with the earlier totals, which omit EUR fees."""
-    load_batches(sheet_batches(sheet_rows), books.store, books.log_dir)
+    load_batches(sheet_batches(sheet_rows), books.store, books.log_dir, strict=strict)
     return books.publish(as_of, EARLIER_TOTALS)
 
 
-def run_workbook_night(files: DataFrame, books: Books, as_of: date | None = None) -> DataFrame:
+def run_workbook_night(
+    files: DataFrame, books: Books, as_of: date | None = None, strict: bool = False
+) -> DataFrame:
     """Load each folder's newest workbook and publish the reports with the current totals."""
-    load_newest_workbooks(files, books.store, books.log_dir)
+    load_newest_workbooks(files, books.store, books.log_dir, strict)
     return books.publish(as_of)

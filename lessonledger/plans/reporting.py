@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lessonledger.analytics.billing import monthly_statements
 from lessonledger.operators.periods import DAILY, REPORTS, WEEKLY, roll_up
 from lessonledger.operators.pricing import daily_amounts
-from lessonledger.operators.rates import REPORT_CURRENCIES, newest_rates, rate_history
+from lessonledger.operators.rates import REPORT_CURRENCIES, Rates, newest_rates, rate_history
 from lessonledger.operators.revenue import (
     CURRENT_TOTALS,
     Formulas,
@@ -38,10 +38,26 @@ def publish_reports(
     lessons are read once, and all reports rest on that one result. Every currency found gets a
     column. The monthly report counts days up to ``as_of``, by default today.
     """
-    in_totals = set().union(*formulas.values())
-    rates = newest_rates(payloads, also=in_totals.union(formulas))
+    rates = rates_for(payloads, formulas)
     amounts = materialize(daily_amounts(lessons, students), "daily-amounts")
-    currencies = sorted(in_totals.union(REPORT_CURRENCIES, find_currencies(amounts)))
+    return publish_amounts(amounts, rates, report_dir, as_of, formulas, reports)
+
+
+def rates_for(payloads: DataFrame, formulas: Formulas) -> dict[str, float]:
+    """The newest rates, which must quote every currency in the formulas."""
+    return newest_rates(payloads, also=set(formulas).union(*formulas.values()))
+
+
+def publish_amounts(
+    amounts: DataFrame,
+    rates: Rates,
+    report_dir: str,
+    as_of: date | None = None,
+    formulas: Formulas = CURRENT_TOTALS,
+    reports: Sequence[str] = REPORTS,
+) -> DataFrame:
+    """As :func:`publish_reports`, from a written table of daily amounts and given rates."""
+    currencies = sorted(set(REPORT_CURRENCIES).union(find_currencies(amounts), *formulas.values()))
     daily = with_totals(pivot_currencies(amounts, currencies), rates, formulas)
     return _publish(roll_up(daily, reports, as_of), report_dir, reports)
 

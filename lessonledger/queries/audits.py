@@ -99,14 +99,15 @@ def double_billed_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOUBLE_BILLED_LESSONS_SQL = rf"""
     SELECT student_id, lesson_date, plain_type, copies, currency,
-           {sql.money("sum(fee) * (copies - 1)")} AS overcharge
+           if(currency IS NULL, NULL, {sql.money("sum(fee) * (copies - 1)")}) AS overcharge
     FROM (
         SELECT student_id, lesson_date,
                lower(regexp_replace(coalesce(lesson_type, ''), '[ \t\r\n]', '', 'g'))
                    AS plain_type,
                count(*) AS copies
         FROM lesson GROUP BY ALL HAVING copies > 1)
-    JOIN students USING (student_id) WHERE currency IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+    LEFT JOIN (FROM students WHERE currency IS NOT NULL) USING (student_id)
+    GROUP BY 1, 2, 3, 4, 5"""
 
 
 def currency_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

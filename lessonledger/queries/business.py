@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonledger.analytics import attendance, billing, trends
+from lessonledger.analytics import attendance, billing, trends, tutors
 from lessonledger.operators.revenue import daily_revenue
 from lessonledger.plans.reporting import publish_statements
 from lessonledger.queries import sql
-from lessonledger.queries.common import AS_OF, read_amounts, read_rates
+from lessonledger.queries.common import AS_OF, read_amounts, read_fetches, read_rates
 from lessonledger.sources.scratch import scratch_path
 from lessonledger.sources.tables import read_table, read_tables
 
@@ -208,3 +208,20 @@ INACTIVE_STUDENTS_SQL = f"""
 def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the number of distinct students taught per day, week and month."""
     return attendance.active_students(read_table(spark, data_dir, "lesson"))
+
+
+def tutor_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Monthly revenue per tutor, by the sheet that first handed each lesson in."""
+    stored, students = read_tables(spark, data_dir, "lesson", "students")
+    return tutors.tutor_revenue(read_fetches(spark, data_dir), stored, students, as_of)
+
+
+TUTOR_REVENUE_SQL = f"""
+    WITH origins AS (
+        SELECT {sql.KEY}, first(batch_id ORDER BY arrived_at, batch_id) AS sheet_id,
+               count(DISTINCT batch_id) AS sheets
+        FROM ({sql.ACCEPTED_FETCHED_ROWS}) GROUP BY ALL)
+    SELECT sheet_id, last_day(lesson_date) AS month_end, currency, count(*) AS lessons,
+           count(*) FILTER (sheets > 1) AS shared_lessons, {sql.money("sum(fee)")} AS amount
+    FROM ({sql.pairs(sql.store_after(sql.ACCEPTED_FETCHED_ROWS))})
+    LEFT JOIN origins USING ({sql.KEY}) WHERE lesson_date <= {sql.TODAY} GROUP BY ALL"""

@@ -15,11 +15,12 @@ from lessonledger.queries import (
     reports,
     steps,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, loads, intake, exchange, audits, business, predictions, streams, steps)
+_MODULES = (reports, loads, upkeep, intake, exchange, audits, business, predictions, streams, steps)
 
 
 def all_queries() -> dict[str, Query]:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessonledger.analytics import load_audit
 from lessonledger.operators import validation
-from lessonledger.operators.dedupe import near_incoming, unstored
+from lessonledger.operators.dedupe import unstored
 from lessonledger.plans.loading import (
-    compact_store,
+    dedupe_store,
     load_batches,
     load_newest_workbooks,
     rebuild_store,
@@ -61,7 +61,7 @@ def anti_join_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run before loading: the readable uploaded rows whose lesson is not stored yet."""
     upload_rows, stored = read_tables(spark, data_dir, "upload_rows", "lesson")
     rows = validation.read_upload_rows(upload_rows)
-    return unstored(validation.readable(rows), near_incoming(stored, rows))
+    return unstored(validation.readable(rows), stored)
 
 
 ANTI_JOIN_NEW_SQL = f"""
@@ -72,7 +72,7 @@ ANTI_JOIN_NEW_SQL = f"""
 
 def dedupe_lesson_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored lessons anew with one row per key, as a unique index would keep them."""
-    return compact_store(read_table(spark, data_dir, "lesson"), scratch_path(spark, "store"))
+    return dedupe_store(read_table(spark, data_dir, "lesson"), scratch_path(spark, "store"))
 
 
 DEDUPE_LESSON_STORE_SQL = f"""

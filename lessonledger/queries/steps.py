@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lessonledger.analytics.report_audit import currency_cells
 from lessonledger.functions import dates, money
 from lessonledger.operators import rates, revenue, validation
-from lessonledger.operators.dedupe import first_unstored, near_incoming
+from lessonledger.operators.dedupe import first_unstored
 from lessonledger.operators.joins import lookup_join
 from lessonledger.operators.periods import DAILY, fill_gaps, up_to
 from lessonledger.operators.pricing import add_up, join_students
@@ -80,7 +80,7 @@ def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of the accepted uploads, read so that an unreadable one would fail the job."""
     accepted = read_uploads(spark, data_dir).accepted().select(F.col("batch_id").alias("upload_id"))
     texts = read_table(spark, data_dir, "upload_rows").select("upload_id", "row_no", "lesson_date")
-    kept = lookup_join(texts, accepted, ["upload_id"], "left_semi")
+    kept = lookup_join(texts, accepted, ["upload_id"], "row_no", "left_semi")
     return kept.withColumn("lesson_date", dates.strict_date(F.col("lesson_date")))
 
 
@@ -107,17 +107,15 @@ FORMAT_ISO_DATE_SQL = """
 
 
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every readable uploaded lesson that is new, salvaging those of rejected uploads."""
-    store = scratch_store(spark, data_dir)
-    rows = validation.read_upload_rows(read_table(spark, data_dir, "upload_rows"))
-    stored = near_incoming(store.read(), rows)
-    store.append(first_unstored(validation.readable(rows), stored, ["upload_id", "row_no"]))
-    return store.appended()
+    """Append every readable new lesson, also of uploads that are rejected for another row."""
+    store, rows = scratch_store(spark, data_dir), read_uploads(spark, data_dir).salvaged_rows()
+    return store.append(first_unstored(rows, store.known_keys(), validation.ARRIVAL_ORDER))
 
 
 INSERT_IGNORE_SQL = sql.appended(
-    f"FROM ({sql.UPLOADED_ROWS}) WHERE student_id IS NOT NULL AND lesson_date IS NOT NULL",
-    order="upload_id, row_no",
+    f"""FROM ({sql.UPLOADED_ROWS}) JOIN uploads USING (upload_id)
+    WHERE len({sql.MISSING_COLUMNS}) = 0 AND student_id IS NOT NULL AND lesson_date IS NOT NULL""",
+    order="created_at, upload_id, row_no",
 )
 
 
@@ -136,8 +134,7 @@ ATOMIC_LOAD_SQL = f"""
            min(row_no) FILTER (student_id IS NULL OR lesson_date IS NULL) AS first_bad_row,
            CASE WHEN bad_dates > 0 THEN 'bad_date' WHEN bad_ids > 0 THEN 'bad_id' ELSE 'ok' END
                AS verdict
-    FROM (SELECT DISTINCT path FROM ({sql.EXPORTED_TEXT}))
-    LEFT JOIN ({sql.EXPORTED_ROWS}) ON batch_id = path GROUP BY path"""
+    FROM sheet_exports LEFT JOIN ({sql.EXPORTED_ROWS}) ON batch_id = path GROUP BY path"""
 
 
 def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:

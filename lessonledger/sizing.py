@@ -1,43 +1,18 @@
-"""Choices that depend on how big a frame is. None of them runs a job or changes a result."""
+"""How finely work is divided. None of this runs a job or changes a result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BYTES_PER_DECODING_TASK = 256 * 1024
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate, from file sizes or cached data; huge where it knows neither."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_limit(frame: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
-    return _settings(frame).autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame's size is within the limit that Spark sets for its own broadcasts."""
-    return estimated_bytes(frame) <= broadcast_limit(frame)
-
-
 def spread(work: DataFrame, *by: str) -> DataFrame:
-    """Deal files, or pieces of them, out over the cores if a scan would leave most of them idle.
+    """Deal files, or pieces of them, out over the cores if a scan would leave some of them idle.
 
-    Decoding costs far more per byte than scanning, which Spark's split size does not know. An
-    input with a split for every core is left as it is, so large inputs are not shuffled.
+    Decoding costs far more per byte than scanning, which Spark's split size does not know. A table
+    with a file for every core is left as it is, so large inputs are not shuffled.
     """
     cores = work.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(work)
-    tasks = min(cores, size // _BYTES_PER_DECODING_TASK)
-    if tasks < 2 or size >= cores * _settings(work).filesMaxPartitionBytes():
-        return work
-    return work.repartition(tasks, *by)
-
-
-def _settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
+    return work if len(work.inputFiles()) >= cores else work.repartition(cores, *by)

@@ -1,45 +1,85 @@
-"""The tutors' folders as a table of whole files: ``(path, created_at, content)``."""
+"""The tutors' folders as a table of files, with their ``path`` and ``created_at``.
 
+A table of landed files also has their ``content``. A listing of real folders has their
+``size_bytes`` and ``root`` instead, so that jobs choose among the files before they open any;
+:func:`with_content` then opens the chosen ones. Every function here takes either kind.
+
+Real folders are listed and opened on the executors through Arrow's file systems. Spark's own file
+source would skip empty files and names that start with a dot or an underscore, and so let an
+older file pass for the newest.
+"""
+
+import fnmatch
+import sys
+from collections.abc import Iterator
 from http import HTTPStatus
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lessonledger.functions.paths import file_name_of, folder_of, is_workbook
-from lessonledger.sources.tables import file_stream, qualified_path
+from lessonledger.sizing import shuffle_partitions
+from lessonledger.sources.filesystem import qualified_path
+from lessonledger.sources.scratch import materialize
+
+# Ship this module's helpers with the task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LISTING_SCHEMA = "path string, created_at timestamp, size_bytes bigint, root string"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ASCII = "ANSI_X3.4-1968"
+_ENTRIES = pa.schema(
+    [
+        ("path", pa.string()),
+        ("is_folder", pa.bool_()),
+        ("modified_nanos", pa.int64()),
+        ("size_bytes", pa.int64()),
+    ]
+)
 
 
-def read_folders(
-    spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False
-) -> DataFrame:
-    """The files under ``root`` whose name matches ``pattern``, with paths relative to it.
+def read_folders(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """A listing of the files under ``root`` whose name matches ``pattern``, as they are now.
 
-    ``created_at`` is the modification time, the only time that every file system keeps. Spark
-    does not list files of zero bytes, nor names that start with a dot or an underscore.
+    Paths are relative to the root. ``created_at`` is the modification time, the only time that
+    every file system keeps. One task lists the root, and all share the folders in it.
     """
-    prefix = qualified_path(spark, root).rstrip("/") + "/"
-    if prefix.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") == _ASCII:
-        raise RuntimeError("set a UTF-8 locale, or Java skips local files with non-ASCII names")
-    reader = file_stream(spark) if streaming else spark.read
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(root)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("created_at"),
-        "content",
+    root = qualified_path(spark, root)
+
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        return entries.mapInArrow(
+            lambda batches: _expand_folders(batches, root, recursive), from_arrow_schema(_ENTRIES)
+        )
+
+    top = spark.createDataFrame(pa.Table.from_pylist([{"path": "", "is_folder": True}], _ENTRIES))
+    entries = expand(expand(top, False).repartition(shuffle_partitions(spark), "path"), True)
+    wanted = file_name_of(F.col("path")).rlike(rf"\A{fnmatch.translate(pattern)}")
+    files = entries.where(wanted & ~F.col("is_folder")).select(
+        "path",
+        F.timestamp_micros(F.expr("modified_nanos div 1000")).alias("created_at"),
+        "size_bytes",
+        F.lit(root).alias("root"),
     )
+    return materialize(files, "listing")
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """The files with their ``content``. One that has gone since it was listed is empty."""
+    if "content" in files.columns:
+        return files
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    dealt = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    return dealt.mapInArrow(_open, schema)
 
 
 def saved_payloads(files: DataFrame) -> DataFrame:
     """Files that each hold one answer of the rate service, in the shape of ``fx_payloads``."""
-    return files.select(
+    return with_content(files).select(
         F.xxhash64("path").alias("payload_id"),
         F.col("created_at").alias("fetched_at"),
         F.lit(HTTPStatus.OK.value).alias("http_status"),
@@ -50,12 +90,13 @@ def saved_payloads(files: DataFrame) -> DataFrame:
 def list_workbooks(files: DataFrame) -> DataFrame:
     """The workbooks waiting in the folders, broken or not, with their times and sizes."""
     path = F.col("path")
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
     return files.where(is_workbook(path)).select(
         "path",
         folder_of(path).alias("folder"),
         file_name_of(path).alias("file_name"),
         "created_at",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        size.cast("bigint").alias("size_bytes"),
     )
 
 
@@ -79,3 +120,41 @@ def newest_per_folder(files: DataFrame) -> DataFrame:
 def newest_workbooks(files: DataFrame) -> DataFrame:
     """The files that are their folder's newest workbook."""
     return files.join(newest_per_folder(files), ["path", "created_at"], "left_semi")
+
+
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    file_system, base = fs.FileSystem.from_uri(quote(root, safe=":/@"))
+    return file_system, base.rstrip("/") + "/"
+
+
+def _expand_folders(
+    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what lies in it."""
+    file_system, base = _file_system(root)
+    for batch in batches:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder)
+        for folder in batch["path"].filter(is_folder).to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(base + folder, recursive=recursive))
+            entries = [
+                (entry.path[len(base) :], not entry.is_file, entry.mtime_ns, entry.size)
+                for entry in found
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+
+
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the files one at a time, so that a task never holds more than one."""
+    file_systems = {}
+    for batch in batches:
+        for row, file in enumerate(batch.select(["root", "path"]).to_pylist()):
+            if file["root"] not in file_systems:
+                file_systems[file["root"]] = _file_system(file["root"])
+            file_system, base = file_systems[file["root"]]
+            try:
+                with file_system.open_input_file(base + file["path"]) as stream:
+                    content = stream.read()
+            except FileNotFoundError:
+                content = b""
+            yield batch.slice(row, 1).append_column("content", pa.array([content]))

@@ -1,11 +1,12 @@
 """Logs of what a job accepted and rejected, kept as tables so that they can be of any size."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from lessonledger.sources.tables import write_table
+from lessonledger.sources.tables import read_or_empty, write_table
 
 
 def run_id() -> str:
@@ -16,3 +17,11 @@ def run_id() -> str:
 def write_log(entries: DataFrame, log_dir: str) -> DataFrame:
     """Write entries to a new ``run=...`` partition and return it; ``log_dir`` shows all runs."""
     return write_table(entries, f"{log_dir}/run={run_id()}")
+
+
+def log_new(entries: DataFrame, log_dir: str, key: Sequence[str]) -> DataFrame:
+    """Log the entries whose key no run has logged yet, and return the whole log."""
+    spark = entries.sparkSession
+    schema = ", ".join(f"{name} {kind}" for name, kind in entries.dtypes)
+    write_log(entries.join(read_or_empty(spark, log_dir, schema), list(key), "left_anti"), log_dir)
+    return read_or_empty(spark, log_dir, schema).select(*entries.columns)

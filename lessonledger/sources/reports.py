@@ -1,4 +1,4 @@
-"""Report files: one CSV per report, in ``<report folder>/report=<name>/``.
+"""Report files: one CSV per report, as ``<report folder>/report=<name>/<name>_revenue.csv``.
 
 A file has a header and ascends by date. Its columns are ``lesson_date``, one per currency under
 the currency's exact code, and the totals.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import strict_date
 from lessonledger.functions.money import MONEY, currency_code, currency_column
+from lessonledger.sources.filesystem import names_in, rename
 
 _TOTAL = re.compile("total_[a-z]{3}")
 _DIALECT = {
@@ -40,9 +41,9 @@ def write_reports(reports: DataFrame, report_dir: str, names: Sequence[str]) ->
 
     The header is written as the first row: Spark's own would refuse ``usd`` next to ``USD``.
     """
-    measures = measures_of(reports)
+    spark, measures = reports.sparkSession, measures_of(reports)
     headings = [name if _TOTAL.fullmatch(name) else currency_code(name) for name in measures]
-    headers = reports.sparkSession.range(1, numPartitions=1).select(
+    headers = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))), F.lit(False), F.lit("lesson_date"), *map(F.lit, headings)
     )
     cells = [f"string(`{name}`) AS `{name}`" for name in ("lesson_date", *measures)]
@@ -57,6 +58,10 @@ def write_reports(reports: DataFrame, report_dir: str, names: Sequence[str]) ->
         .options(partitionOverwriteMode="dynamic", **_DIALECT)
         .csv(report_dir)
     )
+    for name in set(names):
+        folder = f"{report_dir}/report={name}"
+        (written,) = (file for file in names_in(spark, folder) if file.endswith(".csv"))
+        rename(spark, f"{folder}/{written}", f"{folder}/{name}_revenue.csv")
 
 
 def read_reports(

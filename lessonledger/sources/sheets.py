@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.schemas import LESSON_COLUMNS
 from lessonledger.sizing import spread
+from lessonledger.sources.folders import with_content
 
 HEADER_ROW = 0
 
@@ -46,7 +47,7 @@ def exported_rows(files: DataFrame) -> DataFrame:
     """
     fields = [F.coalesce(F.col("fields")[name], F.lit("")).alias(name) for name in LESSON_COLUMNS]
     return (
-        _numbered_records(files)
+        _numbered_records(with_content(files))
         .withColumn("fields", F.from_csv(F.concat(F.lit(","), "record"), _CSV_SCHEMA, _CSV_OPTIONS))
         .select("path", "created_at", "row_no", *fields)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lessonledger.schemas import TABLE_SCHEMAS
+from lessonledger.sources.filesystem import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,19 +51,6 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme, as Spark's file sources report it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(location).toString()
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, with no rows if nothing has been written there yet."""
     if path_exists(spark, path):

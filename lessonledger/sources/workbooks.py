@@ -1,15 +1,17 @@
 """Lesson rows from ``.xlsx`` workbooks, decoded on the executors.
 
 A workbook is a zip archive and cannot be split, so the unit of parallelism is the file. The
-format limits a tab to 1,048,576 rows, which bounds what a task holds at a time.
+format limits a tab to 1,048,576 rows, which a task holds in compact Arrow batches until it knows
+that the file is whole.
 """
 
 import io
+import itertools
 import posixpath
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ from lessonledger.functions.dates import iso_date
 from lessonledger.functions.paths import is_workbook
 from lessonledger.schemas import LESSON_COLUMNS
 from lessonledger.sizing import spread
+from lessonledger.sources.folders import with_content
 from lessonledger.sources.sheets import HEADER_ROW
 
 # Ship this module's helpers with the task, so that executors need not have the package installed.
@@ -47,6 +50,7 @@ _DECODED = pa.schema(
         *[(name, _CELL) for name in LESSON_COLUMNS],
     ]
 )
+_DECODED_ROW = pa.struct(_DECODED)
 
 # What a cut-off, corrupted, encrypted or foreign file raises on its way through zip and XML.
 _DAMAGE = (
@@ -71,10 +75,10 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     being opened. Data rows follow from 1 to the last that holds any value, blank ones included.
     Columns are found by their exact heading; an absent column or an empty cell is null.
     """
-    workbooks = files.where(is_workbook(F.col("path"))).select(
+    workbooks = with_content(spread(files.where(is_workbook(F.col("path"))), "path")).select(
         "path", F.unix_micros("created_at").alias("created_micros"), "content"
     )
-    decoded = spread(workbooks, "path").mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED))
+    decoded = workbooks.mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED))
     return decoded.select(
         "path",
         F.timestamp_micros("created_micros").alias("created_at"),
@@ -106,37 +110,41 @@ def _date_text(cell: Column, date1904: Column) -> Column:
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
     for batch in batches:
         for path, created_micros, content in zip(*batch.columns):
+            origin = {"path": path.as_py(), "created_micros": created_micros.as_py()}
             try:
-                rows = _lesson_rows(content.as_py())
+                decoded = _in_batches(origin, _lesson_rows(content.as_py()))
             except _DAMAGE as damage:
-                rows = [{"row_no": HEADER_ROW, "error": f"{type(damage).__name__}: {damage}"}]
-            origin = {"path": path.as_py(), "created_micros": created_micros.as_py()}
-            pending.extend(origin | row for row in rows)
-            if len(pending) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending, _DECODED)
-                pending = []
-    yield pa.RecordBatch.from_pylist(pending, _DECODED)
+                error = f"{type(damage).__name__}: {damage}"
+                decoded = _in_batches(origin, [{"row_no": HEADER_ROW, "error": error}])
+            yield from decoded
+
+
+def _in_batches(origin: dict, rows: Iterable[dict]) -> list[pa.RecordBatch]:
+    return [
+        pa.RecordBatch.from_struct_array(pa.array([origin | row for row in some], _DECODED_ROW))
+        for some in itertools.batched(rows, _ROWS_PER_BATCH)
+    ]
 
 
-def _lesson_rows(content: bytes) -> list[dict]:
-    """The header row and the data rows of one workbook."""
+def _lesson_rows(content: bytes) -> Iterator[dict]:
+    """The data rows of one workbook as they are read, and then its header row."""
+    header, places, last = [], {}, -1
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         tab, strings, date1904 = _open_first_tab(archive)
-        header, places, found = [], {}, {}
         for row_no, cells in _filled_rows(archive, tab, strings):
+            if row_no <= last:
+                raise ValueError(f"row {row_no + 1} is out of order")
             if row_no == HEADER_ROW:
                 header = [text for text, _ in cells.values()]
                 places = {text: place for place, (text, _) in sorted(cells.items(), reverse=True)}
             else:
-                found[row_no] = {name: cells.get(places.get(name)) for name in LESSON_COLUMNS}
-    data_rows = (
-        {"row_no": row_no, "date1904": date1904, **found.get(row_no, {})}
-        for row_no in range(1, max(found, default=0) + 1)
-    )
-    return [{"row_no": HEADER_ROW, "header": header}, *data_rows]
+                yield from ({"row_no": blank} for blank in range(max(last, HEADER_ROW) + 1, row_no))
+                lesson = {name: cells.get(places.get(name)) for name in LESSON_COLUMNS}
+                yield {"row_no": row_no, "date1904": date1904, **lesson}
+            last = row_no
+    yield {"row_no": HEADER_ROW, "header": header}
 
 
 def _open_first_tab(archive: zipfile.ZipFile) -> tuple[str, list[str], bool]:

@@ -1,7 +1,8 @@
 """Loading files as they arrive.
 
-The checkpoint remembers which files were seen, and the store itself which lessons are known. So
-these streams hold no state, and a file that is replayed, under any name, adds nothing.
+The checkpoint remembers which versions of which files were seen, and the store itself which
+lessons are known. So these streams hold no state, a file that is saved again is judged again, and
+one that is replayed, under any name, adds nothing.
 """
 
 from collections.abc import Callable
@@ -11,11 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonledger.operators.validation import Batches, export_batches
-from lessonledger.plans.loading import load_batches
+from lessonledger.plans.loading import LoadResult, RejectedBatchError, load_batches
 from lessonledger.plans.nightly import Books
+from lessonledger.sources.folders import LISTING_SCHEMA
+from lessonledger.sources.logs import run_id
 from lessonledger.sources.store import LessonStore
+from lessonledger.sources.tables import read_or_empty, stream_parquet
 from lessonledger.streaming.sinks import start_stream
 
+FILES_PER_BATCH = 10_000
+
+
+def stream_versions(
+    listing: DataFrame, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Note what a listing of real folders shows for the first time, and stream all that is noted.
+
+    Spark's file stream remembers only paths. Here a file with another modification time or size
+    is a new version. The notes lie with the checkpoint, in a Parquet file for each micro-batch.
+    """
+    spark, folder = listing.sparkSession, f"{checkpoint_dir}/versions"
+    noted = read_or_empty(spark, folder, LISTING_SCHEMA)
+    unseen = listing.join(noted, ["path", "created_at", "size_bytes"], "left_anti")
+    if not unseen.isEmpty():
+        notes = unseen.orderBy("created_at", "path").write
+        notes.option("maxRecordsPerFile", files_per_batch).parquet(f"{folder}/listing={run_id()}")
+    return stream_parquet(spark, f"{folder}/listing=*", LISTING_SCHEMA, files_per_batch=1)
+
 
 def watch_files(
     files: DataFrame,
@@ -24,19 +47,34 @@ def watch_files(
     log_dir: str,
     checkpoint_dir: str,
     every: str | None = None,
+    on_load: Callable[[LoadResult], None] | None = None,
 ) -> StreamingQuery:
-    """Load a stream of whole files, read by ``export_batches`` or ``workbook_batches``."""
+    """Load a stream of whole files or uploads, logging the verdict on each version once."""
 
     def load(arrived: DataFrame, _batch_id: int) -> None:
-        load_batches(to_batches(arrived), store, log_dir)
+        result = load_batches(to_batches(arrived), store, log_dir, log_once=True)
+        if on_load:
+            on_load(result)
 
     return start_stream(files, load, checkpoint_dir, every)
 
 
 def refresh_from_exports(
-    exports: DataFrame, books: Books, checkpoint_dir: str, as_of: date | None = None
+    exports: DataFrame,
+    books: Books,
+    checkpoint_dir: str,
+    as_of: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load the CSV exports that arrived since the last run, then replace the three reports."""
-    stream = watch_files(exports, export_batches, books.store, books.log_dir, checkpoint_dir)
-    stream.awaitTermination()
+    """Load the CSV exports that arrived since the last run, then replace the three reports.
+
+    If a ``strict`` run rejects a file, it fails and leaves the reports. It still loads the others,
+    as a stream that stopped at a bad file would never get past it.
+    """
+    loads: list[LoadResult] = []
+    watch_files(
+        exports, export_batches, books.store, books.log_dir, checkpoint_dir, on_load=loads.append
+    ).awaitTermination()
+    if strict and (rejected := sum(load.rejected_batches for load in loads)):
+        raise RejectedBatchError(f"rejected {rejected} files; see {books.log_dir}")
     return books.publish(as_of)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonledger.operators.dedupe import keep_first
+from lessonledger.sources.filesystem import path_exists
 from lessonledger.sources.scratch import cached
-from lessonledger.sources.tables import path_exists, read_or_empty
+from lessonledger.sources.tables import read_or_empty
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 

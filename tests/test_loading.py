@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from lessonledger.operators.dedupe import first_unstored, near_incoming, unstored
+from lessonledger.operators.dedupe import first_unstored, keys_of, unstored
 from lessonledger.operators.validation import upload_batches
 from lessonledger.plans.loading import (
     RejectedBatchError,
-    compact_store,
+    dedupe_store,
     load_and_count,
     load_batches,
 )
@@ -110,11 +110,11 @@ def test_the_key_is_a_parameter(uploads, store, log_dir, key, added):
     assert load_batches(uploads, store, log_dir, key=key).appended.count() == added
 
 
-def test_compaction_never_writes_over_an_existing_store(spark, tmp_path):
-    compacted = compact_store(frame(spark, "lesson", awkward.LESSON), str(tmp_path / "store"))
+def test_deduplication_never_writes_over_an_existing_store(spark, tmp_path):
+    deduped = dedupe_store(frame(spark, "lesson", awkward.LESSON), str(tmp_path / "store"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        compact_store(compacted, str(tmp_path / "store"))
-    assert compact_store(compacted, str(tmp_path / "again")).count() == compacted.count()
+        dedupe_store(deduped, str(tmp_path / "store"))
+    assert dedupe_store(deduped, str(tmp_path / "again")).count() == deduped.count()
 
 
 SOME_LESSONS = st.lists(
@@ -136,9 +136,9 @@ def test_set_operations_equal_inserting_row_by_row(spark, old, sent):
     firsts = {row[:3]: row for row in reversed(missing)}
 
     incoming = frame(spark, TABLE_SCHEMAS["lesson"] + ", row_no int", numbered)
-    nearby = near_incoming(frame(spark, "lesson", old), incoming)
-    assert bag(unstored(incoming, nearby)) == Counter(missing)
-    assert bag(first_unstored(incoming, nearby, ["row_no"])) == Counter(firsts.values())
+    stored = frame(spark, "lesson", old)
+    assert bag(unstored(incoming, stored)) == Counter(missing)
+    assert bag(first_unstored(incoming, [keys_of(stored)], ["row_no"])) == Counter(firsts.values())
 
 
 @pytest.mark.parametrize("connections", [1, 7])

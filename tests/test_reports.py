@@ -88,6 +88,7 @@ def publish(spark, folder, lessons=LESSONS, students=STUDENTS, body=None, as_of=
 
 def report_file(folder, name):
     (file,) = (folder / f"report={name}").glob("*.csv")
+    assert file.name == f"{name}_revenue.csv"
     return file
 
 

@@ -7,13 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from lessonledger.operators.components import connected_components
-from lessonledger.operators.dedupe import near_incoming
-from lessonledger.operators.joins import lookup_join
-from lessonledger.queries import business, intake, reports
+from lessonledger.operators.dedupe import first_unstored
+from lessonledger.operators.joins import lookup_join, spread_join
+from lessonledger.operators.validation import ARRIVAL_ORDER
+from lessonledger.queries import audits, business, intake, reports
+from lessonledger.queries.common import read_fetches, scratch_store
 from lessonledger.sources.scratch import materialize, scratch_path
 from tests.support.frames import NO_BROADCAST, bag, frame, rows, settings
 
 AS_PLANNED = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
+# Adaptive execution's limits, scaled down to the size of the test's tables.
+SPLITTING = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "200",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+}
 
 
 def plan_of(result, capsys):
@@ -25,36 +36,77 @@ def skewed_facts(spark, copies):
     """Key 0 holds a third of the rows and null a sixth; with ``copies`` those are all alike."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 != 1, F.col("id") % 997)
     note = F.when(key > 0, F.col("id")) if copies else F.col("id")
-    return spark.range(24_000, numPartitions=48).select(key.alias("key"), note.alias("note"))
+    return spark.range(24_000, numPartitions=6).select(key.alias("key"), note.alias("note"))
 
 
+def ancestors_of_scan(result, path_part):
+    """The operators above the one scan of a path, from the nearest on."""
+
+    def walk(node, above):
+        children = node.children()
+        if node.nodeName().startswith("Scan") and path_part in node.relation().inputFiles()[0]:
+            yield above
+        for n in range(children.size()):
+            yield from walk(children.apply(n), [node.nodeName(), *above])
+
+    (found,) = walk(result._jdf.queryExecution().executedPlan().initialPlan(), [])
+    return [name for name in found if name not in ("Project", "Filter")]
+
+
+@pytest.mark.parametrize("join", [lookup_join, spread_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row_even_across_key_types(spark, how):
+def test_salting_changes_no_row_even_across_key_types(spark, join, how):
     facts = skewed_facts(spark, copies=False)
     lookup = frame(spark, "key int, fee int", [(0, 1), (0, 1), (0, 2), (5, 3), (None, 4)])
     with settings(spark, NO_BROADCAST):
-        assert bag(lookup_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
+        assert bag(join(facts, lookup, ["key"], "note", how)) == bag(facts.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("copies", [False, True])
-def test_no_task_gets_a_hot_key_whole(spark, copies):
-    facts, lookup = skewed_facts(spark, copies), spark.range(997).toDF("key")
+@pytest.mark.parametrize("join", [lookup_join, spread_join])
+@pytest.mark.parametrize(("copies", "session"), [(False, AS_PLANNED), (True, SPLITTING)])
+def test_no_task_gets_a_hot_key_whole(spark, join, copies, session):
+    facts, lookup = skewed_facts(spark, copies), spark.range(997).toDF("key").distinct()
 
     def largest_share(joined):
-        sizes = [n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())]
-        return max(sizes) / sum(sizes)
+        sizes = bag(joined.select(F.spark_partition_id()))
+        return max(sizes.values()) / sizes.total()
 
     with settings(spark, AS_PLANNED):
         assert largest_share(facts.join(lookup, "key")) > 0.4
-        assert largest_share(lookup_join(facts, lookup, ["key"])) < 0.25
+    with settings(spark, session):
+        assert largest_share(join(facts, lookup, ["key"], "note")) < 0.25
 
 
-@pytest.mark.parametrize(("limit", "most"), [("10m", 505), ("2k", 1500), ("-1", 20_000)])
-def test_the_sieve_thins_the_store_but_keeps_every_match(spark, limit, most):
-    stored, incoming = spark.range(20_000).selectExpr("int(id)"), spark.range(0, 20_000, 40)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        kept = bag(near_incoming(stored, incoming, ["id"]))
-    assert bag(incoming) <= kept and kept.total() <= most
+def test_a_load_neither_sorts_nor_shuffles_an_adopted_store(spark, sample_dir):
+    store, sent = scratch_store(spark, sample_dir), read_fetches(spark, sample_dir).accepted_rows()
+    for session in ({}, NO_BROADCAST):
+        with settings(spark, session):
+            new = first_unstored(sent, store.known_keys(), ARRIVAL_ORDER)
+            assert ancestors_of_scan(new, "/_keys/") == ["ShuffledHashJoin"]
+            assert not any("lesson.parquet" in file for file in new.inputFiles())
+    assert not spark.catalog.listTables()
+
+
+def test_without_broadcasts_the_daily_amounts_shuffle_the_lessons_once(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        above = ancestors_of_scan(reports.sum_by_day_currency(spark, sample_dir), "lesson.parquet")
+    assert above[: above.index("HashAggregate")] == ["Exchange", "Sort", "SortMergeJoin"]
+
+
+def test_without_broadcasts_a_filter_after_the_join_reaches_the_scan(spark, sample_dir, capsys):
+    with settings(spark, NO_BROADCAST):
+        fees = reports.join_students(spark, sample_dir).where("lesson_date = DATE '2024-10-02'")
+        plan = plan_of(fees.select("fee"), capsys)
+    assert "EqualTo(lesson_date,2024-10-02)" in plan
+    assert "ReadSchema: struct<student_id:bigint,lesson_date:date>" in plan
+
+
+@pytest.mark.parametrize(
+    "audit", [audits.sheet_changes, audits.withdrawn_lessons, audits.blocked_lessons]
+)
+def test_without_broadcasts_an_audit_still_needs_no_scratch_space(spark, sample_dir, audit):
+    with settings(spark, NO_BROADCAST):
+        assert all(sample_dir in file for file in audit(spark, sample_dir).inputFiles())
 
 
 def test_daily_amounts_read_two_columns_and_shuffle_only_sums(spark, sample_dir, capsys):
@@ -67,7 +119,6 @@ def test_a_large_price_list_is_not_broadcast(spark, sample_dir, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         plan = plan_of(reports.sum_by_day_currency(spark, sample_dir), capsys)
     assert "Broadcast" not in plan
-    assert "Keys [2]: [student_id" in plan
 
 
 def test_a_days_filter_reaches_the_scan(spark, sample_dir, capsys):

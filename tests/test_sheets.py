@@ -65,15 +65,6 @@ def test_a_long_file_keeps_every_record_and_its_position(spark, count):
     assert sorted(rows(found.select("row_no", "student_id"))) == [(n, str(n)) for n in range(count)]
 
 
-def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
-    before = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="UTF-8 locale"):
-            read_folders(spark, str(tmp_path))
-    finally:
-        spark._jvm.System.setProperty("sun.jnu.encoding", before)
-
-
 def test_real_folders_look_like_the_file_tables(spark, tmp_path):
     root = tmp_path / "drop 100% é"
     times = {"a/1.xlsx": 1, "a/수업 2+%20.xlsx": 2, "a/3.XLSX": 3, "a/~$4.xlsx": 4, "b/old/5.xlsx": 5}

@@ -15,7 +15,7 @@ from lessonledger.sources.folders import read_folders
 from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table, read_tables, stream_table
 from lessonledger.streaming import first_seen, latest_rates, upload_monitor, weekly_amounts
-from lessonledger.streaming.loads import refresh_from_exports, watch_files
+from lessonledger.streaming.loads import refresh_from_exports, stream_versions, watch_files
 from lessonledger.streaming.sinks import LiveTable
 from tests.support import awkward
 from tests.support.duck import assert_matches_sql
@@ -121,12 +121,24 @@ def test_weekly_amounts_follow_the_loads_into_a_store(spark, awkward_dir, tmp_pa
     for lessons in (None, awkward.LESSON[10:20], awkward.LESSON[20:]):
         if lessons:
             store.append(frame(spark, "lesson", lessons))
+            store.compact()
         weekly_amounts.track_weekly_amounts(
-            store.stream(), students, table, f"{tmp_path}/progress"
+            store.stream(f"{tmp_path}/progress"), students, table, f"{tmp_path}/progress"
         ).awaitTermination()
     assert_matches_sql(table.read(), awkward_dir, streams.STREAM_WEEKLY_AMOUNTS_SQL)
 
 
+def test_a_stream_begun_after_a_compaction_counts_each_lesson_once(spark, awkward_dir, tmp_path):
+    store, progress = ParquetStore(spark, f"{tmp_path}/store"), f"{tmp_path}/progress"
+    store.append(frame(spark, "lesson", awkward.LESSON[:10]))
+    store.compact()
+    store.append(frame(spark, "lesson", awkward.LESSON[10:]))
+    table = weekly_amounts.weekly_amounts_table(spark, f"{tmp_path}/table")
+    inputs = store.stream(progress), read_table(spark, awkward_dir, "students")
+    weekly_amounts.track_weekly_amounts(*inputs, table, progress).awaitTermination()
+    assert_matches_sql(table.read(), awkward_dir, streams.STREAM_WEEKLY_AMOUNTS_SQL)
+
+
 def test_unusable_payloads_are_logged(spark, tmp_path):
     land(tmp_path, "fx_payloads", awkward.FX_PAYLOADS)
     run_latest_rates(spark, str(tmp_path))
@@ -151,7 +163,7 @@ def test_refreshing_file_by_file_equals_loading_all_at_once(spark, awkward_dir,
     for turn in (awkward.SHEET_EXPORTS[2:], awkward.SHEET_EXPORTS[:2], replay, []):
         for path, _, content in turn:
             hand_in(root, path, content.encode())
-        exports = read_folders(spark, str(root), "*.csv", streaming=True)
+        exports = stream_versions(read_folders(spark, str(root), "*.csv"), f"{tmp_path}/progress")
         reports = refresh_from_exports(exports, books, f"{tmp_path}/progress", AS_OF)
 
     expected = sql.all_reports(sql.daily_report(sql.store_after(sql.ACCEPTED_EXPORTED_ROWS)))
@@ -167,7 +179,7 @@ def test_refreshing_file_by_file_equals_loading_all_at_once(spark, awkward_dir,
 def test_a_running_watch_loads_each_arriving_workbook_however_old(spark, tmp_path):
     root, store = tmp_path / "drop", ParquetStore(spark, f"{tmp_path}/store")
     hand_in(root, "a/1.xlsx", workbook([HEADER, [1, 45567, "regular", "First"]]))
-    files = read_folders(spark, str(root), "*.xlsx", streaming=True)
+    files = stream_versions(read_folders(spark, str(root), "*.xlsx"), f"{tmp_path}/progress")
     stream = watch_files(
         files, workbook_batches, store, f"{tmp_path}/log", f"{tmp_path}/progress", every="1 second"
     )
@@ -177,6 +189,7 @@ def test_a_running_watch_loads_each_arriving_workbook_however_old(spark, tmp_pat
         hand_in(root, "b/2.part", later)
         os.utime(root / "b/2.part", (86_400, 86_400))
         (root / "b/2.part").rename(root / "b/2.xlsx")
+        stream_versions(read_folders(spark, str(root), "*.xlsx"), f"{tmp_path}/progress")
         stream.processAllAvailable()
     finally:
         stream.stop()
