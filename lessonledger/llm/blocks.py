@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,7 @@ class Blocks:
         """What ``work`` makes of each block and the ``answers`` whose ``block`` names it."""
         # Fresh aliases tell Spark that the two sides, which share their origin, are distinct.
         rows = self.rows.toDF(*self.rows.columns)
-        groups = rows.groupBy("block").cogroup(answers.groupBy("block"))
+        groups = rows.groupBy("block").cogroup(by_number(answers, "block"))
         return groups.applyInArrow(lambda docs, found: work(_ordered(docs), found), schema)
 
 
@@ -60,7 +60,12 @@ def deal_blocks(
     rows = docs.select(*id_and_text(), *carry)
     (size,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     count = max(math.ceil((size or 0) / block_bytes), shuffle_partitions(docs.sparkSession))
-    return Blocks(rows.withColumn("block", _block_of("doc_id", count)).repartition("block"), count)
+    return Blocks(_in_turn(rows.withColumn("block", _block_of("doc_id", count)), "block"), count)
+
+
+def by_number(rows: DataFrame, column: str) -> GroupedData:
+    """Group rows by the number of a block, shard or the like, which count up from 0."""
+    return _in_turn(rows, column).groupBy(column)
 
 
 def id_and_text() -> tuple[Column, Column]:
@@ -73,15 +78,26 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def block_number(docs: pa.Table) -> int:
+    """The number of the block that a pass is looking at."""
+    return docs["block"][0].as_py()
+
+
 def messages(docs: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row from the block of ``docs`` to each of the ascending ``shards``, with its values."""
     offsets = run_offsets(shards)
     receivers = shards[offsets[:-1]].astype(np.int64)
-    sender = np.full(len(receivers), docs["block"][0].as_py())
+    sender = np.full(len(receivers), block_number(docs))
     payload = {name: packed(values, offsets) for name, values in columns.items()}
     return pa.table({"shard": receivers, "block": sender, **payload})
 
 
+def _in_turn(rows: DataFrame, column: str) -> DataFrame:
+    """Deal numbered groups to the partitions in turn. A hash would give some several, some none."""
+    numbered = rows.withColumn(column, F.col(column).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), column)
+
+
 def _block_of(doc_id: str, count: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(count))
 

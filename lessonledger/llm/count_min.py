@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lessonledger.llm.arrays import flat_values, mix, packed
-from lessonledger.llm.blocks import Blocks, messages
+from lessonledger.llm.blocks import Blocks, by_number, messages
 
 _DEPTH = 3
 _COUNTERS_PER_ENTRY = 3
@@ -60,7 +60,8 @@ def estimate_counts(
         lambda docs: sketch.block_sketch(docs, keys_of(docs)),
         "shard bigint, block bigint, lines binary, slots binary, counts binary",
     )
-    return sketches.groupBy("shard").applyInArrow(_merge, "shard bigint, block bigint, levels binary")
+    shards = by_number(sketches, "shard")
+    return shards.applyInArrow(_merge, "shard int, block bigint, levels binary")
 
 
 def _merge(sketches: pa.Table) -> pa.Table:

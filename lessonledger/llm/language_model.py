@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lessonledger.llm.arrays import flat_values, packed, sums_between
 from lessonledger.llm.batches import bounded, map_batches
-from lessonledger.llm.blocks import BLOCK_BYTES, deal_blocks, id_and_text
+from lessonledger.llm.blocks import BLOCK_BYTES, block_number, deal_blocks, id_and_text
 from lessonledger.llm.log_bilinear import LogBilinear, Shape
 from lessonledger.llm.words import Words
 from lessonledger.sources.scratch import materialize
@@ -139,7 +139,7 @@ def _word_counts(batch: pa.RecordBatch) -> dict:
 
 def _distinct_words(block: pa.Table) -> pa.Table:
     words = _Tokens(block["text"]).distinct
-    return pa.table({"block": np.full(len(words), block["block"][0].as_py()), "word": words})
+    return pa.table({"block": np.full(len(words), block_number(block)), "word": words})
 
 
 def _train_round(texts: DataFrame, common: pa.Array, start: LogBilinear, seed: int) -> LogBilinear:

@@ -10,8 +10,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lessonledger.llm.arrays import covered, flat_values, offsets_of, outranked, packed, sums_between
-from lessonledger.llm.blocks import BLOCK_BYTES, deal_blocks, identified, messages
+from lessonledger.llm.arrays import (
+    covered,
+    flat_values,
+    offsets_of,
+    outranked,
+    packed,
+    sums_between,
+)
+from lessonledger.llm.blocks import (
+    BLOCK_BYTES,
+    block_number,
+    by_number,
+    deal_blocks,
+    identified,
+    messages,
+)
 from lessonledger.llm.count_min import CountMin, estimate_counts
 from lessonledger.llm.words import Words, window_hashes
 
@@ -38,7 +52,7 @@ def remove_repeated_windows(
         lambda docs, found: _claims(docs, found, sketch, width, shards),
         "shard bigint, block bigint, starts binary, doc_ids binary, keys binary, checks binary",
     )
-    repeats = claims.groupBy("shard").applyInArrow(_repeats, "block bigint, starts binary")
+    repeats = by_number(claims, "shard").applyInArrow(_repeats, "block bigint, starts binary")
     return blocks.map_with(
         repeats,
         lambda docs, found: _cut(docs, found, width),
@@ -75,7 +89,7 @@ def _claims(docs: pa.Table, estimates: pa.Table, sketch: CountMin, width: int, s
         keys=keys[first],
         checks=second[first].astype(np.uint32),
     )
-    settled = messages(docs, np.full(len(later), docs["block"][0].as_py()), starts=starts[later])
+    settled = messages(docs, np.full(len(later), block_number(docs)), starts=starts[later])
     return pa.concat_tables([claimed, settled], promote_options="default")
 
 

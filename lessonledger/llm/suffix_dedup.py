@@ -32,7 +32,7 @@ from lessonledger.llm.arrays import (
     run_offsets,
     sums_between,
 )
-from lessonledger.llm.blocks import BLOCK_BYTES, deal_blocks, identified
+from lessonledger.llm.blocks import BLOCK_BYTES, block_number, by_number, deal_blocks, identified
 from lessonledger.llm.words import Words, window_hashes
 
 # ``twin`` numbers the rows that share an id.
@@ -94,8 +94,7 @@ def remove_repeated_passages(
         _SUFFIXES,
     )
     bucket = F.coalesce(F.pmod("seed", F.lit(blocks.count)), blocks.block_of("doc_id"))
-    buckets = suffixes.withColumn("bucket", bucket).groupBy("bucket")
-    matches = buckets.applyInArrow(
+    matches = by_number(suffixes.withColumn("bucket", bucket), "bucket").applyInArrow(
         lambda rows: _matches(rows, rule), "doc_id bigint, start int, end int, twin int"
     )
     schema = StructType.fromDDL(_RESULT)
@@ -122,7 +121,7 @@ def _seed_tallies(docs: pa.Table, rule: _Rule) -> pa.Table:
     words = Words(docs["text"])
     _, places, seeds = _minimisers(words, words.hashes(), rule)
     seeds, counts = np.unique(seeds[opens_run(places)], return_counts=True)
-    block = np.full(len(seeds), docs["block"][0].as_py())
+    block = np.full(len(seeds), block_number(docs))
     return pa.table({"block": block, "seed": seeds, "n": counts.astype(np.int32)})
 
 
@@ -130,44 +129,55 @@ def _suffixes(docs: pa.Table, shared: pa.Table, rule: _Rule) -> pa.Table:
     """The block's kept suffixes whose seed is shared, with the words on both sides of the seed.
 
     A suffix stands for the windows that begin ``least_left`` to ``most_left`` words before it.
-    If an earlier suffix of the block stands for the same windows, it is a repeat already, and has
-    no seed or context.
+    Windows that the block itself has earlier are repeats already. They go on as one row for each
+    unbroken stretch of them, without a seed.
     """
     words = Words(docs["text"])
     hashes = words.hashes()
     starts, places, seeds = _minimisers(words, hashes, rule)
-    windows = window_hashes(hashes, rule.width).view(np.int64)
+    runs = run_offsets(places)
+    entries = pc.index_in(seeds[runs[:-1]], shared["seed"]).fill_null(-1).to_numpy()
+    entries = np.repeat(entries, np.diff(runs))
+    starts, places, seeds, entries = (own[entries >= 0] for own in (starts, places, seeds, entries))
     # A crowded seed gives way to the whole window, which differs wherever its surroundings do.
-    crowded = np.isin(seeds, shared.filter(shared["crowded"])["seed"].to_numpy())
+    crowded = shared["crowded"].to_numpy()[entries]
+    windows = window_hashes(hashes, rule.width).view(np.int64)
     places[crowded], seeds[crowded] = starts[crowded], windows[starts[crowded]]
 
     runs = run_offsets(places, crowded)
-    wanted = crowded[runs[:-1]] | np.isin(seeds[runs[:-1]], shared["seed"].to_numpy())
-    heads, tails = runs[:-1][wanted], runs[1:][wanted] - 1
-    first, last = starts[heads], starts[tails]
-    places, seeds, crowded = places[heads], seeds[heads], crowded[heads]
-
+    last = starts[runs[1:] - 1]
+    first, places, seeds, crowded = (own[runs[:-1]] for own in (starts, places, seeds, crowded))
     second = words.hashes(seed=1)
     whole, part = (window_hashes(second, n) for n in (rule.width, rule.width - rule.reach))
     checks = np.where(crowded, whole[first], part[places]).view(np.int64)
-    ids, texts = docs["doc_id"].to_numpy(), words.text_of(places)
-    settled = outranked(rule.ranks(ids[texts], places), windows[first], whole[last], last - first)
-    least_left, most_left = places - last, places - first
+    ids = docs["doc_id"].to_numpy()
+    ranks = rule.ranks(ids[words.text_of(places)], places)
+    settled = outranked(ranks, windows[first], whole[last], last - first)
 
     sent = ~settled & ~crowded
-    context = _contexts(hashes, places[sent], most_left[sent], rule.reach - least_left[sent], rule)
-    return pa.table(
-        {
-            "doc_id": ids[texts],
-            "twin": (texts - np.searchsorted(ids, ids[texts])).astype(np.int32),
-            "position": (places - words.offsets[texts]).astype(np.int32),
-            "least_left": least_left.astype(np.int32),
-            "most_left": most_left.astype(np.int32),
-            "seed": pa.array(seeds, mask=settled),
-            "check": pa.array(checks, mask=settled),
-            "context": packed(context.ravel(), offsets_of(sent * 2 * rule.reach)),
-        }
-    )
+    n_left, n_right = places - first, rule.reach - (places - last)
+    context = _contexts(hashes, places[sent], n_left[sent], n_right[sent], rule)
+    contexts = packed(context.ravel(), offsets_of(sent * 2 * rule.reach))
+    located = _located(words, ids, first, last, places)
+    suffixes = pa.table(located | {"seed": seeds, "check": checks, "context": contexts})
+
+    first, last = first[settled], last[settled]
+    stretches = run_offsets(first - offsets_of(last + 1 - first)[:-1])
+    first, last = first[stretches[:-1]], last[stretches[1:] - 1]
+    repeats = pa.table(_located(words, ids, first, last, last))
+    return pa.concat_tables([suffixes.filter(~settled), repeats], promote_options="default")
+
+
+def _located(words: Words, ids, first, last, places) -> dict[str, np.ndarray]:
+    """Where, in their documents, suffixes lie that stand for the windows ``first`` to ``last``."""
+    texts = words.text_of(places)
+    numbers = {
+        "twin": texts - np.searchsorted(ids, ids[texts]),
+        "position": places - words.offsets[texts],
+        "least_left": places - last,
+        "most_left": places - first,
+    }
+    return {"doc_id": ids[texts]} | {name: own.astype(np.int32) for name, own in numbers.items()}
 
 
 def _contexts(hashes, places, n_left, n_right, rule: _Rule) -> np.ndarray:

@@ -103,3 +103,4 @@ def test_the_text_is_shuffled_once_for_all_three_passes(spark, sample_dir, remov
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 2
+    assert "hashpartitioning(block" not in plan
