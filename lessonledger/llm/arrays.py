@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def flat_values(
+    column: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values packed in a string or binary column, end to end, and the offsets of its rows."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):
@@ -20,7 +22,8 @@ def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The binary column whose row ``i`` holds ``values[offsets[i]:offsets[i + 1]]``."""
     data = np.ascontiguousarray(values).view(np.uint8)
-    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int64) * values.itemsize), pa.py_buffer(data)]
+    byte_offsets = np.asarray(offsets, np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 

@@ -70,7 +70,7 @@ def by_number(rows: DataFrame, column: str) -> GroupedData:
 
 def id_and_text() -> tuple[Column, Column]:
     """The two columns that make a document, in the types that the operators work with."""
-    return F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
+    return F.col("doc_id").cast("bigint"), F.col("text").cast("string")
 
 
 def identified(docs: DataFrame) -> DataFrame:

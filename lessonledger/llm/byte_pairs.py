@@ -162,4 +162,5 @@ def _json_ranks(tokenizer: dict) -> dict[bytes, int]:
         raise ValueError("the tokenizer's ids do not follow the order of its merges")
     others = [byte for byte in range(256) if byte not in _PRINTABLE]
     spelling = {0x100 + number: byte for number, byte in enumerate(others)}
-    return {text.translate(spelling).encode("latin-1"): rank for text, rank in model["vocab"].items()}
+    spelt = model["vocab"].items()
+    return {text.translate(spelling).encode("latin-1"): rank for text, rank in spelt}

@@ -108,7 +108,7 @@ def _stitch(chunks: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
         end = begin + len(own)
         sure = end if end == len(data) else max(end - _LOOKAHEAD_BYTES, begin)
         data[begin:end] = own
-        claimed = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8))[: sure - begin].view(bool)
+        claimed = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8))[: sure - begin] > 0
         agreed = np.flatnonzero(claimed & starts[begin:sure])
         if len(agreed):
             starts[begin + agreed[0] : sure] = claimed[agreed[0] :]

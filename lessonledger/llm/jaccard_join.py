@@ -70,13 +70,14 @@ def near_duplicate_groups(
     candidates = profiles.where(F.col("digest").isNotNull())
     originals = candidates.groupBy("digest").agg(F.min("doc_id").alias("original"))
     copies = spread_join(candidates.select("doc_id", "digest"), originals, ["digest"], "doc_id")
-    distinct = candidates.join(originals.select(F.col("original").alias("doc_id")), "doc_id", "semi")
+    distinct = candidates.join(originals.selectExpr("original AS doc_id"), "doc_id", "semi")
 
     sets = candidates.select("doc_id", "size", "tokens")
     postings = materialize(_shared_prefixes(distinct, least), "prefixes")
     members = materialize(_join_within_trees(postings, sets, least, tree_tokens), "trees")
     across = _join_trees(_root_pairs(postings, members), members, sets, least, tree_tokens)
-    links = copies.select("doc_id", "original").union(members.select("doc_id", "link")).union(across)
+    within = members.select("doc_id", "link")
+    links = within.union(across).union(copies.select("doc_id", "original"))
     groups = connected_components(links).withColumnRenamed("member", "doc_id")
     return profiles.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -232,7 +233,7 @@ def _root_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
 def _join_trees(
     pairs: DataFrame, members: DataFrame, sets: DataFrame, least: Fraction, tree_tokens: int
 ) -> DataFrame:
-    """Links between paired trees. A host meets as many small trees at once as make up a full one."""
+    """Links between paired trees. A host meets a full tree's worth of small ones at a time."""
     before = F.sum("tree_weight").over(Window.partitionBy("host").orderBy("tree"))
     turns = pairs.withColumn("turn", F.floor(before / tree_tokens))
     present = turns.select("host", "turn", F.explode(F.array("host", "tree")).alias("tree"))

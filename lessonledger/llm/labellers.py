@@ -107,7 +107,8 @@ class TextBatch:
         words = self.words
         n_words = np.maximum(words.counts, 1)
         n_bytes = np.maximum(sums_between(self._lengths, words.offsets), 1)
-        ends_well = (self._last <= _DIGIT) | ((self._last <= _QUOTE) & (self._next_to_last <= _DIGIT))
+        one_mark = (self._last <= _QUOTE) & (self._next_to_last <= _DIGIT)
+        ends_well = (self._last <= _DIGIT) | one_mark
         of_bytes = {"symbol_bytes": _SYMBOL, "capital_bytes": _UPPER, "lower_case_bytes": _LOWER}
         of_words = {
             "plain_words": ends_well & (self._first != _SYMBOL),
@@ -115,7 +116,9 @@ class TextBatch:
             "pauses": self._last == _PAUSE,
             "echoes": self._echoes > 0,
         }
-        measures = {name: sums_between(hits, words.offsets) / n_words for name, hits in of_words.items()}
+        measures = {}
+        for name, hits in of_words.items():
+            measures[name] = sums_between(hits, words.offsets) / n_words
         for name, kind in of_bytes.items():
             measures[name] = sums_between(self._kinds == kind, words.byte_offsets) / n_bytes
         pairs = words.window_starts(2)

@@ -54,7 +54,8 @@ def train_language_model(docs: DataFrame, shape: Shape = Shape(), rounds: int =
     vocabulary = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")), "words")
     texts = rows.count()
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(shape.symbols - _FIRST_WORD).toArrow()
+    by_count = vocabulary.orderBy(F.desc("count"), "word")
+    common = by_count.limit(shape.symbols - _FIRST_WORD).toArrow()
 
     masses = np.zeros(shape.symbols)
     masses[_FIRST_WORD : _FIRST_WORD + len(common)] = common["count"].to_numpy() + _SMOOTHING
@@ -115,7 +116,7 @@ class _Tokens:
         self.offsets = words.offsets + np.arange(len(words.offsets))
 
     def look_up(self, words, values: np.ndarray, missing: int, end: int) -> np.ndarray:
-        """For each token, the value beside its word, or that for a ``missing`` word or an ``end``."""
+        """For each token, the value beside its word, else ``missing``; for an end, ``end``."""
         rows = pc.index_in(self.distinct, words).fill_null(-1).to_numpy()
         per_word = np.insert(values, len(values), missing)[rows][self.codes]
         return np.insert(per_word, self._word_ends, end)

@@ -42,7 +42,7 @@ class LogBilinear:
         self.shape, self.frequencies = shape, frequencies
         by_class = frequencies.reshape(shape.classes, -1).sum(axis=1)
         self._noise = [np.cumsum(by_class), np.cumsum(frequencies)]
-        self._priors = [np.log(np.maximum(p, 1e-300)).astype(np.float32) for p in (by_class, frequencies)]
+        self._priors = [np.log(p + 1e-300).astype(np.float32) for p in (by_class, frequencies)]
         self._rows = np.cumsum(
             [shape.symbols, shape.context * shape.dimensions, shape.classes, shape.symbols]
         )
@@ -68,7 +68,8 @@ class LogBilinear:
                 predicted = self._predict(contexts[some])[1].T
                 of_class = class_vectors @ predicted + self._priors[0][:, None]
                 within = symbol_vectors[own] @ predicted + self._priors[1][own, None]
-                result[some] = _normalised(of_class, classes[some]) + _normalised(within, members[some])
+                result[some] = _normalised(of_class, classes[some])
+                result[some] += _normalised(within, members[some])
         return result
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
@@ -84,7 +85,7 @@ class LogBilinear:
             self.weights -= rates * gradient / np.sqrt(self._squares)
 
     def _tables(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of the input vectors, the position matrices, and the two kinds of output vectors."""
+        """Views of the input vectors, the position matrices and both kinds of output vectors."""
         return np.split(vector.reshape(-1, self.shape.dimensions), self._rows[:-1])
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +106,13 @@ class LogBilinear:
         to_predicted = np.zeros_like(predicted)
         levels = zip(outputs, to_outputs, (symbols // self.shape.class_size, symbols), self._noise)
         for vectors, to_vectors, real, cumulative in levels:
-            noise = cumulative.searchsorted(random.random((len(grouped), _NOISE_SAMPLES)) * cumulative[-1])
+            draws = random.random((len(grouped), _NOISE_SAMPLES))
+            noise = cumulative.searchsorted(draws * cumulative[-1])
             real_vectors, noise_vectors = vectors.take(real, axis=0), vectors.take(noise, axis=0)
             missed = _belief(np.einsum("nd,nd->n", predicted, real_vectors))[:, None] - 1
             fooled = _belief(grouped @ noise_vectors.mT)
-            to_predicted += missed * real_vectors + (fooled @ noise_vectors).reshape(predicted.shape)
+            to_predicted += missed * real_vectors
+            to_predicted += (fooled @ noise_vectors).reshape(predicted.shape)
             _add_rows(to_vectors, real, missed * predicted)
             _add_rows(to_vectors, noise, fooled.mT @ grouped)
         to_predicted[:, 0] = 0

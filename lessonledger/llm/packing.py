@@ -63,8 +63,8 @@ def place(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     slots = spark.createDataFrame(_slots_by_length(plan_slots(histogram, depth), histogram))
 
     ranked = _ranked(pieces.select("length", F.struct("*").alias("piece")))
-    rank = F.col("rank") + F.col("shorter")
-    placed = ranked.join(F.broadcast(slots), "length").where(rank.between(slots["first"], slots["last"]))
+    in_slot = F.expr("rank + shorter BETWEEN first AND last")
+    placed = ranked.join(F.broadcast(slots), "length").where(in_slot)
     sequence = F.expr("first_sequence + (rank + shorter - first) div per_sequence")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     return placed.withColumn("sequence_id", sequence).select(

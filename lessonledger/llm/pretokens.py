@@ -23,8 +23,8 @@ def character_kinds() -> np.ndarray:
     code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
     everything = code_points.tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, everything):
+    for kind, name in {_LETTER: "L", _NUMBER: "N", _SPACE: "White_Space"}.items():
+        for run in regex.finditer(rf"\p{{{name}}}+", everything):
             kinds[run.start() : run.end()] = kind
     return kinds
 

@@ -1,9 +1,9 @@
 """A quality classifier that is trained without a single hand-made label.
 
 Heuristic labellers vote on every document. Expectation-maximisation (Dawid and Skene, 1979) then
-estimates, from the whole corpus, how accurate each labeller is on good and on bad text, which turns a
-document's votes into a probability. A hashed linear scorer learns from those probabilities, and so
-also judges the texts on which the labellers abstain or disagree.
+estimates, from the whole corpus, how accurate each labeller is on good and on bad text, which turns
+a document's votes into a probability. A hashed linear scorer learns from those probabilities, and
+so also judges the texts on which the labellers abstain or disagree.
 """
 
 from dataclasses import dataclass
@@ -19,10 +19,10 @@ from lessonledger.llm.batches import bound_transfers, bounded, map_batches
 from lessonledger.llm.blocks import id_and_text
 from lessonledger.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, TextBatch
 
-# What is assumed before any document is seen, with the weight of this many documents: how often
+# What is assumed before any document is seen, with the weight of this many votes: how often
 # a vote is right on bad text and on good text.
 _ASSUMED_ACCURACIES = np.array([0.5, 0.98])
-_ASSUMED_DOCUMENTS = 10
+_ASSUMED_VOTES = 10
 _EM_ROUNDS = 200
 _STEPS, _STEP_DOCUMENTS, _STEP_SIZE, _DECAY = 600, 256, 0.5, 1e-5
 
@@ -119,7 +119,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         mass = np.column_stack([1 - good, good]) * counts[:, None]
         right = np.column_stack([mass[:, 0] @ (votes == BAD), mass[:, 1] @ (votes == GOOD)])
         cast = (votes != ABSTAIN).T @ mass
-        accuracies = (right + _ASSUMED_DOCUMENTS * _ASSUMED_ACCURACIES) / (cast + _ASSUMED_DOCUMENTS)
+        accuracies = (right + _ASSUMED_VOTES * _ASSUMED_ACCURACIES) / (cast + _ASSUMED_VOTES)
         model = LabelModel((mass[:, 1].sum() + 2) / (counts.sum() + 3), accuracies)
         before, good = good, model.posteriors(votes)
         if np.allclose(before, good, rtol=0, atol=1e-7):
@@ -151,7 +151,9 @@ def _vote_rows(column: pa.ChunkedArray) -> np.ndarray:
     return flat_values(column)[0].reshape(-1, len(LABELLERS))
 
 
-def _fit_scorer(examples: pa.Table, labels: LabelModel, dimensions: int) -> tuple[np.ndarray, float]:
+def _fit_scorer(
+    examples: pa.Table, labels: LabelModel, dimensions: int
+) -> tuple[np.ndarray, float]:
     """Logistic regression on the posteriors, by AdaGrad. The bias is the prior's log odds."""
     targets = labels.posteriors(_vote_rows(examples["votes"]))
     buckets, offsets = flat_values(examples["buckets"], np.int32)

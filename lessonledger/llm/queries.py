@@ -163,9 +163,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The places of the documents' pieces, with a checksum instead of each piece's ids."""
-    pieces = cut_pieces(docs, read_vocabulary("byte_bpe_50k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    pieces = cut_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    manifest = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return place(manifest, SEQUENCE_TOKENS)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

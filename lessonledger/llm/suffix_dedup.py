@@ -250,7 +250,8 @@ def _cut(docs: pa.Table, matches: pa.Table) -> pa.Table:
     )
 
     cut_from = words.starts[starts]
-    cut_to = np.minimum(np.append(words.starts, len(words.data))[ends], words.byte_offsets[texts + 1])
+    next_word = np.append(words.starts, len(words.data))[ends]
+    cut_to = np.minimum(next_word, words.byte_offsets[texts + 1])
     edges = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(words.data)]])
     kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     sizes = np.diff(words.byte_offsets) - sums_between(cut_to - cut_from, span_offsets)

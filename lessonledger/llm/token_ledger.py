@@ -28,7 +28,9 @@ from lessonledger.sources.tables import read_or_empty
 
 _GROUP = ("source", "lang", "tokenizer")
 _MEASURES = ("documents", "tokens", "bytes")
-_TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint, bytes bigint"
+_TOTALS = (
+    "source string, lang string, tokenizer string, documents bigint, tokens bigint, bytes bigint"
+)
 _DELTAS = f"doc_id bigint, {_TOTALS}"
 
 
@@ -58,7 +60,8 @@ class TokenLedger:
         """Take out the documents with these ids, under every tokenizer; false for a replay."""
         if self.has(batch_id):
             return False
-        self._commit(batch_id, _negated(self.deltas().join(docs.select("doc_id"), "doc_id", "semi")))
+        booked = self.deltas().join(docs.select("doc_id"), "doc_id", "semi")
+        self._commit(batch_id, _negated(booked))
         return True
 
     def has(self, batch_id: str) -> bool:

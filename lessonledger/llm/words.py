@@ -49,7 +49,8 @@ class Words:
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` words in a row of one text begin."""
-        return np.flatnonzero(np.arange(width, len(self) + width) <= self.per_word(self.offsets[1:]))
+        window_ends = np.arange(width, len(self) + width)
+        return np.flatnonzero(window_ends <= self.per_word(self.offsets[1:]))
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time. Seeds give unrelated hashes."""

@@ -47,7 +47,7 @@ def odd_rows():
         (1002, " \t\n\x0b\x0c\r"),
         (1003, "one"),
         (1004, "ONE"),
-        (1005, "a b c\x1cd \x00 É é 😀 한국어"),
+        (1005, "a\u00a0b\u2003c\x1cd \x00 É é 😀 한국어"),
         (1006, shared),
         (1007, shared),
         (1008, "\n" + shared.replace(" ", " \t") + "\r\n"),

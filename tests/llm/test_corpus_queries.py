@@ -55,7 +55,7 @@ def test_the_round_trip_digests_match_tiktoken(spark, sample_dir, tiktoken_ids):
 def test_every_stage_takes_effect(spark, tmp_path, tiktoken_ids):
     clean = {n: prose(n, 100) for n in range(60)}
     # Made-up junk, then an exact copy, a near copy, a quoted passage and nothing but a passage.
-    junk = {100 + n: " ".join(f"{word}$$$" for word in words(prose(100 + n, 100))) for n in range(8)}
+    junk = {n: prose(n, 100).replace(" ", "$$$ ") for n in range(100, 108)}
     passage, own = " ".join(words(clean[3])[20:80]), prose("own", 90)
     planted = {200: clean[1], 201: f"{clean[2]} More.", 202: f"{passage} {own}", 203: passage}
     docs = documents(spark, list((clean | junk | planted).items()))

@@ -57,7 +57,8 @@ def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_dir):
 def test_a_score_does_not_depend_on_the_neighbouring_documents(spark):
     model = train_language_model(documents(spark, odd_rows() + repeated_rows()), SMALL, rounds=1)
     corpus = [(n, "the of and" if n % 2 else prose(n, 5)) for n in range(60)]
-    scores = [row.score for row in score(documents(spark, corpus), model).collect() if row.doc_id % 2]
+    scored = score(documents(spark, corpus), model).collect()
+    scores = [row.score for row in scored if row.doc_id % 2]
     assert scores == pytest.approx([scores[0]] * 30, rel=1e-5)
 
 

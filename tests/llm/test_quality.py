@@ -23,7 +23,8 @@ def brute_force_counts(text):
     repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     symbols = sum(character in SYMBOLS for character in text or "")
     failed = len(own) < 10 or 100 * len(repeated) > 20 * len(own)
-    return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(own), sum(map(len, own)), symbols, dup_lines, len(repeated), failed
 
 
 def test_the_counts_match_brute_force(spark):
@@ -36,7 +37,8 @@ def test_the_counts_match_brute_force(spark):
 
 
 def test_a_large_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark):
-    hosts = {f"fair{n}": (38, 2) for n in range(30)} | {"spam": (4, 56), "tiny": (1, 2), None: (1, 50)}
+    hosts = {f"fair{n}": (38, 2) for n in range(30)}
+    hosts |= {"spam": (4, 56), "tiny": (1, 2), None: (1, 50)}
     corpus = [
         (0, prose(0, 30) if n < sound else "too short", "en", host)
         for host, (sound, failing) in hosts.items()
@@ -48,9 +50,11 @@ def test_a_large_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark):
 
 def test_the_prior_is_estimated_from_the_hosts(spark):
     rng = np.random.default_rng(0)
-    judged = [(str(n), bool(x < rate)) for n, rate in enumerate(rng.beta(2, 8, 2000)) for x in rng.random(15)]
+    failures = rng.random((2000, 15)) < rng.beta(2, 8, (2000, 1))
+    judged = [(str(host), failed) for host, own in enumerate(failures.tolist()) for failed in own]
     rates = host_rates(frame(spark, "host string, failed boolean", [*judged, ("new", True)]))
-    assert rates.where("host = 'new'").first().host_rate == pytest.approx((2 + 1) / (10 + 1), abs=0.015)
+    shrunk = rates.where("host = 'new'").first().host_rate
+    assert shrunk == pytest.approx((2 + 1) / (10 + 1), abs=0.015)
 
 
 def test_expectation_maximisation_recovers_the_labellers_accuracies():
@@ -68,7 +72,8 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
 
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, large_sample_dir):
     kept = dict(rows(document_quality(spark, large_sample_dir).select("doc_id", "kept")))
-    outcomes = Counter((good, kept[doc_id]) for doc_id, good, _ in stored(large_sample_dir, "labels"))
+    labels = stored(large_sample_dir, "labels")
+    outcomes = Counter((good, kept[doc_id]) for doc_id, good, _ in labels)
     assert outcomes[1, False] < 0.005 * outcomes[1, True], outcomes
     assert outcomes[0, True] < 0.03 * outcomes[0, False], outcomes
 

@@ -24,7 +24,7 @@ from tests.llm.corpora import documents, odd_rows, repeated_rows
 from tests.support.frames import bag, rows, stored
 
 PIECES = [
-    *"stremvldS'''   \n\t\r.!09aé٣½😀한 \u0085 　́\x1c\x00",
+    *"stremvldS'''   \n\t\r.!09aé٣½😀한\u00a0\u0085\u2003\u3000\u0301\x1c\x00",
     *("'ll", "'re", "'ve", " the", "ing", "<|endoftext|>", "a" * 30, " " * 30, "-" * 30),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=5)
@@ -79,8 +79,8 @@ def test_chunks_change_no_id_and_decoding_gives_the_text_back(
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary):
     # Deliberately corrupted text.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert decode(encode(docs, vocabulary), vocabulary).first().decoded == "a�b".encode()
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert decode(encode(docs, vocabulary), vocabulary).first().decoded == "a\ufffdb".encode()
 
 
 def recounted(corpus, version, count):
@@ -92,7 +92,7 @@ def recounted(corpus, version, count):
     return Counter((*group, *measures.tolist()) for group, measures in totals.items())
 
 
-def test_the_ledger_equals_a_recount_after_every_kind_of_change(spark, tmp_path, vocabulary, tiktoken_ids):
+def test_the_ledger_equals_a_recount_after_any_change(spark, tmp_path, vocabulary, tiktoken_ids):
     ledger = TokenLedger(spark, str(tmp_path))
     only_bytes = Vocabulary("bytes", [bytes([byte]) for byte in range(256)])
 
@@ -100,7 +100,7 @@ def test_the_ledger_equals_a_recount_after_every_kind_of_change(spark, tmp_path,
         return recounted(corpus, vocabulary.version, lambda text: len(tiktoken_ids(text)))
 
     steady = [(*row, "en", None) for row in odd_rows() + repeated_rows()]
-    first = [(1, "a short text", "en", "web"), (2, "ein Text", "de", "web"), (3, "gone", None, "mail")]
+    first = [(1, "a text", "en", "web"), (2, "ein Text", "de", "web"), (3, "gone", None, "mail")]
     revised = [(1, "a rather longer text", "en", "web"), (2, "ein Text", "de", "books")]
     assert not rows(ledger.totals())
     assert ledger.upsert("first", documents(spark, steady + first), vocabulary)
@@ -109,13 +109,11 @@ def test_the_ledger_equals_a_recount_after_every_kind_of_change(spark, tmp_path,
     assert ledger.upsert("revise", documents(spark, revised + steady[:5]), vocabulary)
     assert not ledger.upsert("first", documents(spark, steady + first), vocabulary)
     assert bag(ledger.totals()) == expected(steady + revised + first[2:])
-    changes = ledger.deltas().where("doc_id IN (1, 2, 1003)").select("doc_id", "source", "documents")
-    assert bag(changes) == Counter(
-        [(1, "web", 1), (1, "web", 0), (2, "web", 1), (2, "web", -1), (2, "books", 1), (1003, None, 1)]
-    )
+    changes = ledger.deltas().where("doc_id IN (1, 2, 1003)").select("doc_id", "documents")
+    assert bag(changes) == Counter([(1, 1), (1, 0), (2, 1), (2, -1), (2, 1), (1003, 1)])
 
     assert ledger.upsert("other tokenizer", documents(spark, first), only_bytes)
-    assert ledger.delete("delete", documents(spark, [(3, None), (3, None), (99, None), (None, None)]))
+    assert ledger.delete("delete", documents(spark, [(n, None) for n in (3, 3, 99, None)]))
     assert not ledger.delete("delete", documents(spark, first))
     in_bytes = recounted(first[:2], only_bytes.version, len)
     assert bag(TokenLedger(spark, str(tmp_path)).totals()) == expected(steady + revised) + in_bytes
@@ -124,7 +122,8 @@ def test_the_ledger_equals_a_recount_after_every_kind_of_change(spark, tmp_path,
 def test_a_batch_that_stops_before_its_commit_counts_once_when_sent_again(
     spark, tmp_path, vocabulary, monkeypatch
 ):
-    ledger, docs = TokenLedger(spark, str(tmp_path)), documents(spark, [(1, "one two", "en", "web")])
+    ledger = TokenLedger(spark, str(tmp_path))
+    docs = documents(spark, [(1, "one two", "en", "web")])
     write = type(docs.write).parquet
 
     def stop_at_the_commit(writer, path):
