@@ -12,20 +12,23 @@ time however long a run of letters or spaces is.
 import sys
 
 import numpy as np
-import regex
+import tiktoken
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 def character_kinds() -> np.ndarray:
-    """For each code point, whether it is a letter, a number, white space or anything else."""
-    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = code_points.tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), _OTHER, np.uint8)
-    for kind, name in {_LETTER: "L", _NUMBER: "N", _SPACE: "White_Space"}.items():
-        for run in regex.finditer(rf"\p{{{name}}}+", everything):
-            kinds[run.start() : run.end()] = kind
+    """For each code point, whether it is a letter, a number, white space or anything else.
+
+    Each Unicode version adds letters, so tiktoken is asked which ones its own matcher knows.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    only_bytes = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}.items():
+        matcher = tiktoken.Encoding(pattern, pat_str=pattern, **only_bytes)
+        kinds[_code_points(bytes(matcher.encode_ordinary(everything)))] = kind
     return kinds
 
 
@@ -60,6 +63,9 @@ def _byte_kinds(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The kind of the character to which each byte belongs."""
     kind = kinds[data]
     wide = np.flatnonzero(data >= 0x80)
-    characters = data[wide].tobytes().decode().encode("utf-32-le")
-    kind[wide] = kinds[np.frombuffer(characters, np.uint32)][np.cumsum(data[wide] >= 0xC0) - 1]
+    kind[wide] = kinds[_code_points(data[wide].tobytes())][np.cumsum(data[wide] >= 0xC0) - 1]
     return kind
+
+
+def _code_points(utf8: bytes) -> np.ndarray:
+    return np.frombuffer(utf8.decode().encode("utf-32-le"), "<u4")

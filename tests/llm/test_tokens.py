@@ -45,6 +45,12 @@ def test_splitting_and_merging_match_the_pattern_and_tiktoken(vocabulary, tiktok
     assert id_lists(vocabulary, texts) == [tiktoken_ids(text) for text in texts]
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, tiktoken_ids):
+    # The apostrophe joins what precedes it only if that is neither letter, number nor space.
+    text = "'s".join(chr(n) for n in range(0x40000) if not 0xD800 <= n < 0xE000)
+    assert id_lists(vocabulary, [text]) == [tiktoken_ids(text)]
+
+
 def test_a_json_vocabulary_encodes_as_the_tokenizers_library_does(sample_dir):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
