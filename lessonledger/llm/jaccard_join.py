@@ -16,14 +16,15 @@ whole corpus would not prune, because the bitmaps near its root would be full.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lessonledger.llm.arrays import (
@@ -63,27 +64,89 @@ def near_duplicate_groups(
     that share an id are one document with the shingles of them all. Rows without an id are left
     out, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
+    forest = _plant_forest(docs, shingle_words, threshold, tree_tokens, block_bytes)
+    least = forest.threshold
+
+    def spanning_links(leaves: pa.Table) -> pa.Table:
+        ids, links = leaves["doc_id"].to_numpy(), _least_linked(leaves, least)
+        return pa.table({"doc_id": ids, "link": links}).filter(ids != links)
+
+    across = _meetings(forest).applyInArrow(spanning_links, "doc_id bigint, link bigint")
+    links = forest.members.select("doc_id", "link").union(across).union(forest.copies)
+    groups = connected_components(links).withColumnRenamed("member", "doc_id")
+    return forest.profiles.join(groups, "doc_id", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("root", "doc_id").alias("component_id"),
+    )
+
+
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    tree_tokens: int = 250_000,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link that :func:`near_duplicate_groups` goes by, with the same rules for odd rows.
+
+    The first table, ``(doc_id, original)``, names for each document the least id with the same set.
+    The second, ``(doc_id, partner_id, similarity)``, has each link between originals once, from
+    the smaller id. Its length is quadratic in a group of near copies, so to deduplicate use the
+    groups, which need no more than a link per document.
+    """
+    forest = _plant_forest(docs, shingle_words, threshold, tree_tokens, block_bytes)
+    least = forest.threshold
+
+    def all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaves = pa.Table.from_batches(batches)
+        ids, sizes = leaves["doc_id"].to_numpy(), leaves["size"].to_numpy()
+        for a, b, overlap in _traverse(leaves, least):
+            ends = {"doc_id": np.minimum(ids[a], ids[b]), "partner_id": np.maximum(ids[a], ids[b])}
+            yield pa.record_batch(ends | {"similarity": overlap / (sizes[a] + sizes[b] - overlap)})
+
+    # Without families, no pair of trees is passed over for being connected already.
+    strangers = forest.members.withColumn("family", F.lit(None).cast("bigint"))
+    within, across = (
+        groups.applyInArrow(all_links, "doc_id bigint, partner_id bigint, similarity double")
+        for groups in (
+            forest.members.join(forest.sets, "doc_id").groupBy("tree"),
+            _meetings(forest._replace(members=strangers)),
+        )
+    )
+    originals = forest.profiles.join(forest.copies, "doc_id", "left")
+    original = F.coalesce("original", "doc_id").alias("original")
+    return originals.select("doc_id", original), within.union(across)
+
+
+class _Forest(NamedTuple):
+    """The tables of the first three steps, and the settings that they were made with."""
+
+    profiles: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+    members: DataFrame
+    threshold: Fraction
+    tree_tokens: int
+
+
+def _plant_forest(
+    docs: DataFrame, width: int, threshold: float, tree_tokens: int, block_bytes: int
+) -> _Forest:
+    if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1], and a shingle needs at least one word")
     least = Fraction(threshold).limit_denominator(10_000)
-    profiles = materialize(_profiles(docs, shingle_words, least, block_bytes), "shingle-sets")
+    profiles = materialize(_profiles(docs, width, least, block_bytes), "shingle-sets")
     candidates = profiles.where(F.col("digest").isNotNull())
     originals = candidates.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = spread_join(candidates.select("doc_id", "digest"), originals, ["digest"], "doc_id")
+    copies = spread_join(candidates, originals, ["digest"], "doc_id").select("doc_id", "original")
     distinct = candidates.join(originals.selectExpr("original AS doc_id"), "doc_id", "semi")
 
     sets = candidates.select("doc_id", "size", "tokens")
     postings = materialize(_shared_prefixes(distinct, least), "prefixes")
     members = materialize(_join_within_trees(postings, sets, least, tree_tokens), "trees")
-    across = _join_trees(_root_pairs(postings, members), members, sets, least, tree_tokens)
-    within = members.select("doc_id", "link")
-    links = within.union(across).union(copies.select("doc_id", "original"))
-    groups = connected_components(links).withColumnRenamed("member", "doc_id")
-    return profiles.join(groups, "doc_id", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
-    )
+    return _Forest(profiles, copies, sets, postings, members, least, tree_tokens)
 
 
 def _profiles(docs: DataFrame, width: int, least: Fraction, block_bytes: int) -> DataFrame:
@@ -230,29 +293,33 @@ def _root_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _join_trees(
-    pairs: DataFrame, members: DataFrame, sets: DataFrame, least: Fraction, tree_tokens: int
-) -> DataFrame:
-    """Links between paired trees. A host meets a full tree's worth of small ones at a time."""
+def _meetings(forest: _Forest) -> GroupedData:
+    """The leaves of paired trees. A host meets a full tree's worth of small ones at a time."""
+    pairs = _root_pairs(forest.postings, forest.members)
     before = F.sum("tree_weight").over(Window.partitionBy("host").orderBy("tree"))
-    turns = pairs.withColumn("turn", F.floor(before / tree_tokens))
-    present = turns.select("host", "turn", F.explode(F.array("host", "tree")).alias("tree"))
-    leaves = present.distinct().join(members.select("tree", "doc_id"), "tree").join(sets, "doc_id")
+    return (
+        pairs.withColumn("turn", F.floor(before / forest.tree_tokens))
+        .select("host", "turn", F.explode(F.array("host", "tree")).alias("tree"))
+        .distinct()
+        .join(forest.members.select("tree", "doc_id"), "tree")
+        .join(forest.sets, "doc_id")
+        .withColumn("side", F.col("tree") == F.col("host"))
+        .groupBy("host", "turn")
+    )
 
-    def traverse(rows: pa.Table) -> pa.Table:
-        links = _least_linked(rows, least, rows["tree"].to_numpy() == rows["host"].to_numpy())
-        ids = rows["doc_id"].to_numpy()
-        return pa.table({"doc_id": ids, "link": links}).filter(ids != links)
 
-    return leaves.groupBy("host", "turn").applyInArrow(traverse, "doc_id bigint, link bigint")
+def _traverse(leaves: pa.Table, least: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """The similar pairs among some leaves; if they have a ``side``, only those across."""
+    side = leaves["side"].to_numpy() if "side" in leaves.column_names else None
+    tokens, offsets = flat_values(leaves["tokens"], np.uint64)
+    return similar_pairs(tokens, offsets, leaves["size"].to_numpy(), least, side)
 
 
-def _least_linked(leaves: pa.Table, least: Fraction, side: np.ndarray | None = None) -> np.ndarray:
+def _least_linked(leaves: pa.Table, least: Fraction) -> np.ndarray:
     """For each leaf, the least id that similar pairs among these leaves lead to."""
     ids, number = np.unique(leaves["doc_id"].to_numpy(), return_inverse=True)
-    tokens, offsets = flat_values(leaves["tokens"], np.uint64)
-    pairs = similar_pairs(tokens, offsets, leaves["size"].to_numpy(), least, side)
-    return ids[_roots(len(ids), ((number[a], number[b]) for a, b in pairs))[number]]
+    pairs = ((number[a], number[b]) for a, b, _ in _traverse(leaves, least))
+    return ids[_roots(len(ids), pairs)[number]]
 
 
 def _roots(count: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -36,8 +36,8 @@ def similar_pairs(
     sizes: np.ndarray,
     threshold: Fraction,
     side: np.ndarray | None = None,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs of sets, by number, whose Jaccard similarity reaches ``threshold``.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of sets whose Jaccard similarity reaches ``threshold``: numbers and overlaps.
 
     Set ``i`` has ``sizes[i]`` members, of which at most ``tokens[offsets[i]:offsets[i + 1]]`` are
     in any other. With ``side``, only sets for which it differs are paired.
@@ -55,12 +55,12 @@ def similar_pairs(
     pending = [(len(trees) - 1, np.zeros(1, int), np.zeros(1, int))]
     while pending:
         depth, ours, theirs = pending.pop()
-        alive = _may_match(*trees[depth], ours, theirs, threshold)
+        overlap, alive = _bound(*trees[depth], ours, theirs, threshold)
         if side is None:
             alive &= ours <= theirs if depth else ours < theirs
         ours, theirs = ours[alive], theirs[alive]
         if not depth:
-            yield left[ours], right[theirs]
+            yield left[ours], right[theirs], overlap[alive]
             continue
         ours = (ours[:, None] * _FAN_OUT + left_child).ravel()
         theirs = (theirs[:, None] * _FAN_OUT + right_child).ravel()
@@ -85,13 +85,13 @@ def _bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return bitmaps.reshape(-1, width)
 
 
-def _may_match(one: _Level, other: _Level, ours, theirs, threshold: Fraction) -> np.ndarray:
-    """Whether the sizes and the greatest possible overlap of each node pair allow a match."""
+def _bound(one: _Level, other: _Level, ours, theirs, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """Each node pair's greatest possible overlap, and whether it and the sizes allow a match."""
     part, whole = threshold.as_integer_ratio()
     common = np.bitwise_count(one.bitmaps[ours] & other.bitmaps[theirs]).sum(axis=1, dtype=np.int64)
     overlap = np.minimum(common, np.minimum(one.most_bits[ours], other.most_bits[theirs]))
     our_least, their_least = one.smallest[ours], other.smallest[theirs]
-    return (
+    return overlap, (
         (whole * overlap >= part * (our_least + their_least - overlap))
         & (whole * one.largest[ours] >= part * their_least)
         & (whole * other.largest[theirs] >= part * our_least)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from lessonledger.llm import exact_dedup
 from lessonledger.llm.arrays import offsets_of
 from lessonledger.llm.exact_dedup import exact_duplicates
-from lessonledger.llm.jaccard_join import near_duplicate_groups
+from lessonledger.llm.jaccard_join import near_duplicate_groups, similarity_join
 from lessonledger.llm.signature_tree import similar_pairs
 from tests.llm.corpora import documents, lower_words, odd_rows, prose, repeated_rows, words
 from tests.support.frames import bag, rows
@@ -56,7 +56,7 @@ def test_the_traversal_finds_exactly_the_similar_pairs(sets, threshold, two_tree
     tokens = np.array([token for own in sets for token in own], np.uint64)
     side = np.arange(len(sets)) % 3 == 0 if two_trees else None
     batches = similar_pairs(tokens, offsets_of(sizes), sizes, threshold, side)
-    assert sorted(tuple(sorted(pair)) for batch in batches for pair in zip(*batch)) == [
+    assert sorted(tuple(sorted(pair)) for batch in batches for pair in zip(*batch[:2])) == [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
@@ -85,26 +85,45 @@ def families():
     return list(enumerate(texts))
 
 
-def brute_force_groups(corpus, width, threshold):
-    sets = defaultdict(set)
+def brute_force_links(corpus, width, threshold):
+    """Each document's set, and the similarity of every two that link."""
+    sets = defaultdict(frozenset)
     for doc_id, text in corpus:
         own = lower_words(text)
         starts = range(max(len(own) - width + 1, 1) if own else 0)
         sets[doc_id] |= {" ".join(own[at : at + width]) for at in starts}
     sets.pop(None, None)
-    group = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations(sets, 2):
+    links = {}
+    for a, b in combinations(sorted(sets), 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and overlap >= threshold * (len(sets[a]) + len(sets[b]) - overlap):
-            group |= dict.fromkeys(joined := group[a] | group[b], joined)
-    return sorted((doc_id, len(own), min(group[doc_id])) for doc_id, own in sets.items())
+        union = len(sets[a]) + len(sets[b]) - overlap
+        if overlap and overlap >= threshold * union:
+            links[a, b] = overlap / union
+    return sets, links
+
+
+AT_THE_THRESHOLD = [(3000, "p q r s t u v"), (3001, "P Q R S T U V w"), (3002, "p q r s t u")]
+NEAR_COPIES = families() + odd_rows() + repeated_rows() + AT_THE_THRESHOLD
 
 
 @pytest.mark.parametrize(
     ("width", "threshold", "tree_tokens"), [(5, 0.75, 250_000), (5, 0.75, 4000), (2, 0.875, 9000)]
 )
 def test_near_copies_match_brute_force(spark, width, threshold, tree_tokens):
-    at_threshold = [(3000, "p q r s t u v"), (3001, "P Q R S T U V w"), (3002, "p q r s t u")]
-    corpus = families() + odd_rows() + repeated_rows() + at_threshold
-    found = near_duplicate_groups(documents(spark, corpus), width, threshold, tree_tokens, 30_000)
-    assert sorted(rows(found)) == brute_force_groups(corpus, width, threshold)
+    sets, links = brute_force_links(NEAR_COPIES, width, threshold)
+    group = {doc_id: {doc_id} for doc_id in sets}
+    for a, b in links:
+        group |= dict.fromkeys(joined := group[a] | group[b], joined)
+    docs = documents(spark, NEAR_COPIES)
+    found = near_duplicate_groups(docs, width, threshold, tree_tokens, block_bytes=30_000)
+    assert sorted(rows(found)) == sorted((n, len(own), min(group[n])) for n, own in sets.items())
+
+
+def test_the_join_has_every_link_between_different_sets_once(spark):
+    sets, links = brute_force_links(NEAR_COPIES, 5, 0.75)
+    first = {own: n for n, own in sorted(sets.items(), reverse=True) if own}
+    originals, pairs = similarity_join(documents(spark, NEAR_COPIES), tree_tokens=9000)
+    assert bag(originals) == Counter((n, first.get(own, n)) for n, own in sets.items())
+    assert bag(pairs) == Counter(
+        (*ends, similarity) for ends, similarity in links.items() if {*ends} <= {*first.values()}
+    )
