@@ -44,6 +44,16 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent``. It, and nothing else, is removed when this process ends."""
+    path = f"{parent.rstrip('/')}/lessonledger-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not make {path}")
+    file_system.deleteOnExit(location)
+    return path
+
+
 def add_note(spark: SparkSession, folder: str, note: dict) -> None:
     """Add the next numbered JSON note to a folder. It appears whole or not at all.
 

@@ -1,8 +1,5 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import atexit
-import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,22 +7,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessonledger.sources.filesystem import temporary_folder
 from lessonledger.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: dict[str, str] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder named by ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    What is written there lasts as long as this process.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _temporary_root()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        root = f"file://{tempfile.gettempdir()}"
+    return f"{_own_folder(spark, root)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -45,8 +46,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@functools.cache
-def _temporary_root() -> str:
-    root = tempfile.mkdtemp(prefix="lessonledger-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    return f"file://{root}"
+def _own_folder(spark: SparkSession, root: str) -> str:
+    if root not in _OWN_FOLDERS:
+        _OWN_FOLDERS[root] = temporary_folder(spark, root)
+    return _OWN_FOLDERS[root]
