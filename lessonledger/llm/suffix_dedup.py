@@ -129,8 +129,9 @@ def _suffixes(docs: pa.Table, shared: pa.Table, rule: _Rule) -> pa.Table:
     """The block's kept suffixes whose seed is shared, with the words on both sides of the seed.
 
     A suffix stands for the windows that begin ``least_left`` to ``most_left`` words before it.
-    Windows that the block itself has earlier are repeats already. They go on as one row for each
-    unbroken stretch of them, without a seed.
+    Windows that the block itself has earlier are repeats already, and go on without a seed. Those
+    of a crowded seed need no context. In both cases, overlapping windows that are sure to share
+    their fate are fused into one row, so a word repeated without end does not swamp a bucket.
     """
     words = Words(docs["text"])
     hashes = words.hashes()
@@ -150,22 +151,29 @@ def _suffixes(docs: pa.Table, shared: pa.Table, rule: _Rule) -> pa.Table:
     second = words.hashes(seed=1)
     whole, part = (window_hashes(second, n) for n in (rule.width, rule.width - rule.reach))
     checks = np.where(crowded, whole[first], part[places]).view(np.int64)
-    ids = docs["doc_id"].to_numpy()
-    ranks = rule.ranks(ids[words.text_of(places)], places)
-    settled = outranked(ranks, windows[first], whole[last], last - first)
+    ids, texts = docs["doc_id"].to_numpy(), words.text_of(places)
+    settled = outranked(rule.ranks(ids[texts], places), windows[first], whole[last], last - first)
 
     sent = ~settled & ~crowded
     n_left, n_right = places - first, rule.reach - (places - last)
     context = _contexts(hashes, places[sent], n_left[sent], n_right[sent], rule)
-    contexts = packed(context.ravel(), offsets_of(sent * 2 * rule.reach))
-    located = _located(words, ids, first, last, places)
-    suffixes = pa.table(located | {"seed": seeds, "check": checks, "context": contexts})
-
-    first, last = first[settled], last[settled]
-    stretches = run_offsets(first - offsets_of(last + 1 - first)[:-1])
-    first, last = first[stretches[:-1]], last[stretches[1:] - 1]
-    repeats = pa.table(_located(words, ids, first, last, last))
-    return pa.concat_tables([suffixes.filter(~settled), repeats], promote_options="default")
+    suffixes = _located(words, ids, first[sent], last[sent], places[sent]) | {
+        "seed": seeds[sent],
+        "check": checks[sent],
+        "context": packed(context.ravel(), np.arange(len(context) + 1) * 2 * rule.reach),
+    }
+
+    def fused(chosen: np.ndarray, **key: np.ndarray) -> dict[str, np.ndarray]:
+        rows = np.flatnonzero(chosen)
+        rows = rows[np.lexsort([rows, *(part[rows] for part in key.values())])]
+        gaps = np.cumsum(first[rows] > np.roll(last[rows], 1) + rule.width)
+        runs = run_offsets(gaps, texts[rows], *(part[rows] for part in key.values()))
+        heads, tails = rows[runs[:-1]], rows[runs[1:] - 1]
+        located = _located(words, ids, first[heads], last[tails], last[tails])
+        return located | {name: part[heads] for name, part in key.items()}
+
+    kinds = suffixes, fused(~settled & crowded, seed=seeds, check=checks), fused(settled)
+    return pa.concat_tables(map(pa.table, kinds), promote_options="default")
 
 
 def _located(words: Words, ids, first, last, places) -> dict[str, np.ndarray]:
