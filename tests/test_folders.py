@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from lessonledger.cli import main
 from lessonledger.plans.loading import load_newest_workbooks
 from lessonledger.sources.folders import list_workbooks, read_folders, with_content
