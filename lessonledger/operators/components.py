@@ -2,13 +2,14 @@
 
 Follows the alternating large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). The number of steps grows with the logarithm of the longest
-chain, and no step adds links.
+chain, and no step adds links. A step joins only the ids that are still unsettled, which are soon
+few enough for Spark to broadcast.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonledger.operators.joins import spread_join
+from lessonledger.operators.joins import lookup_join
 from lessonledger.sources.scratch import materialize
 
 
@@ -23,38 +24,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step = _small_star
     while True:
         links = materialize(links.distinct(), "links")
-        has_chains, has_forks = _unfinished(links)
+        unsettled = materialize(_unsettled(links), "unsettled")
+        has_chains, has_forks = unsettled.agg(F.bool_or("in_chain"), F.bool_or("forks")).first()
         if not (has_chains or has_forks):
             return links
         # The steps take turns, except that one with nothing to do is passed over.
         step = _large_star if has_chains and (step is _small_star or not has_forks) else _small_star
-        links = step(links)
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("member").agg(F.min("root").alias("least"))
+        links = step(links, unsettled)
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The members that are also a root or have several links, with their ``least`` neighbour."""
+    ends = links.select("root", F.explode(F.array("member", "root")).alias("id"))
+    as_member = F.col("id") != F.col("root")
+    return (
+        ends.groupBy("id")
+        .agg(
+            F.min("root").alias("least"),
+            F.bool_or(~as_member).alias("in_chain"),
+            (F.count_if(as_member) > 1).alias("forks"),
+        )
+        .where("least < id AND (in_chain OR forks)")
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("member", "root")
-    moved = spread_join(links, onward, ["root"], "member", "left")
+    onward = unsettled.where("in_chain").selectExpr("id AS root", "least")
+    moved = lookup_join(links, onward, ["root"], "member", "left")
     return moved.select("member", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Tie each id and all of its smaller neighbours to the least of them."""
-    joined = spread_join(links, _least_neighbours(links), ["member"], "root")
-    member = F.when(F.col("root") == F.col("least"), F.col("member")).otherwise(F.col("root"))
-    return joined.select(member.alias("member"), F.col("least").alias("root"))
-
-
-def _unfinished(links: DataFrame) -> Row:
-    """Whether any member is itself a root, and whether any member has several links."""
-    ends = links.unpivot([], ["member", "root"], "role", "id")
-    uses = ends.groupBy("id").agg(
-        F.count_if(F.col("role") == "member").alias("as_member"),
-        F.count_if(F.col("role") == "root").alias("as_root"),
-    )
-    chain, fork = F.least("as_member", "as_root") > 0, F.col("as_member") > 1
-    return uses.agg(F.bool_or(chain), F.bool_or(fork)).first()
+    forks = unsettled.where("forks").selectExpr("id AS member", "least")
+    member = F.when(F.col("root") > F.col("least"), F.col("root")).otherwise(F.col("member"))
+    joined = lookup_join(links, forks, ["member"], "root", "left")
+    return joined.select(member.alias("member"), F.coalesce("least", "root").alias("root"))

@@ -16,18 +16,21 @@ from lessonledger.sizing import shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-_LOOKUP_COPIES = 8
-
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str, how: JoinType = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    how: JoinType = "inner",
+    copies: int = 8,
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, on, how)``, where ``lookup`` is far the shorter.
 
-    It is repeated a few times, and the column ``salt_by`` deals each key's facts over the copies.
+    The column ``salt_by`` deals each key's facts over a few ``copies`` of the lookup.
     """
-    salted = facts.withColumn("_salt", _salt(salt_by, _LOOKUP_COPIES))
-    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_LOOKUP_COPIES)))))
+    salted = facts.withColumn("_salt", _salt(salt_by, copies))
+    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(copies)))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
