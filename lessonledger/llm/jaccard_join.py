@@ -1,22 +1,19 @@
-"""Grouping near duplicates exactly, by the Jaccard similarity of their word shingles.
+"""Finding near duplicates exactly, by the Jaccard similarity of their word shingles.
 
 The documents form a forest of signature trees, each small enough for one task. One tree over the
 whole corpus would not prune, because the bitmaps near its root would be full.
 
-1. A sketch finds the shingles that only one document has. A document with too many of them can
-   have no partner, and of documents with equal sets one stands for all.
-2. Two similar sets share a token of their *prefixes*, their rarest few (Xiao et al., "Efficient
-   Similarity Joins for Near Duplicate Detection", 2008). Each document follows the most central
-   one that it shares such a token with, and a leader's followers are cut into trees.
-3. Each tree is traversed against itself and its leader. It then splits in two: the documents now
-   known to be in the leader's group, and the others.
+1. Of documents with equal sets, one stands for all.
+2. Each document follows the most central one that it shares a prefix token with, and a leader's
+   followers are cut into trees.
+3. Each tree is traversed against itself and its leader. It then splits in two: the leader's
+   *family*, now known to be in one group with it, and the others.
 4. The roots meet in Spark. A root's signature is kept sparse, as the union of its prefixes with a
    size range per token. Pairs of roots that allow enough overlap are traversed in tasks, unless
-   both are in one group already. So a huge group of near copies is never paired with itself.
+   both are of one family. So a huge group of near copies is never paired with itself.
 """
 
-import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,24 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lessonledger.llm.arrays import (
-    flat_values,
-    offsets_of,
-    opens_run,
-    packed,
-    run_offsets,
-    sums_between,
-)
-from lessonledger.llm.blocks import BLOCK_BYTES, deal_blocks, identified
-from lessonledger.llm.count_min import CountMin, estimate_counts
+from lessonledger.llm.arrays import flat_values, run_offsets
+from lessonledger.llm.blocks import BLOCK_BYTES
+from lessonledger.llm.shingle_sets import shingle_sets
 from lessonledger.llm.signature_tree import similar_pairs
-from lessonledger.llm.words import Words, window_hashes
 from lessonledger.operators.components import connected_components
-from lessonledger.operators.joins import spread_join
+from lessonledger.operators.joins import lookup_join
 from lessonledger.sources.scratch import materialize
 
 # What a document weighs in a tree besides its tokens. This bounds the leaves of a tree.
 _LEAF_WEIGHT = 512
+_TREES = (
+    "tree bigint, family bigint, weight bigint, "
+    "leaves array<struct<doc_id: bigint, size: bigint, tokens: binary, link: bigint>>, "
+    "signature array<struct<token: bigint, smallest: bigint, largest_partner: bigint>>"
+)
+_PAIRS = "doc_id bigint, partner_id bigint, similarity double"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def near_duplicate_groups(
@@ -64,17 +61,18 @@ def near_duplicate_groups(
     that share an id are one document with the shingles of them all. Rows without an id are left
     out, and no rows give no rows.
     """
-    forest = _plant_forest(docs, shingle_words, threshold, tree_tokens, block_bytes)
-    least = forest.threshold
-
-    def spanning_links(leaves: pa.Table) -> pa.Table:
-        ids, links = leaves["doc_id"].to_numpy(), _least_linked(leaves, least)
-        return pa.table({"doc_id": ids, "link": links}).filter(ids != links)
-
-    across = _meetings(forest).applyInArrow(spanning_links, "doc_id bigint, link bigint")
-    links = forest.members.select("doc_id", "link").union(across).union(forest.copies)
-    groups = connected_components(links).withColumnRenamed("member", "doc_id")
-    return forest.profiles.join(groups, "doc_id", "left").select(
+    sets, copies, trees, least = _plant(docs, shingle_words, threshold, tree_tokens, block_bytes)
+
+    def spanning_links(meeting: pa.Table) -> pa.Table:
+        leaves, side = _two_sides(meeting)
+        known, first = np.unique(leaves["link"], return_index=True)
+        links = _least_linked(leaves["link"].to_numpy(), _traverse(leaves, least, side))[first]
+        return pa.table({"doc_id": known, "link": links}).filter(known != links)
+
+    within = trees.select(F.inline(F.arrays_zip("leaves.doc_id", "leaves.link")))
+    across = _meetings(trees, tree_tokens).applyInArrow(spanning_links, within.schema)
+    groups = connected_components(within.union(across).union(copies))
+    return sets.join(groups.withColumnRenamed("member", "doc_id"), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -95,239 +93,198 @@ def similarity_join(
     the smaller id. Its length is quadratic in a group of near copies, so to deduplicate use the
     groups, which need no more than a link per document.
     """
-    forest = _plant_forest(docs, shingle_words, threshold, tree_tokens, block_bytes)
-    least = forest.threshold
+    sets, copies, trees, least = _plant(docs, shingle_words, threshold, tree_tokens, block_bytes)
 
-    def all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaves = pa.Table.from_batches(batches)
+    def all_links(batches: Batches) -> Batches:
+        leaves, side = _two_sides(pa.Table.from_batches(batches))
         ids, sizes = leaves["doc_id"].to_numpy(), leaves["size"].to_numpy()
-        for a, b, overlap in _traverse(leaves, least):
+        for a, b, overlap in _traverse(leaves, least, None if side.all() else side):
             ends = {"doc_id": np.minimum(ids[a], ids[b]), "partner_id": np.maximum(ids[a], ids[b])}
             yield pa.record_batch(ends | {"similarity": overlap / (sizes[a] + sizes[b] - overlap)})
 
+    alone = trees.selectExpr("tree AS host", "tree", "leaves").groupBy("host")
     # Without families, no pair of trees is passed over for being connected already.
-    strangers = forest.members.withColumn("family", F.lit(None).cast("bigint"))
-    within, across = (
-        groups.applyInArrow(all_links, "doc_id bigint, partner_id bigint, similarity double")
-        for groups in (
-            forest.members.join(forest.sets, "doc_id").groupBy("tree"),
-            _meetings(forest._replace(members=strangers)),
-        )
-    )
-    originals = forest.profiles.join(forest.copies, "doc_id", "left")
+    together = _meetings(trees.withColumn("family", F.lit(None).cast("bigint")), tree_tokens)
     original = F.coalesce("original", "doc_id").alias("original")
-    return originals.select("doc_id", original), within.union(across)
+    return (
+        sets.join(copies, "doc_id", "left").select("doc_id", original),
+        alone.applyInArrow(all_links, _PAIRS).union(together.applyInArrow(all_links, _PAIRS)),
+    )
 
 
 class _Forest(NamedTuple):
-    """The tables of the first three steps, and the settings that they were made with."""
-
-    profiles: DataFrame
-    copies: DataFrame
     sets: DataFrame
-    postings: DataFrame
-    members: DataFrame
+    copies: DataFrame
+    trees: DataFrame
     threshold: Fraction
-    tree_tokens: int
 
 
-def _plant_forest(
+def _plant(
     docs: DataFrame, width: int, threshold: float, tree_tokens: int, block_bytes: int
 ) -> _Forest:
+    """The first three steps."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1], and a shingle needs at least one word")
     least = Fraction(threshold).limit_denominator(10_000)
-    profiles = materialize(_profiles(docs, width, least, block_bytes), "shingle-sets")
-    candidates = profiles.where(F.col("digest").isNotNull())
-    originals = candidates.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = spread_join(candidates, originals, ["digest"], "doc_id").select("doc_id", "original")
-    distinct = candidates.join(originals.selectExpr("original AS doc_id"), "doc_id", "semi")
-
-    sets = candidates.select("doc_id", "size", "tokens")
-    postings = materialize(_shared_prefixes(distinct, least), "prefixes")
-    members = materialize(_join_within_trees(postings, sets, least, tree_tokens), "trees")
-    return _Forest(profiles, copies, sets, postings, members, least, tree_tokens)
-
-
-def _profiles(docs: DataFrame, width: int, least: Fraction, block_bytes: int) -> DataFrame:
-    blocks = deal_blocks(identified(docs), block_bytes)
-    sketch = CountMin(blocks.count, block_bytes)
-    return blocks.map_with(
-        estimate_counts(blocks, sketch, lambda docs: _shingle_sets(docs, width)[1]),
-        lambda docs, estimates: _profile(docs, estimates, sketch, width, least),
-        "doc_id bigint, size bigint, weight bigint, centrality double, digest binary, "
-        "prefix array<bigint>, tokens binary",
+    sets = materialize(shingle_sets(docs, width, least, block_bytes), "shingle-sets")
+    candidates = sets.where(F.col("digest").isNotNull())
+    originals = candidates.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.max("doc_id").alias("last")
     )
-
-
-def _shingle_sets(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids in a block, their sorted sets end to end, and the offsets of those."""
-    words = Words(pc.ascii_lower(docs["text"]))
-    hashes = words.hashes()
-    shingles = window_hashes(hashes, width)
-    texts = [
-        shingles[start : end - width + 1]
-        if end - start >= width
-        else window_hashes(hashes[start:end], end - start)
-        for start, end in pairwise(words.offsets.tolist())
-    ]
-    ids = docs["doc_id"].to_numpy()
-    rows = run_offsets(ids)
-    bags = (np.sort(np.concatenate(texts[start:end])) for start, end in pairwise(rows.tolist()))
-    sets = [bag[opens_run(bag)] for bag in bags]
-    return ids[rows[:-1]], np.concatenate(sets), offsets_of([len(own) for own in sets])
-
-
-def _profile(docs: pa.Table, estimates: pa.Table, sketch: CountMin, width: int, least: Fraction):
-    """Every document's set size and, if it could have a partner, the tokens that it may share."""
-    ids, tokens, offsets = _shingle_sets(docs, width)
-    levels, sizes = sketch.levels(tokens, estimates), np.diff(offsets)
-    shared = sums_between(levels > 0, offsets)
-    needed = -(-sizes * least.numerator // least.denominator)
-    candidate = (sizes > 0) & (shared >= needed)
-    digests, prefixes = [None] * len(ids), [None] * len(ids)
-    for doc in np.flatnonzero(candidate):
-        own = slice(offsets[doc], offsets[doc + 1])
-        digests[doc] = hashlib.blake2b(tokens[own], digest_size=16).digest()
-        rarest_first = tokens[own][np.argsort(levels[own], kind="stable")].view(np.int64)
-        prefixes[doc] = rarest_first[sizes[doc] - shared[doc] : sizes[doc] - needed[doc] + 1]
-    sent = (levels > 0) & np.repeat(candidate, sizes)
-    return pa.table(
-        {
-            "doc_id": ids,
-            "size": sizes,
-            "weight": shared + _LEAF_WEIGHT,
-            "centrality": sums_between(levels, offsets) / np.maximum(sizes, 1),
-            "digest": pa.array(digests, pa.binary()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            "tokens": packed(tokens[sent], offsets_of(shared * candidate)),
-        }
+    copied = originals.where("original < last")
+    classes = lookup_join(candidates, copied, ["digest"], "doc_id", "left")
+    classes = materialize(classes.drop("tokens", "digest", "last"), "equal-sets")
+    is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
+
+    def grow(batches: Batches) -> Batches:
+        return _grow_trees(batches, least, tree_tokens)
+
+    followers = _followers(classes.where(~is_copy), least, tree_tokens)
+    leaves = followers.join(candidates.select("doc_id", "size", "tokens"), "doc_id")
+    trees = (
+        leaves.select("doc_id", "size", "tokens", "postings", F.inline("places"))
+        .repartition("leader", "part")
+        .sortWithinPartitions("leader", "part", "is_member", "doc_id")
+        .groupBy("leader", "part")
+        .applyInArrow(grow, _TREES)
     )
+    copies = classes.where(is_copy).select("doc_id", "original")
+    return _Forest(sets, copies, materialize(trees, "trees"), least)
 
 
-def _shared_prefixes(profiles: DataFrame, least: Fraction) -> DataFrame:
-    """A row for each document and prefix token that another prefix has, with the token's leader.
+def _followers(sets: DataFrame, least: Fraction, tree_tokens: int) -> DataFrame:
+    """The documents that share a prefix token: their ``postings``, and the ``places`` they go to.
 
     If a token is the first that two sets share, they overlap at most in the tokens from it on.
-    ``largest_partner`` is the greatest size of a set for which that is enough.
+    A posting's ``largest_partner`` is the greatest size of a set for which that is enough. A
+    document is a member of one part of its leader's following, and visits every part of its own.
     """
     part, whole = least.as_integer_ratio()
-    onward = F.expr(f"(size * {part} + {whole - 1}) div {whole} + from_end")
-    postings = profiles.select(
-        "doc_id",
-        "size",
-        "weight",
-        "centrality",
-        F.posexplode(F.reverse("prefix")).alias("from_end", "token"),
-    )
+    onward = f"(size * {part} + {whole - 1}) div {whole} + from_end"
+    largest_partner = F.expr(f"({onward}) * {part + whole} div {part} - size AS largest_partner")
+    postings = sets.select("*", F.posexplode(F.reverse("prefix")).alias("from_end", "token"))
     leaders = postings.groupBy("token").agg(
-        F.max(F.struct("centrality", "doc_id")).alias("leader"), F.count("*").alias("holders")
+        F.max(F.struct("centrality", "doc_id")).alias("best"),
+        F.ceil(F.sum(F.col("size") + _LEAF_WEIGHT) / tree_tokens).alias("parts"),
+        F.count("*").alias("holders"),
     )
-    leaders = leaders.where("holders > 1").drop("holders")
-    return spread_join(postings, leaders, ["token"], "doc_id").select(
-        "token",
-        "doc_id",
-        "size",
-        "weight",
-        "leader",
-        (F.floor(onward * (part + whole) / part) - F.col("size")).alias("largest_partner"),
-    )
-
-
-def _join_within_trees(
-    postings: DataFrame, sets: DataFrame, least: Fraction, tree_tokens: int
-) -> DataFrame:
-    """Each document's ``link`` within its tree, and the ``tree`` that it is in afterwards."""
-    followers = postings.groupBy("doc_id", "weight").agg(F.max("leader")["doc_id"].alias("leader"))
-    leaders = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / tree_tokens).alias("parts"))
-    placed = spread_join(followers, leaders, ["leader"], "doc_id").select(
-        "leader", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id", "weight"
+    own = F.struct(
+        F.col("choice.best.doc_id").alias("leader"),
+        F.pmod(F.xxhash64("doc_id"), F.col("choice.parts")).alias("part"),
+        F.lit(True).alias("is_member"),
     )
-    visits = leaders.select(
-        "leader",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("leader").alias("doc_id"),
+    visits = F.expr(
+        "transform(sequence(0, led_parts - 1), "
+        "part -> named_struct('leader', doc_id, 'part', part, 'is_member', false))"
     )
-    leaves = placed.unionByName(visits, allowMissingColumns=True).join(sets, "doc_id")
-    return leaves.groupBy("leader", "part").applyInArrow(
-        lambda rows: _traverse_tree(rows, least),
-        "doc_id bigint, link bigint, tree bigint, tree_weight bigint, family bigint",
+    places = F.coalesce(F.array_append(visits, own), F.array(own))
+    return (
+        lookup_join(postings, leaders.where("holders > 1"), ["token"], "doc_id", copies=2)
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.struct("token", largest_partner)).alias("postings"),
+            F.max(F.struct("best", "parts")).alias("choice"),
+            F.max(F.when(F.expr("best.doc_id = doc_id"), F.col("parts"))).alias("led_parts"),
+        )
+        .select("doc_id", "postings", places.alias("places"))
     )
 
 
-def _traverse_tree(leaves: pa.Table, least: Fraction) -> pa.Table:
-    """Link one tree's leaves. The leaf without a weight is the leader, who only visits."""
-    ids, member = leaves["doc_id"].to_numpy(), leaves["weight"].is_valid().to_numpy()
-    weights = leaves["weight"].fill_null(0).to_numpy()
-    links = _least_linked(leaves, least)
-    with_leader = links == links[~member][0]
-    links[with_leader] = ids[~member][0]
-    trees, tree_weights = np.zeros((2, len(ids)), np.int64)
-    for half in (member & with_leader, member & ~with_leader):
-        if half.any():
-            trees[half], tree_weights[half] = ids[half].min(), weights[half].sum()
-    family = pa.array(links, mask=~with_leader)
-    columns = [ids, links, trees, tree_weights, family]
-    return pa.table(columns, ["doc_id", "link", "tree", "tree_weight", "family"]).filter(member)
-
-
-def _root_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of trees, the heavier as ``host``, that may hold a link between two groups."""
-    roots = (
-        postings.join(members, "doc_id")
-        .groupBy("token", "tree", "tree_weight", "family")
-        .agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_partner"))
-    )
+def _meetings(trees: DataFrame, tree_tokens: int) -> GroupedData:
+    """The pairs of trees whose roots allow a new link, grouped under the heavier as ``host``.
+
+    A host meets a full tree's worth of lighter ones at a time.
+    """
+    roots = trees.select("tree", "family", "weight", F.inline("signature"))
     # Pairs start only from outside a token's main family, so that family never meets itself.
-    main = roots.groupBy("token").agg(F.mode("family", True).alias("main"), F.count("*").alias("n"))
-    outsiders = roots.join(main.where("n > 1"), "token").where("(family = main) IS NOT TRUE")
-    pairs = outsiders.alias("a").join(roots.alias("b"), "token").where(
-        "a.tree <> b.tree AND (a.family = b.family) IS NOT TRUE "
+    holders = Window.partitionBy("token")
+    roots = roots.withColumns(
+        {"main": F.mode("family", True).over(holders), "holders": F.count("*").over(holders)}
+    ).where("holders > 1")
+    pairs = roots.alias("a").join(roots.alias("b"), "token").where(
+        "(a.family = a.main) IS NOT TRUE AND (a.family = b.family) IS NOT TRUE "
+        "AND a.tree <> b.tree "
         "AND a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner"
     )
-    ends = [F.struct(f"{side}.tree_weight", f"{side}.tree") for side in "ab"]
-    return pairs.select(
-        F.greatest(*ends)["tree"].alias("host"),
-        F.least(*ends)["tree"].alias("tree"),
-        F.least(*ends)["tree_weight"].alias("tree_weight"),
-    ).distinct()
-
-
-def _meetings(forest: _Forest) -> GroupedData:
-    """The leaves of paired trees. A host meets a full tree's worth of small ones at a time."""
-    pairs = _root_pairs(forest.postings, forest.members)
-    before = F.sum("tree_weight").over(Window.partitionBy("host").orderBy("tree"))
+    ends = [F.struct(f"{side}.weight", f"{side}.tree") for side in "ab"]
+    so_far = F.sum("guest.weight").over(Window.partitionBy("host").orderBy("guest"))
     return (
-        pairs.withColumn("turn", F.floor(before / forest.tree_tokens))
-        .select("host", "turn", F.explode(F.array("host", "tree")).alias("tree"))
+        pairs.select(F.greatest(*ends)["tree"].alias("host"), F.least(*ends).alias("guest"))
+        .distinct()
+        .withColumn("turn", F.floor(so_far / tree_tokens))
+        .select("host", "turn", F.explode(F.array("host", "guest.tree")).alias("tree"))
         .distinct()
-        .join(forest.members.select("tree", "doc_id"), "tree")
-        .join(forest.sets, "doc_id")
-        .withColumn("side", F.col("tree") == F.col("host"))
+        .join(trees.select("tree", "leaves"), "tree")
         .groupBy("host", "turn")
     )
 
 
-def _traverse(leaves: pa.Table, least: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
-    """The similar pairs among some leaves; if they have a ``side``, only those across."""
-    side = leaves["side"].to_numpy() if "side" in leaves.column_names else None
-    tokens, offsets = flat_values(leaves["tokens"], np.uint64)
-    return similar_pairs(tokens, offsets, leaves["size"].to_numpy(), least, side)
+def _grow_trees(batches: Batches, least: Fraction, tree_tokens: int) -> Batches:
+    """Cut a leader, who comes first, and some of its followers into trees, and link each."""
+    leader = None
+    for batch in batches:
+        leader = leader or batch[:1]
+        members = batch.filter(batch["is_member"])
+        weights = members["size"].to_numpy() + _LEAF_WEIGHT
+        for start, end in pairwise(run_offsets(np.cumsum(weights) // tree_tokens)):
+            leaves = pa.Table.from_batches([leader, members[start:end]])
+            ids = leaves["doc_id"].to_numpy()
+            links = _least_linked(ids, _traverse(leaves, least))
+            related = links[1:] == links[0]
+            leaves = leaves[1:].append_column("link", [np.where(related, ids[0], links[1:])])
+            for half, family in ((related, ids[0]), (~related, None)):
+                if half.any():
+                    yield _tree_row(leaves.filter(half), family)
+
+
+def _tree_row(leaves: pa.Table, family: int | None) -> pa.RecordBatch:
+    sizes, postings = leaves["size"].to_numpy(), _flattened(leaves["postings"])
+    order = np.argsort(postings["token"])
+    tokens, partners = (column.to_numpy()[order] for column in postings.columns)
+    firsts = run_offsets(tokens)[:-1]
+    own_sizes = sizes[pc.list_parent_indices(leaves["postings"])][order]
+    signature = {
+        "token": tokens[firsts],
+        "smallest": np.minimum.reduceat(own_sizes, firsts),
+        "largest_partner": np.maximum.reduceat(partners, firsts),
+    }
+    return pa.record_batch(
+        {
+            "tree": [pc.min(leaves["doc_id"])],
+            "family": pa.array([family], pa.int64()),
+            "weight": [(sizes + _LEAF_WEIGHT).sum()],
+            "leaves": _as_one_list(leaves.select(["doc_id", "size", "tokens", "link"])),
+            "signature": _as_one_list(pa.table(signature)),
+        }
+    )
+
 
+def _two_sides(meeting: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The leaves of the trees that meet, and whether each is the host's."""
+    is_host = meeting["tree"].to_numpy() == meeting["host"].to_numpy()
+    return _flattened(meeting["leaves"]), is_host[pc.list_parent_indices(meeting["leaves"])]
 
-def _least_linked(leaves: pa.Table, least: Fraction) -> np.ndarray:
-    """For each leaf, the least id that similar pairs among these leaves lead to."""
-    ids, number = np.unique(leaves["doc_id"].to_numpy(), return_inverse=True)
-    pairs = ((number[a], number[b]) for a, b, _ in _traverse(leaves, least))
-    return ids[_roots(len(ids), pairs)[number]]
+
+def _traverse(leaves: pa.Table, least: Fraction, side: np.ndarray | None = None) -> Iterator:
+    tokens, offsets = flat_values(leaves["tokens"], np.uint64)
+    return similar_pairs(tokens, offsets, leaves["size"].to_numpy(), least, side)
 
 
-def _roots(count: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Fold batches of pairs into each node's least connected node, so that no pair is emitted."""
-    roots = np.arange(count)
-    for left, right in pairs:
-        while not np.array_equal(ours := roots[left], theirs := roots[right]):
+def _least_linked(labels: np.ndarray, pairs: Iterator) -> np.ndarray:
+    """For each leaf, the least label that pairs and equal labels lead to. No pair is kept."""
+    distinct, number = np.unique(labels, return_inverse=True)
+    roots = np.arange(len(distinct))
+    for left, right, _ in pairs:
+        while not np.array_equal(ours := roots[number[left]], theirs := roots[number[right]]):
             np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
             while not np.array_equal(above := roots[roots], roots):
                 roots = above
-    return roots
+    return distinct[roots[number]]
+
+
+def _flattened(lists: pa.ChunkedArray) -> pa.Table:
+    return pa.Table.from_struct_array(pc.list_flatten(lists))
+
+
+def _as_one_list(rows: pa.Table) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array().combine_chunks())
