@@ -50,5 +50,5 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ONLY_RATES])
 def test_query_copes_with_a_business_that_has_no_data_yet(spark, empty_dir, name):
-    fixed_rows = {"report_reconciliation": 6, "revenue_forecast": 4 * 28}
+    fixed_rows = {"report_reconciliation": 6, "revenue_forecast": 4 * 28, "nightly_backfill": 63}
     assert len(rows(QUERIES[name](spark, empty_dir))) == fixed_rows.get(name, 0)
