@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,10 @@ def load_batches(
     stops the whole load. What is new is decided against the store itself, so loading again, or
     after an interrupted load, never doubles a lesson.
     """
-    with cached(batches.rows):
+    known_keys = inheritable_thread_target(batches.rows.sparkSession)(store.known_keys)
+    with cached(batches.rows), ThreadPoolExecutor(1) as beside:
+        # Indexing a newly adopted store can run beside the checks, unless they may stop the load.
+        indexing = None if strict else beside.submit(known_keys, key)
         if log_once:
             verdicts = materialize(batches.verdicts.distinct(), "verdicts")
             log_new(verdicts, log_dir, BATCH)
@@ -74,10 +79,10 @@ def load_batches(
             if strict:
                 raise RejectedBatchError(complaint)
             logger.warning(complaint)
+        known = indexing.result() if indexing else store.known_keys(key)
         if first_date is None:
             return LoadResult(total, rejected, store.read().limit(0), verdicts)
 
-        known = store.known_keys(key)
         if "lesson_date" in key:
             in_range = F.col("lesson_date").between(str(first_date), str(last_date))
             known = [keys.where(in_range) for keys in known]
