@@ -27,11 +27,13 @@ from lessonledger.sources.scratch import materialize
 from lessonledger.sources.tables import read_or_empty
 
 _GROUP = ("source", "lang", "tokenizer")
-_MEASURES = ("documents", "tokens", "bytes")
+# ``checksum`` adds up the hashes of a document's texts, and so shows whether they have changed.
+_MEASURES = ("documents", "tokens", "bytes", "checksum")
+_CHECKSUM = "decimal(38,0)"
 _TOTALS = (
     "source string, lang string, tokenizer string, documents bigint, tokens bigint, bytes bigint"
 )
-_DELTAS = f"doc_id bigint, {_TOTALS}"
+_DELTAS = f"doc_id bigint, {_TOTALS}, checksum {_CHECKSUM}"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class TokenLedger:
     Documents have ``doc_id``, ``text``, ``source`` and ``lang``. A null text has no tokens, long
     ones are counted whole, and a null source or language is a group of its own. Rows that share an
     id within a batch all count, and are replaced or deleted together. Rows without an id are left
-    out. A batch without rows is committed and changes nothing.
+    out. A batch without rows is committed and changes nothing, but an empty snapshot deletes all.
     """
 
     spark: SparkSession
@@ -64,6 +66,34 @@ class TokenLedger:
         self._commit(batch_id, _negated(booked))
         return True
 
+    def sync(self, batch_id: str, snapshot: DataFrame, vocabulary: Vocabulary) -> bool:
+        """Bring one tokenizer's counts in line with the whole corpus; false for a replay.
+
+        One commit inserts the new documents, revises the changed ones and deletes the missing
+        ones. The others are only hashed, and no text is shuffled while Spark can broadcast the
+        changed ids. Where most documents are new, :meth:`upsert` is cheaper.
+        """
+        if self.has(batch_id):
+            return False
+        docs = _measured(identified(snapshot))
+        present = docs.drop("text")
+        booked = _negated(self.deltas().where(F.col("tokenizer") == vocabulary.version))
+        unequal = _net(present.union(booked.select(present.columns)), "doc_id", "source", "lang")
+        changed = materialize(unequal.select("doc_id").distinct(), "changed-ids")
+        counts = count_tokens(docs.join(changed, "doc_id", "semi"), vocabulary)
+        self._commit(batch_id, counts.unionByName(booked.join(changed, "doc_id", "semi")))
+        return True
+
+    def consolidate(self, batch_id: str) -> bool:
+        """Net all deltas into an opening balance, which changes no total; false for a replay.
+
+        Later batches read that instead of the history, whose folders are left in place.
+        """
+        if self.has(batch_id):
+            return False
+        self._commit(batch_id, self.deltas(), opening=True)
+        return True
+
     def has(self, batch_id: str) -> bool:
         """Whether a batch has been committed."""
         return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
@@ -73,26 +103,31 @@ class TokenLedger:
         return self._read(self._attempts()[-1:], "totals", _TOTALS)
 
     def deltas(self) -> DataFrame:
-        """Every committed change. A document's deltas add up to its present counts."""
+        """The last opening balance and every change since. A document's add up to its counts."""
         return self._read(self._attempts(), "deltas", _DELTAS)
 
-    def _commit(self, batch_id: str, changes: DataFrame) -> None:
-        attempt, earlier = uuid.uuid4().hex, self._attempts()
+    def _commit(self, batch_id: str, changes: DataFrame, opening: bool = False) -> None:
+        attempt, earlier = uuid.uuid4().hex, [] if opening else self._attempts()
         _net(changes, "doc_id", *_GROUP).write.parquet(self._table(attempt, "deltas"))
-        deltas = self._read([attempt], "deltas", _DELTAS).drop("doc_id")
+        deltas = self._read([attempt], "deltas", _DELTAS).drop("doc_id", "checksum")
         totals = _net(deltas.unionByName(self._read(earlier[-1:], "totals", _TOTALS)), *_GROUP)
         totals.write.parquet(self._table(attempt, "totals"))
         record = self.spark.range(1, numPartitions=1).select(
-            F.lit(len(earlier)).alias("number"), F.lit(batch_id).alias("batch_id")
+            F.lit(self._commits().count()).alias("number"),
+            F.lit(batch_id).alias("batch_id"),
+            F.lit(opening).alias("opening"),
         )
         record.write.parquet(f"{self.path}/commits/attempt={attempt}")
 
     def _commits(self) -> DataFrame:
-        schema = "number int, batch_id string, attempt string"
+        schema = "number int, batch_id string, opening boolean, attempt string"
         return read_or_empty(self.spark, f"{self.path}/commits", schema)
 
     def _attempts(self) -> list[str]:
-        return [commit.attempt for commit in sorted(self._commits().collect())]
+        """The committed attempts in order, from the last opening balance on."""
+        commits = sorted(self._commits().collect())
+        first = max((commit.number for commit in commits if commit.opening), default=0)
+        return [commit.attempt for commit in commits if commit.number >= first]
 
     def _read(self, attempts: list[str], table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._table(a, table) for a in attempts))
@@ -105,18 +140,27 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's tokens and bytes, in the shape of the delta that inserts it."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        kept = {name: batch[name] for name in ("doc_id", "source", "lang", "bytes")}
+        kept = {name: batch[name] for name in batch.column_names if name != "text"}
         return kept | {"tokens": np.diff(vocabulary.encode(batch["text"])[1])}
 
+    texts = _measured(docs)
+    schema = f"{texts.drop('text').schema.toDDL()}, tokens bigint"
+    return map_batches(texts, count, schema).withColumn("tokenizer", F.lit(vocabulary.version))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each row with its text, and with the measures that need no tokenizer."""
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
         valid_text().alias("text"),
-    ).withColumn("bytes", F.octet_length("text").cast("bigint"))
-    schema = "doc_id bigint, source string, lang string, bytes bigint, tokens bigint"
-    return map_batches(texts, count, schema).withColumns(
-        {"tokenizer": F.lit(vocabulary.version), "documents": F.lit(1).cast("bigint")}
+    )
+    return texts.select(
+        "*",
+        F.lit(1).cast("bigint").alias("documents"),
+        F.octet_length("text").cast("bigint").alias("bytes"),
+        F.xxhash64("text").cast(_CHECKSUM).alias("checksum"),
     )
 
 
@@ -126,5 +170,6 @@ def _negated(deltas: DataFrame) -> DataFrame:
 
 def _net(deltas: DataFrame, *keys: str) -> DataFrame:
     """The sums per key, without those that cancel out."""
-    sums = deltas.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    return sums.where(" OR ".join(f"{name} <> 0" for name in _MEASURES))
+    measures = [name for name in _MEASURES if name in deltas.columns]
+    sums = deltas.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    return sums.where(" OR ".join(f"{name} <> 0" for name in measures))

@@ -14,10 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lessonledger.llm import token_ledger
 from lessonledger.llm.arrays import flat_values, packed
 from lessonledger.llm.byte_pairs import Vocabulary, read_vocabulary
 from lessonledger.llm.encoding import decode, encode
-from lessonledger.llm.token_ledger import TokenLedger
+from lessonledger.llm.token_ledger import TokenLedger, count_tokens
 from tests.llm.conftest import SPLIT_PATTERN
 from tests.llm.corpora import documents, odd_rows, repeated_rows
 from tests.support.frames import bag, rows, stored
@@ -142,3 +143,42 @@ def test_a_batch_that_stops_before_its_commit_counts_once_when_sent_again(
     assert not rows(ledger.totals()) and not rows(ledger.deltas())
     assert ledger.upsert("batch", docs, vocabulary)
     assert rows(ledger.totals()) == [("web", "en", vocabulary.version, 1, 2, 7)]
+
+
+def test_a_snapshot_is_booked_by_tokenising_only_what_changed(
+    spark, tmp_path, vocabulary, tiktoken_ids, monkeypatch
+):
+    ledger, tokenised = TokenLedger(spark, str(tmp_path)), []
+    only_bytes = Vocabulary("bytes", [bytes([byte]) for byte in range(256)])
+    steady = [(*row, None, "web") for row in odd_rows() + repeated_rows()]
+    before = [(1, "the house", "en", "web"), (2, "moved", "en", "web"), (3, "gone", None, None)]
+    after = [(1, "xq zv jkw", "en", "web"), (2, "moved", "en", None), (4, "new", "en", "web")]
+    ledger.upsert("first", documents(spark, steady + before), vocabulary)
+    ledger.upsert("other tokenizer", documents(spark, before), only_bytes)
+    in_bytes = recounted(before, only_bytes.version, len)
+
+    def watched(docs, vocabulary):
+        tokenised.extend(doc_id for (doc_id,) in rows(docs.select("doc_id")))
+        return count_tokens(docs, vocabulary)
+
+    monkeypatch.setattr(token_ledger, "count_tokens", watched)
+    assert ledger.sync("second", documents(spark, steady + after), vocabulary)
+    assert not ledger.sync("second", documents(spark, []), vocabulary)
+    assert sorted(tokenised) == [1, 2, 4]
+    expected = recounted(steady + after, vocabulary.version, lambda text: len(tiktoken_ids(text)))
+    assert bag(ledger.totals()) == expected + in_bytes
+    assert ledger.sync("third", documents(spark, []), vocabulary)
+    assert bag(ledger.totals()) == in_bytes
+
+
+def test_consolidating_shortens_the_history_and_keeps_the_totals(spark, tmp_path, vocabulary):
+    ledger = TokenLedger(spark, str(tmp_path))
+    first = documents(spark, [(1, "one", "en", "web"), (2, "two", "en", "web")])
+    ledger.upsert("first", first, vocabulary)
+    ledger.delete("second", first.where("doc_id = 2"))
+    assert ledger.consolidate("balance") and not ledger.consolidate("balance")
+    assert rows(ledger.deltas().select("doc_id", "tokens")) == [(1, 1)]
+    assert not ledger.upsert("first", first, vocabulary)
+    assert rows(ledger.totals()) == [("web", "en", vocabulary.version, 1, 1, 3)]
+    ledger.upsert("third", documents(spark, [(1, "one two", "en", "web")]), vocabulary)
+    assert rows(ledger.totals()) == [("web", "en", vocabulary.version, 1, 2, 7)]
