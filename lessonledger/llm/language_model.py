@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonledger.llm.arrays import flat_values, packed, sums_between
@@ -22,11 +22,15 @@ from lessonledger.llm.batches import bounded, map_batches
 from lessonledger.llm.blocks import BLOCK_BYTES, block_number, deal_blocks, id_and_text
 from lessonledger.llm.log_bilinear import LogBilinear, Shape
 from lessonledger.llm.words import Words
+from lessonledger.sources.filesystem import add_note, last_note
+from lessonledger.sources.logs import run_id
 from lessonledger.sources.scratch import materialize
+from lessonledger.sources.tables import write_table
 
 _END, _RARE, _FIRST_WORD = range(3)
 _SMOOTHING = 0.5
 _WEIGHTS_PER_ROW = 1024
+_WORD_COUNTS = "word binary, count bigint"
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ def train_language_model(docs: DataFrame, shape: Shape = Shape(), rounds: int =
     and the unseen word the same chance.
     """
     rows = docs.select(*id_and_text())
-    tallies = map_batches(rows.select("text"), _word_counts, "word binary, count bigint")
+    tallies = map_batches(rows.select("text"), _word_counts, _WORD_COUNTS)
     vocabulary = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")), "words")
     texts = rows.count()
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
@@ -105,6 +109,32 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     return blocks.map_with(counts, score_block, schema)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Make the model the folder's newest. Unsaved, its vocabulary lasts only for this process."""
+    table = run_id()
+    write_table(model.vocabulary, f"{folder}/{table}")
+    note = {
+        "vocabulary": table,
+        "counts": [model.texts, model.tokens, model.distinct_tokens],
+        "common_words": [word.hex() for word in model.common_words.to_pylist()],
+        "shape": model.network.shape._asdict(),
+        "frequencies": model.network.frequencies.tolist(),
+        "weights": model.network.weights.tolist(),
+    }
+    add_note(spark, folder, note)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was last saved in a folder. Its vocabulary stays a table there."""
+    if not (note := last_note(spark, folder)):
+        raise FileNotFoundError(f"no language model is saved in {folder}")
+    vocabulary = spark.read.schema(_WORD_COUNTS).parquet(f"{folder}/{note['vocabulary']}")
+    words = pa.array(map(bytes.fromhex, note["common_words"]), pa.binary())
+    frequencies, weights = np.array(note["frequencies"]), np.array(note["weights"])
+    network = LogBilinear(Shape(**note["shape"]), frequencies, weights)
+    return LanguageModel(vocabulary, *note["counts"], words, network)
+
+
 class _Tokens:
     """The tokens of some texts. Those of text ``t`` begin at ``offsets[t]``."""
 

@@ -11,13 +11,14 @@ from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonledger.llm.arrays import flat_values, packed, sums_between
 from lessonledger.llm.batches import bound_transfers, bounded, map_batches
 from lessonledger.llm.blocks import id_and_text
 from lessonledger.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, TextBatch
+from lessonledger.sources.filesystem import add_note, last_note
 
 # What is assumed before any document is seen, with the weight of this many votes: how often
 # a vote is right on bad text and on good text.
@@ -109,6 +110,25 @@ def classify(docs: DataFrame, classifier: QualityClassifier, threshold: float =
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
+def save_classifier(spark: SparkSession, classifier: QualityClassifier, folder: str) -> None:
+    """Make the classifier the folder's newest, so that later crawls can be judged alike."""
+    note = {
+        "good_share": classifier.labels.good_share,
+        "accuracies": classifier.labels.accuracies.tolist(),
+        "weights": classifier.weights.tolist(),
+        "bias": classifier.bias,
+    }
+    add_note(spark, folder, note)
+
+
+def load_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
+    """The classifier that was last saved in a folder."""
+    if not (note := last_note(spark, folder)):
+        raise FileNotFoundError(f"no classifier is saved in {folder}")
+    labels = LabelModel(note["good_share"], np.array(note["accuracies"]))
+    return QualityClassifier(labels, np.array(note["weights"]), note["bias"])
+
+
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Alternate between labelling the voting patterns and re-estimating the labellers.
 
