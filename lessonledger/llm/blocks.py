@@ -1,22 +1,18 @@
 """Several passes over a corpus whose text is shuffled only once.
 
 Documents are dealt into blocks by id. A pass sends keys from each block to the shards that own
-them, and the next pass meets each block again together with the answers. All keys that go from
-one block to one shard travel in one row, as packed arrays: a row for each word of the corpus would
-be many times larger than the corpus.
+them, and the next pass meets each block again together with the answers.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lessonledger.llm.arrays import packed, run_offsets
 from lessonledger.llm.batches import bound_transfers
 from lessonledger.sizing import shuffle_partitions
 
@@ -60,12 +56,12 @@ def deal_blocks(
     rows = docs.select(*id_and_text(), *carry)
     (size,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     count = max(math.ceil((size or 0) / block_bytes), shuffle_partitions(docs.sparkSession))
-    return Blocks(_in_turn(rows.withColumn("block", _block_of("doc_id", count)), "block"), count)
+    return Blocks(in_turn(rows.withColumn("block", _block_of("doc_id", count)), "block"), count)
 
 
 def by_number(rows: DataFrame, column: str) -> GroupedData:
     """Group rows by the number of a block, shard or the like, which count up from 0."""
-    return _in_turn(rows, column).groupBy(column)
+    return in_turn(rows, column).groupBy(column)
 
 
 def id_and_text() -> tuple[Column, Column]:
@@ -83,16 +79,7 @@ def block_number(docs: pa.Table) -> int:
     return docs["block"][0].as_py()
 
 
-def messages(docs: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row from the block of ``docs`` to each of the ascending ``shards``, with its values."""
-    offsets = run_offsets(shards)
-    receivers = shards[offsets[:-1]].astype(np.int64)
-    sender = np.full(len(receivers), block_number(docs))
-    payload = {name: packed(values, offsets) for name, values in columns.items()}
-    return pa.table({"shard": receivers, "block": sender, **payload})
-
-
-def _in_turn(rows: DataFrame, column: str) -> DataFrame:
+def in_turn(rows: DataFrame, column: str) -> DataFrame:
     """Deal numbered groups to the partitions in turn. A hash would give some several, some none."""
     numbered = rows.withColumn(column, F.col(column).cast("int"))
     return numbered.repartitionById(shuffle_partitions(rows.sparkSession), column)

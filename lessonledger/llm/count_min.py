@@ -5,8 +5,9 @@ shard and an address there, and the address gives it one counter in each row of
 states its own sketch sparsely, as the addresses that it touches and how often. Each shard adds up
 the blocks' sketches and tells every block the estimates at its addresses.
 
-Estimates come back as levels, ``ceil(4 * log2(count))``, which fit a byte. Counters are shared, so
-a level may be too high but never too low: level 0 proves that a key occurs once.
+Estimates come back as levels, ``ceil(4 * log2(count))``, which fit a byte. A sender counts a key up
+to 255, and every block hears the same level for it. Counters are shared, so a level may be too
+high, but level 0 proves that a key occurs once.
 """
 
 from collections.abc import Callable
@@ -15,64 +16,75 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lessonledger.llm.arrays import flat_values, mix, packed
-from lessonledger.llm.blocks import Blocks, by_number, messages
+from lessonledger.llm.arrays import mix
+from lessonledger.llm.blocks import Blocks
+from lessonledger.llm.exchange import Exchange, Merged, Questions
 
 _DEPTH = 3
 _COUNTERS_PER_ENTRY = 3
 # A shard receives about as many keys as a block sends, which is about one for every six bytes.
 _ADDRESSES_PER_BLOCK_BYTE = 12
 _LINE = 1 << 16
-_MOST_PER_BLOCK = 255
+_MOST_PER_SENDER = 255
 
 
-class CountMin:
+class CountMin(Exchange):
     """The layout of a sketch with as many ``shards`` as there are blocks of ``block_bytes``."""
 
+    # The upper halves of ascending addresses repeat, so they compress when sent on their own.
+    fields = {"lines": np.uint16, "slots": np.uint16, "counts": np.uint8}
+    answer_type = np.uint8
+
     def __init__(self, shards: int, block_bytes: int):
+        super().__init__(shards, block_bytes)
         self._addresses = min(block_bytes * _ADDRESSES_PER_BLOCK_BYTE, _LINE * _LINE)
         self._keys_per_address = 2**64 // (shards * self._addresses) + 1
 
     def block_sketch(self, docs: pa.Table, keys: np.ndarray) -> pa.Table:
-        """The sketch of one block's 64-bit keys, in a row for each shard."""
+        """The sketch of one block's 64-bit keys, on its way to the shards."""
         places, counts = np.unique(keys // self._keys_per_address, return_counts=True)
-        shards, addresses = np.divmod(places, self._addresses)
-        # The upper halves of ascending addresses repeat, so they compress when sent on their own.
-        return messages(
-            docs,
-            shards,
-            lines=(addresses // _LINE).astype(np.uint16),
-            slots=addresses.astype(np.uint16),
-            counts=np.minimum(counts, _MOST_PER_BLOCK).astype(np.uint8),
-        )
+        return self.ask(docs, self._entries(places, counts))
 
     def levels(self, keys: np.ndarray, estimates: pa.Table) -> np.ndarray:
         """The level of each key that a block sent, read from the shards' answers to it."""
         _, entry = np.unique(keys // self._keys_per_address, return_inverse=True)
-        return flat_values(estimates.sort_by("shard")["levels"])[0][entry]
+        return self.read(estimates)[entry]
+
+    def merge(self, questions: Questions) -> Merged:
+        """Add up sparse sketches. Entries at one address share its answer."""
+        places = questions["shards"].astype(np.uint64) * self._addresses + _addresses(questions)
+        places, entry = np.unique(places, return_inverse=True)
+        counts = np.bincount(entry, questions["counts"])
+        return self._entries(places, counts), lambda levels: levels[entry]
+
+    def settle(self, questions: Questions) -> np.ndarray:
+        """Fill the shard's counters, and read each entry's level from the least of its own."""
+        counts, state = questions["counts"], _addresses(questions)
+        width = _COUNTERS_PER_ENTRY * len(counts)
+        estimates = np.full(len(counts), np.inf)
+        for _ in range(_DEPTH):
+            state = mix(state + 1)
+            counters = ((state >> 32) * width >> 32).view(np.int64)
+            np.minimum(estimates, np.bincount(counters, counts, width)[counters], out=estimates)
+        return np.ceil(4 * np.log2(estimates)).astype(np.uint8)
+
+    def _entries(self, places: np.ndarray, counts: np.ndarray) -> Questions:
+        shards, addresses = np.divmod(places, self._addresses)
+        return {
+            "shards": shards,
+            "lines": (addresses // _LINE).astype(np.uint16),
+            "slots": addresses.astype(np.uint16),
+            "counts": np.minimum(counts, _MOST_PER_SENDER).astype(np.uint8),
+        }
 
 
 def estimate_counts(
     blocks: Blocks, sketch: CountMin, keys_of: Callable[[pa.Table], np.ndarray]
 ) -> DataFrame:
     """Sketch the keys of every block, merge the sketches, and answer each block."""
-    sketches = blocks.map(
-        lambda docs: sketch.block_sketch(docs, keys_of(docs)),
-        "shard bigint, block bigint, lines binary, slots binary, counts binary",
-    )
-    shards = by_number(sketches, "shard")
-    return shards.applyInArrow(_merge, "shard int, block bigint, levels binary")
-
-
-def _merge(sketches: pa.Table) -> pa.Table:
-    counts, offsets = flat_values(sketches["counts"])
-    lines, slots = (flat_values(sketches[name], np.uint16)[0] for name in ("lines", "slots"))
-    state = lines.astype(np.uint64) * _LINE + slots
-    width = _COUNTERS_PER_ENTRY * len(counts)
-    estimates = np.full(len(counts), np.inf)
-    for _ in range(_DEPTH):
-        state = mix(state + 1)
-        counters = ((state >> 32) * width >> 32).view(np.int64)
-        np.minimum(estimates, np.bincount(counters, counts, width)[counters], out=estimates)
-    levels = np.ceil(4 * np.log2(estimates)).astype(np.uint8)
-    return sketches.select(["shard", "block"]).append_column("levels", packed(levels, offsets))
+    sketches = blocks.map(lambda docs: sketch.block_sketch(docs, keys_of(docs)), sketch.schema)
+    return sketch.answer(sketches)
+
+
+def _addresses(entries: Questions) -> np.ndarray:
+    return entries["lines"].astype(np.uint64) * _LINE + entries["slots"]

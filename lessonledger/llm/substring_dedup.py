@@ -10,25 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lessonledger.llm.arrays import (
-    covered,
-    flat_values,
-    offsets_of,
-    outranked,
-    packed,
-    sums_between,
-)
-from lessonledger.llm.blocks import (
-    BLOCK_BYTES,
-    block_number,
-    by_number,
-    deal_blocks,
-    identified,
-    messages,
-)
+from lessonledger.llm.arrays import covered, offsets_of, outranked, sums_between
+from lessonledger.llm.blocks import BLOCK_BYTES, deal_blocks, identified
 from lessonledger.llm.count_min import CountMin, estimate_counts
+from lessonledger.llm.exchange import Exchange, Merged, Questions
 from lessonledger.llm.words import Words, window_hashes
 
+_GRANTED = np.iinfo(np.uint32).max
+
 
 def remove_repeated_windows(
     docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BYTES
@@ -44,31 +33,54 @@ def remove_repeated_windows(
     if width < 1:
         raise ValueError("a window needs at least one word")
     blocks = deal_blocks(identified(docs), block_bytes)
-    shards = blocks.count
-    sketch = CountMin(shards, block_bytes)
+    sketch, claims = CountMin(blocks.count, block_bytes), _Claims(blocks.count, block_bytes)
     estimates = estimate_counts(blocks, sketch, lambda docs: _windows(Words(docs["text"]), width))
-    claims = blocks.map_with(
-        estimates,
-        lambda docs, found: _claims(docs, found, sketch, width, shards),
-        "shard bigint, block bigint, starts binary, doc_ids binary, keys binary, checks binary",
+    claimed = blocks.map_with(
+        estimates, lambda docs, found: _claim(docs, found, sketch, claims, width), claims.schema
     )
-    repeats = by_number(claims, "shard").applyInArrow(_repeats, "block bigint, starts binary")
     return blocks.map_with(
-        repeats,
-        lambda docs, found: _cut(docs, found, width),
+        claims.answer(claimed),
+        lambda docs, found: _cut(docs, claims.read(found), width),
         "doc_id bigint, n_words bigint, n_removed bigint, text string",
     )
 
 
+class _Claims(Exchange):
+    """Documents' claims to be the first with a window. One that is lost gets its start back."""
+
+    fields = {"starts": np.uint32, "doc_ids": np.int64, "keys": np.uint64, "checks": np.uint32}
+    answer_type = np.uint32
+
+    def merge(self, questions: Questions) -> Merged:
+        """Pass on only the claims that none of the others beats."""
+        rivals = (questions[name] for name in ("doc_ids", "keys", "checks", "shards"))
+        standing = np.flatnonzero(~outranked(*rivals))
+        standing = standing[np.argsort(questions["shards"][standing], kind="stable")]
+
+        def with_the_lost(answers: np.ndarray) -> np.ndarray:
+            starts = questions["starts"].copy()
+            starts[standing] = answers
+            return starts
+
+        return {name: values[standing] for name, values in questions.items()}, with_the_lost
+
+    def settle(self, questions: Questions) -> np.ndarray:
+        """Grant each window to the smallest id that claims it."""
+        lost = outranked(questions["doc_ids"], questions["keys"], questions["checks"])
+        return np.where(lost, questions["starts"], _GRANTED)
+
+
 def _windows(words: Words, width: int) -> np.ndarray:
     return window_hashes(words.hashes(), width)[words.window_starts(width)]
 
 
-def _claims(docs: pa.Table, estimates: pa.Table, sketch: CountMin, width: int, shards: int):
+def _claim(
+    docs: pa.Table, estimates: pa.Table, sketch: CountMin, claims: _Claims, width: int
+) -> pa.Table:
     """The block's windows that may be repeated, addressed to the shards that compare them.
 
     Only a window's first document in the block claims it, so a passage in a third of all documents
-    reaches its shard once per block. The others are repeats already and carry no fingerprint.
+    leaves each block once. The others are repeats already and carry no fingerprint.
     """
     words = Words(docs["text"])
     keys = _windows(words, width)
@@ -77,39 +89,18 @@ def _claims(docs: pa.Table, estimates: pa.Table, sketch: CountMin, width: int, s
     second = window_hashes(words.hashes(seed=1), width)[starts]
     doc_ids = words.per_word(docs["doc_id"].to_numpy())[starts]
     # One half of the second hash picks the shard, so fingerprints lengthen as the corpus grows.
-    shard = ((second >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
+    shards = ((second >> 32) * claims.shards >> 32).astype(np.min_scalar_type(claims.shards))
+    order = np.argsort(shards, kind="stable")
     repeated = outranked(doc_ids, keys, second)[order]
     first, later = order[~repeated], order[repeated]
-    claimed = messages(
-        docs,
-        shard[first],
-        starts=starts[first],
-        doc_ids=doc_ids[first],
-        keys=keys[first],
-        checks=second[first].astype(np.uint32),
-    )
-    settled = messages(docs, np.full(len(later), block_number(docs)), starts=starts[later])
-    return pa.concat_tables([claimed, settled], promote_options="default")
-
-
-def _repeats(claims: pa.Table) -> pa.Table:
-    """For each block, the windows that a smaller document has too."""
-    settled = claims.filter(claims["keys"].is_null()).select(["block", "starts"])
-    claims = claims.filter(claims["keys"].is_valid())
-    starts, offsets = flat_values(claims["starts"], np.uint32)
-    lost = outranked(
-        flat_values(claims["doc_ids"], np.int64)[0],
-        flat_values(claims["keys"], np.uint64)[0],
-        flat_values(claims["checks"], np.uint32)[0],
-    )
-    lost_starts = packed(starts[lost], offsets_of(sums_between(lost, offsets)))
-    return pa.concat_tables([pa.table([claims["block"], lost_starts], settled.schema), settled])
+    own = {"shards": shards, "starts": starts, "doc_ids": doc_ids, "keys": keys, "checks": second}
+    claimed = claims.ask(docs, {name: values[first] for name, values in own.items()})
+    return claims.remember(docs, claimed, starts[later])
 
 
-def _cut(docs: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
+def _cut(docs: pa.Table, answers: np.ndarray, width: int) -> pa.Table:
     words = Words(docs["text"])
-    starts = flat_values(repeats["starts"], np.uint32)[0]
+    starts = answers[answers != _GRANTED]
     kept = ~covered(starts, starts + width, len(words))
     n_kept = sums_between(kept, words.offsets)
     kept_words = pa.LargeListArray.from_arrays(offsets_of(n_kept), words.strings().filter(kept))
