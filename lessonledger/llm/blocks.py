@@ -51,12 +51,16 @@ class Blocks:
 def deal_blocks(
     docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: Sequence[Column] = ()
 ) -> Blocks:
-    """Deal documents into blocks of about ``block_bytes``, after a scan that measures them."""
+    """Deal documents into blocks of about ``block_bytes``, after a scan that measures them.
+
+    Rows that share an id lie together. Those without one, which may be many, are dealt by text.
+    """
     bound_transfers(docs.sparkSession)
     rows = docs.select(*id_and_text(), *carry)
     (size,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     count = max(math.ceil((size or 0) / block_bytes), shuffle_partitions(docs.sparkSession))
-    return Blocks(in_turn(rows.withColumn("block", _block_of("doc_id", count)), "block"), count)
+    block = _block_of(F.coalesce("doc_id", F.xxhash64("text")), count)
+    return Blocks(in_turn(rows.withColumn("block", block), "block"), count)
 
 
 def by_number(rows: DataFrame, column: str) -> GroupedData:
@@ -85,7 +89,7 @@ def in_turn(rows: DataFrame, column: str) -> DataFrame:
     return numbered.repartitionById(shuffle_partitions(rows.sparkSession), column)
 
 
-def _block_of(doc_id: str, count: int) -> Column:
+def _block_of(doc_id: Column | str, count: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(count))
 
 
