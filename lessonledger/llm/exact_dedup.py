@@ -49,11 +49,13 @@ def exact_duplicates(
         F.octet_length(text).alias("size"),
         F.xxhash64(text).alias("checksum"),
     )
-    digests = materialize(digests, "digests")
+    # A row's place in its file tells apart even equal rows, and is the same when a task runs again.
+    salt = F.xxhash64("doc_id", "_metadata.row_index")
+    digests = materialize(digests, "digests").withColumn("salt", salt)
     lanes = max(math.ceil(digests.count() / run_rows), shuffle_partitions(docs.sparkSession), 2)
     groups = _merge_tree(digests.withColumn("rank", in_order("doc_id")), lanes, fan_in)
     keep_id = F.coalesce(in_order("rank"), "doc_id")
-    return spread_join(digests, groups, ["digest"], "doc_id", "left").select(
+    return spread_join(digests, groups, ["digest"], "salt", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("rows", F.lit(1)).alias("group_size"),
@@ -66,7 +68,7 @@ def _merge_tree(digests: DataFrame, least_lanes: int, fan_in: int) -> DataFrame:
     """``(digest, rank, rows)`` of each text that occurs more than once, with its least rank."""
     rounds = math.ceil(math.log(least_lanes, fan_in))
     radix = min(fan_in, math.ceil(least_lanes ** (1 / rounds)))
-    dealt = digests.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(radix**rounds)))
+    dealt = digests.withColumn("lane", F.pmod("salt", F.lit(radix**rounds)))
 
     def exchange(lanes: DataFrame, entries_of, place: int) -> DataFrame:
         return lanes.groupBy("lane").applyInArrow(
@@ -74,7 +76,7 @@ def _merge_tree(digests: DataFrame, least_lanes: int, fan_in: int) -> DataFrame:
             _RUNS,
         )
 
-    runs = exchange(dealt.drop("doc_id"), _leaf_entries, 1)
+    runs = exchange(dealt.drop("doc_id", "salt"), _leaf_entries, 1)
     for level in range(1, rounds):
         runs = exchange(runs, _run_entries, radix**level)
     return runs.groupBy("lane").applyInArrow(_groups, "digest binary, rank bigint, rows bigint")
