@@ -6,13 +6,16 @@ agree on one boundary in their overlap agree from there on, and are stitched at
 fits one chunk has no seam, and is encoded where it is read, without a shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from lessonledger.llm.arrays import flat_values, packed, run_offsets
+from lessonledger.llm.arrays import flat_values, packed
 from lessonledger.llm.batches import map_batches
 from lessonledger.llm.blocks import id_and_text
 from lessonledger.llm.byte_pairs import Vocabulary
@@ -45,12 +48,15 @@ def encode(
         columns = dict(zip(batch.column_names, batch.columns))
         return columns | {"starts": [np.packbits(own).tobytes() for own in starts]}
 
+    def stitch(own: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_chunks(pa.Table.from_batches(own), vocabulary)
+
     chunks = _chunks(texts.where(~fits), chunk_chars, chunk_chars - overlap_chars)
+    # Grouping spreads a text's chunks over the tasks, and sends those of a repeated row only once.
+    chunks = chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
     schema = StructType([*chunks.schema, StructField("starts", BinaryType())])
-    split = map_batches(chunks.repartition("doc_id", "number"), pretokenise, schema)
-    stitched = split.groupBy("doc_id", "version").applyInArrow(
-        lambda own: _encode_chunks(own, vocabulary), _ENCODED
-    )
+    split = map_batches(chunks, pretokenise, schema)
+    stitched = split.groupBy("doc_id", "version").applyInArrow(stitch, _ENCODED)
     return map_batches(texts.where(fits), encode_whole, _ENCODED).unionByName(stitched)
 
 
@@ -88,13 +94,12 @@ def _chunks(texts: DataFrame, chunk_chars: int, stride: int) -> DataFrame:
     )
 
 
-def _encode_chunks(chunks: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """Stitch and encode one text, and return it once for each row that held it."""
-    chunks = chunks.sort_by("number")
-    runs = run_offsets(chunks["number"].to_numpy())
-    data, starts = _stitch(chunks.take(runs[:-1]), vocabulary)
+def _encode_chunks(chunks: pa.Table, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Stitch and encode one text, and yield it once for each row that held it."""
+    data, starts = _stitch(chunks.sort_by("number"), vocabulary)
     ids = packed(*vocabulary.encode_pieces(data, np.array([0, len(data)]), starts))
-    return pa.table({"doc_id": chunks["doc_id"][:1], "ids": ids}).take(np.zeros(runs[1], int))
+    row = pa.record_batch({"doc_id": chunks["doc_id"][:1].combine_chunks(), "ids": ids})
+    return repeat(row, chunks["copies"][0].as_py())
 
 
 def _stitch(chunks: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
