@@ -30,10 +30,13 @@ from lessonledger.llm.shingle_sets import shingle_sets
 from lessonledger.llm.signature_tree import similar_pairs
 from lessonledger.operators.components import connected_components
 from lessonledger.operators.joins import lookup_join
+from lessonledger.sizing import shuffle_partitions
 from lessonledger.sources.scratch import materialize
 
 # What a document weighs in a tree besides its tokens. This bounds the leaves of a tree.
 _LEAF_WEIGHT = 512
+# More parts of a following would balance no better, and each needs a copy of the leader.
+_PARTS_PER_PARTITION = 8
 _TREES = (
     "tree bigint, family bigint, weight bigint, "
     "leaves array<struct<doc_id: bigint, size: bigint, tokens: binary, link: bigint>>, "
@@ -158,14 +161,17 @@ def _followers(sets: DataFrame, least: Fraction, tree_tokens: int) -> DataFrame:
     If a token is the first that two sets share, they overlap at most in the tokens from it on.
     A posting's ``largest_partner`` is the greatest size of a set for which that is enough. A
     document is a member of one part of its leader's following, and visits every part of its own.
+    A part may be of any size, as it is streamed and cut into trees.
     """
     part, whole = least.as_integer_ratio()
     onward = f"(size * {part} + {whole - 1}) div {whole} + from_end"
     largest_partner = F.expr(f"({onward}) * {part + whole} div {part} - size AS largest_partner")
     postings = sets.select("*", F.posexplode(F.reverse("prefix")).alias("from_end", "token"))
+    trees = F.ceil(F.sum(F.col("size") + _LEAF_WEIGHT) / tree_tokens)
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(sets.sparkSession)
     leaders = postings.groupBy("token").agg(
         F.max(F.struct("centrality", "doc_id")).alias("best"),
-        F.ceil(F.sum(F.col("size") + _LEAF_WEIGHT) / tree_tokens).alias("parts"),
+        F.least(trees, F.lit(most_parts)).alias("parts"),
         F.count("*").alias("holders"),
     )
     own = F.struct(
