@@ -6,18 +6,21 @@ difference from what the ledger knew of those documents, and adds that to the la
     attempts/<name>/deltas/    one signed row per changed document and group
     attempts/<name>/totals/    the totals after that batch
     commits/attempt=<name>/    one row, written last, that makes the attempt count
+    streams/<name>/            how far a stream of changes has been followed
 
 Readers follow the commits alone, so a batch that stops half way leaves no trace in any result,
 and one that is sent again is recognised by its id. One writer at a time may use a ledger.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lessonledger.llm.batches import map_batches
 from lessonledger.llm.blocks import identified
@@ -25,6 +28,7 @@ from lessonledger.llm.byte_pairs import Vocabulary
 from lessonledger.llm.encoding import valid_text
 from lessonledger.sources.scratch import materialize
 from lessonledger.sources.tables import read_or_empty
+from lessonledger.streaming.sinks import start_stream
 
 _GROUP = ("source", "lang", "tokenizer")
 # ``checksum`` adds up the hashes of a document's texts, and so shows whether they have changed.
@@ -66,6 +70,41 @@ class TokenLedger:
         self._commit(batch_id, _negated(booked))
         return True
 
+    def apply(self, batch_id: str, changes: DataFrame, vocabulary: Vocabulary) -> bool:
+        """Book a feed of inserts, revisions and deletes in one commit; false for a replay.
+
+        A change is a document with a ``revision``, such as a time, and the flag ``deleted``, which
+        is false if null. Of a document's changes in one batch, those of the highest revision count.
+        Null is the lowest, and a delete wins a tie. A later batch overrides an earlier one whatever
+        its revisions, so a feed must deliver each document's changes in order.
+        """
+        if self.has(batch_id):
+            return False
+        deleted = F.col("deleted").eqNullSafe(True).alias("deleted")
+        state = F.struct("revision", deleted).alias("state")
+        counts = materialize(count_tokens(identified(changes), vocabulary, [state]), "token-counts")
+        last = counts.groupBy("doc_id").agg(F.max("state").alias("state"))
+        present = counts.join(last, last.columns, "semi").where("NOT state.deleted")
+        is_replaced = F.col("state.deleted") | (F.col("tokenizer") == vocabulary.version)
+        replaced = self.deltas().join(last, "doc_id").where(is_replaced)
+        self._commit(batch_id, present.unionByName(_negated(replaced)))
+        return True
+
+    def follow(
+        self, name: str, changes: DataFrame, vocabulary: Vocabulary, every: str | None = None
+    ) -> StreamingQuery:
+        """:meth:`apply` a stream, going on where the last one of that ``name`` stopped.
+
+        A micro-batch that Spark repeats after a crash counts once. The stream ends when it has
+        caught up, unless an interval such as ``every="5 minutes"`` keeps it watching.
+        """
+
+        def book(batch: DataFrame, number: int) -> None:
+            ledger = TokenLedger(batch.sparkSession, self.path)
+            ledger.apply(f"stream {name}, batch {number}", batch, vocabulary)
+
+        return start_stream(changes, book, f"{self.path}/streams/{name}", every)
+
     def sync(self, batch_id: str, snapshot: DataFrame, vocabulary: Vocabulary) -> bool:
         """Bring one tokenizer's counts in line with the whole corpus; false for a replay.
 
@@ -136,25 +175,28 @@ class TokenLedger:
         return f"{self.path}/attempts/{attempt}/{table}"
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's tokens and bytes, in the shape of the delta that inserts it."""
+def count_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[Column] = ()
+) -> DataFrame:
+    """Each row's tokens and bytes as the delta that inserts it, and the columns in ``carry``."""
 
     def count(batch: pa.RecordBatch) -> dict:
         kept = {name: batch[name] for name in batch.column_names if name != "text"}
         return kept | {"tokens": np.diff(vocabulary.encode(batch["text"])[1])}
 
-    texts = _measured(docs)
+    texts = _measured(docs, carry)
     schema = f"{texts.drop('text').schema.toDDL()}, tokens bigint"
     return map_batches(texts, count, schema).withColumn("tokenizer", F.lit(vocabulary.version))
 
 
-def _measured(docs: DataFrame) -> DataFrame:
+def _measured(docs: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """Each row with its text, and with the measures that need no tokenizer."""
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
         valid_text().alias("text"),
+        *carry,
     )
     return texts.select(
         "*",
