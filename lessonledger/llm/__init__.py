@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from lessonledger import sizing
+
 # Ship the task code with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sizing)
