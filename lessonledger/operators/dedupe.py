@@ -1,10 +1,13 @@
 """One row per lesson: what a unique index does for a database, as set operations.
 
-Keys compare exactly, and null equals only null. Copies of a key are combined before they are
-shuffled, so a lesson that is resent any number of times does not overload a task.
+Keys compare exactly, and null equals only null. Incoming copies of a key are combined before they
+meet in one task, so a lesson that is resent any number of times does not overload it.
+
+``partitions``, as ``sizing.partitions_for`` gives it, bounds the rows that a task holds. Without
+it they follow the size of the input splits and the session's number of shuffle partitions.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +16,38 @@ from lessonledger.operators.joins import spread_join
 from lessonledger.schemas import LESSON_KEY
 
 
+def merge_copies(
+    rows: DataFrame,
+    merges: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
+    salt_by: Sequence[str],
+    key: Sequence[str] = LESSON_KEY,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per key, with a column for each of the ``merges``: an aggregate and its input.
+
+    An aggregate must also merge its own results, as ``min`` does: a key's copies are first merged
+    in the parts that the columns ``salt_by`` deal them into.
+    """
+    merged = [merge(value).alias(name) for name, (merge, value) in merges.items()]
+    if not partitions:
+        return rows.groupBy(*key).agg(*merged)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*key, *salt_by), F.lit(partitions)))
+    parts = salted.repartition(partitions, *key, "_salt").groupBy(*key, "_salt").agg(*merged)
+    again = [merge(name).alias(name) for name, (merge, _) in merges.items()]
+    return parts.repartition(partitions, *key).groupBy(*key).agg(*again)
+
+
 def keep_first(
-    rows: DataFrame, order: Sequence[str], key: Sequence[str] = LESSON_KEY
+    rows: DataFrame,
+    order: Sequence[str],
+    key: Sequence[str] = LESSON_KEY,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The first row of each key by the columns in ``order``."""
     others = [name for name in rows.columns if name not in (*key, *order)]
-    first = F.min(F.struct(*order, *others)).alias("first")
-    return rows.groupBy(*key).agg(first).select(*key, "first.*").select(*rows.columns)
+    first = {"first": (F.min, F.struct(*order, *others))}
+    firsts = merge_copies(rows, first, order, key, partitions)
+    return firsts.select(*key, "first.*").select(*rows.columns)
 
 
 def collapse_copies(lessons: DataFrame) -> DataFrame:
@@ -52,9 +80,10 @@ def first_unstored(
     known: Iterable[DataFrame],
     order: Sequence[str],
     key: Sequence[str] = LESSON_KEY,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rows that a load appends: ``known`` keys win, and after them the first by ``order``."""
-    return without_keys(keep_first(incoming, order, key), known, key)
+    return without_keys(keep_first(incoming, order, key, partitions), known, key)
 
 
 def unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

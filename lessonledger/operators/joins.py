@@ -4,6 +4,9 @@ Both add a salt, the hash of one narrow column, to the join key. They run no job
 force no strategy: filters and column pruning pass through, and Spark broadcasts a side that is
 within its limit. Otherwise both sides are shuffled afresh, which is the shape in which adaptive
 execution splits whatever the salt leaves too large, such as a mass of identical rows.
+
+Given a number of ``partitions``, a join instead hashes its shorter side in that many parts and
+streams the other past them. A task's memory then depends neither on the input's size nor on skew.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,7 @@ def lookup_join(
     salt_by: str,
     how: JoinType = "inner",
     copies: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, on, how)``, where ``lookup`` is far the shorter.
 
@@ -31,7 +35,8 @@ def lookup_join(
     """
     salted = facts.withColumn("_salt", _salt(salt_by, copies))
     repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(copies)))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    by = [*on, "_salt"]
+    return salted.join(hashed_in_parts(repeated, by, partitions), by, how).drop("_salt")
 
 
 def spread_join(
@@ -48,6 +53,14 @@ def spread_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def hashed_in_parts(side: DataFrame, on: Sequence[str], partitions: int | None) -> DataFrame:
+    """The side that a join hashes, in at least so many ``partitions``; Spark deals the other alike.
+
+    Without a number, the strategy stays Spark's choice.
+    """
+    return side.repartition(partitions, *on).hint("shuffle_hash") if partitions else side
+
+
 def _salt(column: str, salts: int) -> Column:
     """Depends on nothing but the row, so a task that is run again deals as it did before."""
     return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")

@@ -1,13 +1,28 @@
-"""How finely work is divided. None of this runs a job or changes a result."""
+"""How finely work is divided. None of this changes a result."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A task sorts or hashes its rows at 100 to 200 bytes each.
+_ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for_rows(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to keep the cores busy, and a task's share of the rows bounded."""
+    return max(math.ceil(rows / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """:func:`partitions_for_rows` of the tables together. Counts them, so pass plain scans."""
+    return partitions_for_rows(tables[0].sparkSession, sum(table.count() for table in tables))
+
+
 def spread(work: DataFrame, *by: str) -> DataFrame:
     """Deal files, or pieces of them, out over the cores if a scan would leave some of them idle.
 

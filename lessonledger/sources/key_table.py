@@ -23,7 +23,8 @@ def write_key_table(keys: DataFrame, path: str) -> int:
     """Write the distinct rows, bucketed on all their columns, and return the number of buckets."""
     spark = keys.sparkSession
     buckets = max(math.ceil(keys.count() / _KEYS_PER_BUCKET), shuffle_partitions(spark))
-    dealt = keys.distinct().repartition(buckets, *keys.columns)
+    # Nearly all keys differ: dropping repeats before the shuffle would hash whole input splits.
+    dealt = keys.repartition(buckets, *keys.columns).distinct()
     files = dealt.write.bucketBy(buckets, *keys.columns)
     with _catalog_entry(spark) as name:
         files.saveAsTable(name, format="parquet", path=qualified_path(spark, path))
