@@ -12,8 +12,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonledger.operators.joins import spread_join
+from lessonledger.operators.joins import hashed_in_parts, spread_join
 from lessonledger.schemas import LESSON_KEY
+from lessonledger.sizing import partitions_for
 
 
 def merge_copies(
@@ -100,17 +101,17 @@ def case_conflicts(offered: DataFrame, stored: DataFrame, order: Sequence[str])
     """
     folded = _never_null(F.lower("lesson_type")).alias("_folded")
     entry = ["student_id", "lesson_date", "_folded"]
-    rivals = offered.select("*", folded)
+    rivals, partitions = offered.select("*", folded), partitions_for(offered)
     held = (
         stored.select(*LESSON_KEY, folded)
-        .join(rivals, entry, "left_semi")
+        .join(hashed_in_parts(rivals, entry, partitions), entry, "left_semi")
         .groupBy(*entry)
         .agg(F.min(F.struct("lesson_type")).alias("_held"))
     )
     in_turn = Window.partitionBy(*entry).orderBy(*order)
     is_first = F.col("_held").isNull() & (F.row_number().over(in_turn) == 1)
     kept = F.coalesce("_held", F.first(F.struct("lesson_type")).over(in_turn))
-    return rivals.join(held, entry, "left").select(
+    return rivals.join(held.hint("shuffle_hash"), entry, "left").select(
         *offered.columns,
         F.when(is_first, "inserted").otherwise("conflict").alias("outcome"),
         kept["lesson_type"].alias("kept_type"),

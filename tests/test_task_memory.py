@@ -3,7 +3,7 @@
 import pytest
 
 from lessonledger.operators.dedupe import keep_first
-from lessonledger.queries import steps
+from lessonledger.queries import steps, upkeep
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from tests.support.frames import bag
 
@@ -65,6 +65,7 @@ def test_merging_copies_in_parts_keeps_the_same_first_rows(spark):
     "load",
     [
         steps.atomic_load,
+        upkeep.skip_index_conflicts,
     ],
 )
 def test_a_load_holds_neither_an_input_split_nor_all_verdicts(spark, awkward_dir, written, load):
