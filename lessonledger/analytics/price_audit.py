@@ -33,7 +33,9 @@ def orphan_lessons(lessons: DataFrame, students: DataFrame) -> DataFrame:
         F.max("last_date").alias("last_date"),
         commonest["student_name"].alias("likely_name"),
     )
-    return per_student.join(listed_ids(students), "student_id", "left_anti")
+    # Spark would move an anti join below the counting, where one task sorts a whole account.
+    listed = listed_ids(students).withColumn("listed", F.lit(True))
+    return per_student.join(listed, "student_id", "left").where(F.isnull("listed")).drop("listed")
 
 
 def duplicate_students(students: DataFrame, lessons: DataFrame) -> DataFrame:

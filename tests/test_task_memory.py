@@ -3,7 +3,7 @@
 import pytest
 
 from lessonledger.operators.dedupe import keep_first
-from lessonledger.queries import steps, upkeep
+from lessonledger.queries import audits, steps, upkeep
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from tests.support.frames import bag
 
@@ -77,3 +77,7 @@ def test_a_load_holds_neither_an_input_split_nor_all_verdicts(spark, awkward_dir
         *_, above_verdicts = [above for _, above in paths_up(new) if "Generate" in above]
         salted = above_verdicts.index("Generate")
         assert above_verdicts[salted + 1 :][:3] == ["Exchange", "ShuffledHashJoin", "Exchange"]
+
+
+def test_orphans_are_counted_before_they_meet_the_price_list(spark, awkward_dir):
+    assert first_steps_on_lessons(audits.orphan_lessons(spark, awkward_dir)) == {"HashAggregate"}
