@@ -63,6 +63,15 @@ def keys_of(lessons: DataFrame, key: Sequence[str] = LESSON_KEY) -> DataFrame:
     return lessons.select(*(value.alias(name) for name, value in _join_key(key).items()))
 
 
+def distinct_keys(stored: DataFrame, partitions: int) -> DataFrame:
+    """Each of :func:`keys_of` once, dealt into the ``partitions`` in which a join hashes them.
+
+    Nearly all stored keys differ, so repeats are dropped after the shuffle, a part at a time.
+    """
+    keys = keys_of(stored)
+    return keys.repartition(partitions, *keys.columns).distinct().hint("shuffle_hash")
+
+
 def without_keys(
     rows: DataFrame, known: Iterable[DataFrame], key: Sequence[str] = LESSON_KEY
 ) -> DataFrame:

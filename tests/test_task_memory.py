@@ -1,9 +1,13 @@
 """What keeps the memory of one task bounded, however many lessons there are."""
 
+import re
+
 import pytest
 
+from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.operators.dedupe import keep_first
 from lessonledger.queries import audits, steps, upkeep
+from lessonledger.queries.common import read_fetches
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from tests.support.frames import bag
 
@@ -81,3 +85,15 @@ def test_a_load_holds_neither_an_input_split_nor_all_verdicts(spark, awkward_dir
 
 def test_orphans_are_counted_before_they_meet_the_price_list(spark, awkward_dir):
     assert first_steps_on_lessons(audits.orphan_lessons(spark, awkward_dir)) == {"HashAggregate"}
+
+
+def parts_of_stored_keys(result):
+    """Into how many partitions the rows of ``many_lessons`` go before anything holds them."""
+    assert {above[0] for files, above in paths_up(result) if not files} == {"Exchange"}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return max(map(int, re.findall(r"hashpartitioning\(student_id.*, (\d+)\), REPARTITION", plan)))
+
+
+def test_blocked_lessons_hash_a_large_store_in_small_parts(spark, awkward_dir):
+    blocked = blocked_lessons(read_fetches(spark, awkward_dir), many_lessons(spark, 10**8))
+    assert parts_of_stored_keys(blocked) >= 200
