@@ -38,8 +38,9 @@ def preview(lessons: DataFrame, students: DataFrame, rows: int = 5) -> DataFrame
     than ``rows`` lessons are ever joined.
     """
     starts = lessons.groupBy("student_id").agg(F.min("lesson_date").alias("first_date"))
+    # Spark would move a semi join below the grouping, where one task sorts a whole account.
     first_students = (
-        starts.join(listed_ids(students), "student_id", "left_semi")
+        starts.join(listed_ids(students), "student_id")
         .orderBy("first_date", "student_id")
         .limit(rows)
     )

@@ -6,7 +6,7 @@ import pytest
 
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.operators.dedupe import keep_first
-from lessonledger.queries import audits, steps, upkeep
+from lessonledger.queries import audits, reports, steps, upkeep
 from lessonledger.queries.common import read_fetches
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from tests.support.frames import bag
@@ -97,3 +97,7 @@ def parts_of_stored_keys(result):
 def test_blocked_lessons_hash_a_large_store_in_small_parts(spark, awkward_dir):
     blocked = blocked_lessons(read_fetches(spark, awkward_dir), many_lessons(spark, 10**8))
     assert parts_of_stored_keys(blocked) >= 200
+
+
+def test_the_preview_finds_first_dates_before_it_meets_the_price_list(spark, awkward_dir):
+    assert "HashAggregate" in first_steps_on_lessons(reports.preview_rows(spark, awkward_dir))
