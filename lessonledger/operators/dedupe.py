@@ -96,10 +96,15 @@ def first_unstored(
     return without_keys(keep_first(incoming, order, key, partitions), known, key)
 
 
-def unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every incoming row whose key is not stored. Repeats stay, and are spread by ``row_no``."""
-    known, rows = keys_of(stored).distinct(), incoming.withColumns(_join_key(LESSON_KEY))
-    return spread_join(rows, known, known.columns, "row_no", "left_anti").select(*incoming.columns)
+def unstored(incoming: DataFrame, stored: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every incoming row whose key is not stored. Repeats stay, and are spread by ``row_no``.
+
+    Both tables are counted unless ``partitions`` is given.
+    """
+    partitions = partitions or partitions_for(incoming, stored)
+    known, rows = distinct_keys(stored, partitions), incoming.withColumns(_join_key(LESSON_KEY))
+    new_rows = spread_join(rows, known, known.columns, "row_no", "left_anti", partitions)
+    return new_rows.select(*incoming.columns)
 
 
 def case_conflicts(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -40,17 +40,23 @@ def lookup_join(
 
 
 def spread_join(
-    rows: DataFrame, per_key: DataFrame, on: Sequence[str], salt_by: str, how: JoinType = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    how: JoinType = "inner",
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(per_key, on, how)``, where ``per_key`` is too long to repeat whole.
 
     The column ``salt_by`` deals each key's rows over all partitions, and a row of ``per_key`` is
     repeated only for the salts that its key really has: once for a rare key, often for a hot one.
     """
-    on = list(on)
+    on, by = list(on), [*on, "_salt"]
     salted = rows.withColumn("_salt", _salt(salt_by, shuffle_partitions(rows.sparkSession)))
-    repeated = salted.select(*on, "_salt").distinct().join(per_key, on)
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    dealt = salted.repartition(partitions, *by) if partitions else salted
+    repeated = dealt.select(*by).distinct().join(hashed_in_parts(per_key, on, partitions), on)
+    return salted.join(hashed_in_parts(repeated, by, partitions), by, how).drop("_salt")
 
 
 def hashed_in_parts(side: DataFrame, on: Sequence[str], partitions: int | None) -> DataFrame:

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from lessonledger.analytics.load_audit import blocked_lessons
-from lessonledger.operators.dedupe import keep_first
-from lessonledger.queries import audits, reports, steps, upkeep
-from lessonledger.queries.common import read_fetches
+from lessonledger.operators.dedupe import keep_first, unstored
+from lessonledger.queries import audits, loads, reports, steps, upkeep
+from lessonledger.queries.common import read_fetches, read_uploads
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from tests.support.frames import bag
 
@@ -101,3 +101,10 @@ def test_blocked_lessons_hash_a_large_store_in_small_parts(spark, awkward_dir):
 
 def test_the_preview_finds_first_dates_before_it_meets_the_price_list(spark, awkward_dir):
     assert "HashAggregate" in first_steps_on_lessons(reports.preview_rows(spark, awkward_dir))
+
+
+def test_the_ledger_hashes_a_large_store_in_small_parts(spark, awkward_dir, written):
+    loads.load_ledger(spark, awkward_dir)
+    assert first_steps_on_lessons(*written) == {"Exchange"}
+    new_rows = unstored(read_uploads(spark, awkward_dir).rows, many_lessons(spark, 10**8))
+    assert parts_of_stored_keys(new_rows) >= 200
