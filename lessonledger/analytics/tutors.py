@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lessonledger.functions.dates import month_end
 from lessonledger.functions.money import money_sum
+from lessonledger.operators.dedupe import merge_copies
 from lessonledger.operators.joins import lookup_join
 from lessonledger.operators.periods import up_to
 from lessonledger.operators.pricing import price_list
-from lessonledger.operators.validation import BATCH, Batches
+from lessonledger.operators.validation import ARRIVAL_ORDER, BATCH, Batches
 from lessonledger.schemas import LESSON_KEY
+from lessonledger.sizing import partitions_for
 
 
 def tutor_revenue(
@@ -22,26 +24,27 @@ def tutor_revenue(
     A lesson counts for the sheet whose accepted fetch held it first, or for no sheet.
     ``shared_lessons`` are those that another sheet has handed in too, and may claim.
     """
-    origins = (
-        up_to(fetches.accepted_rows(), as_of)
-        .groupBy(*LESSON_KEY)
-        .agg(
-            F.min(F.struct(*BATCH))["batch_id"].alias("sheet_id"),
-            (F.min("batch_id") < F.max("batch_id")).alias("is_shared"),
-        )
-    )
-    copies = up_to(stored, as_of).groupBy(*LESSON_KEY).count()
+    partitions = partitions_for(fetches.rows, stored, students)
+    sent = up_to(fetches.dealt_over(partitions).accepted_rows(), as_of)
+    merges = {
+        "first": (F.min, F.struct(*BATCH)),
+        "least_id": (F.min, "batch_id"),
+        "greatest_id": (F.max, "batch_id"),
+    }
+    origins = merge_copies(sent, merges, ARRIVAL_ORDER, partitions=partitions)
+    copies = up_to(stored, as_of).repartition(partitions, *LESSON_KEY).groupBy(*LESSON_KEY).count()
     rows = F.coalesce("count", F.lit(1))
-    taught = (
-        copies.join(origins, list(LESSON_KEY), "full")
-        .groupBy("student_id", "sheet_id", month_end(F.col("lesson_date")).alias("month_end"))
-        .agg(
-            F.sum(rows).alias("taken"),
-            F.sum(F.when(F.col("is_shared"), rows).otherwise(0)).alias("shared"),
-        )
+    taught = copies.join(origins.hint("shuffle_hash"), list(LESSON_KEY), "full").select(
+        "student_id",
+        "lesson_date",
+        F.col("first.batch_id").alias("sheet_id"),
+        rows.alias("taken"),
+        F.when(F.col("least_id") < F.col("greatest_id"), rows).otherwise(0).alias("shared"),
     )
+    prices = price_list(students)
     return (
-        lookup_join(taught, price_list(students), ["student_id"], "sheet_id")
+        lookup_join(taught, prices, ["student_id"], "lesson_date", partitions=partitions)
+        .withColumn("month_end", month_end(F.col("lesson_date")))
         .groupBy("sheet_id", "month_end", "currency")
         .agg(
             F.sum(F.col("taken") * F.col("lessons")).alias("lessons"),

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from lessonledger.analytics.load_audit import blocked_lessons
+from lessonledger.analytics.tutors import tutor_revenue
 from lessonledger.operators.dedupe import keep_first, unstored
 from lessonledger.queries import audits, loads, reports, steps, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads
 from lessonledger.sizing import partitions_for, partitions_for_rows
+from lessonledger.sources.tables import read_table
 from tests.support.frames import bag
 
 
@@ -108,3 +110,8 @@ def test_the_ledger_hashes_a_large_store_in_small_parts(spark, awkward_dir, writ
     assert first_steps_on_lessons(*written) == {"Exchange"}
     new_rows = unstored(read_uploads(spark, awkward_dir).rows, many_lessons(spark, 10**8))
     assert parts_of_stored_keys(new_rows) >= 200
+
+
+def test_tutor_revenue_counts_a_large_store_in_small_parts(spark, awkward_dir):
+    fetches, students = read_fetches(spark, awkward_dir), read_table(spark, awkward_dir, "students")
+    assert parts_of_stored_keys(tutor_revenue(fetches, many_lessons(spark, 10**8), students)) >= 200
