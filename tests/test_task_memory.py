@@ -6,9 +6,9 @@ import pytest
 
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.analytics.tutors import tutor_revenue
-from lessonledger.operators.dedupe import keep_first, unstored
+from lessonledger.operators.dedupe import keep_first, unstored, without_keys
 from lessonledger.queries import audits, loads, reports, steps, upkeep
-from lessonledger.queries.common import read_fetches, read_uploads
+from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from lessonledger.sources.tables import read_table
 from tests.support.frames import bag
@@ -85,6 +85,14 @@ def test_a_load_holds_neither_an_input_split_nor_all_verdicts(spark, awkward_dir
         assert above_verdicts[salted + 1 :][:3] == ["Exchange", "ShuffledHashJoin", "Exchange"]
 
 
+def test_the_keys_of_recent_loads_are_not_broadcast(spark, awkward_dir):
+    store = scratch_store(spark, awkward_dir)
+    store.append(many_lessons(spark, 100))
+    new = without_keys(many_lessons(spark, 120), store.known_keys()[1:])
+    assert "BroadcastExchange" not in operators_of(new)
+    assert new.count() == 20
+
+
 def test_orphans_are_counted_before_they_meet_the_price_list(spark, awkward_dir):
     assert first_steps_on_lessons(audits.orphan_lessons(spark, awkward_dir)) == {"HashAggregate"}
 
