@@ -19,6 +19,7 @@ from lessonledger.queries.common import AS_OF, read_amounts, read_rates, read_up
 from lessonledger.queries.intake import VALIDATION_SUMMARY_SQL
 from lessonledger.queries.reports import JOIN_STUDENTS_SQL
 from lessonledger.schemas import LESSON_COLUMNS
+from lessonledger.sizing import partitions_for
 from lessonledger.sources.reports import read_reports
 from lessonledger.sources.scratch import scratch_path
 from lessonledger.sources.sheets import fetched_rows, without_header
@@ -108,8 +109,11 @@ FORMAT_ISO_DATE_SQL = """
 
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every readable new lesson, also of uploads that are rejected for another row."""
-    store, rows = scratch_store(spark, data_dir), read_uploads(spark, data_dir).salvaged_rows()
-    return store.append(first_unstored(rows, store.known_keys(), validation.ARRIVAL_ORDER))
+    store, uploads = scratch_store(spark, data_dir), read_uploads(spark, data_dir)
+    partitions = partitions_for(uploads.rows)
+    rows = uploads.dealt_over(partitions).salvaged_rows()
+    new = first_unstored(rows, store.known_keys(), validation.ARRIVAL_ORDER, partitions=partitions)
+    return store.append(new)
 
 
 INSERT_IGNORE_SQL = sql.appended(

@@ -72,6 +72,7 @@ def test_merging_copies_in_parts_keeps_the_same_first_rows(spark):
     [
         steps.atomic_load,
         upkeep.skip_index_conflicts,
+        steps.insert_ignore,
     ],
 )
 def test_a_load_holds_neither_an_input_split_nor_all_verdicts(spark, awkward_dir, written, load):
