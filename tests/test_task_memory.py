@@ -72,6 +72,7 @@ def test_merging_copies_in_parts_keeps_the_same_first_rows(spark):
     [
         steps.atomic_load,
         loads.load_csv_exports,
+        loads.load_latest_workbook,
         loads.load_lessons,
         loads.load_sheet_lessons,
         upkeep.skip_index_conflicts,
