@@ -7,7 +7,7 @@ import pytest
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.analytics.tutors import tutor_revenue
 from lessonledger.operators.dedupe import keep_first, unstored, without_keys
-from lessonledger.queries import audits, loads, reports, steps, upkeep
+from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
 from lessonledger.sizing import partitions_for, partitions_for_rows
 from lessonledger.sources.tables import read_table
@@ -76,6 +76,7 @@ def test_merging_copies_in_parts_keeps_the_same_first_rows(spark):
         loads.load_lessons,
         loads.load_sheet_lessons,
         upkeep.skip_index_conflicts,
+        streams.stream_workbook_load,
         steps.insert_ignore,
     ],
 )
