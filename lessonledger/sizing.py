@@ -1,12 +1,18 @@
 """How finely work is divided. None of this changes a result."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A task sorts or hashes its rows at 100 to 200 bytes each.
 _ROWS_PER_TASK = 500_000
 
+# Lessons compress to 5 to 12 bytes each, so Spark's own 128 MB split can hold over 20 million.
+_BYTES_PER_SPLIT = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
@@ -23,6 +29,25 @@ def partitions_for(*tables: DataFrame) -> int:
     return partitions_for_rows(tables[0].sparkSession, sum(table.count() for table in tables))
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session scan files in small splits for the length of a ``with`` block.
+
+    A task that shuffles into more than 200 partitions buffers all that it has read, so small parts
+    alone do not bound its memory. A session whose splits are smaller already is left as it is.
+    """
+    before = spark.conf.get(_SPLIT_SETTING)
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(before) <= _BYTES_PER_SPLIT:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _BYTES_PER_SPLIT)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)
+
+
 def spread(work: DataFrame, *by: str) -> DataFrame:
     """Deal files, or pieces of them, out over the cores if a scan would leave some of them idle.
 

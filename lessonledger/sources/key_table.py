@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lessonledger.sizing import shuffle_partitions
+from lessonledger.sizing import shuffle_partitions, small_splits
 from lessonledger.sources.filesystem import qualified_path
 
 # A join holds one bucket per task in a hash table, at about 100 bytes a key.
@@ -26,7 +26,7 @@ def write_key_table(keys: DataFrame, path: str) -> int:
     # Nearly all keys differ: dropping repeats before the shuffle would hash whole input splits.
     dealt = keys.repartition(buckets, *keys.columns).distinct()
     files = dealt.write.bucketBy(buckets, *keys.columns)
-    with _catalog_entry(spark) as name:
+    with small_splits(spark), _catalog_entry(spark) as name:
         files.saveAsTable(name, format="parquet", path=qualified_path(spark, path))
     return buckets
 

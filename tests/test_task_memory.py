@@ -2,16 +2,23 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.analytics.tutors import tutor_revenue
 from lessonledger.operators.dedupe import keep_first, unstored, without_keys
 from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
-from lessonledger.sizing import partitions_for, partitions_for_rows
+from lessonledger.sizing import partitions_for, partitions_for_rows, small_splits
+from lessonledger.sources.key_table import write_key_table
 from lessonledger.sources.tables import read_table
-from tests.support.frames import bag
+from tests.support.frames import bag, settings
+
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# As on a large input, Spark does not shrink splits to give every core one.
+FULL_SPLITS = {"spark.sql.files.openCostInBytes": "128m"}
 
 
 @pytest.fixture
@@ -129,3 +136,29 @@ def test_the_ledger_hashes_a_large_store_in_small_parts(spark, awkward_dir, writ
 def test_tutor_revenue_counts_a_large_store_in_small_parts(spark, awkward_dir):
     fetches, students = read_fetches(spark, awkward_dir), read_table(spark, awkward_dir, "students")
     assert parts_of_stored_keys(tutor_revenue(fetches, many_lessons(spark, 10**8), students)) >= 200
+
+
+def one_large_file(table, path):
+    """The table as a single uncompressed file of many row groups."""
+    pq.write_table(table.toArrow(), path, 10, compression="none", use_dictionary=False)
+    return table.sparkSession.read.parquet(str(path))
+
+
+def test_the_key_table_reads_a_large_file_in_several_tasks(spark, tmp_path):
+    lessons = many_lessons(spark, 400).withColumn("student_name", F.repeat(F.lit("x"), 100_000))
+    readers = one_large_file(lessons, tmp_path / "lesson").select(F.spark_partition_id().alias("n"))
+    with settings(spark, FULL_SPLITS):
+        assert readers.distinct().count() == 1
+        write_key_table(readers, f"{tmp_path}/keys")
+    assert spark.read.parquet(f"{tmp_path}/keys").count() == 3
+
+
+@pytest.mark.parametrize(("own", "within"), [("1g", str(16 * 2**20)), ("1m", "1m")])
+def test_the_sessions_split_size_is_never_raised_and_outlasts_a_failure(spark, own, within):
+    with settings(spark, {SPLIT_SIZE: own}):
+        with pytest.raises(OSError), small_splits(spark):
+            with small_splits(spark):
+                assert spark.conf.get(SPLIT_SIZE) == within
+            assert spark.conf.get(SPLIT_SIZE) == within
+            raise OSError
+        assert spark.conf.get(SPLIT_SIZE) == own
