@@ -19,7 +19,7 @@ from lessonledger.operators.validation import (
     workbook_batches,
 )
 from lessonledger.schemas import LESSON_COLUMNS, LESSON_KEY
-from lessonledger.sizing import partitions_for_rows
+from lessonledger.sizing import partitions_for_rows, small_splits
 from lessonledger.sources.folders import newest_workbooks
 from lessonledger.sources.logs import log_new, write_log
 from lessonledger.sources.scratch import cached, materialize
@@ -60,8 +60,9 @@ def load_batches(
     stops the whole load. What is new is decided against the store itself, so loading again, or
     after an interrupted load, never doubles a lesson.
     """
-    known_keys = inheritable_thread_target(batches.rows.sparkSession)(store.known_keys)
-    with cached(batches.rows), ThreadPoolExecutor(1) as beside:
+    spark = batches.rows.sparkSession
+    known_keys = inheritable_thread_target(spark)(store.known_keys)
+    with small_splits(spark), cached(batches.rows), ThreadPoolExecutor(1) as beside:
         # Indexing a newly adopted store can run beside the checks, unless they may stop the load.
         indexing = None if strict else beside.submit(known_keys, key)
         if log_once:

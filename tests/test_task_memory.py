@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.analytics.tutors import tutor_revenue
 from lessonledger.operators.dedupe import keep_first, unstored, without_keys
+from lessonledger.operators.validation import sheet_batches
+from lessonledger.plans.loading import load_batches
 from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
 from lessonledger.sizing import partitions_for, partitions_for_rows, small_splits
 from lessonledger.sources.key_table import write_key_table
+from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table
 from tests.support.frames import bag, settings
 
@@ -162,3 +165,19 @@ def test_the_sessions_split_size_is_never_raised_and_outlasts_a_failure(spark, o
             assert spark.conf.get(SPLIT_SIZE) == within
             raise OSError
         assert spark.conf.get(SPLIT_SIZE) == own
+
+
+def test_a_load_reads_a_large_file_of_fetches_in_several_tasks(spark, tmp_path):
+    fetch = spark.range(400).selectExpr(
+        "1L AS sheet_id",
+        "TIMESTAMP '2024-10-02 22:00:00' AS fetched_at",
+        "id AS row_no",
+        "array(string(id), '2024.10.2', 'regular', repeat('x', 100000)) AS cells",
+    )
+    reader_as_name = F.array_insert("cells", 4, F.spark_partition_id().cast("string"))
+    sent = one_large_file(fetch, tmp_path / "sheet_rows").withColumn("cells", reader_as_name)
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    with settings(spark, FULL_SPLITS):
+        load_batches(sheet_batches(sent), store, f"{tmp_path}/log")
+    readers = bag(store.read().select("student_name"))
+    assert (len(readers), readers.total()) == (3, 399)
