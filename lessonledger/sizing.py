@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessonledger.sources.filesystem import file_size
+
 # A task sorts or hashes its rows at 100 to 200 bytes each.
 _ROWS_PER_TASK = 500_000
 
@@ -52,7 +54,12 @@ def spread(work: DataFrame, *by: str) -> DataFrame:
     """Deal files, or pieces of them, out over the cores if a scan would leave some of them idle.
 
     Decoding costs far more per byte than scanning, which Spark's split size does not know. A table
-    with a file for every core is left as it is, so large inputs are not shuffled.
+    with a file for every core is left as it is, so large inputs are not shuffled. A few large files
+    go into as many parts as they have small splits, so a task's share does not grow with them.
     """
-    cores = work.sparkSession.sparkContext.defaultParallelism
-    return work if len(work.inputFiles()) >= cores else work.repartition(cores, *by)
+    spark, files = work.sparkSession, work.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return work
+    splits = math.ceil(sum(file_size(spark, file) for file in files) / _BYTES_PER_SPLIT)
+    return work.repartition(max(splits, cores), *by)

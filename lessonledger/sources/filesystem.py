@@ -6,6 +6,7 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 import json
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ def version_of(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()}-{content.getLength()}-{modified}"
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
     """Give a file that this run wrote its final name, which must be free."""
     file_system, location = _locate(spark, old)

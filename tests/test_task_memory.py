@@ -1,5 +1,6 @@
 """What keeps the memory of one task bounded, however many lessons there are."""
 
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
 from lessonledger.sizing import partitions_for, partitions_for_rows, small_splits
 from lessonledger.sources.key_table import write_key_table
+from lessonledger.sources.sheets import exported_rows
 from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table
 from tests.support.frames import bag, settings
@@ -181,3 +183,15 @@ def test_a_load_reads_a_large_file_of_fetches_in_several_tasks(spark, tmp_path):
         load_batches(sheet_batches(sent), store, f"{tmp_path}/log")
     readers = bag(store.read().select("student_name"))
     assert (len(readers), readers.total()) == (3, 399)
+
+
+def test_one_huge_table_of_exports_is_parsed_in_parts_that_follow_its_size(spark, tmp_path):
+    folder = tmp_path / "수업 100%25+"
+    folder.mkdir()
+    # Made up for the test: a hollow file of 4 GB, of which only the size is ever read.
+    (folder / "sheet_exports.parquet").touch()
+    os.truncate(folder / "sheet_exports.parquet", 2**32)
+    records = exported_rows(read_table(spark, str(folder), "sheet_exports"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    (parts,) = re.findall(r"hashpartitioning\(path.*, (\d+)\), REPARTITION", plan)
+    assert int(parts) >= 256
