@@ -119,7 +119,9 @@ def newest_per_folder(files: DataFrame) -> DataFrame:
 
 def newest_workbooks(files: DataFrame) -> DataFrame:
     """The files that are their folder's newest workbook."""
-    return files.join(newest_per_folder(files), ["path", "created_at"], "left_semi")
+    # Left to choose, Spark hands all names to every task, or else sorts the files' content.
+    newest = newest_per_folder(files).hint("shuffle_hash")
+    return files.join(newest, ["path", "created_at"], "left_semi")
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:

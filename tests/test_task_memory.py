@@ -15,11 +15,12 @@ from lessonledger.plans.loading import load_batches
 from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
 from lessonledger.sizing import partitions_for, partitions_for_rows, small_splits
+from lessonledger.sources.folders import newest_workbooks
 from lessonledger.sources.key_table import write_key_table
 from lessonledger.sources.sheets import exported_rows
 from lessonledger.sources.store import ParquetStore
 from lessonledger.sources.tables import read_table
-from tests.support.frames import bag, settings
+from tests.support.frames import NO_BROADCAST, bag, settings
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # As on a large input, Spark does not shrink splits to give every core one.
@@ -195,3 +196,11 @@ def test_one_huge_table_of_exports_is_parsed_in_parts_that_follow_its_size(spark
     plan = records._jdf.queryExecution().executedPlan().toString()
     (parts,) = re.findall(r"hashpartitioning\(path.*, (\d+)\), REPARTITION", plan)
     assert int(parts) >= 256
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCAST])
+def test_the_newest_workbooks_are_picked_without_holding_their_content(spark, awkward_dir, session):
+    with settings(spark, session):
+        newest = newest_workbooks(read_table(spark, awkward_dir, "drop_files"))
+        (_, above_content), _ = paths_up(newest)
+    assert above_content == ["Exchange", "ShuffledHashJoin"]
