@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lessonledger.analytics.load_audit import blocked_lessons
 from lessonledger.analytics.tutors import tutor_revenue
 from lessonledger.operators.dedupe import keep_first, unstored, without_keys
-from lessonledger.operators.validation import sheet_batches
+from lessonledger.operators.validation import sheet_batches, workbook_batches
 from lessonledger.plans.loading import load_batches
 from lessonledger.queries import audits, loads, reports, steps, streams, upkeep
 from lessonledger.queries.common import read_fetches, read_uploads, scratch_store
@@ -204,3 +204,9 @@ def test_the_newest_workbooks_are_picked_without_holding_their_content(spark, aw
         newest = newest_workbooks(read_table(spark, awkward_dir, "drop_files"))
         (_, above_content), _ = paths_up(newest)
     assert above_content == ["Exchange", "ShuffledHashJoin"]
+
+
+def test_the_rows_of_workbooks_are_counted_without_sorting_them(spark, awkward_dir):
+    verdicts = workbook_batches(read_table(spark, awkward_dir, "drop_files")).verdicts
+    ((_, above),) = paths_up(verdicts)
+    assert above[above.index("MapInArrow") + 1 :][:2] == ["HashAggregate", "Exchange"]
